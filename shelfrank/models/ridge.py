@@ -38,17 +38,17 @@ def fit_ridge(wide: DataFrame, penalty: float = PENALTY) -> RidgeModel:
     Inputs are not rescaled and the intercept is free. Each L-BFGS step is one pass over the sparse
     rows, so no matrix of all inputs against all inputs is ever formed.
     """
-    label_stddev = wide.agg(F.stddev_pop(LABEL)).first()[0]
-    if label_stddev is None:
+    n_rows, label_stddev = wide.agg(F.count("*"), F.stddev_samp(LABEL)).first()
+    if not n_rows:
         raise BadInputError("there are no judged pairs to learn from")
     learner = LinearRegression(
         featuresCol=WIDE_VECTOR,
         labelCol=LABEL,
-        # Spark halves its L2 penalty and divides it by the label's standard deviation.
-        regParam=2 * penalty * label_stddev,
+        # Spark halves its L2 penalty and divides it by the label's sample standard deviation.
+        regParam=2 * penalty * (label_stddev or 0.0),
         standardization=False,
         solver="l-bfgs",
         maxIter=5000,
-        tol=1e-15,
+        tol=1e-13,
     )
     return RidgeModel(learner.fit(wide))

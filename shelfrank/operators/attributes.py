@@ -46,15 +46,15 @@ def split_attributes(
     attributes: DataFrame, max_bytes: int = MAX_JOINED_BYTES
 ) -> tuple[DataFrame, "LongAttributes | None"]:
     """The joined texts of at most ``max_bytes``, and the values of the other products, if any."""
-    values = attributes.select(PRODUCT, "value").dropna()
+    values = attributes.select(PRODUCT, "value").dropna(subset=PRODUCT)
     sizes = values.groupBy(PRODUCT).agg(F.sum(F.octet_length("value") + 1).alias("size"))
     long_products = sizes.where(F.col("size") - 1 > max_bytes).select(PRODUCT)
     long = None
     if not long_products.isEmpty():
         long_products = materialize(long_products, "long-products")
-        counted = skew_join(values, long_products, [PRODUCT], "semi").groupBy(PRODUCT, "value")
-        counted = materialize(counted.agg(F.count("*").alias("copies")), "long-attributes")
-        long = LongAttributes(long_products, counted)
+        long_values = skew_join(values.dropna(), long_products, [PRODUCT], "semi")
+        counted = long_values.groupBy(PRODUCT, "value").agg(F.count("*").alias("copies"))
+        long = LongAttributes(long_products, materialize(counted, "long-attributes"))
         values = skew_join(values, long_products, [PRODUCT], "anti")
     text = F.array_join(F.sort_array(F.collect_list("value")), " ")
     return values.groupBy(PRODUCT).agg(text.alias("product_attributes")), long

@@ -4,3 +4,34 @@ Every public function in these modules takes ``(spark, data_dir)`` and returns a
 models and checkpoints that a query writes on the way go to a new folder in the session's checkpoint
 folder. To keep them elsewhere, call the job, store or stream that the query uses.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = (
+    "scoring",
+    "training",
+    "evaluation",
+    "features",
+    "text",
+    "preparation",
+    "deliveries",
+    "maintenance",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by its name."""
+    modules = [import_module(f"{__name__}.{name}") for name in _MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
