@@ -1,6 +1,6 @@
 """Splitting and matching raw text with built-in expressions."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,20 +14,24 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def _split(text: Column, separators: str) -> Column:
-    """Split at each single separator and drop trailing empty pieces.
+def _split(text: Column, separators: str, fold: Callable[[Column], Column]) -> Column:
+    """Fold the case, split at each single separator and drop trailing empty pieces.
 
     The empty text is one empty piece, while a text of separators only has no pieces.
     """
-    trimmed = F.rtrim(text, F.lit(separators))
     pattern = separators if len(separators) == 1 else f"[{separators}]"
-    only_separators = (text != "") & (trimmed == "")
-    return F.when(only_separators, F.array()).otherwise(F.split(trimmed, pattern))
+    trimmed = F.rtrim(text, F.lit(separators))
+    # Trimming is the costly part, and few texts need it.
+    return (
+        F.when(~F.substring(text, -1, 1).isin(*separators), F.split(fold(text), pattern))
+        .when(trimmed != "", F.split(fold(trimmed), pattern))
+        .otherwise(F.array())
+    )
 
 
 def tokenize(text: Column | str) -> Column:
     """The lower-case tokens of a text, in order. Leading and inner empty tokens stay."""
-    return _split(F.lower(or_empty(text)), WHITE_SPACE)
+    return _split(or_empty(text), WHITE_SPACE, F.lower)
 
 
 def without_stop_words(tokens: Column | str, stop_words: Collection[str]) -> Column:
@@ -42,7 +46,7 @@ def non_empty(tokens: Column | str) -> Column:
 
 def query_pieces(query: Column | str) -> Column:
     """The query as typed, split at spaces: what literal matching looks for."""
-    return _split(or_empty(query), " ")
+    return _split(or_empty(query), " ", lambda as_typed: as_typed)
 
 
 def term_hits(pieces: Column | str, text: Column) -> Column:

@@ -29,8 +29,8 @@ class Settings:
         quarantine: The folder for rejected lines and for pairs with a bad label. The default is
             ``quarantine`` in the checkpoint folder.
         strict: Fail on a bad label instead of setting its pair aside.
-        require_columns: Fail if no file of a CSV feed has the feed's columns. Single files with an
-            unusable header are set aside either way.
+        allow_lost_feeds: A CSV file whose header lacks a column is set aside, and the run fails if
+            that befalls all files of a feed. With this, it goes on without the feed instead.
     """
 
     input_format: str | None = None
@@ -38,7 +38,7 @@ class Settings:
     n_buckets: int = DEFAULT_BUCKETS
     quarantine: str | None = None
     strict: bool = False
-    require_columns: bool = True
+    allow_lost_feeds: bool = False
 
     def format_of(self, path: str) -> str:
         return self.input_format or ("csv" if path.endswith(".csv") else "parquet")
@@ -87,6 +87,6 @@ class Inputs:
             return {}
         delivery = Delivery.from_files(self._spark, paths)
         self.quarantine.add("lines", delivery.rejected())
-        if self._settings.require_columns:
+        if not self._settings.allow_lost_feeds:
             delivery.require_columns()
         return {feed: delivery.records(feed) for feed in paths}

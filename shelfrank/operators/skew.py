@@ -12,7 +12,8 @@ from shelfrank.sources.scratch import materialize
 MIN_SLICE_ROWS = 500
 _SLICES_PER_TASK = 4
 _MIN_TASK_BYTES = 64 << 10
-_FULL_TASK_BYTES = 64 << 20
+_MERGED_PARTITION_BYTES = 512 << 10
+_ROW_GROUP_BYTES = 64 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -32,14 +33,16 @@ def measured(rows: DataFrame, label: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Deal rows out to all cores before costly row work, if their files are too few to do so.
+    """Deal rows out to all cores before costly row work, if they would fill too few tasks.
 
-    A large input already has enough splits and is not shuffled. The size of a join or an
-    aggregation cannot be estimated well, so ``like`` can name a stored table of a similar size.
+    Large inputs are never shuffled for this. Files need it until they have a row group per core.
+    The result of a shuffle needs it only while it is so small that Spark merges its partitions;
+    its size cannot be estimated, so ``like`` names a stored table of a similar size.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows if like is None else like)
-    if not 2 * _MIN_TASK_BYTES <= size < cores * _FULL_TASK_BYTES:
+    enough = cores * (_ROW_GROUP_BYTES if like is None else _MERGED_PARTITION_BYTES)
+    if not 2 * _MIN_TASK_BYTES <= size < enough:
         return rows
     return rows.repartition(min(cores, size // _MIN_TASK_BYTES))
 

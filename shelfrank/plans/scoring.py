@@ -25,7 +25,7 @@ def predict_from_csv_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job on a raw delivery, unpacked into one folder of CSV files per feed."""
     shop = Shop(spark, data_dir)
     feeds = unpack_lines(shop.table("csv_lines"), shop.output("delivery"))
-    settings = replace(shop.settings, input_format="csv", require_columns=False)
+    settings = replace(shop.settings, input_format="csv", allow_lost_feeds=True)
     run = batch.train_and_predict(spark, **feeds, output=shop.output("scores"), settings=settings)
     return run.predictions
 
