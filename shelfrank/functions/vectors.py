@@ -51,21 +51,20 @@ def weigh(buckets: Column | str, idf: np.ndarray, repeats: Column | str | None =
     return F.arrow_udf(weigh_buckets, VECTOR_TYPE)(*arguments)
 
 
-def constant_vector(buckets: Sequence[int], idf: np.ndarray) -> Column:
-    """The vector of a fixed text that has one term in each of the given buckets."""
-    weights = [float(idf[bucket]) for bucket in buckets]
-    square = sum(weight * weight for weight in weights)
-    entries = F.map_from_arrays(F.lit(list(buckets)).cast("array<int>"), F.lit(weights))
-    return F.struct(entries, F.lit(square)).cast(VECTOR_TYPE)
+def constant_vector(buckets: Sequence[int], idf: np.ndarray) -> tuple[Column, Column]:
+    """The weights and the square of a fixed text that has one term in each of the buckets."""
+    weights = {bucket: float(idf[bucket]) for bucket in buckets}
+    entries = [F.lit(part) for entry in weights.items() for part in entry]
+    return F.create_map(*entries), F.lit(sum(weight * weight for weight in weights.values()))
 
 
-def inner_product(short: Column, long: Column) -> Column:
-    """The inner product of two vectors. It walks the first, so pass the shorter one first."""
+def inner_product(short: str, long: str) -> Column:
+    """The inner product of two columns of weights. It walks the first, so that is the shorter."""
+    zero, other = F.lit(0.0), F.col(long)
     return F.aggregate(
-        F.map_entries(short["weights"]),
-        F.lit(0.0),
-        lambda total, entry: total
-        + entry["value"] * F.coalesce(long["weights"][entry["key"]], F.lit(0.0)),
+        F.map_entries(short),
+        zero,
+        lambda total, entry: total + entry["value"] * F.coalesce(other[entry["key"]], zero),
     )
 
 

@@ -16,12 +16,12 @@ PENALTY = 0.005
 
 
 def widen(features: DataFrame, n_buckets: int) -> DataFrame:
-    """Replace ``query_vector`` by one sparse vector of the twelve features and its weights."""
+    """Replace ``query_weights`` by one sparse vector of the twelve features and those weights."""
     offset = len(FEATURES)
     dense = F.map_from_arrays(F.sequence(F.lit(0), F.lit(offset - 1)), feature_array())
-    terms = F.transform_keys("query_vector.weights", lambda bucket, _: bucket + offset)
+    terms = F.transform_keys("query_weights", lambda bucket, _: bucket + offset)
     wide = to_sparse_ml(F.map_concat(dense, terms), offset + n_buckets)
-    return features.withColumn(WIDE_VECTOR, wide).drop("query_vector")
+    return features.withColumn(WIDE_VECTOR, wide).drop("query_weights")
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,11 @@
 """A product's attribute text: its non-null values in code point order, joined by spaces.
 
 Nothing limits how many values a product has. Features never need the text in one piece, though, so
-a product whose text would be long keeps its values as rows. Its term counts and literal matches
-are then found by aggregations and joins that give exactly what the joined text would give.
+a product whose text would be long keeps its values as rows. What a query finds in such a text is
+then worked out by aggregations and joins, which give exactly what the joined text would give.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,31 +13,31 @@ from pyspark.sql import functions as F
 
 from shelfrank.columns import PRODUCT, QUERY
 from shelfrank.functions.analyzer import Analyzer
-from shelfrank.functions.text import WHITE_SPACE, non_empty
+from shelfrank.functions.text import WHITE_SPACE
+from shelfrank.operators.reports import stack
 from shelfrank.operators.skew import skew_join
+from shelfrank.operators.substrings import words_holding, words_of
 from shelfrank.sources.scratch import materialize
 
 MAX_JOINED_BYTES = 128 << 10
-_GRAM_CHARS = 6
 
 
 def rollup_attributes(attributes: DataFrame) -> DataFrame:
     """One row per product with its whole ``product_attributes`` text and its ``value_count``.
 
-    Repeated values are counted before they are shuffled, and are spelled out only in the result.
+    Repeated values are counted before they are gathered, so a task never holds more of a product
+    than the one text that it has to return.
     """
     values = attributes.dropna(subset=PRODUCT).groupBy(PRODUCT, "value")
     values = values.agg(F.count("value").alias("copies"))
     runs = F.sort_array(F.collect_list(F.when(F.col("copies") > 0, F.struct("value", "copies"))))
-    spelled_out = F.transform(
-        runs,
-        lambda run: F.concat(
-            F.repeat(F.concat(run["value"], F.lit(" ")), (run["copies"] - 1).cast("int")),
-            run["value"],
-        ),
-    )
+
+    def spelled_out(run: Column) -> Column:
+        spaced = F.concat(run["value"], F.lit(" "))
+        return F.concat(F.repeat(spaced, (run["copies"] - 1).cast("int")), run["value"])
+
     return values.groupBy(PRODUCT).agg(
-        F.array_join(spelled_out, " ").alias("product_attributes"),
+        F.array_join(F.transform(runs, spelled_out), " ").alias("product_attributes"),
         F.sum("copies").alias("value_count"),
     )
 
@@ -47,8 +47,8 @@ def split_attributes(
 ) -> tuple[DataFrame, "LongAttributes | None"]:
     """The joined texts of at most ``max_bytes``, and the values of the other products, if any."""
     values = attributes.select(PRODUCT, "value").dropna(subset=PRODUCT)
-    sizes = values.groupBy(PRODUCT).agg(F.sum(F.octet_length("value") + 1).alias("size"))
-    long_products = sizes.where(F.col("size") - 1 > max_bytes).select(PRODUCT)
+    sizes = values.groupBy(PRODUCT).agg((F.sum(F.octet_length("value") + 1) - 1).alias("size"))
+    long_products = sizes.where(F.col("size") > max_bytes).select(PRODUCT)
     long = None
     if not long_products.isEmpty():
         long_products = materialize(long_products, "long-products")
@@ -71,6 +71,18 @@ def attribute_term_counts(
     return counts.unionByName(long.bucket_counts(analyzer)) if long else counts
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A sum over the parts of a query, each of which is looked up in a long attribute text.
+
+    ``probes`` is the array of those parts. ``find`` takes distinct rows of ``product_uid`` and
+    ``probe``, and returns the ones that count, each with its ``worth``.
+    """
+
+    probes: Column
+    find: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class LongAttributes:
     """The products whose text is too long to join, with each distinct value and its copies."""
@@ -78,6 +90,36 @@ class LongAttributes:
     products: DataFrame
     values: DataFrame
 
+    def look_up(self, pairs: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
+        """Add a column with the sum of each lookup. It is 0 for the pairs of other products."""
+        keys = [PRODUCT, QUERY]
+        queries = skew_join(pairs.select(*keys), self.products, [PRODUCT], "semi").distinct()
+        queries = queries.withColumns({name: lookup.probes for name, lookup in lookups.items()})
+        queries = materialize(queries, "long-queries")
+        parts = {}
+        for name, lookup in lookups.items():
+            asked = queries.select(*keys, F.explode(name).alias("probe"))
+            found = materialize(lookup.find(asked.drop(QUERY).distinct()), "found-probes")
+            worths = skew_join(asked, found, [PRODUCT, "probe"], "inner")
+            parts[name] = worths.select(*keys, F.col("worth").alias(name))
+        sums = stack(parts, "lookup").groupBy(*keys).agg(*(F.sum(n).alias(n) for n in lookups))
+        return skew_join(pairs, materialize(sums, "lookups"), keys).fillna(0, list(lookups))
+
+    def substrings(self, pieces: Column, value: Column) -> Lookup:
+        """Count the query's ``pieces`` that are a substring of some ``value``."""
+
+        def find(probes: DataFrame) -> DataFrame:
+            words = self.values.select(PRODUCT, words_of(value)).distinct()
+            found = words_holding(words, probes, "probe").select(PRODUCT, "probe")
+            return found.union(probes.where("probe = ''")).distinct().withColumn("worth", F.lit(1))
+
+        return Lookup(pieces, find)
+
+    def whole_terms(self, terms: Column, analyzer: Analyzer) -> Lookup:
+        """Count the query's ``terms`` that are a term of the text."""
+        held = self._terms(analyzer).select(PRODUCT, "term")
+        return Lookup(terms, lambda probes: probes.intersect(held).withColumn("worth", F.lit(1)))
+
     def bucket_counts(self, analyzer: Analyzer) -> DataFrame:
         """Per product and ``bucket``, the ``term_count`` of the joined text."""
         buckets = self._terms(analyzer).groupBy(PRODUCT, analyzer.bucket("term").alias("bucket"))
@@ -115,53 +157,3 @@ class LongAttributes:
                 PRODUCT, (F.length(value) + 1) * F.col("copies")
             )
         )
-
-    def count_substrings(
-        self, pairs: DataFrame, name: str, pieces: Column, value: Column
-    ) -> DataFrame:
-        """Add how many of the query's ``pieces`` are a substring of some ``value``.
-
-        A piece holds no space, so it can only lie inside one word. Words are indexed by their short
-        substrings, and a piece is compared only with the words that hold its first characters.
-        """
-        word, start, width = F.col("word"), F.col("start"), F.col("width")
-        gram = F.substring(word, start, width)
-        widest = F.least(F.lit(_GRAM_CHARS), F.length(word) - start + 1)
-        index = (
-            self.values.select(PRODUCT, F.explode(non_empty(F.split(value, " "))).alias("word"))
-            .distinct()
-            .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(word))))
-            .withColumn("width", F.explode(F.sequence(F.lit(1), widest)))
-            .select(
-                F.col(PRODUCT).alias("owner"),
-                gram.alias("gram"),
-                F.when(width == _GRAM_CHARS, word).otherwise(gram).alias("word"),
-            )
-            .union(self.products.select(PRODUCT, F.lit(""), F.lit("")))
-            .distinct()
-        )
-        holds = [
-            F.col(PRODUCT) == F.col("owner"),
-            F.substring("probe", 1, _GRAM_CHARS) == F.col("gram"),
-            word.contains(F.col("probe")),
-        ]
-        return self._count(pairs, name, pieces, lambda probes: probes.join(index, holds, "semi"))
-
-    def count_terms(
-        self, pairs: DataFrame, name: str, terms: Column, analyzer: Analyzer
-    ) -> DataFrame:
-        """Add how many of the query's ``terms`` are a term of the text."""
-        held = self._terms(analyzer).select(PRODUCT, F.col("term").alias("probe"))
-        return self._count(pairs, name, terms, held.intersect)
-
-    def _count(
-        self, pairs: DataFrame, name: str, probes: Column, find: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Count the probes that ``find`` keeps. Pairs of other products get 0."""
-        keys = [PRODUCT, QUERY]
-        asked = skew_join(pairs.select(*keys), self.products, [PRODUCT], "semi").distinct()
-        asked = materialize(asked.select(*keys, F.explode(probes).alias("probe")), "probes")
-        found = materialize(find(asked.select(PRODUCT, "probe").distinct()), "found-probes")
-        counts = skew_join(asked, found, [PRODUCT, "probe"], "semi").groupBy(*keys)
-        counts = materialize(counts.agg(F.count("*").cast("int").alias(name)), "probe-counts")
-        return skew_join(pairs, counts, keys).fillna({name: 0})

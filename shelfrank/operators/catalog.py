@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.columns import CATALOG_FIELDS, PRODUCT, TEXT_COLUMNS
@@ -37,12 +37,17 @@ def enrich_pairs(pairs: DataFrame, attributes: DataFrame, descriptions: DataFram
     return fill_missing_text(join_descriptions(join_attributes(pairs, attributes), descriptions))
 
 
+def is_long() -> Column:
+    """Whether a catalog row's attribute text was left out because it is too long to join."""
+    return F.col("has_attributes") & (F.col("product_attributes") == "")
+
+
 @dataclass(frozen=True)
 class CatalogText:
     """One row per description of a product, or one row if it has only attributes.
 
     Each row also holds the attribute text, so a single join gives a pair all it needs. The products
-    in ``long`` have an empty attribute text here, and ``has_attributes`` tells them apart.
+    in ``long`` have an empty attribute text here, although ``has_attributes`` is true.
     """
 
     rows: DataFrame
@@ -116,10 +121,9 @@ def _with_long_buckets(rows: DataFrame, long: LongAttributes, analyzer: Analyzer
     """Fill in the buckets of long attribute texts; a list holds each bucket at most once."""
     lists = long.bucket_counts(analyzer).groupBy(PRODUCT)
     lists = lists.agg(F.collect_list(F.struct("bucket", "term_count")).alias("long"))
-    is_long = F.col("has_attributes") & (F.col("product_attributes") == "")
     parts = {"attributes_buckets": "long.bucket", "attributes_repeats": "long.term_count"}
     replaced = {
-        name: F.when(is_long, F.coalesce(part, F.array())).otherwise(F.col(name))
+        name: F.when(is_long(), F.coalesce(part, F.array())).otherwise(F.col(name))
         for name, part in parts.items()
     }
     joined = skew_join(rows, materialize(lists, "long-buckets"), [PRODUCT])

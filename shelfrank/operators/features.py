@@ -1,10 +1,10 @@
 """The twelve features that compare a query with its product's title, description and attributes.
 
 Queries and titles are weighed and compared where their rows lie, and catalog texts are weighed once
-per product. The pairs then meet the catalog in one join, the only time that they are shuffled.
+per product. The pairs then meet the catalog in one join, which is their only shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -23,68 +23,13 @@ from shelfrank.columns import (
 )
 from shelfrank.functions.text import query_pieces, term_hits
 from shelfrank.functions.vectors import SIMILARITY_FUNCTIONS, constant_vector, inner_product, weigh
-from shelfrank.operators.catalog import Catalog, CatalogText, fill_missing_text
+from shelfrank.operators.attributes import Lookup
+from shelfrank.operators.catalog import Catalog, CatalogText, fill_missing_text, is_long
 from shelfrank.operators.idf import Idf
 from shelfrank.operators.skew import spread
 from shelfrank.sources.scratch import materialize
 
 
-def match_terms(pairs: DataFrame, catalog: CatalogText) -> DataFrame:
-    """Join the catalog, and add the query's ``pieces`` and their ``<field>_hits`` in each text."""
-    pairs = fill_missing_text(pairs)
-    pieces = query_pieces(QUERY)
-    hits = {
-        f"{field}_hits": term_hits("pieces", F.col(TEXT_COLUMNS[field])) for field in PRODUCT_FIELDS
-    }
-    if catalog.long:
-        pairs = catalog.long.count_substrings(pairs, "long_hits", pieces, F.col("value"))
-        hits["attributes_hits"] = F.greatest(hits["attributes_hits"], F.col("long_hits"))
-    pairs = pairs.withColumn("pieces", pieces).withColumn("title_hits", hits.pop("title_hits"))
-    return catalog.attach(pairs).withColumns(hits).drop("long_hits")
-
-
-def compare_texts(pairs: DataFrame, catalog: Catalog, idf: Idf) -> DataFrame:
-    """All that the features rest on, in one row per pair and description of its product.
-
-    Beside the columns of ``match_terms`` there is a TF-IDF ``<field>_vector`` for each of the four
-    fields, and its inner product with the query, ``<field>_dot``, for the three product fields.
-    Spark computes only the columns that the caller selects.
-    """
-    analyzer = catalog.analyzer
-
-    def dot(field: str) -> Column:
-        return inner_product(F.col("query_vector"), F.col(f"{field}_vector"))
-
-    # Separate projections let both fields share each trip to Python.
-    terms = {f"{field}_terms": analyzer.terms(TEXT_COLUMNS[field]) for field in PAIR_FIELDS}
-    vectors = {
-        f"{field}_vector": weigh(F.transform(f"{field}_terms", analyzer.bucket), idf.weights(field))
-        for field in PAIR_FIELDS
-    }
-    weighed_pairs = spread(pairs).withColumns(terms).withColumns(vectors)
-    weighed_pairs = weighed_pairs.withColumn("title_dot", dot("title"))
-    weighed_catalog = catalog.rows.select(
-        PRODUCT,
-        *(TEXT_COLUMNS[field] for field in CATALOG_FIELDS),
-        "has_attributes",
-        weigh("description_buckets", idf.weights("description")).alias("description_vector"),
-        weigh("attributes_buckets", idf.weights("attributes"), "attributes_repeats").alias(
-            "attributes_vector"
-        ),
-    )
-    or_missing = {
-        f"{field}_vector": F.coalesce(
-            f"{field}_vector", constant_vector(analyzer.missing_text_buckets, idf.weights(field))
-        )
-        for field in CATALOG_FIELDS
-    }
-    return (
-        match_terms(weighed_pairs, CatalogText(weighed_catalog, catalog.long))
-        .withColumns(or_missing)
-        .withColumns({f"{field}_dot": dot(field) for field in CATALOG_FIELDS})
-    )
-
-
 def featurize(
     pairs: DataFrame, catalog: Catalog, idf: Idf | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -95,8 +40,8 @@ def featurize(
     """
     compared = compare_texts(pairs, catalog, idf or Idf.fit(pairs, catalog))
     similarities = {
-        f"{field}_{measure}": similarity(*_sums(field))
-        for field in PRODUCT_FIELDS
+        f"{field}_{measure}": similarity(*sums)
+        for field, sums in _sums().items()
         for measure, similarity in SIMILARITY_FUNCTIONS.items()
     }
     return compared.withColumns(similarities).select(*pairs.columns, *FEATURES, *keep)
@@ -106,20 +51,112 @@ def field_similarities(pairs: DataFrame, catalog: Catalog, idf: Idf) -> DataFram
     """Per row and product field, the three similarities and the sums that they are made of."""
     names = ("dot", "qq", "dd")
     per_field = [
-        F.struct(
-            F.lit(field).alias("field"),
-            *(value.alias(name) for name, value in zip(names, _sums(field))),
-        )
-        for field in PRODUCT_FIELDS
+        F.struct(F.lit(field).alias("field"), *(s.alias(name) for s, name in zip(sums, names)))
+        for field, sums in _sums().items()
     ]
-    sums = compare_texts(pairs, catalog, idf).select("id", F.inline(F.array(*per_field)))
-    return sums.withColumns(
+    rows = compare_texts(pairs, catalog, idf).select("id", F.inline(F.array(*per_field)))
+    return rows.withColumns(
         {name: measure(*map(F.col, names)) for name, measure in SIMILARITY_FUNCTIONS.items()}
     )
 
 
-def _sums(field: str) -> tuple[Column, Column, Column]:
-    return F.col(f"{field}_dot"), F.col("query_vector.square"), F.col(f"{field}_vector.square")
+def _sums() -> dict[str, tuple[Column, Column, Column]]:
+    return {
+        field: (F.col(f"{field}_dot"), F.col("query_square"), F.col(f"{field}_square"))
+        for field in PRODUCT_FIELDS
+    }
+
+
+def match_terms(
+    pairs: DataFrame, catalog: CatalogText, lookups: Mapping[str, Lookup] | None = None
+) -> DataFrame:
+    """Join the catalog, and add the query's ``pieces`` and their ``<field>_hits`` in each text.
+
+    If the catalog has long attribute texts, further ``lookups`` in them are made on the same way.
+    """
+    pairs, pieces = fill_missing_text(pairs), query_pieces(QUERY)
+    hits = {field: term_hits("pieces", F.col(TEXT_COLUMNS[field])) for field in PRODUCT_FIELDS}
+    if long := catalog.long:
+        lookups = {"long_hits": long.substrings(pieces, F.col("value")), **(lookups or {})}
+        pairs = long.look_up(pairs, lookups)
+        hits["attributes"] = F.greatest(hits["attributes"], F.col("long_hits").cast("int"))
+    pairs = pairs.withColumn("pieces", pieces).withColumn("title_hits", hits["title"])
+    return catalog.attach(pairs).withColumns({f"{f}_hits": hits[f] for f in CATALOG_FIELDS})
+
+
+def compare_texts(pairs: DataFrame, catalog: Catalog, idf: Idf) -> DataFrame:
+    """All that the features rest on, in one row per pair and description of its product.
+
+    Beside the columns of ``match_terms``, each of the four fields has its TF-IDF
+    ``<field>_weights`` and their ``<field>_square``, and each product field has its inner product
+    with the query, ``<field>_dot``. Spark computes and joins only what the caller selects.
+    """
+    dots = {f: inner_product("query_weights", f"{f}_joined_weights") for f in CATALOG_FIELDS}
+    lookups = {}
+    if catalog.long:
+        lookups["long_dot"] = _long_inner_product(catalog, idf)
+        dots["attributes"] += F.col("long_dot")
+    products = CatalogText(_weigh_catalog(catalog, idf), catalog.long)
+    return (
+        match_terms(_weigh_pairs(pairs, catalog, idf), products, lookups)
+        .withColumns(_unknown_product(catalog, idf))
+        .withColumns({f"{field}_dot": dot for field, dot in dots.items()})
+    )
+
+
+def _with_vectors(rows: DataFrame, vectors: Mapping[str, Column]) -> DataFrame:
+    parts = {
+        f"{field}_{part}": F.col(f"{field}_vector.{part}")
+        for field in vectors
+        for part in ("weights", "square")
+    }
+    whole = {f"{field}_vector": vector for field, vector in vectors.items()}
+    return rows.withColumns(whole).withColumns(parts)
+
+
+def _weigh_pairs(pairs: DataFrame, catalog: Catalog, idf: Idf) -> DataFrame:
+    """Terms and vectors are separate projections, so that both fields share each Python call."""
+    analyzer = catalog.analyzer
+    terms = {f"{field}_terms": analyzer.terms(TEXT_COLUMNS[field]) for field in PAIR_FIELDS}
+    vectors = {
+        field: weigh(F.transform(f"{field}_terms", analyzer.bucket), idf.weights(field))
+        for field in PAIR_FIELDS
+    }
+    weighed = _with_vectors(spread(pairs).withColumns(terms), vectors)
+    return weighed.withColumn("title_dot", inner_product("query_weights", "title_weights"))
+
+
+def _weigh_catalog(catalog: Catalog, idf: Idf) -> DataFrame:
+    """The ``joined_weights`` are those that each pair gets a copy of: none of a long text."""
+    vectors = {
+        "description": weigh("description_buckets", idf.weights("description")),
+        "attributes": weigh("attributes_buckets", idf.weights("attributes"), "attributes_repeats"),
+    }
+    joined = {
+        "description_joined_weights": F.col("description_weights"),
+        "attributes_joined_weights": F.when(is_long(), F.create_map()).otherwise(
+            F.col("attributes_weights")
+        ),
+    }
+    return _with_vectors(catalog.rows, vectors).withColumns(joined)
+
+
+def _unknown_product(catalog: Catalog, idf: Idf) -> dict[str, Column]:
+    """The vector columns, with those of a missing text where the catalog join found nothing."""
+    columns = {}
+    for field in CATALOG_FIELDS:
+        weights, square = constant_vector(catalog.analyzer.missing_text_buckets, idf.weights(field))
+        for part, value in {"weights": weights, "joined_weights": weights, "square": square}.items():
+            columns[f"{field}_{part}"] = F.coalesce(f"{field}_{part}", value)
+    return columns
+
+
+def _long_inner_product(catalog: Catalog, idf: Idf) -> Lookup:
+    """Each query term adds its bucket's count in the text, times the bucket's IDF in both fields."""
+    both = idf.weights("query") * idf.weights("attributes")
+    worths = F.explode(weigh("attributes_buckets", both, "attributes_repeats")["weights"])
+    buckets = catalog.rows.where(is_long()).select(PRODUCT, worths.alias("probe", "worth"))
+    return Lookup(catalog.analyzer.buckets(QUERY), lambda probes: buckets)
 
 
 def feature_array() -> Column:

@@ -1,45 +1,105 @@
-"""Studies of literal matching: which attributes it finds, and whether other rules would do better."""
+"""Studies of literal matching: which attributes it finds, and whether other rules do better."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.columns import CATALOG_FIELDS, LABEL, PAIR_FIELDS, PRODUCT, PRODUCT_FIELDS, QUERY
-from shelfrank.columns import TEXT_COLUMNS as TEXTS
+from shelfrank.columns import (
+    CATALOG_FIELDS,
+    LABEL,
+    PAIR_FIELDS,
+    PRODUCT,
+    PRODUCT_FIELDS,
+    QUERY,
+    TEXT_COLUMNS,
+)
 from shelfrank.functions.analyzer import Analyzer
 from shelfrank.functions.text import non_empty, or_empty, query_pieces, term_hits
 from shelfrank.operators.catalog import CatalogText
 from shelfrank.operators.features import match_terms
 from shelfrank.operators.skew import skew_join, spread
+from shelfrank.operators.substrings import words_holding, words_of
 from shelfrank.sources.scratch import materialize
 
+MAX_SCANNED_VALUES = 2_000
 
-def attribute_hit_rates(pairs: DataFrame, attributes: DataFrame) -> DataFrame:
+
+def attribute_hit_rates(
+    pairs: DataFrame, attributes: DataFrame, max_scanned_values: int = MAX_SCANNED_VALUES
+) -> DataFrame:
     """Per attribute name, how often a value holds a word of a query for its product.
 
-    Comparisons are counted by multiplying each product's counts. For the hits, a distinct query
-    meets a distinct value once, however often either is repeated, and is summed where it meets it.
+    Both sides are reduced to distinct rows with counts, and comparisons are counted by multiplying
+    them. For the hits, a query scans the list of its product's values. A product with more than
+    ``max_scanned_values`` gets no such list, and is matched through an index instead.
     """
     name = or_empty("name").alias("attribute_name")
     values = attributes.dropna(subset=[PRODUCT, "value"]).groupBy(PRODUCT, name, "value")
-    values = values.agg(F.count("*").alias("value_rows"))
-    queries = pairs.dropna(subset=PRODUCT).groupBy(PRODUCT, QUERY)
-    queries = queries.agg(F.count("*").alias("pair_rows"))
-    both = F.sum(F.col("pair_rows") * F.col("value_rows"))
+    values = materialize(values.agg(F.count("*").alias("value_rows")), "values")
+    pieces = F.array_distinct(non_empty(query_pieces(QUERY))).alias("pieces")
+    queries = pairs.dropna(subset=PRODUCT).groupBy(PRODUCT, QUERY).count()
+    queries = queries.select(PRODUCT, pieces, F.col("count").alias("pair_rows"))
 
-    demand = queries.groupBy(PRODUCT).agg(F.sum("pair_rows").alias("pair_rows"))
-    supply = values.groupBy(PRODUCT, "attribute_name").agg(F.sum("value_rows").alias("value_rows"))
-    compared = skew_join(supply, demand, [PRODUCT], "inner").groupBy("attribute_name")
-    compared = compared.agg(F.count("*").alias("products"), both.alias("comparisons"))
+    crowded = values.groupBy(PRODUCT).count().where(F.col("count") > max_scanned_values)
+    if crowded.isEmpty():
+        matches = _scanned_matches(queries, values)
+    else:
+        crowded = materialize(crowded, "crowded-products")
+        matches = _scanned_matches(queries, skew_join(values, crowded, [PRODUCT], "anti")).union(
+            _indexed_matches(*(skew_join(t, crowded, [PRODUCT], "semi") for t in (queries, values)))
+        )
 
-    asked = spread(queries, like=pairs).withColumn("pieces", non_empty(query_pieces(QUERY)))
-    hits = (
-        skew_join(asked.drop(QUERY), values, [PRODUCT], "inner")
-        .where(F.exists("pieces", lambda piece: F.col("value").contains(piece)))
+    total = F.sum(F.col("pair_rows") * F.col("value_rows"))
+    demand = pairs.groupBy(PRODUCT).agg(F.count("*").alias("pair_rows"))
+    supply = values.groupBy(PRODUCT, "attribute_name").agg(F.sum("value_rows").alias("value_rows"))
+    return (
+        skew_join(supply, demand, [PRODUCT], "inner")
         .groupBy("attribute_name")
-        .agg(both.alias("hits"))
+        .agg(F.count("*").alias("products"), total.alias("comparisons"))
+        .join(matches.groupBy("attribute_name").agg(total.alias("hits")), "attribute_name", "left")
+        .fillna({"hits": 0})
+        .withColumn("hit_rate", F.col("hits") / F.col("comparisons"))
+    )
+
+
+def _scanned_matches(queries: DataFrame, values: DataFrame) -> DataFrame:
+    facts = F.collect_list(F.struct("attribute_name", "value", "value_rows")).alias("facts")
+    matching = F.filter(
+        "facts", lambda fact: F.exists("pieces", lambda piece: fact["value"].contains(piece))
+    )
+    return (
+        skew_join(queries, values.groupBy(PRODUCT).agg(facts), [PRODUCT], "inner")
+        .select("pair_rows", F.inline(matching))
+        .select("attribute_name", "pair_rows", "value_rows")
+    )
+
+
+def _indexed_matches(queries: DataFrame, values: DataFrame) -> DataFrame:
+    """A query and a value are counted once, at the shortest piece that they share.
+
+    Only the pieces that come before it matter for that, so rows that agree in those are merged
+    first. The shortest pieces match the most rows, but have the fewest such prefixes.
+    """
+
+    def by_prefix(rows: DataFrame, prefix: str, count: str, *keys: str) -> DataFrame:
+        sized = F.transform("pieces", lambda piece: F.struct(F.length(piece), piece.alias("piece")))
+        merged = (
+            rows.withColumn("pieces", F.sort_array(sized)["piece"])
+            .select("*", F.posexplode("pieces").alias("index", "piece"))
+            .groupBy(PRODUCT, *keys, "piece", F.slice("pieces", 1, F.col("index")).alias(prefix))
+            .agg(F.sum(count).alias(count))
+        )
+        return materialize(merged, "prefixes")
+
+    asked = by_prefix(queries, "asked_before", "pair_rows")
+    pieces = materialize(asked.select(PRODUCT, "piece").distinct(), "pieces")
+    held = words_holding(values.select("*", words_of(F.col("value"))), pieces, "piece")
+    held = held.groupBy(*values.columns).agg(F.collect_set("piece").alias("pieces"))
+    offered = by_prefix(held, "held_before", "value_rows", "attribute_name")
+    return (
+        skew_join(spread(asked), offered, [PRODUCT, "piece"], "inner")
+        .where(~F.arrays_overlap("asked_before", "held_before"))
+        .select("attribute_name", "pair_rows", "value_rows")
     )
-    rates = compared.join(hits, "attribute_name", "left").fillna({"hits": 0})
-    return rates.withColumn("hit_rate", F.col("hits") / F.col("comparisons"))
 
 
 def term_hit_variants(judged: DataFrame, catalog: CatalogText, analyzer: Analyzer) -> DataFrame:
@@ -49,39 +109,47 @@ def term_hit_variants(judged: DataFrame, catalog: CatalogText, analyzer: Analyze
     """
 
     def analyzed(rows: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-        terms = {f"{field}_terms": non_empty(analyzer.terms(TEXTS[field])) for field in fields}
-        lowered = {f"{field}_lower": F.lower(or_empty(TEXTS[field])) for field in fields}
-        return rows.withColumns({**terms, **lowered})
-
-    lower_pieces = query_pieces(F.lower(QUERY))
-    pairs = analyzed(spread(judged).fillna({QUERY: ""}), PAIR_FIELDS)
-    pairs = pairs.withColumn("lower_pieces", lower_pieces)
-    counts = {}
-    for field in PRODUCT_FIELDS:
-        held = F.col(f"{field}_terms")
-        counts[field, "raw"] = F.col(f"{field}_hits")
-        counts[field, "any_case"] = term_hits("lower_pieces", or_empty(f"{field}_lower"))
-        counts[field, "whole_term"] = F.size(F.filter("query_terms", lambda t: F.array_contains(held, t)))
+        terms = {f"{f}_terms": non_empty(analyzer.terms(TEXT_COLUMNS[f])) for f in fields}
+        lowered = {f"{f}_lower": F.lower(TEXT_COLUMNS[f]) for f in fields}
+        return rows.withColumns(terms | lowered)
+
+    counts = {field: _variant_counts(field) for field in PRODUCT_FIELDS}
+    lower_pieces, lookups = query_pieces(F.lower(QUERY)), {}
     if long := catalog.long:
-        pairs = long.count_substrings(pairs, "any_case", lower_pieces, F.lower("value"))
-        pairs = long.count_terms(pairs, "whole_term", non_empty(analyzer.terms(QUERY)), analyzer)
-        for variant in ("any_case", "whole_term"):
-            counts["attributes", variant] = F.greatest(counts["attributes", variant], F.col(variant))
+        lookups["any_case"] = long.substrings(lower_pieces, F.lower("value"))
+        lookups["whole_term"] = long.whole_terms(non_empty(analyzer.terms(QUERY)), analyzer)
+        for variant in lookups:
+            counts["attributes"][variant] = F.greatest(counts["attributes"][variant], variant)
 
+    pairs = analyzed(spread(judged), PAIR_FIELDS).withColumn("lower_pieces", lower_pieces)
     products = materialize(analyzed(catalog.rows, CATALOG_FIELDS), "catalog-terms")
     variants = [
-        F.struct(F.lit(field).alias("field"), F.lit(variant).alias("variant"), hits.alias("hits"))
-        for (field, variant), hits in counts.items()
+        F.struct(F.lit(field).alias("field"), F.lit(variant).alias("variant"), count.alias("hits"))
+        for field in PRODUCT_FIELDS
+        for variant, count in counts[field].items()
     ]
-    correlation = F.try_divide(F.covar_pop("hits", LABEL), F.stddev_pop("hits") * F.stddev_pop(LABEL))
-    both_vary = (F.min("hits") < F.max("hits")) & (F.min(LABEL) < F.max(LABEL))
     return (
-        match_terms(pairs, CatalogText(products, catalog.long))
+        match_terms(pairs, CatalogText(products, catalog.long), lookups)
         .select(LABEL, F.inline(F.array(*variants)))
         .groupBy("field", "variant")
         .agg(
             F.sum("hits").alias("total_hits"),
             F.count_if(F.col("hits") > 0).alias("rows_with_hit"),
-            F.when(both_vary, correlation).alias("correlation"),
+            _correlation("hits", LABEL).alias("correlation"),
         )
     )
+
+
+def _variant_counts(field: str) -> dict[str, Column]:
+    whole_terms = F.filter("query_terms", lambda term: F.array_contains(f"{field}_terms", term))
+    return {
+        "raw": F.col(f"{field}_hits"),
+        "any_case": term_hits("lower_pieces", or_empty(f"{field}_lower")),
+        "whole_term": F.size(whole_terms),
+    }
+
+
+def _correlation(x: str, y: str) -> Column:
+    """Pearson's correlation as an aggregate; null, not an error, if either column is constant."""
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))

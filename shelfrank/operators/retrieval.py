@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.columns import PRODUCT, QUERY
-from shelfrank.concurrency import side_by_side
 from shelfrank.functions.analyzer import Analyzer
 from shelfrank.functions.vectors import cosine, inner_product, weigh
 from shelfrank.operators.catalog import Catalog
 from shelfrank.operators.idf import Idf
 from shelfrank.operators.reports import descending, top_per_group
-from shelfrank.operators.skew import skew_join, spread
+from shelfrank.operators.skew import skew_join, task_count
 from shelfrank.sources.scratch import materialize
 
 TARGET_RECALL = 0.95
 AUDITED_QUERIES = 400
+# How many products per place in the result get their exact cosine computed.
+_SHORTLIST_FACTOR = 3
 
 
 def head_queries(pairs: DataFrame, k: int = 100) -> DataFrame:
@@ -61,70 +62,80 @@ class DescriptionIndex:
         """Nearly the ``k`` best products, for more queries than an exact search can afford.
 
         A query's candidates are the descriptions in which one of its terms weighs most. How deep to
-        read those lists is measured, not fixed: some queries are also searched exactly, and the
-        depth grows until their cosines sum to ``target_recall`` of the true sum. At full depth the
-        search is exact, so the target is always reached.
+        read those lists is measured, not fixed: some queries are searched both exactly and at
+        doubling depths, and all are then searched at the least depth whose cosines summed to
+        ``target_recall`` of the true sum. If no depth does, all queries are searched exactly.
         """
         vectors = self._weigh(queries)
         audited = vectors.orderBy(F.xxhash64(QUERY), QUERY).limit(AUDITED_QUERIES)
         audited = materialize(audited, "audited-queries")
-
-        def audited_sum(results: DataFrame) -> float:
-            return results.join(audited, QUERY, "semi").agg(F.sum("cosine")).first()[0] or 0.0
-
-        depth = 2 * k
-        found, true_sum = side_by_side(
-            vectors.sparkSession,
-            [lambda: self._probe(vectors, k, depth), lambda: audited_sum(self._exact(audited, k))],
-        )
-        while audited_sum(found) < target_recall * true_sum:
-            depth *= 4
-            if depth >= self.documents.count():
-                return self._exact(vectors, k)
-            found = self._probe(vectors, k, depth)
-        return found
+        true_sum = self._exact(audited, k).agg(F.sum("cosine")).first()[0] or 0.0
+
+        depths, n_documents = [2 * k, 4 * k, 8 * k, 16 * k], self.documents.count()
+        while depths[0] < n_documents:
+            lists = self._heaviest_postings(depths[-1])
+            trials = self._probe(audited.withColumn("depth", F.explode(F.lit(depths))), lists, k)
+            sums = trials.groupBy("depth").agg(F.sum("cosine").alias("found"))
+            enough = sums.where(F.col("found") >= target_recall * true_sum)
+            if depth := enough.agg(F.min("depth")).first()[0]:
+                lists = materialize(lists.where(F.col("rank") <= depth), "heaviest-postings")
+                found = self._probe(vectors.withColumn("depth", F.lit(depth)), lists, k)
+                return found.drop("depth")
+            depths = [16 * depth for depth in depths]
+        return self._exact(vectors, k)
 
     def _weigh(self, queries: DataFrame) -> DataFrame:
         vector = weigh(self.analyzer.buckets(QUERY), self.idf.weights("query"))
         return materialize(queries.select(QUERY, vector.alias("query_vector")), "query-vectors")
 
     def _exact(self, vectors: DataFrame, k: int) -> DataFrame:
+        offered = _postings(self.documents, "vector", "weight")
         asked = _postings(vectors, "query_vector", "query_weight")
-        shared = skew_join(_postings(self.documents, "vector", "weight"), asked, ["bucket"], "inner")
         total = F.least(F.sum(F.col("query_weight") * F.col("weight")), F.lit(1.0))
-        return _best_products(shared.groupBy(QUERY, PRODUCT, "document").agg(total.alias("cosine")), k)
+        shared = skew_join(offered, asked, ["bucket"], "inner").groupBy(QUERY, PRODUCT, "document")
+        return _best_products(shared.agg(total.alias("cosine")), [QUERY], k)
 
-    def _probe(self, vectors: DataFrame, k: int, depth: int) -> DataFrame:
-        """Shortlist products from the ``depth`` heaviest postings per bucket, and score them."""
-        postings = _postings(self.documents, "vector", "weight")
+    def _heaviest_postings(self, depth: int) -> DataFrame:
+        postings = _postings(self.documents.drop("document"), "vector", "weight")
         heaviest = top_per_group(postings, ["bucket"], [F.desc("weight"), PRODUCT], depth)
-        heaviest = materialize(heaviest.select("bucket", PRODUCT, "weight"), "heaviest-postings")
-        asked = _postings(spread(vectors), "query_vector", "query_weight")
+        return materialize(heaviest.withColumnRenamed("place", "rank"), "heaviest-postings")
+
+    def _probe(self, vectors: DataFrame, lists: DataFrame, k: int) -> DataFrame:
+        """Shortlist products by the postings down to each query's ``depth``, then score them."""
+        search = [QUERY, "depth"]
+        # With queries partitioned like this and the lists broadcast, candidates are not shuffled.
+        dealt = vectors.repartition(task_count(vectors.sparkSession), QUERY)
+        asked = _postings(dealt, "query_vector", "query_weight")
         partial = (
-            skew_join(asked, heaviest, ["bucket"], "inner")
-            .groupBy(QUERY, PRODUCT)
+            skew_join(asked, lists, ["bucket"], "inner")
+            .where(F.col("rank") <= F.col("depth"))
+            .groupBy(*search, PRODUCT)
             .agg(F.sum(F.col("query_weight") * F.col("weight")).alias("partial"))
         )
-        shortlist = top_per_group(partial, [QUERY], [F.desc("partial"), PRODUCT], depth + k)
-        shortlist = materialize(shortlist.select(QUERY, PRODUCT), "shortlist")
-        candidates = skew_join(shortlist.join(vectors, QUERY), self.documents, [PRODUCT], "inner")
-        query, document = F.col("query_vector"), F.col("vector")
-        similarity = cosine(F.col("dot"), query["square"], document["square"])
-        scored = candidates.withColumn("dot", inner_product(query, document))
-        scored = scored.withColumn("cosine", F.when(F.col("dot") > 0, similarity))
-        return materialize(_best_products(scored, k), "retrieved")
+        order = [F.desc("partial"), PRODUCT]
+        shortlist = top_per_group(partial, search, order, _SHORTLIST_FACTOR * k)
+        shortlist = materialize(shortlist.select(*search, PRODUCT), "shortlist")
+
+        dot = F.col("dot")
+        similarity = cosine(dot, F.col("query_vector.square"), F.col("vector.square"))
+        scored = (
+            skew_join(shortlist.join(vectors, search), self.documents, [PRODUCT], "inner")
+            .withColumn("dot", inner_product("query_vector.weights", "vector.weights"))
+            .withColumn("cosine", F.when(dot > 0, similarity))
+        )
+        return _best_products(scored, search, k)
 
 
 def _postings(texts: DataFrame, vector: str, weight: str) -> DataFrame:
     """One row per text and bucket of positive weight, scaled so that the text has length 1."""
     keys = [name for name in texts.columns if name != vector]
-    length = F.sqrt(F.col(vector)["square"]).alias("length")
-    entries = texts.select(*keys, length, F.explode(F.col(vector)["weights"]).alias("bucket", "raw"))
+    length = F.sqrt(f"{vector}.square").alias("length")
+    entries = texts.select(*keys, length, F.explode(f"{vector}.weights").alias("bucket", "raw"))
     unit_weight = (F.col("raw") / F.col("length")).alias(weight)
     return entries.where(F.col("raw") > 0).select(*keys, "bucket", unit_weight)
 
 
-def _best_products(scored: DataFrame, k: int) -> DataFrame:
-    products = scored.groupBy(QUERY, PRODUCT).agg(F.max("cosine").alias("cosine")).dropna()
-    best = top_per_group(products, [QUERY], [descending("cosine", 9), PRODUCT], k)
-    return best.select(QUERY, PRODUCT, "place", "cosine")
+def _best_products(scored: DataFrame, search: list[str], k: int) -> DataFrame:
+    products = scored.groupBy(*search, PRODUCT).agg(F.max("cosine").alias("cosine")).dropna()
+    best = top_per_group(products, search, [descending("cosine", 9), PRODUCT], k)
+    return best.select(*search, PRODUCT, "place", "cosine")

@@ -78,7 +78,8 @@ def skew_join(
     return joined.drop(*slices, "_left_copy", "_right_copy")
 
 
-def _task_count(spark: SparkSession) -> int:
+def task_count(spark: SparkSession) -> int:
+    """How many tasks the session uses for a large shuffle."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
 
@@ -96,7 +97,7 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame |
         F.count_if("is_left").alias("_left"), F.count_if(~F.col("is_left")).alias("_right")
     )
     total = counts.agg(F.sum(F.col("_left") + F.col("_right"))).scalar()
-    slice_rows = F.greatest(total / (_SLICES_PER_TASK * _task_count(spark)), F.lit(MIN_SLICE_ROWS))
+    slice_rows = F.greatest(total / (_SLICES_PER_TASK * task_count(spark)), F.lit(MIN_SLICE_ROWS))
     slices = [
         F.greatest(F.ceil(F.col(side) / slice_rows), F.lit(1)).cast("int").alias(f"{side}_slices")
         for side in ("_left", "_right")

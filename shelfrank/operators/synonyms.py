@@ -49,10 +49,10 @@ def learn_synonyms(
         .agg(F.count_distinct(PRODUCT).alias("products"))
         .where(F.col("products") >= min_products)
     )
-    base_rate = F.col("titled") / evidence.agg(F.count_distinct(PRODUCT)).scalar()
+    base_rate = F.col("titled") / evidence.select(PRODUCT).distinct().count()
     score = _wilson_lower_bound(F.col("confidence"), F.col("missed_in")) - F.col("base_rate")
     scored = (
-        skew_join(links, titled, ["product_term"], "inner")
+        skew_join(materialize(links, "term-links"), titled, ["product_term"], "inner")
         .withColumns({"confidence": F.col("products") / F.col("missed_in"), "base_rate": base_rate})
         .withColumn("score", score)
         .where(F.col("score") >= min_score)

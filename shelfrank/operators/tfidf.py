@@ -103,7 +103,7 @@ def tfidf_columns(pairs: DataFrame, catalog: Catalog, idf: Idf, dense: bool = Fa
     """The pairs with a ``pyspark.ml`` vector ``<text column>_tfidf`` for each of the four fields."""
     columns = []
     for field in FIELDS:
-        vector = to_sparse_ml(F.col(f"{field}_vector.weights"), catalog.analyzer.n_buckets)
+        vector = to_sparse_ml(F.col(f"{field}_weights"), catalog.analyzer.n_buckets)
         columns.append((densify(vector) if dense else vector).alias(f"{TEXT_COLUMNS[field]}_tfidf"))
     return compare_texts(pairs, catalog, idf).select(*pairs.columns, *columns)
 

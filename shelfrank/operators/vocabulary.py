@@ -18,19 +18,21 @@ _SKETCH_BITS = 14
 
 
 def all_texts(pairs: DataFrame, attributes: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """Every non-null query, title, attribute value and description, as ``field`` and ``text``."""
+    """Every non-null query, title, attribute value and description, as ``field`` and ``text``.
+
+    Queries and titles repeat a lot, so each comes once with its number of ``copies``.
+    """
     of_pairs = by_field({field: F.col(TEXT_COLUMNS[field]) for field in PAIR_FIELDS}, "text")
-    return (
-        pairs.select(of_pairs)
-        .union(attributes.select(F.lit("attributes"), "value"))
-        .union(descriptions.select(F.lit("description"), "product_description"))
-        .dropna(subset="text")
+    of_catalog = attributes.select(F.lit("attributes"), "value", F.lit(1)).union(
+        descriptions.select(F.lit("description"), "product_description", F.lit(1))
     )
+    counted = pairs.select(of_pairs).groupBy("field", "text").agg(F.count("*").alias("copies"))
+    return counted.union(spread(of_catalog)).dropna(subset="text")
 
 
 def _token_counts(texts: DataFrame, *groups: str) -> DataFrame:
-    tokens = spread(texts).select(*groups, F.explode(tokenize("text")).alias("token"))
-    return tokens.groupBy(*groups, "token").agg(F.count("*").alias("occurrences"))
+    tokens = texts.select(*groups, F.explode(tokenize("text")).alias("token"), "copies")
+    return tokens.groupBy(*groups, "token").agg(F.sum("copies").alias("occurrences"))
 
 
 def stem_vocabulary(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -54,16 +56,15 @@ def hash_collisions(vocabulary: DataFrame, analyzer: Analyzer) -> DataFrame:
 def approx_vocabulary_size(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Per field and for ``all``, the exact number of tokens and estimates of the distinct ones.
 
-    Only fixed-size HyperLogLog sketches are shuffled, never the vocabulary. They ignore nulls and
-    empty strings, which leaves out stop words and empty terms.
+    Each field's tokens and terms go into fixed-size HyperLogLog sketches, which are then merged, so
+    the vocabulary is not grouped again. Sketches ignore the null and the empty terms.
     """
-    tokens = spread(texts).select("field", non_empty(tokenize("text")).alias("tokens"))
-    lists = tokens.withColumn("terms", analyzer.terms_of_tokens("tokens"))
-    words = lists.select("field", F.inline(F.arrays_zip("tokens", "terms")).alias("token", "term"))
-    nothing = [(field, None, None) for field in FIELDS]
-    words = words.union(small_table(texts.sparkSession, nothing, words.schema.toNullable().toDDL()))
-    sketches = words.groupBy("field").agg(
-        F.count("token").alias("token_count"),
+    term = F.get(analyzer.terms_of_tokens(F.array("token")), 0)
+    words = _token_counts(texts, "field").where(F.col("token") != "").withColumn("term", term)
+    every_field = [(field, None, 0, None) for field in FIELDS]
+    schema = "field string, token string, occurrences bigint, term string"
+    sketches = words.union(small_table(texts.sparkSession, every_field, schema)).groupBy("field").agg(
+        F.sum("occurrences").alias("token_count"),
         F.hll_sketch_agg("token", _SKETCH_BITS).alias("tokens"),
         F.hll_sketch_agg("term", _SKETCH_BITS).alias("terms"),
     )
@@ -78,10 +79,9 @@ def approx_vocabulary_size(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
 def unmatched_query_terms(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
     """The query terms that no product text has, with how often they are asked for."""
     is_query = F.col("field") == "query"
-    queries = texts.where(is_query).groupBy("text").agg(F.count("*").alias("n_rows"))
     term = F.explode(F.array_distinct(non_empty(analyzer.terms("text")))).alias("term")
-    asked = queries.select(term, "text", "n_rows").groupBy("term").agg(
-        F.sum("n_rows").alias("pair_rows"),
+    asked = texts.where(is_query).select(term, "text", "copies").groupBy("term").agg(
+        F.sum("copies").alias("pair_rows"),
         F.count("*").alias("search_terms"),
         F.min("text").alias("example"),
     )

@@ -116,4 +116,5 @@ def export_dense_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dense TF-IDF vector of each judged query to a table, and describe what it holds."""
     shop = Shop(spark, data_dir)
     vectors = tfidf.dense_query_vectors(shop.judged, shop.descriptions, shop.analyzer)
-    return tfidf.describe_dense_vectors(write_table(vectors, shop.output("dense-vectors")))
+    written = write_table(vectors, shop.output("vectors"), row_bytes=8 * shop.analyzer.n_buckets)
+    return tfidf.describe_dense_vectors(written)

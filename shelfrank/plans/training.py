@@ -52,7 +52,7 @@ def fit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_ridge_on_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """All judged pairs, scored by ridge regression on the features and the query's term weights."""
     shop = Shop(spark, data_dir)
-    wide = ridge.widen(shop.train_features("query_vector"), shop.analyzer.n_buckets)
+    wide = ridge.widen(shop.train_features("query_weights"), shop.analyzer.n_buckets)
     wide = materialize(wide.select(*_JUDGMENT, ridge.WIDE_VECTOR), "wide-features")
     fitting, _ = sides(wide)
     return ridge.fit_ridge(fitting).score(wide).select(*_JUDGMENT, PREDICTION)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from shelfrank.errors import MissingColumnError
 from shelfrank.functions.csv_syntax import field_value, raw_fields
-from shelfrank.operators.skew import measured, skew_join
+from shelfrank.operators.skew import measured, skew_join, spread
 from shelfrank.sources.files import Location
 from shelfrank.sources.scratch import materialize
 
@@ -51,7 +51,7 @@ class Delivery:
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Delivery":
         """Check a table of raw lines. The lowest ``line_id`` of a file is its header."""
-        checked = _check(lines, _first_lines(lines))
+        checked = _check(spread(lines), _first_lines(lines))
         checked = checked.withColumn("is_header", F.col("line_id") == F.col("header_id"))
         checked = materialize(checked.drop("header_id"), "delivery")
         return cls(checked, checked.where(F.col("verdict") == ACCEPTED))

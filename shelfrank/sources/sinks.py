@@ -13,6 +13,7 @@ from shelfrank.sources.files import Location, unique_name
 _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Matches every name but those of Spark's own output: part files and hidden entries.
 _FOREIGN_NAMES = "{[!p_.]*,p,p[!a]*,pa,pa[!r]*,par,par[!t]*,part,part[!-]*}"
+_DECODED_GROUP_BYTES = 4 << 20
 
 
 def replace_folder(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
@@ -35,10 +36,16 @@ def replace_folder(spark: SparkSession, folder: str, write: Callable[[str], None
     draft.rename(target)
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Make the rows the Parquet table at ``folder``, and return that table."""
-    spark = rows.sparkSession
-    replace_folder(spark, folder, rows.write.parquet)
+def write_table(rows: DataFrame, folder: str, row_bytes: int | None = None) -> DataFrame:
+    """Make the rows the Parquet table at ``folder``, and return that table.
+
+    Readers decode thousands of rows of a row group at once. For very wide rows, give their decoded
+    size as ``row_bytes``, and the row groups are kept short enough to fit in memory.
+    """
+    spark, writer = rows.sparkSession, rows.write
+    if row_bytes:
+        writer.option("parquet.block.row.count.limit", max(1, _DECODED_GROUP_BYTES // row_bytes))
+    replace_folder(spark, folder, writer.parquet)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
