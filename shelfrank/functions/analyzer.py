@@ -1,8 +1,7 @@
 """From text to terms and hash buckets: the settings that training and scoring must share."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -71,19 +70,19 @@ class Analyzer:
         Each batch is reduced to its vocabulary first, and a task remembers the tokens that it has
         met, so Python runs about once per distinct token instead of once per occurrence.
         """
-        stop_words, stem = self.stop_words, porter2.stem
-
-        def stem_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            @lru_cache(maxsize=_REMEMBERED_TOKENS)
-            def term_of(token: str) -> str | None:
-                return None if token in stop_words else stem(token)
-
-            for token_lists in batches:
-                tokens = token_lists.flatten().dictionary_encode()
-                vocabulary = pa.array(map(term_of, tokens.dictionary.to_pylist()), pa.string())
-                terms = vocabulary.take(tokens.indices)
-                rows = pc.list_parent_indices(token_lists).filter(terms.is_valid()).to_numpy()
-                offsets = np.searchsorted(rows, np.arange(len(token_lists) + 1))
-                yield pa.ListArray.from_arrays(offsets.astype(np.int32), terms.drop_null())
+        stop_words, stem, remembered = self.stop_words, porter2.stem, {}
+
+        def stem_tokens(token_lists: pa.Array) -> pa.Array:
+            tokens = token_lists.flatten().dictionary_encode()
+            vocabulary = tokens.dictionary.to_numpy(zero_copy_only=False)
+            if len(remembered) > _REMEMBERED_TOKENS:
+                remembered.clear()
+            for token in vocabulary:
+                if token not in remembered:
+                    remembered[token] = None if token in stop_words else stem(token)
+            terms = pa.array(map(remembered.get, vocabulary), pa.string()).take(tokens.indices)
+            rows = pc.list_parent_indices(token_lists).filter(terms.is_valid()).to_numpy()
+            offsets = np.searchsorted(rows, np.arange(len(token_lists) + 1))
+            return pa.ListArray.from_arrays(offsets.astype(np.int32), terms.drop_null())
 
         return F.arrow_udf(stem_tokens, ArrayType(StringType()))

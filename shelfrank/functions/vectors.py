@@ -68,9 +68,10 @@ def inner_product(short: str, long: str) -> Column:
     )
 
 
-def cosine(dot: Column, qq: Column, dd: Column) -> Column:
-    """Cosine from an inner product and two sums of squares; 1 if either vector is zero."""
-    return F.when((qq == 0) | (dd == 0), 1.0).otherwise(F.least(dot / F.sqrt(qq * dd), F.lit(1.0)))
+def cosine(dot: Column, qq: Column, dd: Column, if_zero: float = 1.0) -> Column:
+    """Cosine from an inner product and two sums of squares; ``if_zero`` if either vector is zero."""
+    ratio = F.least(dot / F.sqrt(qq * dd), F.lit(1.0))
+    return F.when((qq == 0) | (dd == 0), if_zero).otherwise(ratio)
 
 
 def euclidean(dot: Column, qq: Column, dd: Column) -> Column:
@@ -101,6 +102,12 @@ def to_sparse_ml(weights: Column, size: int) -> Column:
     return F.from_json(F.to_json(F.struct(vector.alias("vector"))), holder)["vector"]
 
 
+def sparse_entries(ml_vector: str) -> Column:
+    """A sparse ``pyspark.ml`` vector as a plain array of ``bucket`` and ``weight``."""
+    parts = F.unwrap_udt(ml_vector)
+    return F.arrays_zip(parts["indices"].alias("bucket"), parts["values"].alias("weight"))
+
+
 def densify(ml_vector: Column) -> Column:
     """A ``pyspark.ml`` vector in dense form."""
     return array_to_vector(vector_to_array(ml_vector))

@@ -6,6 +6,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.concurrency import side_by_side
+from shelfrank.errors import BadInputError
 from shelfrank.functions.analyzer import DEFAULT_BUCKETS, Analyzer
 from shelfrank.operators.catalog import Catalog
 from shelfrank.operators.labels import usable_labels
@@ -15,6 +16,7 @@ from shelfrank.sources.sinks import Quarantine
 from shelfrank.sources.tables import bind_columns, read_table
 
 FORMATS = ("csv", "parquet", "table")
+_HEADED_CSV = {"header": True, "escape": '"', "enforceSchema": False}
 
 
 @dataclass(frozen=True)
@@ -24,6 +26,8 @@ class Settings:
     Attributes:
         input_format: One of ``FORMATS``. By default a path that ends in ``.csv`` is CSV and any
             other is Parquet. With ``table`` the inputs are names in the session's catalog.
+        csv_options: Options for Spark's own CSV reader, such as ``multiLine`` or ``encoding``. If
+            any are given, that reader is used, and lines are not checked one by one.
         stop_words: A Parquet table with a column ``word``. The default is Spark's English list.
         n_buckets: The number of hash buckets for terms.
         quarantine: The folder for rejected lines and for pairs with a bad label. The default is
@@ -34,6 +38,7 @@ class Settings:
     """
 
     input_format: str | None = None
+    csv_options: dict | None = None
     stop_words: str | None = None
     n_buckets: int = DEFAULT_BUCKETS
     quarantine: str | None = None
@@ -43,6 +48,17 @@ class Settings:
     def format_of(self, path: str) -> str:
         return self.input_format or ("csv" if path.endswith(".csv") else "parquet")
 
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """Open an input with one of Spark's own readers."""
+        match self.format_of(path):
+            case "table":
+                return spark.table(path)
+            case "parquet":
+                return spark.read.parquet(path)
+            case "csv":
+                return spark.read.options(**_HEADED_CSV | (self.csv_options or {})).csv(path)
+        raise BadInputError(f"the input format must be one of {FORMATS}")
+
     def analyzer(self, spark: SparkSession) -> Analyzer:
         if self.stop_words is None:
             return Analyzer.english(self.n_buckets)
@@ -59,7 +75,8 @@ class Inputs:
         folder = settings.quarantine or f"{checkpoint_root(spark)}/quarantine"
         self.quarantine = Quarantine(folder)
         self._spark, self._settings = spark, settings
-        files = {feed: path for feed, path in paths.items() if settings.format_of(path) == "csv"}
+        is_csv = {feed: settings.format_of(path) == "csv" for feed, path in paths.items()}
+        files = {} if settings.csv_options else {f: path for f, path in paths.items() if is_csv[f]}
         tables = {feed: path for feed, path in paths.items() if feed not in files}
         self.feeds = self._read_tables(tables) | self._read_files(files)
 
@@ -75,9 +92,7 @@ class Inputs:
 
     def _read_tables(self, paths: dict[str, str]) -> dict[str, DataFrame]:
         def read(feed: str, path: str) -> DataFrame:
-            is_named = self._settings.format_of(path) == "table"
-            rows = self._spark.table(path) if is_named else self._spark.read.parquet(path)
-            return bind_columns(rows, FEED_COLUMNS[feed], path)
+            return bind_columns(self._settings.read(self._spark, path), FEED_COLUMNS[feed], path)
 
         reads = [partial(read, feed, path) for feed, path in paths.items()]
         return dict(zip(paths, side_by_side(self._spark, reads)))

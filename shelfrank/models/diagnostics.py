@@ -1,11 +1,11 @@
 """What the models make of the features. However many linear fits a report has, it takes one pass."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.columns import FEATURES, PRODUCT_FIELDS, SIMILARITIES
@@ -35,6 +35,16 @@ def feature_ablation(features: DataFrame) -> DataFrame:
     return small_table(features.sparkSession, rows, schema)
 
 
+def compare_feature_sets(spark: SparkSession, variants: Mapping[str, DataFrame]) -> DataFrame:
+    """The errors of least squares on several feature tables of the same judged pairs."""
+    passes = [partial(_split_moments, features) for features in variants.values()]
+    rows = []
+    for variant, (fitting, validation) in zip(variants, side_by_side(spark, passes)):
+        model = fitting.least_squares()
+        rows.append((variant, fitting.rmse(model), validation.rmse(model)))
+    return small_table(spark, rows, "variant string, fit_rmse double, validation_rmse double")
+
+
 def lasso_path(
     features: DataFrame, penalties: Sequence[float] = (0.1, 0.03, 0.01, 0.003, 0.001)
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.columns import FEATURES, LABEL, PREDICTION, QUERY
@@ -39,42 +39,37 @@ class LinearModel:
 
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """Sums of products of a constant 1 and the ``VARIABLES``, and each variable's range.
+    """Sums of products of a constant 1 and the ``VARIABLES``, and the range of each.
 
     ``Moments()`` stands for no rows.
     """
 
     products: np.ndarray = field(default_factory=lambda: np.zeros((_SIZE + 1, _SIZE + 1)))
-    least: np.ndarray = field(default_factory=lambda: np.full(_SIZE, np.inf))
-    greatest: np.ndarray = field(default_factory=lambda: np.full(_SIZE, -np.inf))
+    least: np.ndarray = field(default_factory=lambda: np.full(_SIZE + 1, np.inf))
+    greatest: np.ndarray = field(default_factory=lambda: np.full(_SIZE + 1, -np.inf))
 
     @classmethod
-    def of(cls, features: DataFrame, weight: str | None = None) -> "Moments":
-        """The moments of all rows, each counted ``weight`` times if that column is named."""
+    def of(cls, features: DataFrame, weight: str = "1") -> "Moments":
+        """The moments of all rows, each counted as often as the column ``weight`` says."""
         return cls.by(features, F.lit("all"), weight)["all"]
 
     @classmethod
-    def by(cls, features: DataFrame, group: Column, weight: str | None = None) -> defaultdict:
+    def by(cls, features: DataFrame, group: Column, weight: str = "1") -> defaultdict:
         """The moments per value of ``group``, which must have few values, like a split or fold."""
-        values = [f"double({name})" for name in VARIABLES]
-        factors = ["1D", *values]
-        scale = f" * {weight}" if weight else ""
-        cells = zip(*np.triu_indices(_SIZE + 1))
-        aggregates = {
-            "products": (f"sum({factors[i]} * {factors[j]}{scale})" for i, j in cells),
-            "least": (f"min({value})" for value in values),
-            "greatest": (f"max({value})" for value in values),
-        }
-        groups = features.groupBy(group.alias("group")).agg(
-            *(F.expr(f"array({', '.join(parts)})").alias(name) for name, parts in aggregates.items())
+        factors = F.array(F.lit(1), *VARIABLES).cast("array<double>").alias("factors")
+        weighted = F.col("value") * F.col("weight")
+        products = [F.sum(weighted * F.col("factors")[j]) for j in range(_SIZE + 1)]
+        matrix_rows = (
+            features.select(group.alias("group"), factors, F.expr(weight).alias("weight"))
+            .select("*", F.posexplode_outer("factors").alias("index", "value"))
+            .groupBy("group", "index")
+            .agg(F.array(*products), F.min("value"), F.max("value"))
         )
-        return defaultdict(cls, {row.group: cls._from_row(row) for row in groups.collect()})
-
-    @classmethod
-    def _from_row(cls, row: Row) -> "Moments":
-        upper = np.zeros((_SIZE + 1, _SIZE + 1))
-        upper[np.triu_indices(_SIZE + 1)] = row.products
-        return cls(upper + np.triu(upper, 1).T, np.array(row.least), np.array(row.greatest))
+        moments = defaultdict(cls)
+        for key, index, *sums in matrix_rows.collect():
+            own = moments[key]
+            own.products[index], own.least[index], own.greatest[index] = sums
+        return moments
 
     def __add__(self, other: "Moments") -> "Moments":
         return Moments(
@@ -97,7 +92,7 @@ class Moments:
     def covariance(self) -> np.ndarray:
         """The population covariance, exactly 0 for a constant variable."""
         mean = self.mean
-        varies = self.greatest - self.least > _CONSTANT_RANGE * np.abs(mean)
+        varies = (self.greatest - self.least)[1:] > _CONSTANT_RANGE * np.abs(mean)
         covariance = self.products[1:, 1:] / self.n_rows - np.outer(mean, mean)
         return covariance * np.outer(varies, varies)
 

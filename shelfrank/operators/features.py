@@ -5,6 +5,7 @@ per product. The pairs then meet the catalog in one join, which is their only sh
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,13 @@ from shelfrank.columns import (
     TEXT_COLUMNS,
 )
 from shelfrank.functions.text import query_pieces, term_hits
-from shelfrank.functions.vectors import SIMILARITY_FUNCTIONS, constant_vector, inner_product, weigh
+from shelfrank.functions.vectors import (
+    SIMILARITY_FUNCTIONS,
+    constant_vector,
+    cosine,
+    inner_product,
+    weigh,
+)
 from shelfrank.operators.attributes import Lookup
 from shelfrank.operators.catalog import Catalog, CatalogText, fill_missing_text, is_long
 from shelfrank.operators.idf import Idf
@@ -31,18 +38,24 @@ from shelfrank.sources.scratch import materialize
 
 
 def featurize(
-    pairs: DataFrame, catalog: Catalog, idf: Idf | None = None, keep: Sequence[str] = ()
+    pairs: DataFrame,
+    catalog: Catalog,
+    idf: Idf | None = None,
+    keep: Sequence[str] = (),
+    zero_cosine: float = 1.0,
 ) -> DataFrame:
     """The pairs with their twelve features, one row per description of their product.
 
     Term weights are fitted on the pairs themselves unless ``idf`` is given. ``keep`` names further
-    columns of ``compare_texts`` to pass on.
+    columns of ``compare_texts`` to pass on. ``zero_cosine`` is the cosine of a zero vector, which
+    a query of only stop words has.
     """
+    measures = SIMILARITY_FUNCTIONS | {"cosine": partial(cosine, if_zero=zero_cosine)}
     compared = compare_texts(pairs, catalog, idf or Idf.fit(pairs, catalog))
     similarities = {
         f"{field}_{measure}": similarity(*sums)
         for field, sums in _sums().items()
-        for measure, similarity in SIMILARITY_FUNCTIONS.items()
+        for measure, similarity in measures.items()
     }
     return compared.withColumns(similarities).select(*pairs.columns, *FEATURES, *keep)
 
@@ -156,7 +169,7 @@ def _long_inner_product(catalog: Catalog, idf: Idf) -> Lookup:
     both = idf.weights("query") * idf.weights("attributes")
     worths = F.explode(weigh("attributes_buckets", both, "attributes_repeats")["weights"])
     buckets = catalog.rows.where(is_long()).select(PRODUCT, worths.alias("probe", "worth"))
-    return Lookup(catalog.analyzer.buckets(QUERY), lambda probes: buckets)
+    return Lookup(catalog.analyzer.buckets(QUERY), lambda probes: buckets.distinct())
 
 
 def feature_array() -> Column:

@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.columns import LABEL, PRODUCT, QUERY
+from shelfrank.functions.analyzer import Analyzer
 from shelfrank.functions.text import non_empty
 from shelfrank.operators.catalog import Catalog
 from shelfrank.operators.reports import descending, top_per_group
-from shelfrank.operators.skew import skew_join, spread
+from shelfrank.operators.skew import measured, skew_join, spread
+from shelfrank.operators.vocabulary import stem_vocabulary
 from shelfrank.sources.scratch import materialize
 
 
@@ -30,6 +32,7 @@ def learn_synonyms(
     is the number of relevant products that lack the query term and whose title has the product term,
     and ``confidence`` is their share of all that lack the query term. ``score`` is a lower bound on
     that share less the ``base_rate``, the share of all relevant products with the product term.
+    ``product_word`` is the way that titles usually spell the product term.
     """
     evidence = _evidence(judged.where(F.col(LABEL) >= min_grade), catalog)
 
@@ -58,11 +61,31 @@ def learn_synonyms(
         .where(F.col("score") >= min_score)
     )
     best = top_per_group(scored, ["query_term"], [descending("score", 9), "product_term"], per_term)
-    return best.select(
-        "query_term", "product_term", "place", "products", "confidence", "base_rate", "score"
+    words = measured(_usual_words(judged, catalog.analyzer), "title-words")
+    measures = ("products", "confidence", "base_rate", "score")
+    return skew_join(materialize(best, "best-links"), words, ["product_term"]).select(
+        "query_term", "product_term", "product_word", "place", *measures
     )
 
 
+def expand_queries(pairs: DataFrame, synonyms: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Append to each query the best ``product_word`` of each of its terms that has one."""
+    best = synonyms.where("place = 1").select("query_term", "product_word")
+    term = F.explode(analyzer.terms(QUERY)).alias("query_term")
+    terms = materialize(pairs.select(QUERY).distinct().select(QUERY, term), "query-terms")
+    additions = skew_join(terms, materialize(best, "synonyms"), ["query_term"], "inner")
+    additions = additions.groupBy(QUERY).agg(F.sort_array(F.collect_set("product_word")).alias("added"))
+    expanded = skew_join(pairs, materialize(additions, "expansions"), [QUERY])
+    return expanded.withColumn(QUERY, F.concat_ws(" ", QUERY, "added")).select(*pairs.columns)
+
+
+def _usual_words(pairs: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Each title term's most frequent token. Unlike the stem, it can be put into a query."""
+    titles = pairs.select(F.col("product_title").alias("text"), F.lit(1).alias("copies")).distinct()
+    usual = F.min_by("token", F.struct(-F.col("occurrences"), "token")).alias("product_word")
+    return stem_vocabulary(titles, analyzer).groupBy(F.col("stem").alias("product_term")).agg(usual)
+
+
 def _evidence(relevant: DataFrame, catalog: Catalog) -> DataFrame:
     """Per distinct relevant pair, the query terms that it misses and the title terms to spare."""
     analyzer = catalog.analyzer

@@ -4,7 +4,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.columns import CATALOG_FIELDS, FIELDS, PRODUCT, QUERY, TEXT_COLUMNS
+from shelfrank.columns import CATALOG_FIELDS, PRODUCT, QUERY, TEXT_COLUMNS
 from shelfrank.functions.analyzer import Analyzer
 from shelfrank.functions.text import or_empty, tokenize
 from shelfrank.functions.vectors import densify, to_sparse_ml, weigh
@@ -22,6 +22,8 @@ from shelfrank.operators.reports import descending, top_per_group
 from shelfrank.operators.skew import spread
 from shelfrank.sources.scratch import materialize
 
+VECTOR_COLUMNS = {field: f"{column}_tfidf" for field, column in TEXT_COLUMNS.items()}
+
 
 def distinct_texts(
     pairs: DataFrame, attributes: DataFrame, descriptions: DataFrame, analyzer: Analyzer
@@ -102,9 +104,9 @@ def idf_drift(train_counts: DataFrame, test_counts: DataFrame, k: int = 100) ->
 def tfidf_columns(pairs: DataFrame, catalog: Catalog, idf: Idf, dense: bool = False) -> DataFrame:
     """The pairs with a ``pyspark.ml`` vector ``<text column>_tfidf`` for each of the four fields."""
     columns = []
-    for field in FIELDS:
+    for field, name in VECTOR_COLUMNS.items():
         vector = to_sparse_ml(F.col(f"{field}_weights"), catalog.analyzer.n_buckets)
-        columns.append((densify(vector) if dense else vector).alias(f"{TEXT_COLUMNS[field]}_tfidf"))
+        columns.append((densify(vector) if dense else vector).alias(name))
     return compare_texts(pairs, catalog, idf).select(*pairs.columns, *columns)
 
 

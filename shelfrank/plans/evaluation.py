@@ -10,7 +10,9 @@ from shelfrank.operators import evaluation, ranking
 from shelfrank.operators.features import featurize, store_features
 from shelfrank.operators.holdout import sides, with_split
 from shelfrank.operators.idf import Idf
+from shelfrank.operators.synonyms import expand_queries, learn_synonyms
 from shelfrank.plans.shop import Shop
+from shelfrank.sources.scratch import materialize
 
 
 def _with_linear_and_mean(features: DataFrame) -> DataFrame:
@@ -40,6 +42,18 @@ def evaluate_unseen_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def evaluate_synonym_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear errors with queries as typed, and expanded by synonyms from the fitting side."""
+    shop = Shop(spark, data_dir)
+    pairs, catalog = with_split(shop.judged), shop.catalog
+    synonyms = learn_synonyms(sides(pairs)[0], catalog)
+    expanded = materialize(expand_queries(pairs, synonyms, shop.analyzer), "expanded-pairs")
+    variants = {"as_typed": pairs, "expanded": expanded}
+    return diagnostics.compare_feature_sets(
+        spark, {name: featurize(rows, catalog) for name, rows in variants.items()}
+    )
+
+
 def errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear validation error by query length and by missing catalog text."""
     shop = Shop(spark, data_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.columns import PRODUCT, QUERY
 from shelfrank.functions.text import tokenize, without_stop_words
+from shelfrank.functions.vectors import sparse_entries
 from shelfrank.operators import tfidf, vocabulary
 from shelfrank.operators.attributes import attribute_term_counts
 from shelfrank.operators.idf import document_frequencies, with_idf
@@ -106,6 +107,15 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.tfidf_weights(_distinct_texts(shop, shop.judged))
 
 
+def tfidf_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the judged pairs with a ``pyspark.ml`` vector per text field, and return their entries."""
+    shop = Shop(spark, data_dir)
+    vectors = tfidf.tfidf_columns(shop.judged, shop.catalog, shop.train_idf)
+    written = write_table(vectors, shop.output("vectors"))
+    entries = [sparse_entries(name).alias(name) for name in tfidf.VECTOR_COLUMNS.values()]
+    return written.select("id", PRODUCT, *entries)
+
+
 def zero_vector_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs have a missing text or a zero vector, which makes similarities mislead."""
     shop = Shop(spark, data_dir)
