@@ -210,6 +210,12 @@ def tfidf_weights(shop):
                 yield field, text_id, b, shop.counts(text)[b], weight
 
 
+def tfidf_columns(shop):
+    for row in shop.train:
+        vectors = [shop.weights.vector(field, row.text(field)) for field in FIELDS]
+        yield row.id, row.product, *(sorted(vector.items()) for vector in vectors)
+
+
 def zero_vector_audit(shop):
     causes = ["empty_text", "no_tokens", "only_stop_words", "zero_idf", "normal"]
     for name, rows, weights in shop.pair_sets:

@@ -1,6 +1,8 @@
 """Comparing results regardless of row order, with a tolerance for doubles."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from numbers import Real
 
 
@@ -43,3 +45,10 @@ def assert_same_rows(actual, expected, tolerance=1e-8):
     expected.sort(key=exact_columns_first)
     differing = [pair for pair in zip(actual, expected) if not _same(*pair, tolerance)]
     assert not differing, f"{len(differing)} rows differ; (actual, expected): {differing[:3]}"
+
+
+def physical_plan(rows):
+    """The text that ``explain`` prints."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()

@@ -7,6 +7,7 @@ from functools import cache
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfrank.plans.shop import Shop
 from tests.awkward_shop import awkward_tables, write_shop
 from tests.brute_force.shop import LocalShop
 
@@ -31,6 +32,8 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # No result may depend on the session's zone, so it is one with daylight saving time.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
@@ -55,9 +58,16 @@ def shop_dir(request, tmp_path_factory, sample_dir):
 
 @pytest.fixture(scope="session")
 def shop(shop_dir):
+    """The shop in memory, for the brute-force versions."""
     return LocalShop(shop_dir)
 
 
+@pytest.fixture(scope="session")
+def tables(spark, shop_dir):
+    """The same shop in Spark."""
+    return Shop(spark, shop_dir)
+
+
 @pytest.fixture(scope="session")
 def rows_of(request, spark, shop_dir):
     """A function from a query to its rows on the shop.
@@ -89,7 +99,7 @@ def set_conf(spark):
         spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:
