@@ -55,7 +55,7 @@ _OPTIONS = {
     "judged": {"help": "the pairs have a label", "action": "store_true"},
     "reuse_idf": {"help": "score with the judged pairs' term weights", "action": "store_true"},
     "input_format": {"help": "default: csv for *.csv, else parquet", "choices": FORMATS},
-    "csv_options": {"help": "read CSV with Spark's reader and these JSON options", "type": json.loads},
+    "csv_options": {"help": "use Spark's CSV reader with these JSON options", "type": json.loads},
     "stop_words": {"help": "a Parquet table with a column 'word'; default: Spark's English list"},
     "n_buckets": {"help": "the number of hash buckets; default: %(default)s", "type": int},
     "quarantine": {"help": "the folder for rejected lines and pairs"},

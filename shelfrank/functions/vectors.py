@@ -69,7 +69,7 @@ def inner_product(short: str, long: str) -> Column:
 
 
 def cosine(dot: Column, qq: Column, dd: Column, if_zero: float = 1.0) -> Column:
-    """Cosine from an inner product and two sums of squares; ``if_zero`` if either vector is zero."""
+    """Cosine from an inner product and two sums of squares; ``if_zero`` for a zero vector."""
     ratio = F.least(dot / F.sqrt(qq * dd), F.lit(1.0))
     return F.when((qq == 0) | (dd == 0), if_zero).otherwise(ratio)
 

@@ -40,7 +40,8 @@ def train_and_predict(
 ) -> PredictionRun:
     """Fit boosted trees on all judged pairs, and write a score for every unjudged pair as CSV.
 
-    The unjudged batch gets term weights of its own, unless ``reuse_idf`` asks for the judged pairs'.
+    The unjudged batch gets term weights of its own, or with ``reuse_idf`` those of the judged
+    pairs. Its features are built while the trees grow.
     """
     inputs = Inputs(
         spark, settings, train=train, test=test, attributes=attributes, descriptions=descriptions
@@ -56,7 +57,8 @@ def train_and_predict(
         started = time.perf_counter()
         return fit_boosted_trees(features), time.perf_counter() - started
 
-    (model, seconds), unjudged = side_by_side(spark, [fit, lambda: features_of(inputs.feeds["test"])])
+    tasks = [fit, lambda: features_of(inputs.feeds["test"])]
+    (model, seconds), unjudged = side_by_side(spark, tasks)
     log.info("fitted the boosted trees in %.1f seconds", seconds)
     return PredictionRun(write_predictions(model.score(unjudged), output), seconds)
 

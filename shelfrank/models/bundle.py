@@ -1,11 +1,10 @@
 """Everything that scoring needs, saved and loaded as one folder.
 
-Each save adds a version: a subfolder with the IDF tables and the trees, and then a manifest with the
-text settings, the linear model and the size of every part. Loading takes the newest manifest, so a
-save that is stopped half-way leaves the previous version in service.
+Each save adds a version: a subfolder with the IDF tables and the trees, and then a manifest with
+the text settings, the linear model and the size of every part. Loading takes the newest manifest,
+so a save that is stopped half-way leaves the previous version in service.
 """
 
-import json
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.regression import GBTRegressionModel

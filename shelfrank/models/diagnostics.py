@@ -1,4 +1,4 @@
-"""What the models make of the features. However many linear fits a report has, it takes one pass."""
+"""What the models make of the features. All the linear fits of a report share one pass."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial

@@ -30,7 +30,7 @@ def challenge(
     """Refit on the old pairs and most new ones, and compare linear scores on the other new ones.
 
     Each model sees the held-out pairs through its own term weights. The saved model stays unless
-    the new one has a lower error at six decimals; only then are its trees grown again, if it has any.
+    the new one has a lower error at six decimals. Only then are any boosted trees grown again.
     """
     spark = judged.sparkSession
     columns = [PRODUCT, "product_title", QUERY, LABEL]

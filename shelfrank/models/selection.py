@@ -52,8 +52,9 @@ def cross_validate(features: DataFrame, n_folds: int = 5) -> DataFrame:
     outside = {k: sum((inside[j] for j in folds if j != k), Moments()) for k in folds}
     usable = [k for k in folds if inside[k].n_rows and outside[k].n_rows]
 
+    splits = {k: (features.where(fold != k), features.where(fold == k)) for k in usable}
     fits = {
-        (name, k): partial(_held_out_rmse, fit, features.where(fold != k), features.where(fold == k))
+        (name, k): partial(_held_out_rmse, fit, *splits[k])
         for name, fit in reversed(TREE_REGRESSORS.items())
         for k in usable
     }
@@ -92,7 +93,7 @@ class _BoostingRun:
 
 
 def boosting_curve(features: DataFrame, max_trees: int = 60, patience: int = 5) -> DataFrame:
-    """The errors as trees are added, until ``patience`` in a row bring no new validation minimum."""
+    """The errors as trees are added, until ``patience`` in a row fail to improve validation."""
     run = _BoostingRun.on(features, n_trees=max_trees)
     best = last = 1
     while last < max_trees and last - best < patience:

@@ -1,6 +1,6 @@
 """Checks of the input tables to run before training. Both sides are counted before any join."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.columns import LABEL, PRODUCT, QUERY
@@ -20,7 +20,7 @@ def catalog_coverage(pairs: DataFrame, attributes: DataFrame, descriptions: Data
         .fillna({"descriptions": 0, "values": 0})
     )
 
-    def rows_times(factor, name: str):
+    def rows_times(factor: Column, name: str) -> Column:
         return F.coalesce(F.sum(F.col("n_rows") * factor.cast("bigint")), F.lit(0)).alias(name)
 
     n_descriptions = F.col("descriptions")
@@ -58,8 +58,8 @@ def catalog_conflicts(pairs: DataFrame, descriptions: DataFrame) -> DataFrame:
 
 def grade_conflicts(judged: DataFrame) -> DataFrame:
     """The query and product pairs that got different grades; copies of a judgment count once."""
-    judgments = judged.dropna(subset=PRODUCT).select("id", or_empty(QUERY).alias(QUERY), PRODUCT, LABEL)
-    pairs = judgments.distinct().groupBy(QUERY, PRODUCT).agg(
+    judgments = judged.select("id", or_empty(QUERY).alias(QUERY), PRODUCT, LABEL)
+    pairs = judgments.dropna(subset=PRODUCT).distinct().groupBy(QUERY, PRODUCT).agg(
         F.count("*").alias("judgments"),
         F.min(LABEL).alias("min_relevance"),
         F.max(LABEL).alias("max_relevance"),

@@ -28,7 +28,7 @@ def _size_and_means() -> list[Column]:
 
 
 def errors_by_split(scored: DataFrame, models: list[str]) -> DataFrame:
-    """RMSE, mean and greatest absolute error per split, for each prediction column in ``models``."""
+    """RMSE, mean and greatest absolute error per split, for each column named in ``models``."""
     error = F.abs(F.col(PREDICTION) - F.col(LABEL))
     return (
         scored.unpivot(["split", LABEL], models, "model", PREDICTION)

@@ -159,13 +159,14 @@ def _unknown_product(catalog: Catalog, idf: Idf) -> dict[str, Column]:
     columns = {}
     for field in CATALOG_FIELDS:
         weights, square = constant_vector(catalog.analyzer.missing_text_buckets, idf.weights(field))
-        for part, value in {"weights": weights, "joined_weights": weights, "square": square}.items():
+        parts = {"weights": weights, "joined_weights": weights, "square": square}
+        for part, value in parts.items():
             columns[f"{field}_{part}"] = F.coalesce(f"{field}_{part}", value)
     return columns
 
 
 def _long_inner_product(catalog: Catalog, idf: Idf) -> Lookup:
-    """Each query term adds its bucket's count in the text, times the bucket's IDF in both fields."""
+    """Each query term adds its bucket's count in the text, times its IDF in both fields."""
     both = idf.weights("query") * idf.weights("attributes")
     worths = F.explode(weigh("attributes_buckets", both, "attributes_repeats")["weights"])
     buckets = catalog.rows.where(is_long()).select(PRODUCT, worths.alias("probe", "worth"))

@@ -1,6 +1,10 @@
-"""Turning the raters' relevance text into numbers."""
+"""Turning the raters' relevance text into numbers.
 
-from pyspark.sql import DataFrame
+A label is usable if, trimmed of spaces, it is a plain decimal with a finite value. Its range is not
+checked. Labels that already are numbers only have to be finite.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -8,41 +12,46 @@ from shelfrank.columns import LABEL
 from shelfrank.errors import BadInputError
 from shelfrank.sources.sinks import Quarantine
 
-_PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+_PLAIN_DECIMAL = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
+
+
+def _number() -> Column:
+    return F.col(LABEL).try_cast("double")
+
+
+def _is_usable(pairs: DataFrame) -> Column:
+    is_finite = F.abs(_number()) < float("inf")
+    if isinstance(pairs.schema[LABEL].dataType, NumericType):
+        return is_finite
+    return F.col(LABEL).rlike(_PLAIN_DECIMAL) & is_finite
 
 
 def parse_labels(pairs: DataFrame) -> DataFrame:
-    """Make ``relevance`` a number, and add ``raw_relevance`` and ``status``.
+    """Make ``relevance`` a number or null, and add ``raw_relevance`` and ``status``.
 
-    The status is ``missing`` for a null or blank label, ``ok`` for a finite plain decimal and
-    ``invalid`` otherwise. Only ``ok`` rows get a number. The range is not checked.
+    The status is ``ok`` for a usable label, ``missing`` for a null or blank one, else ``invalid``.
     """
-    raw = F.col(LABEL)
-    if isinstance(pairs.schema[LABEL].dataType, NumericType):
-        is_missing, number = raw.isNull(), raw.cast("double")
-    else:
-        text = F.trim(raw)
-        is_missing = raw.isNull() | (text == "")
-        number = F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
-    is_ok = F.abs(number) < float("inf")
-    status = F.when(is_missing, "missing").when(is_ok, "ok").otherwise("invalid")
-    return pairs.withColumns({"raw_relevance": raw, "status": status, LABEL: F.when(is_ok, number)})
+    raw, is_usable = F.col(LABEL), _is_usable(pairs)
+    is_missing = raw.isNull() | (F.trim(raw.cast("string")) == "")
+    status = F.when(is_usable, "ok").when(is_missing, "missing").otherwise("invalid")
+    number = F.when(is_usable, _number())
+    return pairs.withColumns({"raw_relevance": raw, "status": status, LABEL: number})
 
 
-def check_labels(parsed: DataFrame, quarantine: Quarantine | None, strict: bool = False) -> None:
+def check_labels(pairs: DataFrame, quarantine: Quarantine | None, strict: bool = False) -> None:
     """Fail on an unusable label if ``strict``; otherwise quarantine such pairs, if asked to."""
-    unusable = parsed.where(F.col(LABEL).isNull()).drop(LABEL)
-    if strict:
-        if examples := unusable.take(3):
-            raise BadInputError(f"some labels are unusable, for example in {examples}")
-    elif quarantine:
+    if not (strict or quarantine):
+        return
+    unusable = parse_labels(pairs).where(F.col("status") != "ok").drop(LABEL)
+    if not strict:
         quarantine.add("labels", unusable)
+    elif examples := unusable.take(3):
+        raise BadInputError(f"some labels are unusable, for example in {examples}")
 
 
 def usable_labels(
     pairs: DataFrame, quarantine: Quarantine | None = None, strict: bool = False
 ) -> DataFrame:
     """The pairs with a usable label, as a number. ``check_labels`` deals with the others."""
-    parsed = parse_labels(pairs)
-    check_labels(parsed, quarantine, strict)
-    return parsed.where(F.col(LABEL).isNotNull()).select(*pairs.columns)
+    check_labels(pairs, quarantine, strict)
+    return pairs.where(_is_usable(pairs)).withColumn(LABEL, _number())

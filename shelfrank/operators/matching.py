@@ -16,6 +16,7 @@ from shelfrank.functions.analyzer import Analyzer
 from shelfrank.functions.text import non_empty, or_empty, query_pieces, term_hits
 from shelfrank.operators.catalog import CatalogText
 from shelfrank.operators.features import match_terms
+from shelfrank.operators.reports import with_every_group
 from shelfrank.operators.skew import skew_join, spread
 from shelfrank.operators.substrings import words_holding, words_of
 from shelfrank.sources.scratch import materialize
@@ -128,15 +129,13 @@ def term_hit_variants(judged: DataFrame, catalog: CatalogText, analyzer: Analyze
         for field in PRODUCT_FIELDS
         for variant, count in counts[field].items()
     ]
-    return (
-        match_terms(pairs, CatalogText(products, catalog.long), lookups)
-        .select(LABEL, F.inline(F.array(*variants)))
-        .groupBy("field", "variant")
-        .agg(
-            F.sum("hits").alias("total_hits"),
-            F.count_if(F.col("hits") > 0).alias("rows_with_hit"),
-            _correlation("hits", LABEL).alias("correlation"),
-        )
+    matched = match_terms(pairs, CatalogText(products, catalog.long), lookups)
+    hits = matched.select(LABEL, F.inline(F.array(*variants)))
+    hits = with_every_group(hits, field=PRODUCT_FIELDS, variant=list(counts["title"]))
+    return hits.groupBy("field", "variant").agg(
+        F.zeroifnull(F.sum("hits")).alias("total_hits"),
+        F.count_if(F.col("hits") > 0).alias("rows_with_hit"),
+        _correlation("hits", LABEL).alias("correlation"),
     )
 
 

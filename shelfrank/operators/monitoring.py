@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from shelfrank.columns import FEATURE_VECTOR, FEATURES, LABEL, PRODUCT, PRODUCT_FIELDS
 from shelfrank.operators.features import feature_array
-from shelfrank.operators.reports import share_of_total, stack, top_rows
+from shelfrank.operators.reports import share_of_total, stack, top_rows, with_every_group
 from shelfrank.sources.scratch import materialize
 
 _TOLERANCE = 1e-12
 # Quantiles are off by at most one row in this many.
 _QUANTILE_ACCURACY = 4_000
-_BLOCKS_PER_UNIT = 256
+_STEPS_PER_BLOCK = 4_000
 
 
 def feature_values(features: DataFrame, *keys: str) -> DataFrame:
@@ -35,40 +35,43 @@ def feature_profile(features: DataFrame) -> DataFrame:
 
 
 def feature_drift(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Per feature, both means and the exact Kolmogorov-Smirnov distance at six decimals.
-
-    The cumulative counts are taken in two levels, within narrow blocks of values and then over the
-    blocks, so no task has to sort all the values of a feature.
-    """
+    """Per feature, both means and the exact Kolmogorov-Smirnov distance at six decimals."""
     sets = {"train": train.select(*FEATURES), "test": test.select(*FEATURES)}
-    values = feature_values(stack(sets), "pair_set")
+    values = with_every_group(feature_values(stack(sets), "pair_set"), feature=FEATURES)
     own = {name: F.when(F.col("pair_set") == name, F.col("value")) for name in sets}
-    steps = values.groupBy("feature", F.round("value", 6).alias("step")).agg(
+    millionths = F.floor(F.col("value") * 1e6 + 0.5)
+    steps = values.groupBy("feature", millionths.alias("step")).agg(
         *(F.count(value).alias(name) for name, value in own.items()),
         *(F.sum(value).alias(f"{name}_sum") for name, value in own.items()),
     )
-    steps = materialize(steps.withColumn("block", F.floor(F.col("step") * _BLOCKS_PER_UNIT)), "steps")
+    steps = materialize(steps, "value-counts")
     totals = steps.groupBy("feature").agg(
         *(F.sum(name).alias(f"{name}_rows") for name in sets),
         *(F.try_divide(F.sum(f"{name}_sum"), F.sum(name)).alias(f"{name}_mean") for name in sets),
     )
     change = F.try_divide("train", "train_rows") - F.try_divide("test", "test_rows")
-    gap = F.sum("change").over(Window.partitionBy("feature", "block").orderBy("step"))
+    changes = steps.join(F.broadcast(totals), "feature").withColumn("change", change)
+    gaps = _widest_running_sum(changes, ["feature", "train_mean", "test_mean"])
+    distance = F.when(F.col("widest") > 1, 1.0).otherwise(F.col("widest"))
+    return gaps.withColumn("ks_distance", distance).drop("widest")
+
+
+def _widest_running_sum(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the greatest absolute running sum of ``change`` in the order of ``step``.
+
+    The sums are taken within narrow blocks of steps and then over the blocks, so no task has to
+    sort all the steps of a key.
+    """
+    within = F.sum("change").over(Window.partitionBy(*keys, "block").orderBy("step"))
     blocks = (
-        steps.join(F.broadcast(totals), "feature")
-        .withColumn("change", change)
-        .withColumn("gap", gap)
-        .groupBy("feature", "block", "train_mean", "test_mean")
-        .agg(F.sum("change").alias("change"), F.min("gap").alias("low"), F.max("gap").alias("high"))
+        rows.withColumn("block", F.floor(F.col("step") / _STEPS_PER_BLOCK))
+        .withColumn("sum", within)
+        .groupBy(*keys, "block")
+        .agg(F.sum("change").alias("change"), F.min("sum").alias("low"), F.max("sum").alias("high"))
     )
-    start = F.sum("change").over(Window.partitionBy("feature").orderBy("block")) - F.col("change")
+    start = F.sum("change").over(Window.partitionBy(*keys).orderBy("block")) - F.col("change")
     widest = F.greatest(F.abs(start + F.col("low")), F.abs(start + F.col("high")))
-    distance = F.when(F.max("widest") > 1, 1.0).otherwise(F.max("widest"))
-    return (
-        blocks.withColumn("widest", widest)
-        .groupBy("feature", "train_mean", "test_mean")
-        .agg(distance.alias("ks_distance"))
-    )
+    return blocks.withColumn("widest", widest).groupBy(*keys).agg(F.max("widest").alias("widest"))
 
 
 def approx_feature_bins(features: DataFrame, n_bins: int = 32) -> DataFrame:
@@ -93,7 +96,7 @@ def grade_distribution(features: DataFrame) -> DataFrame:
 
 
 def preview_features(features: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` rows with the lowest id and their feature vectors, in the same order on every run."""
+    """The ``k`` rows with the lowest id and their feature vectors, in a repeatable order."""
     order = ["id", *(F.round(name, 6) for name in FEATURES), *FEATURES]
     return top_rows(features.select("id", PRODUCT, LABEL, *FEATURES), order, k).select(
         F.col("place").alias("row_no"), "id", PRODUCT, LABEL, feature_array().alias(FEATURE_VECTOR)

@@ -13,7 +13,7 @@ def _by_score() -> list[Column | str]:
 
 
 def rank_candidates(scored: DataFrame, score: str, k: int = 10) -> DataFrame:
-    """Each query's ``k`` best products by their highest score, with its number of ``candidates``."""
+    """Each query's ``k`` best products by their highest score, and its count of ``candidates``."""
     candidates = scored.dropna(subset=PRODUCT).groupBy(QUERY, PRODUCT)
     candidates = materialize(candidates.agg(F.max(score).alias("score")), "candidates")
     counts = candidates.groupBy(QUERY).agg(F.count("*").alias("candidates"))

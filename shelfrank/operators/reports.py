@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -48,11 +49,18 @@ def share_of_total(groups: DataFrame, count: str = "n_rows") -> Column:
 
 
 def stack(tables: Mapping[str, DataFrame], label: str = "pair_set") -> DataFrame:
-    """The rows of all the tables, led by a column with each table's name. Absent columns are null."""
+    """The rows of all the tables, each led by its table's name. Absent columns are null."""
     labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()]
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), labelled)
 
 
+def with_every_group(rows: DataFrame, **keys: Sequence[str]) -> DataFrame:
+    """Add a row of nulls for each combination of the keys' values, so that no group is missing."""
+    schema = ", ".join(f"{name} string" for name in keys)
+    groups = small_table(rows.sparkSession, product(*keys.values()), schema)
+    return rows.unionByName(groups, allowMissingColumns=True)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few locally computed rows, such as the errors of fitted models."""
     struct = StructType.fromDDL(schema)

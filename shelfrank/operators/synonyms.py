@@ -28,11 +28,13 @@ def learn_synonyms(
 ) -> DataFrame:
     """The best ``product_term`` values for each ``query_term`` that has evidence for any.
 
-    Evidence is counted in products, so a popular pair weighs no more than a rare one. ``products``
-    is the number of relevant products that lack the query term and whose title has the product term,
-    and ``confidence`` is their share of all that lack the query term. ``score`` is a lower bound on
-    that share less the ``base_rate``, the share of all relevant products with the product term.
-    ``product_word`` is the way that titles usually spell the product term.
+    Evidence is counted in products, so a popular pair weighs no more than a rare one.
+
+    - ``products``: the relevant products that lack the query term and have the product term.
+    - ``confidence``: their share of all the relevant products that lack the query term.
+    - ``base_rate``: the share of all relevant products that have the product term.
+    - ``score``: a lower bound on the confidence, less the base rate.
+    - ``product_word``: how titles usually spell the product term.
     """
     evidence = _evidence(judged.where(F.col(LABEL) >= min_grade), catalog)
 
@@ -74,7 +76,8 @@ def expand_queries(pairs: DataFrame, synonyms: DataFrame, analyzer: Analyzer) ->
     term = F.explode(analyzer.terms(QUERY)).alias("query_term")
     terms = materialize(pairs.select(QUERY).distinct().select(QUERY, term), "query-terms")
     additions = skew_join(terms, materialize(best, "synonyms"), ["query_term"], "inner")
-    additions = additions.groupBy(QUERY).agg(F.sort_array(F.collect_set("product_word")).alias("added"))
+    words = F.sort_array(F.collect_set("product_word"))
+    additions = additions.groupBy(QUERY).agg(words.alias("added"))
     expanded = skew_join(pairs, materialize(additions, "expansions"), [QUERY])
     return expanded.withColumn(QUERY, F.concat_ws(" ", QUERY, "added")).select(*pairs.columns)
 

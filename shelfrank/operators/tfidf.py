@@ -96,13 +96,12 @@ def idf_drift(train_counts: DataFrame, test_counts: DataFrame, k: int = 100) ->
     both = side(train_counts, "train").join(side(test_counts, "test"), ["field", "bucket"])
     both = both.withColumn("shift", F.col("test_idf") - F.col("train_idf"))
     largest = top_per_group(both, ["field"], [descending(F.abs("shift"), 9), "bucket"], k)
-    return largest.select(
-        "field", "bucket", "place", "train_doc_freq", "test_doc_freq", "train_idf", "test_idf", "shift"
-    )
+    values = ("train_doc_freq", "test_doc_freq", "train_idf", "test_idf", "shift")
+    return largest.select("field", "bucket", "place", *values)
 
 
 def tfidf_columns(pairs: DataFrame, catalog: Catalog, idf: Idf, dense: bool = False) -> DataFrame:
-    """The pairs with a ``pyspark.ml`` vector ``<text column>_tfidf`` for each of the four fields."""
+    """The pairs with a ``pyspark.ml`` vector ``<text column>_tfidf`` for each text field."""
     columns = []
     for field, name in VECTOR_COLUMNS.items():
         vector = to_sparse_ml(F.col(f"{field}_weights"), catalog.analyzer.n_buckets)
@@ -111,7 +110,7 @@ def tfidf_columns(pairs: DataFrame, catalog: Catalog, idf: Idf, dense: bool = Fa
 
 
 def dense_query_vectors(pairs: DataFrame, descriptions: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Each distinct query with its weights as ``vector``, an array with a place for every bucket."""
+    """Each distinct query with its weights as ``vector``, an array of all the buckets."""
     queries = pair_text_counts(pairs, descriptions).where(F.col("field") == "query")
     queries = spread(queries, like=pairs).withColumn("buckets", analyzer.buckets("text"))
     queries = materialize(queries.withColumnRenamed("text", QUERY), "queries")
@@ -122,7 +121,7 @@ def dense_query_vectors(pairs: DataFrame, descriptions: DataFrame, analyzer: Ana
 
 
 def describe_dense_vectors(vectors: DataFrame) -> DataFrame:
-    """Per dense vector: its size, its non-zero values, their sum and its first greatest position."""
+    """Per dense vector: its size, its non-zero values, their sum and where it peaks first."""
     summary = vectors.select(
         QUERY,
         F.size("vector").alias("size"),

@@ -10,7 +10,7 @@ from shelfrank.columns import FIELDS, PAIR_FIELDS, TEXT_COLUMNS
 from shelfrank.functions.analyzer import Analyzer
 from shelfrank.functions.text import non_empty, tokenize
 from shelfrank.operators.idf import by_field
-from shelfrank.operators.reports import small_table
+from shelfrank.operators.reports import with_every_group
 from shelfrank.operators.skew import spread
 
 # 2 ** 14 registers give distinct counts a standard error below 1%.
@@ -42,7 +42,7 @@ def stem_vocabulary(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
 
 
 def hash_collisions(vocabulary: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """The buckets that several stems share, each with its most frequent stem and that one's share."""
+    """The buckets that several stems share, each with its most frequent stem and its share."""
     stems = vocabulary.groupBy("stem").agg(F.sum("occurrences").alias("uses"))
     buckets = stems.groupBy(analyzer.bucket("stem").alias("bucket")).agg(
         F.count("*").alias("stems"),
@@ -61,10 +61,8 @@ def approx_vocabulary_size(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
     """
     term = F.get(analyzer.terms_of_tokens(F.array("token")), 0)
     words = _token_counts(texts, "field").where(F.col("token") != "").withColumn("term", term)
-    every_field = [(field, None, 0, None) for field in FIELDS]
-    schema = "field string, token string, occurrences bigint, term string"
-    sketches = words.union(small_table(texts.sparkSession, every_field, schema)).groupBy("field").agg(
-        F.sum("occurrences").alias("token_count"),
+    sketches = with_every_group(words, field=FIELDS).groupBy("field").agg(
+        F.zeroifnull(F.sum("occurrences")).alias("token_count"),
         F.hll_sketch_agg("token", _SKETCH_BITS).alias("tokens"),
         F.hll_sketch_agg("term", _SKETCH_BITS).alias("terms"),
     )

@@ -31,7 +31,7 @@ def featurize_test_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def featurize_with_train_idf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of the unjudged pairs with the training weights, so independent of their batch."""
+    """The unjudged pairs' features with the training weights, so independent of their batch."""
     shop = Shop(spark, data_dir)
     return features.feature_table(features.featurize(shop.unjudged, shop.catalog, shop.train_idf))
 

@@ -13,9 +13,9 @@ from shelfrank.plans.shop import Shop
 def parse_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label as a number, or the reason why it is unusable. Bad pairs are quarantined."""
     shop = Shop(spark, data_dir)
-    parsed = labels.parse_labels(shop.table("train_pairs"))
-    labels.check_labels(parsed, shop.quarantine)
-    return parsed.select("id", "raw_relevance", "status", LABEL)
+    pairs = shop.table("train_pairs")
+    labels.check_labels(pairs, shop.quarantine)
+    return labels.parse_labels(pairs).select("id", "raw_relevance", "status", LABEL)
 
 
 def rollup_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

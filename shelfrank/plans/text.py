@@ -108,7 +108,7 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the judged pairs with a ``pyspark.ml`` vector per text field, and return their entries."""
+    """Write each judged pair's four ``pyspark.ml`` TF-IDF vectors, and return their entries."""
     shop = Shop(spark, data_dir)
     vectors = tfidf.tfidf_columns(shop.judged, shop.catalog, shop.train_idf)
     written = write_table(vectors, shop.output("vectors"))
@@ -119,7 +119,8 @@ def tfidf_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def zero_vector_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs have a missing text or a zero vector, which makes similarities mislead."""
     shop = Shop(spark, data_dir)
-    return stack(shop.per_pair_set(lambda pairs: tfidf.zero_vector_audit(_distinct_texts(shop, pairs))))
+    texts = shop.per_pair_set(lambda pairs: _distinct_texts(shop, pairs))
+    return stack({name: tfidf.zero_vector_audit(rows) for name, rows in texts.items()})
 
 
 def export_dense_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

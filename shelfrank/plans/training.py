@@ -81,7 +81,7 @@ def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors over a grid of depths and tree counts. The best model is saved with its settings."""
+    """The errors for each depth and tree count. The best model is saved with its settings."""
     shop = Shop(spark, data_dir)
     features = shop.stored_train_features()
     tuning = selection.tune_boosted_trees(features)

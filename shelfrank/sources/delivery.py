@@ -92,8 +92,8 @@ class Delivery:
 
     def require_columns(self) -> None:
         """Fail if a feed has files, but none whose header names the feed's columns."""
-        feeds = self.lines.groupBy("feed").agg(F.every(F.col("verdict") == "bad_header").alias("lost"))
-        if lost := feeds.where("lost").first():
+        is_lost = F.every(F.col("verdict") == "bad_header").alias("is_lost")
+        if lost := self.lines.groupBy("feed").agg(is_lost).where("is_lost").first():
             needed = list(FEED_COLUMNS.get(lost.feed, ()))
             raise MissingColumnError(f"no file of the feed {lost.feed!r} has the columns {needed}")
 
@@ -155,10 +155,11 @@ def _physical_line(line: Column, is_header: Column) -> Column:
     malformed, so that its halves cannot pass for records. Readers drop one byte order mark from the
     start of a file, so a header that begins with one gets a second.
     """
-    marked = F.concat(F.lit('line break" '), F.translate(line, "\r\n", "␍␊"))
+    defused = F.concat(F.lit('line break" '), F.translate(line, "\r\n", "␍␊"))
+    mark = F.lit(_BYTE_ORDER_MARK)
     return (
-        F.when(line.rlike(r"[\r\n]"), marked)
-        .when(is_header & line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line))
+        F.when(line.rlike(r"[\r\n]"), defused)
+        .when(is_header & line.startswith(mark), F.concat(mark, line))
         .otherwise(F.coalesce(line, F.lit("")))
     )
 
@@ -199,7 +200,8 @@ def _check(lines: DataFrame, headers: DataFrame) -> DataFrame:
         skew_join(lines, measured(_bind_headers(headers), "headers"), _FILE)
         .withColumn("fields", raw_fields(line))
         .withColumn("verdict", verdict)
-        .withColumns({"values": F.when(is_accepted, values), "line_text": F.when(~is_accepted, line)})
+        .withColumn("values", F.when(is_accepted, values))
+        .withColumn("line_text", F.when(~is_accepted, line))
         .drop("fields", "header", "positions", "width")
     )
 

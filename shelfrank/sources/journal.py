@@ -76,6 +76,7 @@ class JournalTable:
         """Merge a batch, unless it was merged before.
 
         A batch is named by its ``source``, and by a rising ``sequence`` if that sends several.
+        The merge rule settles between batches; a batch by itself must already conform to it.
         """
         before = self._current()
         if before.applied.get(source, -1) >= sequence:
@@ -96,7 +97,7 @@ class JournalTable:
             raise StorageError(f"nothing has been written to the table {self.folder}")
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
         rows = reader.parquet(*(f"{self.folder}/{name}" for name in version.folders))
-        return self._resolve(rows) if self._resolve else rows
+        return self._resolve(rows) if self._resolve and len(version.folders) > 1 else rows
 
     def _publish(
         self, before: _Version, rows: DataFrame, kept: list[str], applied: dict[str, int]

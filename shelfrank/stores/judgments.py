@@ -24,7 +24,7 @@ def graded_requests(requests: DataFrame, votes: DataFrame) -> DataFrame:
     """
     usable = votes.where(is_usable_vote()).select(*_VOTE).distinct().groupBy("request_id")
     tallies = usable.agg(F.count("*").alias("votes"), F.avg("grade").alias(LABEL))
-    return requests.select(*_REQUEST).distinct().join(tallies, "request_id")
+    return requests.select(*_REQUEST).dropDuplicates(["request_id"]).join(tallies, "request_id")
 
 
 class JudgmentStore:

@@ -35,7 +35,8 @@ class ScoreStore:
             return
         products = measured(changed.select(PRODUCT).distinct(), "changed-products")
         pairs, attributes, descriptions = (
-            skew_join(rows, products, [PRODUCT], "semi") for rows in (pairs, attributes, descriptions)
+            skew_join(rows, products, [PRODUCT], "semi")
+            for rows in (pairs, attributes, descriptions)
         )
         self.upsert(pairs, Catalog.build(attributes, descriptions, self._model.analyzer), source)
 

@@ -1 +1 @@
-"""Structured Streaming jobs that keep tables current as requests, votes, changes and files arrive."""
+"""Streaming jobs that keep tables current as requests, votes, changes and files arrive."""

@@ -1,21 +1,17 @@
 """What all streaming jobs share: one folder, exactly-once batches and no lost late rows."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.sources.scratch import materialize, scratch_scope
+from shelfrank.streaming.redelivery import first_deliveries, state_on_disk
 
 # The batch source under which a job merges into its tables; the batch id is the sequence.
 STREAM = "stream"
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def request_time() -> Column:
     """When a request was sent, or when it arrived if the sender did not say."""
@@ -50,19 +46,13 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Start the job: at the interval ``every``, or until the rows present now are done.
 
-        By default every id is remembered for good, on disk. If redeliveries are known to come within
-        some time of the first delivery, ``forget_ids_after`` (such as ``"7 days"``) bounds that
-        state. It counts from when a row is read, so it never makes a row late.
+        ``forget_ids_after`` bounds the state that detects redeliveries; see ``first_deliveries``.
         """
-        if self.identity and forget_ids_after:
-            clocked = stream.withColumn("read_at", F.current_timestamp())
-            clocked = clocked.withWatermark("read_at", forget_ids_after)
-            stream = clocked.dropDuplicatesWithinWatermark(list(self.identity)).drop("read_at")
-        elif self.identity:
-            stream = stream.dropDuplicates(list(self.identity))
+        if self.identity:
+            stream = first_deliveries(stream, list(self.identity), forget_ids_after)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(self._on_batch).trigger(**trigger)
-        with _state_on_disk(self.spark):
+        with state_on_disk(self.spark):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -77,16 +67,3 @@ class StreamJob(ABC):
                 # and read in the main session, which unlike a stateful stream's plans adaptively.
                 batch = materialize(batch, "batch", reader=self.spark)
             self.merge(batch, batch_id)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have a starting stream keep its state in RocksDB, unless the session names a provider."""
-    if spark.conf.get(_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(_PROVIDER, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_PROVIDER)

@@ -41,7 +41,8 @@ class DailyRmse(StreamJob):
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         is_vote, grade = F.col("grade_id").isNotNull(), F.col("grade")
-        new_scores = score_requests(rows.where(~is_vote).select(*_REQUEST), self._model, self._catalog)
+        requests = rows.where(~is_vote).select(*_REQUEST)
+        new_scores = score_requests(requests, self._model, self._catalog)
         new_scores = materialize(new_scores.select("request_id", "linear_score"), "new-scores")
         new_votes = (
             rows.where(is_vote)

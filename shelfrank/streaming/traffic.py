@@ -24,7 +24,8 @@ class QueryIdf(StreamJob):
         self._counts = FrequencyStore(spark, f"{folder}/counts")
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
-        queries = rows.groupBy(F.lit("query").alias("field"), QUERY).agg(F.count("*").alias("n_rows"))
+        queries = rows.groupBy(QUERY).agg(F.count("*").alias("n_rows"))
+        queries = queries.withColumn("field", F.lit("query"))
         self._counts.add(count_documents(queries, self._analyzer.buckets(QUERY)), STREAM, batch_id)
 
     def read(self) -> DataFrame:
@@ -40,7 +41,8 @@ class HourlyMatchRates(StreamJob):
         super().__init__(spark, folder)
         described = descriptions.select(PRODUCT, F.lit(True).alias("is_described")).distinct()
         self._described = measured(described, "described-products")
-        self._hours = JournalTable(spark, f"{folder}/hours", sum_by(["request_date", "request_hour"]))
+        per_hour = sum_by(["request_date", "request_hour"])
+        self._hours = JournalTable(spark, f"{folder}/hours", per_hour)
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         time = request_time()
@@ -59,4 +61,5 @@ class HourlyMatchRates(StreamJob):
         self._hours.merge(hours, STREAM, batch_id)
 
     def read(self) -> DataFrame:
-        return self._hours.read().withColumn("match_rate", F.col("title_matches") / F.col("requests"))
+        match_rate = F.col("title_matches") / F.col("requests")
+        return self._hours.read().withColumn("match_rate", match_rate)

@@ -33,6 +33,7 @@ ODD_LABELS = [
     "+2", "-0.5", "2.00", "4",
 ]
 _HOT_PRODUCT = 1
+_HOT_REQUEST = 5
 _START = datetime(2024, 3, 9, 21)
 
 
@@ -56,6 +57,9 @@ class _Maker(random.Random):
     def product(self):
         return self.choices([_HOT_PRODUCT, None, self.randrange(60)], [30, 4, 66])[0]
 
+    def voted_request(self):
+        return self.choice([_HOT_REQUEST, self.randrange(260), self.randrange(260)])
+
     def time(self):
         return _START + timedelta(minutes=30 * self.randrange(120))
 
@@ -130,7 +134,7 @@ def awkward_tables():
         delay = timedelta(seconds=make.choice([-5, 1, 3600, 3600.000001, 200_000]))
         requests.append((key, *make.pair(), None if key % 17 == 0 else sent, sent + delay))
     votes = [
-        (key, make.choice([5, make.randrange(260), make.randrange(260)]), grade, make.time(), _START)
+        (key, make.voted_request(), grade, make.time(), _START)
         for key, grade in enumerate(make.choices([1, 2, 3, 1, 2, 3, None, 0, 7], k=260))
     ]
     votes.append((999, 999, 2, _START + timedelta(days=30), _START))

@@ -14,7 +14,8 @@ def test_each_file_binds_its_own_header(spark, tmp_path):
     (tmp_path / "b.csv").write_text('\N{BYTE ORDER MARK}"value",x,product_uid\n a\\,,""', "utf-8")
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"product_uid,value\n4,packed\n"))
     records = Delivery.from_files(spark, {"attributes": str(tmp_path)}).records("attributes")
-    assert_same_rows(records, [("1", '3" nail, zinc'), ("2", None), (None, " a\\"), ("4", "packed")])
+    expected = [("1", '3" nail, zinc'), ("2", None), (None, " a\\"), ("4", "packed")]
+    assert_same_rows(records, expected)
 
 
 def test_rejected_lines_keep_their_numbers_in_a_split_file(spark, set_conf, tmp_path):
@@ -59,4 +60,5 @@ def test_unpacked_files_give_what_the_lines_give(spark, tables, tmp_path):
     from_files, from_lines = Delivery.from_files(spark, folders), Delivery.from_lines(lines)
     for feed in FEED_COLUMNS:
         assert_same_rows(from_files.records(feed), from_lines.records(feed))
-    assert_same_rows(*(side.rejected().select("feed", "reason") for side in (from_files, from_lines)))
+    reasons = [side.rejected().select("feed", "reason") for side in (from_files, from_lines)]
+    assert_same_rows(*reasons)

@@ -13,11 +13,11 @@ from shelfrank.functions.analyzer import Analyzer
 from shelfrank.functions.vectors import SIMILARITY_FUNCTIONS, inner_product, weigh
 from shelfrank.operators.catalog import Catalog
 from shelfrank.operators.features import assemble, featurize
-from shelfrank.operators.idf import Idf
 from shelfrank.operators.tfidf import distinct_texts, tfidf_columns, zero_vector_audit
 from tests.compare import assert_same_rows, physical_plan
 
 PAIRS = "id int, product_uid int, product_title string, search_term string"
+DESCRIPTIONS = "product_uid int, product_description string"
 
 
 @pytest.mark.parametrize(
@@ -32,7 +32,8 @@ def test_similarities(spark, q, d, expected):
     rows = spark.createDataFrame([(q, d)], "q array<int>, d array<int>")
     rows = rows.select(*(weigh(name, np.ones(3)).alias(name) for name in "qd"))
     sums = inner_product("q.weights", "d.weights"), F.col("q.square"), F.col("d.square")
-    (actual,) = rows.select(*(measure(*sums) for measure in SIMILARITY_FUNCTIONS.values())).collect()
+    measures = [measure(*sums) for measure in SIMILARITY_FUNCTIONS.values()]
+    (actual,) = rows.select(*measures).collect()
     assert tuple(actual) == pytest.approx(expected, abs=1e-6)
 
 
@@ -67,7 +68,7 @@ def test_the_vector_holds_the_features_in_order(tables):
 def test_a_term_in_every_row_weighs_nothing(spark):
     pairs = spark.createDataFrame([(1, 1, "red deck", "decks"), (2, 2, "hose", "Deck the")], PAIRS)
     attributes = spark.createDataFrame([], "product_uid int, value string")
-    descriptions = spark.createDataFrame([(1, "deck")], "product_uid int, product_description string")
+    descriptions = spark.createDataFrame([(1, "deck")], DESCRIPTIONS)
     analyzer = Analyzer(frozenset({"the"}))
 
     audit = zero_vector_audit(distinct_texts(pairs, attributes, descriptions, analyzer))

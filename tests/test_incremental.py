@@ -52,55 +52,51 @@ def replay(spark, shop, tmp_path, monkeypatch):
         publish(*arguments)
         raise InterruptedError("stopped")
 
-    def run(new_job, *kinds, combine=lambda stream: stream):
+    def run(job, *arguments, kinds=("pair_requests",), combine=lambda stream: stream):
         def catch_up():
             streams = [read_stream(spark, f"{tmp_path}/{kind}", kind) for kind in kinds]
-            return new_job(f"{tmp_path}/job").catch_up(combine(*streams))
+            return job(spark, f"{tmp_path}/job", *arguments).catch_up(combine(*streams))
 
         deliver(0, kinds)
         assert not catch_up().isEmpty()
         deliver(1, kinds)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(VersionLog, "publish", publish_and_stop)
-            catch_up()
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                catch_up()
         return catch_up()
 
     return run
 
 
-def test_request_scores(spark, shop, scoring, replay):
-    scores = replay(lambda folder: RequestScores(spark, folder, *scoring), "pair_requests")
+def test_request_scores(shop, scoring, replay):
     requests = shop.requests.values()
     expected = [(r.request_id, r.product_uid, brute_force.request_score(shop, r)) for r in requests]
-    assert_same_rows(scores, expected)
+    assert_same_rows(replay(RequestScores, *scoring), expected)
 
 
-def test_latest_scores(spark, shop, scoring, replay):
-    latest = replay(lambda folder: LatestScores(spark, folder, *scoring), "pair_requests")
-    assert_same_rows(latest, brute_force.stream_latest_scores(shop))
+def test_latest_scores(shop, scoring, replay):
+    assert_same_rows(replay(LatestScores, *scoring), brute_force.stream_latest_scores(shop))
 
 
-def test_daily_rmse(spark, shop, scoring, replay):
+def test_daily_rmse(shop, scoring, replay):
     kinds = ("pair_requests", "request_grades")
-    days = replay(lambda folder: DailyRmse(spark, folder, *scoring), *kinds, combine=requests_and_votes)
+    days = replay(DailyRmse, *scoring, kinds=kinds, combine=requests_and_votes)
     assert_same_rows(days, brute_force.stream_daily_rmse(shop))
 
 
-def test_query_idf(spark, shop, tables, replay):
-    idf = replay(lambda folder: QueryIdf(spark, folder, tables.analyzer), "pair_requests")
-    assert_same_rows(idf, brute_force.stream_query_idf(shop))
+def test_query_idf(shop, tables, replay):
+    assert_same_rows(replay(QueryIdf, tables.analyzer), brute_force.stream_query_idf(shop))
 
 
-def test_hourly_match_rates(spark, shop, tables, replay):
-    hours = replay(lambda folder: HourlyMatchRates(spark, folder, tables.descriptions), "pair_requests")
+def test_hourly_match_rates(shop, tables, replay):
+    hours = replay(HourlyMatchRates, tables.descriptions)
     assert_same_rows(hours, brute_force.stream_hourly_match_rates(shop))
 
 
-def test_description_terms(spark, shop, tables, replay):
-    terms = replay(
-        lambda folder: DescriptionTerms(spark, folder, tables.analyzer, tables.descriptions),
-        "description_updates",
-    )
+def test_description_terms(shop, tables, replay):
+    arguments = (tables.analyzer, tables.descriptions)
+    terms = replay(DescriptionTerms, *arguments, kinds=["description_updates"])
     assert_same_rows(terms, brute_force.stream_description_terms(shop))
 
 

@@ -2,6 +2,7 @@
 
 import csv
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -22,13 +23,14 @@ from tests.compare import assert_same_rows
 
 # A made-up delivery, with one bad label and one line that is too wide.
 _THINGS = ["deck screw", "garden hose", '3" nail, zinc', "paint brush"]
+_GRADED = [
+    (4 * product + asked, product, title, query, 3 if product == asked else 1)
+    for product, title in enumerate(_THINGS)
+    for asked, query in enumerate(_THINGS)
+]
 FEEDS = {
-    "train": [
-        *((4 * p + q, p, _THINGS[p], _THINGS[q], 1 + 2 * (p == q)) for p in range(4) for q in range(4)),
-        (98, 0, "deck screw", "deck", "n/a"),
-        (99, 0, "deck", "screw", "deck", 3),
-    ],
-    "test": [("a", 0, _THINGS[0], _THINGS[0]), ("b", 1, _THINGS[1], "saw"), ("c", 9, "saw", "glue")],
+    "train": [*_GRADED, (98, 0, "deck screw", "deck", "n/a"), (99, 0, "deck", "screw", "deck", 3)],
+    "test": [("a", 0, _THINGS[0], _THINGS[0]), ("b", 1, _THINGS[1], "saw"), ("c", 9, "saw", "tap")],
     "attributes": list(enumerate(_THINGS)),
     "descriptions": [(product, f"The best {thing}") for product, thing in enumerate(_THINGS)],
 }
@@ -65,7 +67,8 @@ def test_predict_from_four_csv_files(spark, run, tmp_path, capsys):
     scores = {key: float(score) for key, score in csv.reader(lines)}
     assert scores == pytest.approx({"a": 3.0, "b": 1.0, "c": 1.0})
     assert "Fitted the boosted trees in" in capsys.readouterr().out
-    labels, rejected = (spark.read.parquet(f"{tmp_path}/bad/{kind}") for kind in ("labels", "lines"))
+    labels = spark.read.parquet(f"{tmp_path}/bad/labels")
+    rejected = spark.read.parquet(f"{tmp_path}/bad/lines")
     assert_same_rows(labels.select("id", "raw_relevance", "status"), [("98", "n/a", "invalid")])
     assert_same_rows(rejected.select("feed", "line_id", "reason"), [("train", 19, "wrong_width")])
 
@@ -134,7 +137,7 @@ def test_an_incomplete_model_folder_is_refused(spark, model, tmp_path, left_out)
 def test_the_newest_model_version_is_loaded(spark, model, tmp_path):
     folder = str(shutil.copytree(model[0], tmp_path / "copy", ignore=shutil.ignore_patterns(".*")))
     assert ModelBundle.load(spark, folder).boosted
-    newer = ModelBundle(model[1].analyzer, model[1].idf, LinearModel(2.0, {}), settings={"n_trees": 3})
+    newer = replace(model[1], linear=LinearModel(2.0, {}), boosted=None, settings={"n_trees": 3})
     newer.save(spark, folder)
     loaded = ModelBundle.load(spark, folder)
     assert (loaded.linear, loaded.boosted, loaded.settings) == (newer.linear, None, newer.settings)

@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import functions as F
 
 from shelfrank.columns import FEATURE_VECTOR, FEATURES, LABEL
 from shelfrank.errors import BadInputError
@@ -93,7 +92,8 @@ def test_nothing_to_learn_from_is_an_error(table, fit):
 
 def test_a_forest_is_repeatable(table, x, y):
     features = table(x, y)
-    assert predictions(fit_forest(features), features) == predictions(fit_forest(features), features)
+    first, second = fit_forest(features), fit_forest(features)
+    assert predictions(first, features) == predictions(second, features)
 
 
 def test_staged_errors_are_those_of_shorter_runs(table, x, y):

@@ -85,8 +85,8 @@ class TestLongAttributeTexts:
         products = [["a ", "a ", "", " "], ["\tb  ", " ", " ", "\t", "\n\n"], [" ", ""], ["", ""]]
         rows = [(key, value) for key, values in enumerate(products) for value in values]
         attributes = spark.createDataFrame(rows, "product_uid int, value string")
-        texts = [" ".join(sorted(values)) for values in products]
-        expected = [(k, *entry) for k, text in enumerate(texts) for entry in shop.counts(text).items()]
+        counts = [shop.counts(" ".join(sorted(values))) for values in products]
+        expected = [(key, *entry) for key, own in enumerate(counts) for entry in own.items()]
         assert_same_rows(attribute_term_counts(attributes, tables.analyzer, max_bytes=0), expected)
 
     def test_features(self, tables, shop):
@@ -101,5 +101,6 @@ class TestLongAttributeTexts:
         assert_same_rows(variants, brute_force.term_hit_variants(shop))
 
     def test_hit_rates(self, tables, shop):
-        rates = matching.attribute_hit_rates(tables.unjudged, tables.attributes, max_scanned_values=2)
+        inputs = (tables.unjudged, tables.attributes)
+        rates = matching.attribute_hit_rates(*inputs, max_scanned_values=2)
         assert_same_rows(rates, brute_force.attribute_hit_rates(shop))

@@ -1,5 +1,7 @@
 """Tokens, stop words, stems, buckets and literal hits."""
 
+from itertools import product
+
 import duckdb
 import pyarrow as pa
 import pytest
@@ -50,14 +52,14 @@ def test_any_token_has_a_stem_that_is_no_longer(token):
 
 
 def test_stemmer_agrees_with_its_sql_statement():
-    roots = "' 'y ay b ab at bl hop hopp box say gener commun arsen rat sens conform analog é1".split()
+    roots = "' 'y ay b ab at bl hop hopp box say gener commun arsen rat sens conform analog é1"
     endings = (
         "s es ss us 's ' ied ies eed eedly ed edly ing ingly y ly e l tional ency ancy ably ently "
         "izer ization ational ation ator alism ality ally fulness ously ousness iveness ivity "
         "bility bly ogy fully lessly alize icate icity ical ful ness ative al ance ence er ic able "
         "ible ant ement ment ent ism ate ity ous ive ize ion sion tion"
     ).split() + [""]
-    words = {root + first + second for root in ["", *roots] for first in endings for second in endings}
+    words = {"".join(parts) for parts in product(["", *roots.split()], endings, endings)}
     with duckdb.connect() as database:
         database.register("kept_tokens", pa.table({"token": sorted(words)}))
         stated = dict(database.sql(sql.SELECTS["token_stems"]).fetchall())
