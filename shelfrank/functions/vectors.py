@@ -51,6 +51,11 @@ def weigh(buckets: Column | str, idf: np.ndarray, repeats: Column | str | None =
     return F.arrow_udf(weigh_buckets, VECTOR_TYPE)(*arguments)
 
 
+def count_buckets(buckets: Column | str, n_buckets: int) -> Column:
+    """A map from each bucket in a list to how often it occurs, made without a shuffle."""
+    return weigh(buckets, np.ones(n_buckets))["weights"].cast("map<int, bigint>")
+
+
 def constant_vector(buckets: Sequence[int], idf: np.ndarray) -> tuple[Column, Column]:
     """The weights and the square of a fixed text that has one term in each of the buckets."""
     weights = {bucket: float(idf[bucket]) for bucket in buckets}

@@ -48,6 +48,10 @@ class Settings:
     def format_of(self, path: str) -> str:
         return self.input_format or ("csv" if path.endswith(".csv") else "parquet")
 
+    def checks_lines(self, path: str) -> bool:
+        """Whether the input is read as a ``Delivery``, line by line."""
+        return self.format_of(path) == "csv" and not self.csv_options
+
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Open an input with one of Spark's own readers."""
         match self.format_of(path):
@@ -75,8 +79,7 @@ class Inputs:
         folder = settings.quarantine or f"{checkpoint_root(spark)}/quarantine"
         self.quarantine = Quarantine(folder)
         self._spark, self._settings = spark, settings
-        is_csv = {feed: settings.format_of(path) == "csv" for feed, path in paths.items()}
-        files = {} if settings.csv_options else {f: path for f, path in paths.items() if is_csv[f]}
+        files = {feed: path for feed, path in paths.items() if settings.checks_lines(path)}
         tables = {feed: path for feed, path in paths.items() if feed not in files}
         self.feeds = self._read_tables(tables) | self._read_files(files)
 

@@ -1,6 +1,6 @@
 """What the models make of the features. All the linear fits of a report share one pass."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import combinations
 
@@ -35,14 +35,18 @@ def feature_ablation(features: DataFrame) -> DataFrame:
     return small_table(features.sparkSession, rows, schema)
 
 
-def compare_feature_sets(spark: SparkSession, variants: Mapping[str, DataFrame]) -> DataFrame:
-    """The errors of least squares on several feature tables of the same judged pairs."""
-    passes = [partial(_split_moments, features) for features in variants.values()]
-    rows = []
-    for variant, (fitting, validation) in zip(variants, side_by_side(spark, passes)):
+def compare_feature_sets(
+    spark: SparkSession, column: str, variants: Sequence, features_of: Callable[..., DataFrame]
+) -> DataFrame:
+    """The errors of least squares on each variant's features. ``column`` declares the variant."""
+
+    def errors(variant) -> tuple:
+        fitting, validation = _split_moments(features_of(variant))
         model = fitting.least_squares()
-        rows.append((variant, fitting.rmse(model), validation.rmse(model)))
-    return small_table(spark, rows, "variant string, fit_rmse double, validation_rmse double")
+        return variant, fitting.rmse(model), validation.rmse(model)
+
+    rows = side_by_side(spark, [partial(errors, variant) for variant in variants])
+    return small_table(spark, rows, f"{column}, fit_rmse double, validation_rmse double")
 
 
 def lasso_path(

@@ -37,9 +37,10 @@ def challenge(
     new_pairs = materialize(with_split(graded_requests, "request_id"), "graded-requests")
     fitting, validation = (side.select(*columns) for side in sides(new_pairs))
     fitting = judged.select(*columns).unionByName(fitting)
+    held_out_catalog = catalog.narrowed_to(validation)
 
     def tried(bundle: ModelBundle) -> tuple[ModelBundle, int, float | None]:
-        moments = Moments.of(featurize(validation, catalog, bundle.idf))
+        moments = Moments.of(featurize(validation, held_out_catalog, bundle.idf))
         return bundle, moments.n_rows, moments.rmse(bundle.linear)
 
     (_, n_held_out, old_error), (retrained, _, new_error) = side_by_side(

@@ -13,7 +13,7 @@ from shelfrank.operators.attributes import (
     rollup_attributes,
     split_attributes,
 )
-from shelfrank.operators.skew import skew_join, spread
+from shelfrank.operators.skew import is_small, measured, skew_join, spread
 from shelfrank.sources.scratch import materialize
 
 
@@ -22,19 +22,30 @@ def fill_missing_text(rows: DataFrame) -> DataFrame:
     return rows.fillna("", [name for name in TEXT_COLUMNS.values() if name in rows.columns])
 
 
-def join_attributes(pairs: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Add each pair's whole attribute text. The number of rows stays the same."""
-    return skew_join(pairs, rollup_attributes(attributes).drop("value_count"), [PRODUCT])
+def _join_descriptions(attribute_texts: DataFrame, descriptions: DataFrame) -> DataFrame:
+    described = descriptions.select(PRODUCT, "product_description").dropna(subset=PRODUCT)
+    return fill_missing_text(skew_join(described, attribute_texts, [PRODUCT], "full"))
 
 
-def join_descriptions(pairs: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """One row per pair and description of its product, or one row if it has none."""
-    return skew_join(pairs, descriptions.select(PRODUCT, "product_description"), [PRODUCT])
+def product_texts(attributes: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """Each product's whole attribute text, once for each of its descriptions or else just once."""
+    return _join_descriptions(rollup_attributes(attributes).drop("value_count"), descriptions)
 
 
 def enrich_pairs(pairs: DataFrame, attributes: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """The pairs with all four texts in full, missing text as the empty string."""
-    return fill_missing_text(join_descriptions(join_attributes(pairs, attributes), descriptions))
+    """The pairs with all four texts in full, missing text as the empty string.
+
+    A pair gives one row per description of its product, or one row if that has none. The two
+    catalog tables are joined with each other first, so the pairs take part in one join only.
+    """
+    products = measured(product_texts(attributes, descriptions), "product-texts")
+    return fill_missing_text(skew_join(pairs, products, [PRODUCT]))
+
+
+def repeated_products(descriptions: DataFrame) -> DataFrame:
+    """The products that have several rows, with their number of ``copies``."""
+    counts = descriptions.groupBy(PRODUCT).agg(F.count("*").alias("copies"))
+    return measured(counts.where("copies > 1"), "repeated-products")
 
 
 def is_long() -> Column:
@@ -61,9 +72,7 @@ class CatalogText:
         texts = texts.withColumn("has_attributes", F.col("product_attributes") != "")
         if long:
             texts = texts.union(long.products.select(PRODUCT, F.lit(""), F.lit(True)))
-        described = descriptions.select(PRODUCT, "product_description").dropna(subset=PRODUCT)
-        rows = skew_join(described, texts, [PRODUCT], "full")
-        return CatalogText(fill_missing_text(rows), long)
+        return CatalogText(_join_descriptions(texts, descriptions), long)
 
     def attach(self, pairs: DataFrame) -> DataFrame:
         """One row per pair and catalog row of its product, or one row if it has none.
@@ -105,6 +114,13 @@ class Catalog(CatalogText):
         rows = rows.withColumns({"product_attributes": F.lit(""), "has_attributes": F.lit(False)})
         return Catalog._analyze(CatalogText(rows, None), analyzer)
 
+    def narrowed_to(self, pairs: DataFrame) -> "Catalog":
+        """Only the products of a few pairs, so that the rest are neither weighed nor shuffled."""
+        products = pairs.select(PRODUCT)
+        if is_small(self.rows) or not is_small(products):
+            return self
+        return replace(self, rows=materialize(self.rows.join(products, PRODUCT, "semi"), "catalog"))
+
     @staticmethod
     def _analyze(text: CatalogText, analyzer: Analyzer) -> "Catalog":
         rows = text.rows.withColumns(

@@ -1,4 +1,4 @@
-"""Error reports on scored rows, which have both ``relevance`` and ``prediction``."""
+"""Reports on errors: of predictions against grades, between scorings and among raters."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +68,35 @@ def errors_by_segment(scored: DataFrame, analyzer: Analyzer, longest: int = 6) -
     )
 
 
+def rater_agreement(votes: DataFrame) -> DataFrame:
+    """By the number of votes on a request, how far its raters agree, given the usable votes.
+
+    ``vote_stddev`` is the pooled deviation of a single vote. ``rmse_floor`` is the noise that this
+    leaves in the mean of that many votes: no model can be expected to err less against it.
+    """
+    requests = votes.groupBy("request_id").agg(
+        F.count("*").alias("votes"), F.var_samp("grade").alias("variance")
+    )
+    sizes = requests.where("votes > 1").groupBy("votes").agg(
+        F.count("*").alias("requests"),
+        (F.count_if(F.col("variance") == 0) / F.count("*")).alias("unanimous_share"),
+        F.sqrt(F.avg("variance")).alias("vote_stddev"),
+    )
+    return sizes.withColumn("rmse_floor", F.col("vote_stddev") / F.sqrt("votes"))
+
+
+def score_shift(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row on how each id's highest prediction moves between two scorings of the same pairs."""
+    best = [rows.groupBy("id").agg(F.max(PREDICTION).alias("score")) for rows in (before, after)]
+    shift = F.col("after.score") - F.col("before.score")
+    return best[0].alias("before").join(best[1].alias("after"), "id").agg(
+        F.count("*").alias("pair_ids"),
+        F.avg(shift).alias("mean_shift"),
+        F.sqrt(F.avg(shift * shift)).alias("rms_shift"),
+        F.max(F.abs(shift)).alias("max_shift"),
+    )
+
+
 def worst_queries(scored: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` queries with the greatest sum of squared errors."""
     total = F.sum(_squared_error()).alias("squared_error")

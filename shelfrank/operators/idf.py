@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.columns import CATALOG_FIELDS, FIELDS, PAIR_FIELDS, PRODUCT, TEXT_COLUMNS
 from shelfrank.functions.text import or_empty
-from shelfrank.operators.catalog import Catalog
-from shelfrank.operators.skew import measured, skew_join
+from shelfrank.operators.catalog import Catalog, repeated_products
+from shelfrank.operators.skew import skew_join
 
 ALL_ROWS = -1
 COUNTS_SCHEMA = "field string, bucket int, doc_freq bigint"
@@ -34,10 +34,9 @@ def pair_text_counts(pairs: DataFrame, product_rows: DataFrame) -> DataFrame:
 
     ``product_rows`` has one row per description of a product.
     """
-    repeated = product_rows.groupBy(PRODUCT).agg(F.count("*").alias("copies")).where("copies > 1")
     texts = {field: or_empty(TEXT_COLUMNS[field]) for field in PAIR_FIELDS}
     return (
-        skew_join(pairs, measured(repeated, "repeated-products"), [PRODUCT])
+        skew_join(pairs, repeated_products(product_rows), [PRODUCT])
         .select(by_field(texts, "text"), "copies")
         .groupBy("field", "text")
         .agg(F.sum(F.coalesce("copies", F.lit(1))).alias("n_rows"))

@@ -4,11 +4,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.columns import CATALOG_FIELDS, PRODUCT, QUERY, TEXT_COLUMNS
+from shelfrank.columns import CATALOG_FIELDS, QUERY, TEXT_COLUMNS
 from shelfrank.functions.analyzer import Analyzer
 from shelfrank.functions.text import or_empty, tokenize
-from shelfrank.functions.vectors import densify, to_sparse_ml, weigh
-from shelfrank.operators.catalog import Catalog, join_attributes
+from shelfrank.functions.vectors import count_buckets, densify, to_sparse_ml, weigh
+from shelfrank.operators.catalog import Catalog
 from shelfrank.operators.features import compare_texts
 from shelfrank.operators.idf import (
     Idf,
@@ -25,21 +25,18 @@ from shelfrank.sources.scratch import materialize
 VECTOR_COLUMNS = {field: f"{column}_tfidf" for field, column in TEXT_COLUMNS.items()}
 
 
-def distinct_texts(
-    pairs: DataFrame, attributes: DataFrame, descriptions: DataFrame, analyzer: Analyzer
-) -> DataFrame:
-    """A stored table of the distinct texts of each ``field`` among the enriched pairs.
+def distinct_texts(pairs: DataFrame, products: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """The distinct texts of each ``field`` of the pairs, given a stored ``product_texts`` table.
 
     A text is named by ``text_id``, its SHA-256, and comes with its number of documents ``n_rows``,
     its ``n_chars``, its ``n_tokens`` and the ``buckets`` of its terms.
     """
-    descriptions = descriptions.select(PRODUCT, "product_description")
-    products = join_attributes(product_row_counts(pairs, descriptions), attributes)
     catalog_texts = {field: or_empty(TEXT_COLUMNS[field]) for field in CATALOG_FIELDS}
-    of_products = products.select(by_field(catalog_texts, "text"), "n_rows")
+    of_products = product_row_counts(pairs, products)
+    of_products = of_products.select(by_field(catalog_texts, "text"), "n_rows")
     of_products = of_products.groupBy("field", "text").agg(F.sum("n_rows").alias("n_rows"))
-    texts = pair_text_counts(pairs, descriptions).unionByName(of_products)
-    texts = spread(texts, like=descriptions).select(
+    texts = pair_text_counts(pairs, products).unionByName(of_products)
+    texts = spread(texts, like=products).select(
         "field",
         F.sha2("text", 256).alias("text_id"),
         "n_rows",
@@ -55,10 +52,10 @@ def _idf_table(texts: DataFrame) -> DataFrame:
     return with_idf(count_documents(texts, F.col("buckets"))).select("field", "bucket", "idf")
 
 
-def tfidf_weights(texts: DataFrame) -> DataFrame:
+def tfidf_weights(texts: DataFrame, n_buckets: int) -> DataFrame:
     """The ``term_count`` and ``weight`` of every bucket that one of the ``distinct_texts`` uses."""
-    terms = texts.select("field", "text_id", F.explode("buckets").alias("bucket"))
-    counts = terms.groupBy(*terms.columns).agg(F.count("*").alias("term_count"))
+    entries = F.explode(count_buckets("buckets", n_buckets)).alias("bucket", "term_count")
+    counts = texts.select("field", "text_id", entries)
     weight = (F.col("term_count") * F.col("idf")).alias("weight")
     weighed = counts.join(F.broadcast(_idf_table(texts)), ["field", "bucket"])
     return weighed.select(*counts.columns, weight)

@@ -1,5 +1,7 @@
 """Queries on how well the models do, and why."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,14 @@ from shelfrank.columns import QUERY
 from shelfrank.models import diagnostics
 from shelfrank.models.linear import Moments
 from shelfrank.operators import evaluation, ranking
+from shelfrank.operators.catalog import Catalog
 from shelfrank.operators.features import featurize, store_features
 from shelfrank.operators.holdout import sides, with_split
 from shelfrank.operators.idf import Idf
 from shelfrank.operators.synonyms import expand_queries, learn_synonyms
 from shelfrank.plans.shop import Shop
 from shelfrank.sources.scratch import materialize
+from shelfrank.stores.judgments import usable_votes
 
 
 def _with_linear_and_mean(features: DataFrame) -> DataFrame:
@@ -50,10 +54,36 @@ def evaluate_synonym_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     expanded = materialize(expand_queries(pairs, synonyms, shop.analyzer), "expanded-pairs")
     variants = {"as_typed": pairs, "expanded": expanded}
     return diagnostics.compare_feature_sets(
-        spark, {name: featurize(rows, catalog) for name, rows in variants.items()}
+        spark, "variant string", list(variants), lambda name: featurize(variants[name], catalog)
     )
 
 
+def hash_space_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear errors with a tenth of the hash buckets, with all, and with ten times as many."""
+    shop = Shop(spark, data_dir)
+    judged, tables, analyzer = shop.judged, (shop.attributes, shop.descriptions), shop.analyzer
+
+    def features(n_buckets: int) -> DataFrame:
+        catalog = Catalog.build(*tables, replace(analyzer, n_buckets=n_buckets))
+        return with_split(featurize(judged, catalog))
+
+    sizes = (analyzer.n_buckets // 10, analyzer.n_buckets, analyzer.n_buckets * 10)
+    return diagnostics.compare_feature_sets(spark, "n_buckets int", sizes, features)
+
+
+def score_shift_by_idf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far linear scores move when a batch is weighed by its own IDF, not by the model's."""
+    shop = Shop(spark, data_dir)
+    model = shop.linear_bundle()
+    scorings = [featurize(shop.unjudged, shop.catalog, idf) for idf in (model.idf, None)]
+    return evaluation.score_shift(*map(model.linear.score, scorings))
+
+
+def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far raters agree on a request, and so the least error that a model can be held to."""
+    return evaluation.rater_agreement(usable_votes(Shop(spark, data_dir).table("request_grades")))
+
+
 def errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear validation error by query length and by missing catalog text."""
     shop = Shop(spark, data_dir)

@@ -8,11 +8,13 @@ from shelfrank.functions.text import tokenize, without_stop_words
 from shelfrank.functions.vectors import sparse_entries
 from shelfrank.operators import tfidf, vocabulary
 from shelfrank.operators.attributes import attribute_term_counts
+from shelfrank.operators.catalog import product_texts
 from shelfrank.operators.idf import document_frequencies, with_idf
 from shelfrank.operators.reports import stack
 from shelfrank.operators.skew import spread
 from shelfrank.operators.synonyms import learn_synonyms
 from shelfrank.plans.shop import Shop
+from shelfrank.sources.scratch import materialize
 from shelfrank.sources.sinks import write_table
 
 
@@ -97,14 +99,15 @@ def idf_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.idf_drift(counts["train"], counts["test"])
 
 
-def _distinct_texts(shop: Shop, pairs: DataFrame) -> DataFrame:
-    return tfidf.distinct_texts(pairs, shop.attributes, shop.descriptions, shop.analyzer)
+def _product_texts(shop: Shop) -> DataFrame:
+    return materialize(product_texts(shop.attributes, shop.descriptions), "product-texts")
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse TF-IDF vector of every distinct text of the judged pairs, one row per bucket."""
     shop = Shop(spark, data_dir)
-    return tfidf.tfidf_weights(_distinct_texts(shop, shop.judged))
+    texts = tfidf.distinct_texts(shop.judged, _product_texts(shop), shop.analyzer)
+    return tfidf.tfidf_weights(texts, shop.analyzer.n_buckets)
 
 
 def tfidf_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +122,8 @@ def tfidf_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def zero_vector_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs have a missing text or a zero vector, which makes similarities mislead."""
     shop = Shop(spark, data_dir)
-    texts = shop.per_pair_set(lambda pairs: _distinct_texts(shop, pairs))
+    products, analyzer = _product_texts(shop), shop.analyzer
+    texts = shop.per_pair_set(lambda pairs: tfidf.distinct_texts(pairs, products, analyzer))
     return stack({name: tfidf.zero_vector_audit(rows) for name, rows in texts.items()})
 
 

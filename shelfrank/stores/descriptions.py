@@ -4,11 +4,13 @@ A product's deciding update is the one with the latest ``changed_at``, then the
 ``update_id``. Removals are remembered, so an older update that arrives late cannot undo them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.columns import PRODUCT
 from shelfrank.functions.analyzer import Analyzer
+from shelfrank.functions.vectors import count_buckets
+from shelfrank.operators.catalog import repeated_products
 from shelfrank.operators.reports import top_per_group
 from shelfrank.operators.skew import skew_join, spread
 from shelfrank.sources.journal import JournalTable, latest_by
@@ -79,23 +81,34 @@ class DescriptionTermStore:
         self._analyzer = analyzer
 
     def load_export(self, descriptions: DataFrame) -> None:
-        """Store the starting counts, summed over each product's rows, unless that has been done."""
-        rows = _never_changed(spread(descriptions.dropna(subset=PRODUCT)))
-        self._table.merge(self._count_terms(rows), "export")
+        """Store the starting counts, unless that has been done.
+
+        Only the products with several descriptions are shuffled, to add up their counts.
+        """
+        if self._table.has("export"):
+            return
+        rows, repeated = descriptions.dropna(subset=PRODUCT), repeated_products(descriptions)
+        single = skew_join(spread(rows), repeated, [PRODUCT], "anti")
+        summed = (
+            skew_join(rows, repeated, [PRODUCT], "semi")
+            .select(PRODUCT, F.explode(self._term_counts()).alias("bucket", "n"))
+            .groupBy(PRODUCT, "bucket")
+            .agg(F.sum("n").alias("n"))
+            .groupBy(PRODUCT)
+            .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "n"))))
+        )
+        counts = single.select(PRODUCT, self._term_counts().alias("terms")).union(summed)
+        self._table.merge(_never_changed(counts), "export")
 
     def merge(self, updates: DataFrame, source: str, sequence: int = 0) -> None:
-        self._table.merge(self._count_terms(deciding_updates(updates)), source, sequence)
+        changes = deciding_updates(updates).withColumn("terms", self._term_counts())
+        self._table.merge(changes.select(PRODUCT, "terms", *_CHANGE), source, sequence)
 
     def read(self) -> DataFrame:
         """One row per product and bucket, with the deciding ``update_id``, if there is one."""
-        products = self._table.read().where(~F.col("is_removed"))
-        return products.select(PRODUCT, F.inline("terms"), "update_id")
-
-    def _count_terms(self, rows: DataFrame) -> DataFrame:
-        """A product's list has one entry per bucket at most. Without terms it is empty."""
-        keys = (PRODUCT, *_CHANGE)
-        bucket = F.explode_outer(self._analyzer.buckets("product_description")).alias("bucket")
-        counts = rows.select(*keys, bucket).groupBy(*keys, "bucket")
-        counts = counts.agg(F.count("*").alias("term_count"))
-        entry = F.when(F.col("bucket").isNotNull(), F.struct("bucket", "term_count"))
-        return counts.groupBy(*keys).agg(F.collect_list(entry).alias("terms"))
+        entries = F.explode("terms").alias("bucket", "term_count")
+        return self._table.read().where(~F.col("is_removed")).select(PRODUCT, entries, "update_id")
+
+    def _term_counts(self) -> Column:
+        analyzer = self._analyzer
+        return count_buckets(analyzer.buckets("product_description"), analyzer.n_buckets)

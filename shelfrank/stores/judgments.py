@@ -17,12 +17,17 @@ def is_usable_vote() -> Column:
     return F.col("grade").isNotNull() & F.col("grade").isin(1, 2, 3)
 
 
+def usable_votes(votes: DataFrame) -> DataFrame:
+    """Each usable vote once."""
+    return votes.where(is_usable_vote()).select(*_VOTE).distinct()
+
+
 def graded_requests(requests: DataFrame, votes: DataFrame) -> DataFrame:
     """One judged pair per request with usable votes: their number and their mean as ``relevance``.
 
     Redelivered requests and votes count once.
     """
-    usable = votes.where(is_usable_vote()).select(*_VOTE).distinct().groupBy("request_id")
+    usable = usable_votes(votes).groupBy("request_id")
     tallies = usable.agg(F.count("*").alias("votes"), F.avg("grade").alias(LABEL))
     return requests.select(*_REQUEST).dropDuplicates(["request_id"]).join(tallies, "request_id")
 
@@ -46,8 +51,7 @@ class JudgmentStore:
         """
         if self._pairs.has(source):
             return
-        votes = votes.select(*_VOTE).distinct()
-        usable = votes.where(is_usable_vote())
+        usable = usable_votes(votes)
         self._votes.merge(usable, source)
 
         touched = usable.select("request_id")
@@ -61,7 +65,8 @@ class JudgmentStore:
         )
         revised = materialize(revised, "revised-pairs")
 
-        unusable = votes.where(~is_usable_vote()).withColumn("reason", F.lit("unusable_grade"))
+        unusable = votes.where(~is_usable_vote()).select(*_VOTE).distinct()
+        unusable = unusable.withColumn("reason", F.lit("unusable_grade"))
         unknown = skew_join(usable, revised, ["request_id"], "anti")
         unknown = unknown.withColumn("reason", F.lit("unknown_request"))
         self._set_aside.merge(unusable.unionByName(unknown), source)

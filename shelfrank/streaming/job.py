@@ -63,7 +63,7 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             if self.identity:
-                # Stored once, so that the state is updated once however often the rows are read,
-                # and read in the main session, which unlike a stateful stream's plans adaptively.
+                # Storing the batch updates the state once, however often its rows are read. It is
+                # read in the main session, because a stateful stream turns adaptive planning off.
                 batch = materialize(batch, "batch", reader=self.spark)
             self.merge(batch, batch_id)

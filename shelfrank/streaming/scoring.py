@@ -12,7 +12,7 @@ from shelfrank.streaming.job import STREAM, StreamJob, request_time
 
 def score_requests(requests: DataFrame, model: ModelBundle, catalog: Catalog) -> DataFrame:
     """One row per request, with each model's highest score over the product's descriptions."""
-    scored = model.score(requests, catalog).groupBy("request_id", PRODUCT)
+    scored = model.score(requests, catalog.narrowed_to(requests)).groupBy("request_id", PRODUCT)
     return scored.agg(*(F.max(name).alias(name) for name in model.score_columns))
 
 
@@ -54,7 +54,8 @@ class LatestScores(StreamJob):
         """Only the newest request of each pair in the batch is scored."""
         requests = fill_missing_text(rows.dropna(subset=PRODUCT))
         requests = requests.withColumns({"time": request_time(), "requests": F.lit(1)})
-        scored = self._model.score(_newest_per_pair(requests, "product_title"), self._catalog)
+        newest = _newest_per_pair(requests, "product_title")
+        scored = self._model.score(newest, self._catalog.narrowed_to(requests))
         pairs = scored.groupBy(QUERY, PRODUCT, "requests", "time", "request_id")
         self._latest.merge(pairs.agg(F.max("linear_score").alias("linear_score")), STREAM, batch_id)
 

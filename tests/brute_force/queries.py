@@ -3,7 +3,9 @@
 import hashlib
 import math
 from collections import Counter, defaultdict
+from copy import copy
 from datetime import timedelta
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -388,6 +390,31 @@ def evaluate_unseen_queries(shop):
         yield split, len(rows), len({row.query for row in rows}), *(m.rmse(rows) for m in models)
 
 
+def hash_space_curve(shop):
+    for size in (2_000, 20_000, 200_000):
+        resized = copy(shop)
+        resized.counts = cache(lambda text: Counter(bucket(t, size) for t in shop.terms(text)))
+        model = LeastSquares(Weights(resized, shop.train), shop.fitting)
+        yield size, model.rmse(shop.fitting), model.rmse(shop.validation)
+
+
+def score_shift_by_idf(shop):
+    model, reweighed = shop.saved_model, copy(shop.saved_model)
+    reweighed.weights = shop.test_weights
+    pairs = grouped(shop.test, lambda row: row.id).values()
+    shifts = [max(map(reweighed, rows)) - max(map(model, rows)) for rows in pairs]
+    yield len(shifts), mean(shifts), root_mean_square(shifts), max(map(abs, shifts))
+
+
+def rater_agreement(shop):
+    requests = grouped(shop.votes, lambda vote: vote.request_id).values()
+    for size, panels in grouped(requests, len).items():
+        if size > 1:
+            variances = [np.var([vote.grade for vote in panel], ddof=1) for panel in panels]
+            unanimous, stddev = variances.count(0) / len(panels), math.sqrt(mean(variances))
+            yield size, len(panels), unanimous, stddev, stddev / math.sqrt(size)
+
+
 def _means(shop, rows):
     return mean(row.relevance for row in rows), mean(map(shop.holdout_model, rows))
 

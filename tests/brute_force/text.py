@@ -38,7 +38,7 @@ def hits(query, text):
 
 
 @cache
-def bucket(term):
+def bucket(term, n_buckets=N_BUCKETS):
     """32-bit Murmur3 with seed 42, in which each trailing byte is a signed block of its own."""
     mask = 0xFFFFFFFF
 
@@ -54,7 +54,7 @@ def bucket(term):
     state = (state ^ state >> 16) * 0x85EBCA6B & mask
     state = (state ^ state >> 13) * 0xC2B2AE35 & mask
     state ^= state >> 16
-    return (state - (state >> 31 << 32)) % N_BUCKETS
+    return (state - (state >> 31 << 32)) % n_buckets
 
 
 def draw(value):

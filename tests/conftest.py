@@ -29,6 +29,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "2")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -75,7 +76,7 @@ def rows_of(request, spark, shop_dir):
     On small tables a query mostly waits for its many short jobs. So the first call runs the queries
     of all selected tests side by side, and later calls find their rows ready.
     """
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         run = cache(lambda query: pool.submit(lambda: query(spark, shop_dir).collect()))
         for test in request.session.items:
             if "rows_of" in test.fixturenames:

@@ -13,7 +13,9 @@ from shelfrank.models.trees import fit_boosted_trees, fit_forest
 from shelfrank.operators.evaluation import rmse
 from shelfrank.operators.features import assemble
 from shelfrank.operators.holdout import sides
+from shelfrank.plans.scoring import train_and_predict
 from shelfrank.plans.shop import Shop
+from tests.brute_force.shop import LocalShop
 
 N_ROWS = 80
 
@@ -125,3 +127,11 @@ def test_every_regressor_beats_the_mean_on_held_out_pairs(spark, sample_dir):
     fitting, validation = map(Moments.of, sides(features))
     baseline = validation.rmse(fitting.least_squares(features=()))
     assert all(row.rmse <= 0.75 * baseline for row in selection.compare_models(features).collect())
+
+
+def test_the_main_job_agrees_with_least_squares(spark, sample_dir):
+    shop = LocalShop(sample_dir("sf0.01"))
+    linear = shop.test_weights.matrix(shop.test) @ shop.saved_model.coefficients
+    by_id = dict(zip((row.id for row in shop.test), linear))
+    rows = train_and_predict(spark, sample_dir("sf0.01")).collect()
+    assert np.corrcoef([(row.prediction, by_id[row.id]) for row in rows], rowvar=False)[0, 1] >= 0.7

@@ -10,6 +10,7 @@ from shelfrank.operators.features import feature_table, featurize
 from shelfrank.operators.reports import top_per_group
 from shelfrank.operators.skew import skew_join
 from shelfrank.plans import deliveries, features, maintenance, preparation, scoring
+from shelfrank.sources.scratch import materialize
 from tests.brute_force import queries as brute_force
 from tests.compare import assert_same_rows, physical_plan
 
@@ -74,6 +75,17 @@ def test_queries_give_the_same_rows_through_sliced_joins(spark, shop_dir, shop,
     assert_same_rows(plan(spark, shop_dir), getattr(brute_force, plan.__name__)(shop))
 
 
+def test_a_small_batch_needs_only_its_own_products(tables, shop, set_conf):
+    catalog, idf = tables.catalog, tables.train_idf
+    ids = sorted({row.id for row in shop.test})[:20]
+    batch = materialize(tables.unjudged.where(F.col("id").isin(ids)), "batch")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", skew.estimated_bytes(catalog.rows) - 1)
+    narrowed = catalog.narrowed_to(batch)
+    assert narrowed.rows.count() < catalog.rows.count()
+    expected = [row for row in brute_force.featurize_with_train_idf(shop) if row[0] in ids]
+    assert_same_rows(feature_table(featurize(batch, narrowed, idf)), expected)
+
+
 class TestLongAttributeTexts:
     """With a tiny limit, ordinary products take the way of those with a huge number of values."""
 
