@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.errors import ShelfrankError
-from shelfrank.jobs import batch, live
+from shelfrank.jobs import batch, live, upkeep
 from shelfrank.jobs.inputs import FORMATS, Settings
 from shelfrank.plans import all_queries
 from shelfrank.sources.sinks import write_table
@@ -34,6 +34,9 @@ COMMANDS = {
     "train": batch.train_model,
     "score": batch.score_pairs,
     "features": batch.export_features,
+    "validate": upkeep.validate_delivery,
+    "update-descriptions": upkeep.update_descriptions,
+    "retrain": upkeep.retrain,
     "score-stream": live.score_stream,
     "ingest": live.ingest_files,
     "query": run_query,
@@ -45,7 +48,10 @@ _OPTIONS = {
     "pairs": {"help": "the pairs to featurize"},
     "attributes": {"help": "the product attributes"},
     "descriptions": {"help": "the product descriptions"},
-    "requests": {"help": "the folder in which live requests arrive"},
+    "requests": {"help": "the live requests"},
+    "grades": {"help": "the raters' votes on the requests"},
+    "updates": {"help": "the changes to descriptions"},
+    "store": {"help": "the folder that keeps the descriptions between runs"},
     "delivery": {"help": "the folder in which CSV files arrive"},
     "model": {"help": "the model folder"},
     "output": {"help": "the folder for the result"},

@@ -19,7 +19,9 @@ from shelfrank.functions.text import tokenize
 # The stemmer travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(porter2)
 
+# The width of a TF-IDF vector.
 DEFAULT_BUCKETS = 20_000
+
 MAX_STOP_WORDS = 100_000
 _REMEMBERED_TOKENS = 1 << 18
 # What Spark's hash() returns for the empty string.

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 FIT = "fit"
 VALIDATION = "validation"
+
+# The share of the judged pairs that models are fitted on, and the seed of that split.
 FIT_PERCENT = 70
 SEED = 42
 

@@ -10,9 +10,11 @@ from shelfrank.columns import FEATURES, LABEL, PREDICTION
 from shelfrank.errors import BadInputError
 from shelfrank.functions.vectors import to_sparse_ml
 from shelfrank.operators.features import feature_array
+from shelfrank.operators.skew import packed
 
 WIDE_VECTOR = "wide_features"
 PENALTY = 0.005
+_TASK_BYTES = 6 << 20
 
 
 def widen(features: DataFrame, n_buckets: int) -> DataFrame:
@@ -51,4 +53,4 @@ def fit_ridge(wide: DataFrame, penalty: float = PENALTY) -> RidgeModel:
         maxIter=5000,
         tol=1e-13,
     )
-    return RidgeModel(learner.fit(wide))
+    return RidgeModel(learner.fit(packed(wide, _TASK_BYTES)))

@@ -11,7 +11,9 @@ from shelfrank.columns import FEATURE_VECTOR, FEATURES, LABEL, PREDICTION
 from shelfrank.errors import BadInputError
 from shelfrank.operators.features import assemble
 
+# The tree settings in production, which are also Spark's defaults.
 MAX_DEPTH = 5
+MAX_BINS = 32
 N_TREES = 20
 STEP_SIZE = 0.1
 
@@ -20,7 +22,7 @@ _TREE_SEED = 926680331
 _FOREST_SEED = 235498149
 _BOOSTING_SEED = -131597770
 
-_SHARED = {"featuresCol": FEATURE_VECTOR, "labelCol": LABEL, "maxBins": 32}
+_SHARED = {"featuresCol": FEATURE_VECTOR, "labelCol": LABEL, "maxBins": MAX_BINS}
 
 
 @dataclass(frozen=True)

@@ -47,6 +47,16 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     return rows.repartition(min(cores, size // _MIN_TASK_BYTES))
 
 
+def packed(rows: DataFrame, task_bytes: int) -> DataFrame:
+    """Merge the partitions of a small stored table, so that each holds about ``task_bytes``.
+
+    A learner passes over its rows hundreds of times, and starting a task costs more than a pass
+    over a few thousand rows does. A large table keeps its partitions.
+    """
+    tasks = estimated_bytes(rows) // task_bytes + 1
+    return rows.coalesce(tasks) if tasks < task_count(rows.sparkSession) else rows
+
+
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 import csv
 import shutil
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from shelfrank.jobs.inputs import Inputs, Settings
 from shelfrank.models.bundle import ModelBundle
 from shelfrank.models.linear import LinearModel
 from shelfrank.operators.labels import parse_labels
+from shelfrank.plans import all_queries
 from shelfrank.sources.delivery import FEED_COLUMNS
 from shelfrank.sources.journal import JournalTable
 from tests.awkward_shop import write_rows
@@ -143,6 +145,46 @@ def test_the_newest_model_version_is_loaded(spark, model, tmp_path):
     assert (loaded.linear, loaded.boosted, loaded.settings) == (newer.linear, None, newer.settings)
 
 
+def test_retraining_saves_a_version_that_has_learned_the_new_grades(spark, run, model, tmp_path):
+    folder = shutil.copytree(model[0], tmp_path / "model")
+    requests = [(key, 0, _THINGS[0], "screw", None, None) for key in range(30)]
+    write_rows(tmp_path / "asked.parquet", "pair_requests", requests)
+    votes = [(key, key, 1, None, None) for key in range(30)]
+    write_rows(tmp_path / "votes.parquet", "request_grades", votes)
+    feedback = f"--requests {tmp_path}/asked.parquet --grades {tmp_path}/votes.parquet"
+    run(f"retrain --model {folder} {feedback}", "train")
+    retrained = ModelBundle.load(spark, str(folder))
+    assert retrained.idf.n_rows > model[1].idf.n_rows
+    assert retrained.boosted and retrained.analyzer == model[1].analyzer
+
+
+def test_validate_a_delivery_folder(spark, files, tmp_path, capsys):
+    arguments = ["validate", "--delivery", str(tmp_path), "--quarantine", f"{tmp_path}/bad"]
+    with pytest.raises(SystemExit, match="1"):
+        main(arguments)
+    (tmp_path / "train").mkdir()
+    shutil.copy(files["train"], tmp_path / "train")
+    main(arguments)
+    assert "wrong_width" in capsys.readouterr().out
+    assert spark.read.parquet(f"{tmp_path}/bad/lines").count() == 1
+
+
+def test_description_feeds_accumulate_across_runs(spark, files, tmp_path):
+    folders = [f"--{name}={tmp_path}/{name}" for name in ("updates", "store", "output")]
+    day = datetime(2024, 3, 4)
+    for key, change in enumerate([(0, "Rewritten", False), (1, None, True)]):
+        path = tmp_path / "updates" / f"{key}.parquet"
+        write_rows(path, "description_updates", [(key, *change, day, day)])
+        main(["update-descriptions", f"--descriptions={files['descriptions']}", *folders])
+    untouched = [(str(product), text, None) for product, text in FEEDS["descriptions"][2:]]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/output"), [("0", "Rewritten", 0), *untouched])
+
+
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in text] == []
+
+
 def test_a_query_by_name(spark, sample_dir, tmp_path, capsys):
     arguments = ["query", "--name", "catalog_coverage", "--data", sample_dir("sf0.001")]
     main(arguments)
