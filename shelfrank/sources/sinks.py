@@ -1,5 +1,6 @@
 """Result folders: predictions, tables and quarantined rows."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -9,6 +10,8 @@ from shelfrank.columns import PREDICTION
 from shelfrank.errors import StorageError
 from shelfrank.sources.files import Location, unique_name
 
+log = logging.getLogger(__name__)
+
 # Inner quotes are doubled and white space is kept, so every id reads back as it was written.
 _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Matches every name but those of Spark's own output: part files and hidden entries.
@@ -65,5 +68,8 @@ class Quarantine:
     run: str = field(default_factory=unique_name)
 
     def add(self, kind: str, rows: DataFrame) -> None:
-        """Set aside rows of one kind, such as ``labels``."""
-        rows.write.mode("append").parquet(f"{self.folder}/{kind}/run={self.run}")
+        """Set aside rows of one kind, such as ``labels``, and warn if there are any."""
+        path = f"{self.folder}/{kind}/run={self.run}"
+        rows.write.mode("append").parquet(path)
+        if n_rows := rows.sparkSession.read.schema(rows.schema).parquet(path).count():
+            log.warning("set aside %d unusable %s in %s", n_rows, kind, path)

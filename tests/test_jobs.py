@@ -63,12 +63,13 @@ def model(spark, files, tmp_path_factory):
     return folder, batch.train_model(spark, *inputs, str(folder), Settings(n_buckets=999))
 
 
-def test_predict_from_four_csv_files(spark, run, tmp_path, capsys):
+def test_predict_from_four_csv_files(spark, run, tmp_path, capsys, caplog):
     run(f"predict --output {tmp_path}/out --quarantine {tmp_path}/bad --reuse-idf", "train", "test")
     lines = [line for part in tmp_path.glob("out/*.csv") for line in part.read_text().splitlines()]
     scores = {key: float(score) for key, score in csv.reader(lines)}
     assert scores == pytest.approx({"a": 3.0, "b": 1.0, "c": 1.0})
     assert "Fitted the boosted trees in" in capsys.readouterr().out
+    assert "set aside 1 unusable labels" in caplog.text
     labels = spark.read.parquet(f"{tmp_path}/bad/labels")
     rejected = spark.read.parquet(f"{tmp_path}/bad/lines")
     assert_same_rows(labels.select("id", "raw_relevance", "status"), [("98", "n/a", "invalid")])
