@@ -48,7 +48,7 @@ class Analyzer:
             raise BadInputError(f"a stop word list may have at most {MAX_STOP_WORDS} rows")
         return cls(frozenset(row.word for row in rows if row.word is not None), n_buckets)
 
-    def terms(self, text: Column | str) -> Column:
+    def terms(self, text: str) -> Column:
         """The stems of a text's tokens other than stop words, in order."""
         return self.terms_of_tokens(tokenize(text))
 
@@ -56,7 +56,7 @@ class Analyzer:
         """The hash bucket of one term, from 0 to ``n_buckets - 1``."""
         return F.pmod(F.hash(term), F.lit(self.n_buckets))
 
-    def buckets(self, text: Column | str) -> Column:
+    def buckets(self, text: str) -> Column:
         """The bucket of each term of a text, repeats kept."""
         return F.transform(self.terms(text), self.bucket)
 

@@ -1,6 +1,6 @@
 """Splitting and matching raw text with built-in expressions."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,24 +14,27 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def _split(text: Column, separators: str, fold: Callable[[Column], Column]) -> Column:
-    """Fold the case, split at each single separator and drop trailing empty pieces.
+def _split(text: str, separators: str, fold: str = "") -> Column:
+    """Split a text at each single separator and drop trailing empty pieces.
 
-    The empty text is one empty piece, while a text of separators only has no pieces.
+    ``text`` is a column name or a SQL expression, and ``fold`` a SQL function to apply to it first.
+    A null or empty text is one empty piece, while a text of separators only has no pieces.
     """
+    text = f"coalesce({text}, '')"
     pattern = separators if len(separators) == 1 else f"[{separators}]"
-    trimmed = F.rtrim(text, F.lit(separators))
+    trimmed = f"trim(TRAILING '{separators}' FROM {text})"
+    listed = ", ".join(f"'{separator}'" for separator in separators)
     # Trimming is the costly part, and few texts need it.
-    return (
-        F.when(~F.substring(text, -1, 1).isin(*separators), F.split(fold(text), pattern))
-        .when(trimmed != "", F.split(fold(trimmed), pattern))
-        .otherwise(F.array())
+    return F.expr(
+        f"CASE WHEN substring({text}, -1) NOT IN ({listed}) THEN split({fold}({text}), '{pattern}')"
+        f" WHEN {trimmed} != '' THEN split({fold}({trimmed}), '{pattern}')"
+        " ELSE array() END"
     )
 
 
-def tokenize(text: Column | str) -> Column:
-    """The lower-case tokens of a text, in order. Leading and inner empty tokens stay."""
-    return _split(or_empty(text), WHITE_SPACE, F.lower)
+def tokenize(text: str) -> Column:
+    """The lower-case tokens of a text column, in order. Leading and inner empty tokens stay."""
+    return _split(text, WHITE_SPACE, fold="lower")
 
 
 def without_stop_words(tokens: Column | str, stop_words: Collection[str]) -> Column:
@@ -44,9 +47,9 @@ def non_empty(tokens: Column | str) -> Column:
     return F.array_remove(tokens, "")
 
 
-def query_pieces(query: Column | str) -> Column:
+def query_pieces(query: str) -> Column:
     """The query as typed, split at spaces: what literal matching looks for."""
-    return _split(or_empty(query), " ", lambda as_typed: as_typed)
+    return _split(query, " ")
 
 
 def term_hits(pieces: Column | str, text: Column) -> Column:

@@ -2,6 +2,9 @@
 
 A vector is a struct of ``weights``, a map from bucket to weight in bucket order, and ``square``,
 the sum of the squared weights. Its size follows the text, not the number of buckets.
+
+A similarity takes the names of three columns: the inner product ``dot`` of the query's and the
+document's vector, and their squares ``qq`` and ``dd``.
 """
 
 from collections.abc import Sequence
@@ -65,28 +68,23 @@ def constant_vector(buckets: Sequence[int], idf: np.ndarray) -> tuple[Column, Co
 
 def inner_product(short: str, long: str) -> Column:
     """The inner product of two columns of weights. It walks the first, so that is the shorter."""
-    zero, other = F.lit(0.0), F.col(long)
-    return F.aggregate(
-        F.map_entries(short),
-        zero,
-        lambda total, entry: total + entry["value"] * F.coalesce(other[entry["key"]], zero),
-    )
+    product = f"entry.value * coalesce({long}[entry.key], 0)"
+    return F.expr(f"aggregate(map_entries({short}), 0D, (total, entry) -> total + {product})")
 
 
-def cosine(dot: Column, qq: Column, dd: Column, if_zero: float = 1.0) -> Column:
-    """Cosine from an inner product and two sums of squares; ``if_zero`` for a zero vector."""
-    ratio = F.least(dot / F.sqrt(qq * dd), F.lit(1.0))
-    return F.when((qq == 0) | (dd == 0), if_zero).otherwise(ratio)
+def cosine(dot: str, qq: str, dd: str, if_zero: float = 1.0) -> Column:
+    """The cosine of the angle between the vectors; ``if_zero`` if either is zero."""
+    return F.expr(f"if({qq} * {dd} = 0, {if_zero}D, least({dot} / sqrt({qq} * {dd}), 1))")
 
 
-def euclidean(dot: Column, qq: Column, dd: Column) -> Column:
+def euclidean(dot: str, qq: str, dd: str) -> Column:
     """``1 / (1 + distance)`` between the vectors, which are not normalized."""
-    return 1 / (1 + F.sqrt(F.greatest(qq + dd - 2 * dot, F.lit(0.0))))
+    return F.expr(f"1 / (1 + sqrt(greatest({qq} + {dd} - 2 * {dot}, 0)))")
 
 
-def tanimoto(dot: Column, qq: Column, dd: Column) -> Column:
+def tanimoto(dot: str, qq: str, dd: str) -> Column:
     """The weighted Tanimoto coefficient; 1 if both vectors are zero."""
-    return F.when(qq + dd == 0, 1.0).otherwise(F.least(dot / (qq + dd - dot), F.lit(1.0)))
+    return F.expr(f"if({qq} + {dd} = 0, 1, least({dot} / ({qq} + {dd} - {dot}), 1))")
 
 
 SIMILARITY_FUNCTIONS = {"cosine": cosine, "euclidean": euclidean, "tanimoto": tanimoto}

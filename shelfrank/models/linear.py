@@ -33,8 +33,8 @@ class LinearModel:
     coefficients: dict[str, float]
 
     def score(self, features: DataFrame, output: str = PREDICTION) -> DataFrame:
-        terms = (F.col(name) * weight for name, weight in self.coefficients.items())
-        return features.withColumn(output, sum(terms, F.lit(self.intercept)))
+        terms = "".join(f" + {weight}D * {name}" for name, weight in self.coefficients.items())
+        return features.withColumn(output, F.expr(f"{self.intercept}D{terms}"))
 
 
 @dataclass(frozen=True, eq=False)

@@ -36,6 +36,9 @@ from shelfrank.operators.idf import Idf
 from shelfrank.operators.skew import spread
 from shelfrank.sources.scratch import materialize
 
+# Per product field, the columns of ``compare_texts`` that its similarities are made of.
+_SUMS = {field: (f"{field}_dot", "query_square", f"{field}_square") for field in PRODUCT_FIELDS}
+
 
 def featurize(
     pairs: DataFrame,
@@ -54,7 +57,7 @@ def featurize(
     compared = compare_texts(pairs, catalog, idf or Idf.fit(pairs, catalog))
     similarities = {
         f"{field}_{measure}": similarity(*sums)
-        for field, sums in _sums().items()
+        for field, sums in _SUMS.items()
         for measure, similarity in measures.items()
     }
     return compared.withColumns(similarities).select(*pairs.columns, *FEATURES, *keep)
@@ -62,30 +65,22 @@ def featurize(
 
 def field_similarities(pairs: DataFrame, catalog: Catalog, idf: Idf) -> DataFrame:
     """Per row and product field, the three similarities and the sums that they are made of."""
-    names = ("dot", "qq", "dd")
     per_field = [
-        F.struct(F.lit(field).alias("field"), *(s.alias(name) for s, name in zip(sums, names)))
-        for field, sums in _sums().items()
+        F.expr(f"struct('{field}' AS field, {dot} AS dot, {qq} AS qq, {dd} AS dd)")
+        for field, (dot, qq, dd) in _SUMS.items()
     ]
     rows = compare_texts(pairs, catalog, idf).select("id", F.inline(F.array(*per_field)))
     return rows.withColumns(
-        {name: measure(*map(F.col, names)) for name, measure in SIMILARITY_FUNCTIONS.items()}
+        {name: measure("dot", "qq", "dd") for name, measure in SIMILARITY_FUNCTIONS.items()}
     )
 
 
-def _sums() -> dict[str, tuple[Column, Column, Column]]:
-    return {
-        field: (F.col(f"{field}_dot"), F.col("query_square"), F.col(f"{field}_square"))
-        for field in PRODUCT_FIELDS
-    }
-
-
 def match_terms(
     pairs: DataFrame, catalog: CatalogText, lookups: Mapping[str, Lookup] | None = None
 ) -> DataFrame:
     """Join the catalog, and add the query's ``pieces`` and their ``<field>_hits`` in each text.
 
-    If the catalog has long attribute texts, further ``lookups`` in them are made on the same way.
+    If the catalog has long attribute texts, further ``lookups`` in them are made along the way.
     """
     pairs, pieces = fill_missing_text(pairs), query_pieces(QUERY)
     hits = {field: term_hits("pieces", F.col(TEXT_COLUMNS[field])) for field in PRODUCT_FIELDS}

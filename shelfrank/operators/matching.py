@@ -115,7 +115,7 @@ def term_hit_variants(judged: DataFrame, catalog: CatalogText, analyzer: Analyze
         return rows.withColumns(terms | lowered)
 
     counts = {field: _variant_counts(field) for field in PRODUCT_FIELDS}
-    lower_pieces, lookups = query_pieces(F.lower(QUERY)), {}
+    lower_pieces, lookups = query_pieces(f"lower({QUERY})"), {}
     if long := catalog.long:
         lookups["any_case"] = long.substrings(lower_pieces, F.lower("value"))
         lookups["whole_term"] = long.whole_terms(non_empty(analyzer.terms(QUERY)), analyzer)

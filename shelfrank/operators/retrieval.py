@@ -116,12 +116,11 @@ class DescriptionIndex:
         shortlist = top_per_group(partial, search, order, _SHORTLIST_FACTOR * k)
         shortlist = materialize(shortlist.select(*search, PRODUCT), "shortlist")
 
-        dot = F.col("dot")
-        similarity = cosine(dot, F.col("query_vector.square"), F.col("vector.square"))
+        similarity = cosine("dot", "query_vector.square", "vector.square")
         scored = (
             skew_join(shortlist.join(vectors, search), self.documents, [PRODUCT], "inner")
             .withColumn("dot", inner_product("query_vector.weights", "vector.weights"))
-            .withColumn("cosine", F.when(dot > 0, similarity))
+            .withColumn("cosine", F.when(F.col("dot") > 0, similarity))
         )
         return _best_products(scored, search, k)
 

@@ -31,7 +31,8 @@ DESCRIPTIONS = "product_uid int, product_description string"
 def test_similarities(spark, q, d, expected):
     rows = spark.createDataFrame([(q, d)], "q array<int>, d array<int>")
     rows = rows.select(*(weigh(name, np.ones(3)).alias(name) for name in "qd"))
-    sums = inner_product("q.weights", "d.weights"), F.col("q.square"), F.col("d.square")
+    rows = rows.withColumn("dot", inner_product("q.weights", "d.weights"))
+    sums = ("dot", "q.square", "d.square")
     measures = [measure(*sums) for measure in SIMILARITY_FUNCTIONS.values()]
     (actual,) = rows.select(*measures).collect()
     assert tuple(actual) == pytest.approx(expected, abs=1e-6)

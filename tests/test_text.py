@@ -85,7 +85,7 @@ def test_known_buckets(spark):
 @pytest.mark.parametrize("stop_words, n_buckets", [((), 20_000), ((), 37), (("",), 20_000)])
 def test_missing_text_has_the_buckets_of_the_empty_text(spark, stop_words, n_buckets):
     analyzer = Analyzer(frozenset(stop_words), n_buckets)
-    buckets = spark.range(1).select(analyzer.buckets(F.lit(None))).first()[0]
+    buckets = spark.sql("SELECT string(NULL) AS text").select(analyzer.buckets("text")).first()[0]
     assert buckets == analyzer.missing_text_buckets
 
 
