@@ -44,6 +44,7 @@ def test_a_third_of_identical_rows_is_spread_over_tasks(spark, set_conf, hot_key
     joined = skew_join(left, keyed(spark, 100, "id", "b"), ["key"])
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 60_000 and max(sizes) < 60_000 / 8
+    assert "NestedLoop" not in physical_plan(joined)
 
 
 def test_a_small_side_is_broadcast_without_counting_keys(spark):
