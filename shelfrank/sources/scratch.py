@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.errors import StorageError
 from shelfrank.sources.files import OwnFolder
 
+# Joins are planned on file sizes. A dictionary could shrink a text that a third of the rows repeat
+# to almost nothing; without one, Snappy shrinks text at most about twentyfold.
+_TRUE_TO_SIZE = {"parquet.enable.dictionary": False, "compression": "snappy"}
+
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -59,5 +63,5 @@ def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None)
     """Write the rows to a scratch table and return that table, read by ``reader`` if given."""
     spark = reader or rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**_TRUE_TO_SIZE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -53,6 +53,11 @@ def test_a_small_side_is_broadcast_without_counting_keys(spark):
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_copies_of_a_long_text_do_not_pass_for_a_small_table(spark):
+    copies = spark.range(30_000).selectExpr("id", "repeat('long text ', 1000) AS text")
+    assert not skew.is_small(materialize(copies, "copies"))
+
+
 @pytest.mark.parametrize("k", [3, 1200])
 def test_top_rows_are_cut_before_a_group_is_gathered(spark, k):
     rows = spark.range(9000, numPartitions=4).selectExpr("id", "if(id < 2, id, 9) AS key")
