@@ -61,7 +61,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
     """Write the rows to a scratch table and return that table, read by ``reader`` if given."""
-    spark = reader or rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
+    folder = scratch_folder(reader or rows.sparkSession, label)
+    return write_and_read(rows, f"{folder}/rows", reader)
+
+
+def write_and_read(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+    """Write the rows to a new table whose file size is true to its content, and return it."""
     rows.write.options(**_TRUE_TO_SIZE).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
