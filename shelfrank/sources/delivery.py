@@ -19,6 +19,7 @@ from shelfrank.functions.csv_syntax import field_value, raw_fields
 from shelfrank.operators.skew import measured, skew_join, spread
 from shelfrank.sources.files import Location
 from shelfrank.sources.scratch import materialize
+from shelfrank.sources.tables import FILES_OF_ANY_AGE
 
 # The columns that a feed's header must name, once each.
 FEED_COLUMNS = {
@@ -100,7 +101,7 @@ class Delivery:
 
 def scan_text(reader: DataFrameReader | DataStreamReader, paths: Mapping[str, str]) -> DataFrame:
     """The lines of each feed's files, with the start of the file ``block`` that holds them."""
-    reader = reader.option("recursiveFileLookup", True)
+    reader = reader.options(recursiveFileLookup=True, **FILES_OF_ANY_AGE)
     scans = [
         reader.text(path).select(
             F.lit(feed).alias("feed"),

@@ -45,6 +45,9 @@ SCHEMAS = {
     },
 }
 
+# By default a file stream skips what is a week older than its newest file, as a backfill often is.
+FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
+
 
 def bind_columns(rows: DataFrame, names: Sequence[str], source: str) -> DataFrame:
     """Select columns by name, in the given order, and fail if one is missing."""
@@ -64,7 +67,7 @@ def read_stream(
 ) -> DataFrame:
     """Read a growing folder of Parquet files, or a single file, as a stream."""
     schema = ", ".join(f"{name} {dtype}" for name, dtype in SCHEMAS[kind].items())
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**FILES_OF_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     source = Location(spark, path)
