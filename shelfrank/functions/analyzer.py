@@ -22,7 +22,6 @@ cloudpickle.register_pickle_by_value(porter2)
 # The width of a TF-IDF vector.
 DEFAULT_BUCKETS = 20_000
 
-MAX_STOP_WORDS = 100_000
 _REMEMBERED_TOKENS = 1 << 18
 # What Spark's hash() returns for the empty string.
 _EMPTY_TERM_HASH = 142_593_372
@@ -41,11 +40,16 @@ class Analyzer:
         return cls(frozenset(StopWordsRemover.loadDefaultStopWords("english")), n_buckets)
 
     @classmethod
-    def from_table(cls, stop_words: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> "Analyzer":
-        """Use the column ``word`` of a table. Every task gets the list, so its size is checked."""
-        rows = stop_words.select("word").limit(MAX_STOP_WORDS + 1).collect()
-        if len(rows) > MAX_STOP_WORDS:
-            raise BadInputError(f"a stop word list may have at most {MAX_STOP_WORDS} rows")
+    def from_table(
+        cls, stop_words: DataFrame, n_buckets: int = DEFAULT_BUCKETS, max_words: int = 100_000
+    ) -> "Analyzer":
+        """Use the column ``word`` of a table.
+
+        Every task gets a copy of the list, so one of more than ``max_words`` rows is refused.
+        """
+        rows = stop_words.select("word").limit(max_words + 1).collect()
+        if len(rows) > max_words:
+            raise BadInputError(f"the stop word list has more than max_words={max_words} rows")
         return cls(frozenset(row.word for row in rows if row.word is not None), n_buckets)
 
     def terms(self, text: str) -> Column:

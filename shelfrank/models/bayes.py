@@ -11,9 +11,6 @@ from shelfrank.columns import FEATURE_VECTOR, LABEL, PREDICTION
 from shelfrank.errors import BadInputError
 from shelfrank.operators.features import assemble
 
-# The model holds 13 numbers per class, and every task gets a copy of it.
-MAX_CLASSES = 100_000
-
 
 @dataclass(frozen=True)
 class GradeClassifier:
@@ -31,12 +28,15 @@ class GradeClassifier:
         )
 
 
-def fit_naive_bayes(features: DataFrame) -> GradeClassifier:
-    """Fit with add-one smoothing. Grades may be any numbers, fractional ones included."""
-    distinct = features.select(LABEL).distinct().limit(MAX_CLASSES + 1)
+def fit_naive_bayes(features: DataFrame, max_classes: int = 100_000) -> GradeClassifier:
+    """Fit with add-one smoothing. Grades may be any numbers, fractional ones included.
+
+    Every task gets 13 numbers per grade, so more than ``max_classes`` grades are refused.
+    """
+    distinct = features.select(LABEL).distinct().limit(max_classes + 1)
     grades = sorted(row[LABEL] for row in distinct.collect())
-    if not 0 < len(grades) <= MAX_CLASSES:
-        raise BadInputError(f"naive Bayes needs from 1 to {MAX_CLASSES} different grades")
+    if not 0 < len(grades) <= max_classes:
+        raise BadInputError(f"naive Bayes needs from 1 to max_classes={max_classes} grades")
     learner = NaiveBayes(
         featuresCol=FEATURE_VECTOR,
         labelCol="class",

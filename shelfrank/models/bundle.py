@@ -26,19 +26,23 @@ _MANIFEST_KEYS = {"folder", "part_bytes", "stop_words", "n_buckets", "linear", "
 
 @dataclass(frozen=True)
 class ModelBundle:
-    """Fitted models together with the text settings and term weights that they were fitted with."""
+    """Fitted models together with the text settings and term weights that they were fitted with.
+
+    Tuned trees also come with their ``settings``, and with the rows of the ``search`` for those.
+    """
 
     analyzer: Analyzer
     idf: Idf
     linear: LinearModel
     boosted: BoostedModel | None = None
     settings: dict = field(default_factory=dict)
+    search: list[dict] = field(default_factory=list)
 
     @classmethod
     def train(cls, judged: DataFrame, catalog: Catalog, boosted: bool = True) -> "ModelBundle":
         """Fit term weights, least squares and, unless declined, boosted trees on all the pairs."""
         idf = Idf.fit(judged, catalog)
-        features = featurize(judged, catalog, idf).select(LABEL, *FEATURES)
+        features = featurize(judged, catalog, idf).select("id", LABEL, *FEATURES)
         if not boosted:
             return cls(catalog.analyzer, idf, fit_linear(features))
         features = materialize(features, "train-features")
@@ -74,10 +78,15 @@ class ModelBundle:
             "n_buckets": self.analyzer.n_buckets,
             "linear": asdict(self.linear),
             "settings": self.settings,
+            "search": self.search,
         }
         versions = VersionLog(spark, folder)
         versions.publish(versions.latest()[0] + 1, manifest)
 
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        return VersionLog(spark, folder).latest()[0] > 0
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ModelBundle":
         """Load the newest version, and refuse it if any part is missing or cut short."""
@@ -97,4 +106,5 @@ class ModelBundle:
             LinearModel(**manifest["linear"]),
             BoostedModel(GBTRegressionModel.load(f"{parts}/boosted")) if has_trees else None,
             manifest["settings"],
+            manifest.get("search", []),
         )

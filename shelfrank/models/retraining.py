@@ -3,6 +3,7 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfrank.columns import FEATURES, LABEL, PRODUCT, QUERY
 from shelfrank.concurrency import side_by_side
@@ -33,8 +34,9 @@ def challenge(
     the new one has a lower error at six decimals. Only then are any boosted trees grown again.
     """
     spark = judged.sparkSession
-    columns = [PRODUCT, "product_title", QUERY, LABEL]
-    new_pairs = materialize(with_split(graded_requests, "request_id"), "graded-requests")
+    columns = [F.col("id").cast("string"), PRODUCT, "product_title", QUERY, LABEL]
+    new_pairs = with_split(graded_requests.withColumnRenamed("request_id", "id"))
+    new_pairs = materialize(new_pairs, "graded-requests")
     fitting, validation = (side.select(*columns) for side in sides(new_pairs))
     fitting = judged.select(*columns).unionByName(fitting)
     held_out_catalog = catalog.narrowed_to(validation)
@@ -49,7 +51,7 @@ def challenge(
     )
     is_better = n_held_out > 0 and round(new_error, 6) < round(old_error, 6)
     if is_better and saved.boosted:
-        features = featurize(fitting, catalog, retrained.idf).select(LABEL, *FEATURES)
+        features = featurize(fitting, catalog, retrained.idf).select("id", LABEL, *FEATURES)
         trees = fit_boosted_trees(materialize(features, "train-features"), **saved.settings)
         retrained = replace(retrained, boosted=trees, settings=saved.settings)
     rows = [

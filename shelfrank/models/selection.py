@@ -93,12 +93,22 @@ class _BoostingRun:
 
 
 def boosting_curve(features: DataFrame, max_trees: int = 60, patience: int = 5) -> DataFrame:
-    """The errors as trees are added, until ``patience`` in a row fail to improve validation."""
-    run = _BoostingRun.on(features, n_trees=max_trees)
-    best = last = 1
-    while last < max_trees and last - best < patience:
-        last += 1
-        best = min(best, last, key=run.validation_rmse)
+    """The errors as trees are added, until ``patience`` in a row fail to improve validation.
+
+    A fitted ensemble cannot be extended, so the run is repeated at three times the length for as
+    long as the rule has not stopped it. A longer run begins with the trees of a shorter one.
+    """
+    stages = [max_trees]
+    while stages[0] // 3 > patience:
+        stages.insert(0, stages[0] // 3)
+    for n_trees in stages:
+        run = _BoostingRun.on(features, n_trees=n_trees)
+        best = last = 1
+        while last < n_trees and last - best < patience:
+            last += 1
+            best = min(best, last, key=run.validation_rmse)
+        if last - best == patience:
+            break
     rows = [(trees, *run.errors[trees - 1], trees == best) for trees in range(1, last + 1)]
     schema = "trees int, fit_rmse double, validation_rmse double, is_best boolean"
     return small_table(features.sparkSession, rows, schema)
@@ -117,10 +127,12 @@ def tune_boosted_trees(
     features: DataFrame,
     depths: Sequence[int] = (3, 5, 7),
     tree_counts: Sequence[int] = (10, 20, 40),
+    refit_on_all: bool = False,
 ) -> Tuning:
     """Search depth and tree count. Ties go to less depth, then to fewer trees.
 
-    One run per depth covers all tree counts, since a shorter run is a prefix of a longer one.
+    One run per depth covers all tree counts, since a shorter run is a prefix of a longer one. With
+    ``refit_on_all``, the returned model has also learned from the validation rows.
     """
     spark, longest = features.sparkSession, max(tree_counts)
     fits = [partial(_BoostingRun.on, features, n_trees=longest, max_depth=d) for d in depths]
@@ -135,8 +147,8 @@ def tune_boosted_trees(
     )
     settings = {"max_depth": best[0], "n_trees": best[1]}
     model = runs[best[0]].model
-    if settings["n_trees"] < longest:
-        model = fit_boosted_trees(sides(features)[0], **settings)
+    if refit_on_all or settings["n_trees"] < longest:
+        model = fit_boosted_trees(features if refit_on_all else sides(features)[0], **settings)
     return Tuning(small_table(spark, rows, schema), model, settings)
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, Model
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfrank.columns import FEATURE_VECTOR, FEATURES, LABEL, PREDICTION
 from shelfrank.errors import BadInputError
@@ -22,6 +23,10 @@ _TREE_SEED = 926680331
 _FOREST_SEED = 235498149
 _BOOSTING_SEED = -131597770
 
+# Each of a learner's many passes starts its tasks anew, so small tables get few partitions.
+_FEW_ROWS = 2_000
+_MAX_TASK_ROWS = 2_000_000
+
 _SHARED = {"featuresCol": FEATURE_VECTOR, "labelCol": LABEL, "maxBins": MAX_BINS}
 
 
@@ -90,6 +95,14 @@ def _examples(features: DataFrame) -> DataFrame:
 
 
 def _grow(learner: Estimator, features: DataFrame) -> Model:
-    if features.isEmpty():
+    """Fit on a layout that follows from the rows alone, since the learners sample by partition."""
+    n_rows = features.count()
+    if not n_rows:
         raise BadInputError("there are no judged pairs to learn from")
-    return learner.fit(_examples(features))
+    tasks = max(1, math.isqrt(n_rows // _FEW_ROWS), n_rows // _MAX_TASK_ROWS)
+    # Single precision hides the last bits of a sum, which may differ between runs.
+    values = [F.col(name).cast("float") for name in (LABEL, *FEATURES)]
+    ids = [F.col("id").cast("string")] if "id" in features.columns else []
+    examples = features.select(F.xxhash64(*ids, *values).alias("place"), LABEL, *FEATURES)
+    examples = examples.repartition(tasks, "place").sortWithinPartitions("place")
+    return learner.fit(_examples(examples))

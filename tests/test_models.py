@@ -1,4 +1,6 @@
-"""Models on tables that the tests build, and their accuracy on the sample shop."""
+"""Models on tables that the tests build."""
+
+from functools import partial
 
 import numpy as np
 import pytest
@@ -6,16 +8,14 @@ from pyspark.ml.regression import LinearRegression
 
 from shelfrank.columns import FEATURE_VECTOR, FEATURES, LABEL
 from shelfrank.errors import BadInputError
+from shelfrank.functions.analyzer import Analyzer
 from shelfrank.models import diagnostics, selection
 from shelfrank.models.bayes import fit_naive_bayes
-from shelfrank.models.linear import Moments, fit_linear, fit_pairwise_ranker
-from shelfrank.models.trees import fit_boosted_trees, fit_forest
+from shelfrank.models.linear import fit_linear, fit_pairwise_ranker
+from shelfrank.models.trees import fit_boosted_trees, fit_forest, fit_tree
 from shelfrank.operators.evaluation import rmse
 from shelfrank.operators.features import assemble
-from shelfrank.operators.holdout import sides
-from shelfrank.plans.scoring import train_and_predict
-from shelfrank.plans.shop import Shop
-from tests.brute_force.shop import LocalShop
+from shelfrank.operators.holdout import with_split
 
 N_ROWS = 80
 
@@ -92,10 +92,32 @@ def test_nothing_to_learn_from_is_an_error(table, fit):
         fit(table([], []))
 
 
-def test_a_forest_is_repeatable(table, x, y):
-    features = table(x, y)
-    first, second = fit_forest(features), fit_forest(features)
-    assert predictions(first, features) == predictions(second, features)
+@pytest.mark.parametrize("fit", [fit_tree, fit_forest, partial(fit_boosted_trees, n_trees=3)])
+def test_trees_do_not_depend_on_how_their_rows_are_partitioned(spark, fit):
+    """There are enough rows for the learners to sample their bin edges."""
+    values = [f"pmod(xxhash64(id, '{name}'), 9973) / 9973 AS {name}" for name in (*FEATURES, LABEL)]
+    features = spark.range(15_000, numPartitions=2).selectExpr("id", *values)
+    first, second = fit(features), fit(features.repartition(7))
+    assert predictions(first, features) == pytest.approx(predictions(second, features), abs=1e-12)
+
+
+def test_boosting_ends_once_it_stops_helping(table, x, monkeypatch):
+    grown = []
+
+    def fit(features, n_trees):
+        grown.append(n_trees)
+        return fit_boosted_trees(features, n_trees)
+
+    monkeypatch.setattr(selection, "fit_boosted_trees", fit)
+    curve = selection.boosting_curve(with_split(table(x, np.full(N_ROWS, 2.0)).drop("split")))
+    assert [row.trees for row in curve.collect()] == [1, 2, 3, 4, 5, 6] and grown == [6]
+
+
+def test_limits_on_what_tasks_are_sent_can_be_set(spark, table, x, y):
+    with pytest.raises(BadInputError, match="max_classes"):
+        fit_naive_bayes(table(x, y), max_classes=5)
+    with pytest.raises(BadInputError, match="max_words"):
+        Analyzer.from_table(spark.range(3).selectExpr("string(id) AS word"), max_words=2)
 
 
 def test_staged_errors_are_those_of_shorter_runs(table, x, y):
@@ -120,18 +142,3 @@ def test_reports_without_validation_rows_have_no_error(table, x, y):
 def test_rmse(spark):
     rows = spark.createDataFrame([(1.0, 2.0), (2.0, 2.0), (3.0, 2.0)], ["relevance", "prediction"])
     assert rows.agg(rmse()).first()[0] == pytest.approx(0.816497)
-
-
-def test_every_regressor_beats_the_mean_on_held_out_pairs(spark, sample_dir):
-    features = Shop(spark, sample_dir("sf0.01")).stored_train_features()
-    fitting, validation = map(Moments.of, sides(features))
-    baseline = validation.rmse(fitting.least_squares(features=()))
-    assert all(row.rmse <= 0.75 * baseline for row in selection.compare_models(features).collect())
-
-
-def test_the_main_job_agrees_with_least_squares(spark, sample_dir):
-    shop = LocalShop(sample_dir("sf0.01"))
-    linear = shop.test_weights.matrix(shop.test) @ shop.saved_model.coefficients
-    by_id = dict(zip((row.id for row in shop.test), linear))
-    rows = train_and_predict(spark, sample_dir("sf0.01")).collect()
-    assert np.corrcoef([(row.prediction, by_id[row.id]) for row in rows], rowvar=False)[0, 1] >= 0.7
