@@ -54,9 +54,9 @@ def weigh(buckets: Column | str, idf: np.ndarray, repeats: Column | str | None =
     return F.arrow_udf(weigh_buckets, VECTOR_TYPE)(*arguments)
 
 
-def count_buckets(buckets: Column | str, n_buckets: int) -> Column:
+def count_buckets(buckets: Column | str, n_buckets: int, repeats: str | None = None) -> Column:
     """A map from each bucket in a list to how often it occurs, made without a shuffle."""
-    return weigh(buckets, np.ones(n_buckets))["weights"].cast("map<int, bigint>")
+    return weigh(buckets, np.ones(n_buckets), repeats)["weights"].cast("map<int, bigint>")
 
 
 def constant_vector(buckets: Sequence[int], idf: np.ndarray) -> tuple[Column, Column]:

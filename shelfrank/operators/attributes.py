@@ -5,9 +5,12 @@ a product whose text would be long keeps its values as rows. What a query finds
 then worked out by aggregations and joins, which give exactly what the joined text would give.
 """
 
-from collections.abc import Callable, Mapping
+import hashlib
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import groupby, repeat
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,7 +112,7 @@ class LongAttributes:
         """Count the query's ``pieces`` that are a substring of some ``value``."""
 
         def find(probes: DataFrame) -> DataFrame:
-            words = self.values.select(PRODUCT, words_of(value)).distinct()
+            words = self.values.select(PRODUCT, words_of(value))
             found = words_holding(words, probes, "probe").select(PRODUCT, "probe")
             return found.union(probes.where("probe = ''")).distinct().withColumn("worth", F.lit(1))
 
@@ -117,15 +120,38 @@ class LongAttributes:
 
     def whole_terms(self, terms: Column, analyzer: Analyzer) -> Lookup:
         """Count the query's ``terms`` that are a term of the text."""
-        held = self._terms(analyzer).select(PRODUCT, "term")
+        held = materialize(self.terms(analyzer).select(PRODUCT, "term"), "long-terms")
         return Lookup(terms, lambda probes: probes.intersect(held).withColumn("worth", F.lit(1)))
 
     def bucket_counts(self, analyzer: Analyzer) -> DataFrame:
         """Per product and ``bucket``, the ``term_count`` of the joined text."""
-        buckets = self._terms(analyzer).groupBy(PRODUCT, analyzer.bucket("term").alias("bucket"))
+        buckets = self.terms(analyzer).groupBy(PRODUCT, analyzer.bucket("term").alias("bucket"))
         return buckets.agg(F.sum("term_count").alias("term_count"))
 
-    def _terms(self, analyzer: Analyzer) -> DataFrame:
+    def identities(self) -> DataFrame:
+        """Per product, the SHA-256 of the joined text as ``text_id``, and whether it ``is_blank``.
+
+        The values stream through the hash in order, so the text is never put together.
+        """
+        blanks = WHITE_SPACE
+
+        def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(*batch.columns))
+            for product, own in groupby(rows, lambda row: row[0]):
+                digest, separator, is_blank = hashlib.sha256(), b"", True
+                for _, value, copies in own:
+                    is_blank = is_blank and not value.as_py().strip(blanks)
+                    for text in repeat(value.as_py().encode(), copies.as_py()):
+                        digest.update(separator + text)
+                        separator = b" "
+                columns = [pa.array([product]), [digest.hexdigest()], [is_blank]]
+                yield pa.record_batch(columns, [PRODUCT, "text_id", "is_blank"])
+
+        in_order = self.values.repartition(PRODUCT).sortWithinPartitions(PRODUCT, "value")
+        schema = f"{self.products.schema.toDDL()}, text_id string, is_blank boolean"
+        return materialize(in_order.mapInArrow(hash_texts, schema), "long-identities")
+
+    def terms(self, analyzer: Analyzer) -> DataFrame:
         """The ``term`` and ``term_count`` of each distinct token of a product, stop words aside."""
         token = F.explode(F.split(F.lower("value"), f"[{WHITE_SPACE}]")).alias("token")
         counts = (

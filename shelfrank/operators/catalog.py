@@ -74,12 +74,18 @@ class CatalogText:
             texts = texts.union(long.products.select(PRODUCT, F.lit(""), F.lit(True)))
         return CatalogText(_join_descriptions(texts, descriptions), long)
 
-    def attach(self, pairs: DataFrame) -> DataFrame:
+    def demand(self, pairs: DataFrame) -> DataFrame:
+        """The pairs' ``n_rows`` per product, stored if joins with this catalog must count keys."""
+        counts = pairs.groupBy(PRODUCT).agg(F.count("*").alias("n_rows"))
+        return counts if is_small(self.rows) else materialize(counts, "demand")
+
+    def attach(self, pairs: DataFrame, demand: DataFrame | None = None) -> DataFrame:
         """One row per pair and catalog row of its product, or one row if it has none.
 
         ``has_description`` and ``has_attributes`` say which texts are not the empty string.
         """
-        return fill_missing_text(skew_join(pairs, self.rows, [PRODUCT])).withColumns(
+        joined = skew_join(pairs, self.rows, [PRODUCT], left_counts=demand)
+        return fill_missing_text(joined).withColumns(
             {
                 "has_description": F.col("product_description") != "",
                 "has_attributes": F.coalesce("has_attributes", F.lit(False)),
@@ -92,10 +98,12 @@ class Catalog(CatalogText):
     """Catalog text with its term buckets, analyzed once however many pairs name a product.
 
     The rows gain ``description_buckets`` and ``attributes_buckets``, and ``attributes_repeats``,
-    which says how many terms each element of the latter stands for.
+    which says how many terms each element of the latter stands for. If they also hold their
+    vectors, ``weighed_by`` is the ``Idf`` that gave those.
     """
 
     analyzer: Analyzer
+    weighed_by: object = None
 
     @staticmethod
     def build(

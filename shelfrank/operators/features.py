@@ -5,6 +5,7 @@ per product. The pairs then meet the catalog in one join, which is their only sh
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector
@@ -54,7 +55,8 @@ def featurize(
     a query of only stop words has.
     """
     measures = SIMILARITY_FUNCTIONS | {"cosine": partial(cosine, if_zero=zero_cosine)}
-    compared = compare_texts(pairs, catalog, idf or Idf.fit(pairs, catalog))
+    demand = None if idf else catalog.demand(pairs)
+    compared = compare_texts(pairs, catalog, idf or Idf.fit(pairs, catalog, demand), demand)
     similarities = {
         f"{field}_{measure}": similarity(*sums)
         for field, sums in _SUMS.items()
@@ -76,7 +78,10 @@ def field_similarities(pairs: DataFrame, catalog: Catalog, idf: Idf) -> DataFram
 
 
 def match_terms(
-    pairs: DataFrame, catalog: CatalogText, lookups: Mapping[str, Lookup] | None = None
+    pairs: DataFrame,
+    catalog: CatalogText,
+    lookups: Mapping[str, Lookup] | None = None,
+    demand: DataFrame | None = None,
 ) -> DataFrame:
     """Join the catalog, and add the query's ``pieces`` and their ``<field>_hits`` in each text.
 
@@ -89,10 +94,12 @@ def match_terms(
         pairs = long.look_up(pairs, lookups)
         hits["attributes"] = F.greatest(hits["attributes"], F.col("long_hits").cast("int"))
     pairs = pairs.withColumn("pieces", pieces).withColumn("title_hits", hits["title"])
-    return catalog.attach(pairs).withColumns({f"{f}_hits": hits[f] for f in CATALOG_FIELDS})
+    return catalog.attach(pairs, demand).withColumns({f"{f}_hits": hits[f] for f in CATALOG_FIELDS})
 
 
-def compare_texts(pairs: DataFrame, catalog: Catalog, idf: Idf) -> DataFrame:
+def compare_texts(
+    pairs: DataFrame, catalog: Catalog, idf: Idf, demand: DataFrame | None = None
+) -> DataFrame:
     """All that the features rest on, in one row per pair and description of its product.
 
     Beside the columns of ``match_terms``, each of the four fields has its TF-IDF
@@ -104,9 +111,8 @@ def compare_texts(pairs: DataFrame, catalog: Catalog, idf: Idf) -> DataFrame:
     if catalog.long:
         lookups["long_dot"] = _long_inner_product(catalog, idf)
         dots["attributes"] += F.col("long_dot")
-    products = CatalogText(_weigh_catalog(catalog, idf), catalog.long)
     return (
-        match_terms(_weigh_pairs(pairs, catalog, idf), products, lookups)
+        match_terms(_weigh_pairs(pairs, catalog, idf), weigh_catalog(catalog, idf), lookups, demand)
         .withColumns(_unknown_product(catalog, idf))
         .withColumns({f"{field}_dot": dot for field, dot in dots.items()})
     )
@@ -134,8 +140,17 @@ def _weigh_pairs(pairs: DataFrame, catalog: Catalog, idf: Idf) -> DataFrame:
     return weighed.withColumn("title_dot", inner_product("query_weights", "title_weights"))
 
 
-def _weigh_catalog(catalog: Catalog, idf: Idf) -> DataFrame:
-    """The ``joined_weights`` are those that each pair gets a copy of: none of a long text."""
+def stored_weights(catalog: Catalog, idf: Idf) -> Catalog:
+    """The catalog weighed once, for a job that scores many batches with the same term weights."""
+    weighed = weigh_catalog(catalog, idf)
+    rows = weighed.rows.drop(*(f"{field}_vector" for field in CATALOG_FIELDS))
+    return replace(weighed, rows=materialize(rows, "weighed-catalog"))
+
+
+def weigh_catalog(catalog: Catalog, idf: Idf) -> Catalog:
+    """Add the vectors. A pair gets a copy of the ``joined_weights``: none of a long text."""
+    if catalog.weighed_by is idf:
+        return catalog
     vectors = {
         "description": weigh("description_buckets", idf.weights("description")),
         "attributes": weigh("attributes_buckets", idf.weights("attributes"), "attributes_repeats"),
@@ -146,7 +161,8 @@ def _weigh_catalog(catalog: Catalog, idf: Idf) -> DataFrame:
             F.col("attributes_weights")
         ),
     }
-    return _with_vectors(catalog.rows, vectors).withColumns(joined)
+    rows = _with_vectors(catalog.rows, vectors).withColumns(joined)
+    return replace(catalog, rows=rows, weighed_by=idf)
 
 
 def _unknown_product(catalog: Catalog, idf: Idf) -> dict[str, Column]:

@@ -29,29 +29,22 @@ def by_field(values: dict[str, Column], name: str) -> Column:
     return F.explode(F.create_map(*entries)).alias("field", name)
 
 
-def pair_text_counts(pairs: DataFrame, product_rows: DataFrame) -> DataFrame:
+def pair_text_counts(
+    pairs: DataFrame, product_rows: DataFrame, demand: DataFrame | None = None
+) -> DataFrame:
     """Each distinct query and title ``text`` with its number of documents, ``n_rows``.
 
     ``product_rows`` has one row per description of a product.
     """
     texts = {field: or_empty(TEXT_COLUMNS[field]) for field in PAIR_FIELDS}
     return (
-        skew_join(pairs, repeated_products(product_rows), [PRODUCT])
+        skew_join(pairs, repeated_products(product_rows), [PRODUCT], left_counts=demand)
         .select(by_field(texts, "text"), "copies")
         .groupBy("field", "text")
         .agg(F.sum(F.coalesce("copies", F.lit(1))).alias("n_rows"))
     )
 
 
-def product_row_counts(pairs: DataFrame, product_rows: DataFrame) -> DataFrame:
-    """The ``product_rows`` that pairs name, with their number of pairs, ``n_rows``.
-
-    A product without such a row gets one of nulls.
-    """
-    demand = pairs.groupBy(PRODUCT).agg(F.count("*").alias("n_rows"))
-    return skew_join(demand, product_rows, [PRODUCT])
-
-
 def count_documents(texts: DataFrame, buckets: Column) -> DataFrame:
     """The document frequencies of texts that each have a ``field`` and stand for ``n_rows``."""
     held = F.explode(F.array_append(F.array_distinct(buckets), ALL_ROWS)).alias("bucket")
@@ -59,20 +52,22 @@ def count_documents(texts: DataFrame, buckets: Column) -> DataFrame:
     return rows.groupBy("field", "bucket").agg(F.sum("n_rows").alias("doc_freq"))
 
 
-def document_frequencies(pairs: DataFrame, catalog: Catalog) -> DataFrame:
+def document_frequencies(
+    pairs: DataFrame, catalog: Catalog, demand: DataFrame | None = None
+) -> DataFrame:
     """Count, per field and bucket, the documents that hold the bucket.
 
     Pairs are reduced to counts per text and per product first, so no catalog text is ever copied
     to a pair row and no text is analyzed twice.
     """
-    analyzer = catalog.analyzer
-    of_pairs = pair_text_counts(pairs, catalog.rows).select(
+    analyzer, demand = catalog.analyzer, demand or catalog.demand(pairs)
+    of_pairs = pair_text_counts(pairs, catalog.rows, demand).select(
         "field", analyzer.buckets("text").alias("buckets"), "n_rows"
     )
     missing = F.lit(analyzer.missing_text_buckets).cast("array<int>")
     columns = {field: f"{field}_buckets" for field in CATALOG_FIELDS}
     buckets = {field: F.coalesce(column, missing) for field, column in columns.items()}
-    products = product_row_counts(pairs, catalog.rows.select(PRODUCT, *columns.values()))
+    products = skew_join(demand, catalog.rows.select(PRODUCT, *columns.values()), [PRODUCT])
     of_products = products.select(by_field(buckets, "buckets"), "n_rows")
     return count_documents(of_pairs.unionByName(of_products), F.col("buckets"))
 
@@ -96,8 +91,9 @@ class Idf:
     doc_freq: dict[str, np.ndarray]
 
     @classmethod
-    def fit(cls, pairs: DataFrame, catalog: Catalog) -> "Idf":
-        return cls.from_counts(document_frequencies(pairs, catalog), catalog.analyzer.n_buckets)
+    def fit(cls, pairs: DataFrame, catalog: Catalog, demand: DataFrame | None = None) -> "Idf":
+        counts = document_frequencies(pairs, catalog, demand)
+        return cls.from_counts(counts, catalog.analyzer.n_buckets)
 
     @classmethod
     def from_counts(cls, counts: DataFrame, n_buckets: int) -> "Idf":

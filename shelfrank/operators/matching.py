@@ -14,11 +14,12 @@ from shelfrank.columns import (
 )
 from shelfrank.functions.analyzer import Analyzer
 from shelfrank.functions.text import non_empty, or_empty, query_pieces, term_hits
+from shelfrank.operators.attributes import MAX_JOINED_BYTES
 from shelfrank.operators.catalog import CatalogText
 from shelfrank.operators.features import match_terms
 from shelfrank.operators.reports import with_every_group
 from shelfrank.operators.skew import skew_join, spread
-from shelfrank.operators.substrings import words_holding, words_of
+from shelfrank.operators.substrings import word_id, words_holding, words_of
 from shelfrank.sources.scratch import materialize
 
 MAX_SCANNED_VALUES = 2_000
@@ -31,16 +32,19 @@ def attribute_hit_rates(
 
     Both sides are reduced to distinct rows with counts, and comparisons are counted by multiplying
     them. For the hits, a query scans the list of its product's values. A product with more than
-    ``max_scanned_values`` gets no such list, and is matched through an index instead.
+    ``max_scanned_values``, or with a very long text, is matched through an index instead.
     """
     name = or_empty("name").alias("attribute_name")
     values = attributes.dropna(subset=[PRODUCT, "value"]).groupBy(PRODUCT, name, "value")
-    values = materialize(values.agg(F.count("*").alias("value_rows")), "values")
+    values = values.agg(F.count("*").alias("value_rows"))
+    values = materialize(values.withColumn("value_id", F.monotonically_increasing_id()), "values")
     pieces = F.array_distinct(non_empty(query_pieces(QUERY))).alias("pieces")
     queries = pairs.dropna(subset=PRODUCT).groupBy(PRODUCT, QUERY).count()
     queries = queries.select(PRODUCT, pieces, F.col("count").alias("pair_rows"))
 
-    crowded = values.groupBy(PRODUCT).count().where(F.col("count") > max_scanned_values)
+    is_long = F.sum(F.octet_length("value")) > MAX_JOINED_BYTES
+    is_crowded = ((F.count("*") > max_scanned_values) | is_long).alias("is_crowded")
+    crowded = values.groupBy(PRODUCT).agg(is_crowded).where("is_crowded")
     if crowded.isEmpty():
         matches = _scanned_matches(queries, values)
     else:
@@ -89,12 +93,15 @@ def _indexed_matches(queries: DataFrame, values: DataFrame) -> DataFrame:
             .groupBy(PRODUCT, *keys, "piece", F.slice("pieces", 1, F.col("index")).alias(prefix))
             .agg(F.sum(count).alias(count))
         )
-        return materialize(merged, "prefixes")
+        return materialize(merged.withColumn(f"{prefix}_id", F.xxhash64(prefix)), "prefixes")
 
     asked = by_prefix(queries, "asked_before", "pair_rows")
     pieces = materialize(asked.select(PRODUCT, "piece").distinct(), "pieces")
-    held = words_holding(values.select("*", words_of(F.col("value"))), pieces, "piece")
-    held = held.groupBy(*values.columns).agg(F.collect_set("piece").alias("pieces"))
+    keys = values.drop("value").columns
+    words = values.select(*keys, words_of(F.col("value")))
+    found = words_holding(words, pieces, "piece")
+    held = skew_join(words.select(*keys, word_id()), found, [PRODUCT, "word_id"], "inner")
+    held = held.groupBy(*keys).agg(F.collect_set("piece").alias("pieces"))
     offered = by_prefix(held, "held_before", "value_rows", "attribute_name")
     return (
         skew_join(spread(asked), offered, [PRODUCT, "piece"], "inner")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegralType, StringType
 
 from shelfrank.sources.scratch import materialize
 
@@ -14,6 +15,8 @@ _SLICES_PER_TASK = 4
 _MIN_TASK_BYTES = 64 << 10
 _MERGED_PARTITION_BYTES = 512 << 10
 _ROW_GROUP_BYTES = 64 << 20
+# Unlike a sum of doubles or a gathered list, these come out the same when they are computed again.
+_EXACT_TYPES = (IntegralType, StringType, BinaryType)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -22,9 +25,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's limit for a broadcast."""
+    """Whether the rows are known to be within the session's limit for a broadcast."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= limit and not _is_exploded(rows)
 
 
 def measured(rows: DataFrame, label: str) -> DataFrame:
@@ -58,27 +61,34 @@ def packed(rows: DataFrame, task_bytes: int) -> DataFrame:
 
 
 def skew_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    left_counts: DataFrame | None = None,
 ) -> DataFrame:
     """An ``inner``, ``left``, ``full``, ``semi`` or ``anti`` equi-join that splits hot keys.
 
-    A small right side is left to Spark's own broadcast. Otherwise the keys are counted first. Each
-    key with more than a task's share of rows, the null key included, is cut into slices, and its
-    rows on the other side are copied to every slice. Right rows with a null key are ignored.
+    A right side that is known to be small is broadcast. Otherwise the keys are counted first; pass
+    the left side's ``n_rows`` per key as ``left_counts`` to spare it that scan. Each key with more
+    than a task's share of the input or output rows, the null key included, is cut into slices, and
+    its rows on the other side are copied to every slice. Right rows with a null key are ignored.
     """
     keys = list(keys)
     right = right.dropna(subset=keys)
     if how in ("semi", "anti"):
         right = right.select(*keys).distinct()
+    if _is_exploded(right):
+        right = materialize(right, "exploded")
     if is_small(right) and (how != "full" or is_small(left)):
-        return left.join(right, keys, how)
-    hot = _hot_keys(left, right, keys)
+        return left.join(right if how == "full" else F.broadcast(right), keys, how)
+    hot = _hot_keys(left, right, keys, left_counts)
     if hot is None:
-        return left.join(right, keys, how)
+        return left.join(right.hint("merge") if _is_exploded(left) else right, keys, how)
 
     slices = ["_left_slice", "_right_slice"]
     joined = _slice(left, hot, keys, "left", "right").join(
-        _slice(right, hot, keys, "right", "left"), [*keys, *slices], how
+        _slice(right, hot, keys, "right", "left").hint("merge"), [*keys, *slices], how
     )
     if how in ("left", "full"):
         # A copy that fell into an empty slice has met its partners in another one.
@@ -94,40 +104,63 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:
+def _is_exploded(rows: DataFrame) -> bool:
+    """Whether a generator makes the rows. Size estimates take it to give one row per input row."""
+    patterns = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern
+    return rows._jdf.queryExecution().optimizedPlan().containsPattern(patterns.GENERATE())
+
+
+def _hot_keys(
+    left: DataFrame, right: DataFrame, keys: list[str], left_counts: DataFrame | None
+) -> DataFrame | None:
     """The keys that need several slices on some side, or None if there are none.
 
-    Each holds more than one slice's share of all rows, so there are fewer than
-    ``_SLICES_PER_TASK`` of them per task, however large the tables are.
+    Each holds more than one slice's share of the input or of the output, so there are fewer than
+    twice ``_SLICES_PER_TASK`` of them per task, however large the tables are.
     """
     spark = left.sparkSession
     key = F.struct(*keys).alias("_key")
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    counts = sides.select("_key.*", "is_left").groupBy(*keys).agg(
-        F.count_if("is_left").alias("_left"), F.count_if(~F.col("is_left")).alias("_right")
+    counted = left.withColumn("n_rows", F.lit(1)) if left_counts is None else left_counts
+    sides = counted.select(key, F.col("n_rows").alias("_left"), F.lit(0).alias("_right"))
+    sides = sides.union(right.select(key, F.lit(0), F.lit(1))).select("_key.*", "_left", "_right")
+    sums = [F.sum(side).cast("double").alias(side) for side in ("_left", "_right")]
+    counts = sides.groupBy(*keys).agg(*sums)
+
+    n_left, n_right = F.col("_left"), F.col("_right")
+    all_slices = _SLICES_PER_TASK * task_count(spark)
+    share = F.struct(
+        F.greatest(F.sum(n_left + n_right) / all_slices, F.lit(MIN_SLICE_ROWS)).alias("rows"),
+        F.greatest(F.sum(n_left * n_right) / all_slices, F.lit(MIN_SLICE_ROWS**2)).alias("pairs"),
+    )
+    counts = counts.withColumn("_share", counts.agg(share).scalar())
+    rows, pairs = F.col("_share.rows"), F.col("_share.pairs")
+    # Tiles that are about square copy the fewest rows.
+    tiles = n_left * n_right / pairs
+    right_cuts = F.greatest(n_right / rows, F.least(n_right / F.sqrt(pairs), tiles), F.lit(1))
+    left_cuts = F.greatest(n_left / rows, tiles / F.ceil(right_cuts), F.lit(1))
+    slices = counts.select(
+        key,
+        F.ceil(left_cuts).cast("int").alias("_left_slices"),
+        F.ceil(right_cuts).cast("int").alias("_right_slices"),
     )
-    total = counts.agg(F.sum(F.col("_left") + F.col("_right"))).scalar()
-    slice_rows = F.greatest(total / (_SLICES_PER_TASK * task_count(spark)), F.lit(MIN_SLICE_ROWS))
-    slices = [
-        F.greatest(F.ceil(F.col(side) / slice_rows), F.lit(1)).cast("int").alias(f"{side}_slices")
-        for side in ("_left", "_right")
-    ]
-    hot = counts.where(F.greatest("_left", "_right") > slice_rows).select(key, *slices).toArrow()
+    hot = slices.where("_left_slices > 1 OR _right_slices > 1").toArrow()
     return spark.createDataFrame(hot) if hot.num_rows else None
 
 
 def _slice(rows: DataFrame, hot: DataFrame, keys: list[str], side: str, other: str) -> DataFrame:
     """Put each row in one slice of its own side, and copy it to all slices of the other side.
 
-    The slice follows from the row's input partition. That also parts identical rows, and a task
-    that runs again after a lost executor sends every row to the same place.
+    The slice follows from the row's exact values and from its input partition, which also parts
+    identical rows. A task that runs again after a lost executor sends every row to the same place.
     """
     own_slices = F.coalesce(f"_{side}_slices", F.lit(1))
     other_slices = F.coalesce(f"_{other}_slices", F.lit(1))
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+    own = F.pmod(F.xxhash64(F.spark_partition_id(), *exact), own_slices).cast("int")
     same_key = [F.col(key).eqNullSafe(F.col("_key")[key]) for key in keys]
     return rows.join(F.broadcast(hot), same_key, "left").select(
         *rows.columns,
-        F.pmod(F.spark_partition_id(), own_slices).alias(f"_{side}_slice"),
+        F.when(own_slices > 1, own).otherwise(0).alias(f"_{side}_slice"),
         F.explode(F.sequence(F.lit(0), other_slices - 1)).alias(f"_{other}_slice"),
         (other_slices > 1).alias(f"_{side}_copy"),
     )

@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from shelfrank.columns import PRODUCT
 from shelfrank.functions.text import non_empty
 from shelfrank.operators.skew import skew_join
+from shelfrank.sources.scratch import materialize
 
 _GRAM_CHARS = 6
+_SEGMENT_CHARS = 48
+# Steps through a word by segments, and captures each with the grams that reach beyond its end.
+_SEGMENT = f"(?s)(?=(.{{1,{_SEGMENT_CHARS + _GRAM_CHARS - 1}}})).{{1,{_SEGMENT_CHARS}}}"
 
 
 def words_of(value: Column) -> Column:
@@ -15,19 +19,32 @@ def words_of(value: Column) -> Column:
     return F.explode(non_empty(F.split(value, " "))).alias("word")
 
 
+def word_id() -> Column:
+    """A short name for a ``word`` of any length."""
+    return F.unhex(F.sha1("word")).alias("word_id")
+
+
 def words_holding(words: DataFrame, pieces: DataFrame, piece: str) -> DataFrame:
-    """The rows of ``words``, with each piece of the same product that their ``word`` contains.
+    """Each product's ``word_id`` values, with every piece of that product that the word contains.
 
     Words are cut into their short substrings, and a piece meets only the words that have its first
-    characters. A piece may be reported more than once for a word; the empty piece never is.
+    characters. These rows name their word without holding it, so their size is linear in the text;
+    only a longer piece is then checked against the word itself. The empty piece is never found.
     """
-    word, start = F.col("word"), F.col("start")
-    widest = F.least(F.lit(_GRAM_CHARS), F.length(word) - start + 1)
+    words = materialize(words.select(PRODUCT, word_id(), "word").distinct(), "words")
+    segment = F.explode(F.regexp_extract_all("word", F.lit(_SEGMENT))).alias("segment")
+    last_start = F.least(F.length("segment"), F.lit(_SEGMENT_CHARS))
+    widest = F.least(F.lit(_GRAM_CHARS), F.length("segment") - F.col("start") + 1)
     grams = (
-        words.withColumn("start", F.explode(F.sequence(F.lit(1), F.length(word))))
+        words.select(PRODUCT, "word_id", segment)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
         .withColumn("width", F.explode(F.sequence(F.lit(1), widest)))
-        .select(*words.columns, F.substring(word, start, F.col("width")).alias("gram"))
+        .select(PRODUCT, "word_id", F.expr("substring(segment, start, width) AS gram"))
     )
     heads = pieces.select(PRODUCT, piece, F.substring(piece, 1, _GRAM_CHARS).alias("gram"))
-    met = skew_join(grams, heads, [PRODUCT, "gram"], "inner")
-    return met.where(word.contains(F.col(piece))).drop("gram")
+    met = skew_join(grams.distinct(), heads, [PRODUCT, "gram"], "inner")
+    met, columns = materialize(met, "met-pieces"), [PRODUCT, "word_id", piece]
+    is_whole = F.col("gram") == F.col(piece)
+    checked = skew_join(met.where(~is_whole), words, [PRODUCT, "word_id"], "inner")
+    checked = checked.where(F.col("word").contains(F.col(piece)))
+    return met.where(is_whole).select(*columns).union(checked.select(*columns))

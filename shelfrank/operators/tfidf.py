@@ -1,50 +1,71 @@
 """TF-IDF vectors as tables of their own, for inspection and for other tools."""
 
+from dataclasses import replace
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.columns import CATALOG_FIELDS, QUERY, TEXT_COLUMNS
+from shelfrank.columns import CATALOG_FIELDS, PRODUCT, QUERY, TEXT_COLUMNS
 from shelfrank.functions.analyzer import Analyzer
-from shelfrank.functions.text import or_empty, tokenize
+from shelfrank.functions.text import WHITE_SPACE, or_empty
 from shelfrank.functions.vectors import count_buckets, densify, to_sparse_ml, weigh
 from shelfrank.operators.catalog import Catalog
-from shelfrank.operators.features import compare_texts
-from shelfrank.operators.idf import (
-    Idf,
-    by_field,
-    count_documents,
-    pair_text_counts,
-    product_row_counts,
-    with_idf,
-)
+from shelfrank.operators.features import compare_texts, weigh_catalog
+from shelfrank.operators.idf import Idf, by_field, count_documents, pair_text_counts, with_idf
 from shelfrank.operators.reports import descending, top_per_group
-from shelfrank.operators.skew import spread
+from shelfrank.operators.skew import skew_join, spread
 from shelfrank.sources.scratch import materialize
 
 VECTOR_COLUMNS = {field: f"{column}_tfidf" for field, column in TEXT_COLUMNS.items()}
 
 
-def distinct_texts(pairs: DataFrame, products: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """The distinct texts of each ``field`` of the pairs, given a stored ``product_texts`` table.
+def distinct_texts(pairs: DataFrame, catalog: Catalog) -> DataFrame:
+    """The distinct texts of each ``field`` of the pairs.
 
-    A text is named by ``text_id``, its SHA-256, and comes with its number of documents ``n_rows``,
-    its ``n_chars``, its ``n_tokens`` and the ``buckets`` of its terms.
+    A text is named by ``text_id``, its SHA-256. It comes with its number of documents ``n_rows``,
+    whether it ``is_blank``, the ``buckets`` of its terms and how often each of those ``repeats``.
+    Catalog texts are grouped by that name, and a long attribute text is never put together.
     """
-    catalog_texts = {field: or_empty(TEXT_COLUMNS[field]) for field in CATALOG_FIELDS}
-    of_products = product_row_counts(pairs, products)
-    of_products = of_products.select(by_field(catalog_texts, "text"), "n_rows")
-    of_products = of_products.groupBy("field", "text").agg(F.sum("n_rows").alias("n_rows"))
-    texts = pair_text_counts(pairs, products).unionByName(of_products)
-    texts = spread(texts, like=products).select(
-        "field",
-        F.sha2("text", 256).alias("text_id"),
-        "n_rows",
-        F.length("text").alias("n_chars"),
-        F.size(tokenize("text")).alias("n_tokens"),
-        analyzer.buckets("text").alias("buckets"),
+    analyzer, demand = catalog.analyzer, catalog.demand(pairs)
+    once_each = F.array_repeat(F.lit(1).cast("bigint"), F.size("buckets"))
+    is_blank = (F.rtrim("text", F.lit(WHITE_SPACE)) == "").alias("is_blank")
+    identity = [F.sha2("text", 256).alias("text_id"), is_blank]
+    of_pairs = (
+        spread(pair_text_counts(pairs, catalog.rows, demand), like=pairs)
+        .select("field", *identity, analyzer.buckets("text").alias("buckets"), "n_rows")
+        .withColumn("repeats", once_each)
+    )
+
+    missing = F.lit(analyzer.missing_text_buckets).cast("array<int>")
+    parts = {
+        field: F.struct(
+            or_empty(TEXT_COLUMNS[field]).alias("text"),
+            F.coalesce(f"{field}_buckets", missing).alias("buckets"),
+        )
+        for field in CATALOG_FIELDS
+    }
+    is_attributes = F.col("field") == "attributes"
+    repeats = F.coalesce(F.when(is_attributes, F.col("attributes_repeats")), once_each)
+    of_products = (
+        skew_join(demand, catalog.rows, [PRODUCT])
+        .select(PRODUCT, "n_rows", "attributes_repeats", by_field(parts, "part"))
+        .select("*", "part.*")
+        .select(PRODUCT, "field", *identity, "buckets", repeats.alias("repeats"), "n_rows")
     )
-    return materialize(texts, "distinct-texts")
+    if catalog.long:
+        long = catalog.long.identities().toDF(PRODUCT, "long_text_id", "long_is_blank")
+        of_products = skew_join(of_products, long, [PRODUCT]).withColumns(
+            {
+                name: F.coalesce(F.when(is_attributes, F.col(f"long_{name}")), name)
+                for name in ("text_id", "is_blank")
+            }
+        )
+    of_products = of_products.groupBy("field", "text_id", "is_blank").agg(
+        F.sum("n_rows").alias("n_rows"),
+        *(F.first(name).alias(name) for name in ("buckets", "repeats")),
+    )
+    return materialize(of_pairs.unionByName(of_products), "distinct-texts")
 
 
 def _idf_table(texts: DataFrame) -> DataFrame:
@@ -54,8 +75,8 @@ def _idf_table(texts: DataFrame) -> DataFrame:
 
 def tfidf_weights(texts: DataFrame, n_buckets: int) -> DataFrame:
     """The ``term_count`` and ``weight`` of every bucket that one of the ``distinct_texts`` uses."""
-    entries = F.explode(count_buckets("buckets", n_buckets)).alias("bucket", "term_count")
-    counts = texts.select("field", "text_id", entries)
+    entries = F.explode(count_buckets("buckets", n_buckets, "repeats"))
+    counts = texts.select("field", "text_id", entries.alias("bucket", "term_count"))
     weight = (F.col("term_count") * F.col("idf")).alias("weight")
     weighed = counts.join(F.broadcast(_idf_table(texts)), ["field", "bucket"])
     return weighed.select(*counts.columns, weight)
@@ -69,8 +90,8 @@ def zero_vector_audit(texts: DataFrame) -> DataFrame:
     weightless = _idf_table(texts).where("idf = 0").groupBy("field")
     weightless = weightless.agg(F.collect_list("bucket").alias("weightless"))
     cause = (
-        F.when(F.col("n_chars") == 0, "empty_text")
-        .when(F.col("n_tokens") == 0, "no_tokens")
+        F.when(F.col("text_id") == F.sha2(F.lit(""), 256), "empty_text")
+        .when(F.col("is_blank"), "no_tokens")
         .when(F.size("buckets") == 0, "only_stop_words")
         .when(F.array_size(F.array_except("buckets", "weightless")) == 0, "zero_idf")
         .otherwise("normal")
@@ -98,12 +119,20 @@ def idf_drift(train_counts: DataFrame, test_counts: DataFrame, k: int = 100) ->
 
 
 def tfidf_columns(pairs: DataFrame, catalog: Catalog, idf: Idf, dense: bool = False) -> DataFrame:
-    """The pairs with a ``pyspark.ml`` vector ``<text column>_tfidf`` for each text field."""
-    columns = []
-    for field, name in VECTOR_COLUMNS.items():
-        vector = to_sparse_ml(F.col(f"{field}_weights"), catalog.analyzer.n_buckets)
-        columns.append((densify(vector) if dense else vector).alias(name))
-    return compare_texts(pairs, catalog, idf).select(*pairs.columns, *columns)
+    """The pairs with a ``pyspark.ml`` vector ``<text column>_tfidf`` for each text field.
+
+    Catalog texts are converted before the join. After it, only a missing text still needs that.
+    """
+    vectors = {
+        name: to_sparse_ml(F.col(f"{field}_weights"), catalog.analyzer.n_buckets)
+        for field, name in VECTOR_COLUMNS.items()
+    }
+    early = {VECTOR_COLUMNS[field]: vectors[VECTOR_COLUMNS[field]] for field in CATALOG_FIELDS}
+    vectors |= {name: F.coalesce(name, vector) for name, vector in early.items()}
+    weighed = weigh_catalog(catalog, idf)
+    compared = compare_texts(pairs, replace(weighed, rows=weighed.rows.withColumns(early)), idf)
+    columns = [(densify(own) if dense else own).alias(name) for name, own in vectors.items()]
+    return compared.select(*pairs.columns, *columns)
 
 
 def dense_query_vectors(pairs: DataFrame, descriptions: DataFrame, analyzer: Analyzer) -> DataFrame:

@@ -30,7 +30,8 @@ def all_texts(pairs: DataFrame, attributes: DataFrame, descriptions: DataFrame)
     return counted.union(spread(of_catalog)).dropna(subset="text")
 
 
-def _token_counts(texts: DataFrame, *groups: str) -> DataFrame:
+def token_counts(texts: DataFrame, *groups: str) -> DataFrame:
+    """The ``occurrences`` of each ``token`` in rows of ``all_texts``."""
     tokens = texts.select(*groups, F.explode(tokenize("text")).alias("token"), "copies")
     return tokens.groupBy(*groups, "token").agg(F.sum("copies").alias("occurrences"))
 
@@ -38,7 +39,7 @@ def _token_counts(texts: DataFrame, *groups: str) -> DataFrame:
 def stem_vocabulary(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Each distinct ``token`` other than a stop word, with its ``stem`` and its ``occurrences``."""
     stem = F.explode(analyzer.terms_of_tokens(F.array("token"))).alias("stem")
-    return _token_counts(texts).select("token", stem, "occurrences")
+    return token_counts(texts).select("token", stem, "occurrences")
 
 
 def hash_collisions(vocabulary: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -60,7 +61,7 @@ def approx_vocabulary_size(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
     the vocabulary is not grouped again. Sketches ignore the null and the empty terms.
     """
     term = F.get(analyzer.terms_of_tokens(F.array("token")), 0)
-    words = _token_counts(texts, "field").where(F.col("token") != "").withColumn("term", term)
+    words = token_counts(texts, "field").where(F.col("token") != "").withColumn("term", term)
     sketches = with_every_group(words, field=FIELDS).groupBy("field").agg(
         F.zeroifnull(F.sum("occurrences")).alias("token_count"),
         F.hll_sketch_agg("token", _SKETCH_BITS).alias("tokens"),

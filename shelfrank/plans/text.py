@@ -1,5 +1,7 @@
 """Queries on tokens, stems, hash buckets and term weights."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,13 +10,12 @@ from shelfrank.functions.text import tokenize, without_stop_words
 from shelfrank.functions.vectors import sparse_entries
 from shelfrank.operators import tfidf, vocabulary
 from shelfrank.operators.attributes import attribute_term_counts
-from shelfrank.operators.catalog import product_texts
 from shelfrank.operators.idf import document_frequencies, with_idf
 from shelfrank.operators.reports import stack
 from shelfrank.operators.skew import spread
+from shelfrank.operators.spelling import correct_queries
 from shelfrank.operators.synonyms import learn_synonyms
 from shelfrank.plans.shop import Shop
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.sinks import write_table
 
 
@@ -71,6 +72,12 @@ def unmatched_query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.unmatched_query_terms(_all_texts(shop), shop.analyzer)
 
 
+def correct_query_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct query with its unknown words replaced by the nearest words of the catalog."""
+    shop = Shop(spark, data_dir)
+    return correct_queries(_all_texts(shop), shop.table("stop_words"))
+
+
 def learn_term_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product terms that unmatched query terms stand for, learned from well-graded pairs."""
     shop = Shop(spark, data_dir)
@@ -99,14 +106,10 @@ def idf_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.idf_drift(counts["train"], counts["test"])
 
 
-def _product_texts(shop: Shop) -> DataFrame:
-    return materialize(product_texts(shop.attributes, shop.descriptions), "product-texts")
-
-
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse TF-IDF vector of every distinct text of the judged pairs, one row per bucket."""
     shop = Shop(spark, data_dir)
-    texts = tfidf.distinct_texts(shop.judged, _product_texts(shop), shop.analyzer)
+    texts = tfidf.distinct_texts(shop.judged, shop.catalog)
     return tfidf.tfidf_weights(texts, shop.analyzer.n_buckets)
 
 
@@ -122,8 +125,7 @@ def tfidf_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def zero_vector_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs have a missing text or a zero vector, which makes similarities mislead."""
     shop = Shop(spark, data_dir)
-    products, analyzer = _product_texts(shop), shop.analyzer
-    texts = shop.per_pair_set(lambda pairs: tfidf.distinct_texts(pairs, products, analyzer))
+    texts = shop.per_pair_set(partial(tfidf.distinct_texts, catalog=shop.catalog))
     return stack({name: tfidf.zero_vector_audit(rows) for name, rows in texts.items()})
 
 

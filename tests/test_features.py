@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.columns import FEATURE_VECTOR, FEATURES
 from shelfrank.functions.analyzer import Analyzer
 from shelfrank.functions.vectors import SIMILARITY_FUNCTIONS, inner_product, weigh
-from shelfrank.operators.catalog import Catalog, product_texts
+from shelfrank.operators.catalog import Catalog
 from shelfrank.operators.features import assemble, featurize
 from shelfrank.operators.tfidf import distinct_texts, tfidf_columns, zero_vector_audit
 from tests.compare import assert_same_rows, physical_plan
@@ -72,11 +72,10 @@ def test_a_term_in_every_row_weighs_nothing(spark):
     descriptions = spark.createDataFrame([(1, "deck")], DESCRIPTIONS)
     analyzer = Analyzer(frozenset({"the"}))
 
-    products = product_texts(attributes, descriptions)
-    audit = zero_vector_audit(distinct_texts(pairs, products, analyzer))
+    catalog = Catalog.build(attributes, descriptions, analyzer)
+    audit = zero_vector_audit(distinct_texts(pairs, catalog))
     assert_same_rows(audit.where("field = 'query'"), [("query", "zero_idf", 2, 2, 1.0)])
 
-    catalog = Catalog.build(attributes, descriptions, analyzer)
     for zero_cosine in (1.0, 0.0):
         (row,) = featurize(pairs, catalog, zero_cosine=zero_cosine).where("id = 2").collect()
         assert (row.title_cosine, row.title_tanimoto) == (zero_cosine, 0.0)

@@ -9,9 +9,12 @@ from shelfrank.operators.catalog import Catalog, CatalogText
 from shelfrank.operators.features import feature_table, featurize
 from shelfrank.operators.reports import top_per_group
 from shelfrank.operators.skew import skew_join
+from shelfrank.operators.tfidf import distinct_texts, tfidf_weights, zero_vector_audit
 from shelfrank.plans import deliveries, features, maintenance, preparation, scoring
 from shelfrank.sources.scratch import materialize
+from tests.awkward_shop import awkward_tables, write_shop
 from tests.brute_force import queries as brute_force
+from tests.brute_force.shop import LocalShop
 from tests.compare import assert_same_rows, physical_plan
 
 
@@ -47,6 +50,44 @@ def test_a_third_of_identical_rows_is_spread_over_tasks(spark, set_conf, hot_key
     assert "NestedLoop" not in physical_plan(joined)
 
 
+@pytest.mark.parametrize("hot_left, hot_right", [(20_000, 1), (600, 600)])
+def test_a_hot_key_in_one_partition_or_with_many_matches_is_spread(
+    spark, set_conf, nothing_is_small, hot_left, hot_right
+):
+    set_conf("spark.sql.adaptive.enabled", False)
+    set_conf("spark.sql.shuffle.partitions", 32)
+    left, right = (
+        spark.range(60_000, numPartitions=2).selectExpr(f"if(id < {hot}, 0, id) key", f"id {name}")
+        for name, hot in {"a": hot_left, "b": hot_right}.items()
+    )
+    tasks = skew_join(left, right, ["key"], "inner").groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in tasks.collect()]
+    assert sum(sizes) == hot_left * hot_right + 60_000 - hot_left and max(sizes) < sum(sizes) / 8
+
+
+def test_an_exploded_side_is_never_broadcast(spark):
+    exploded = spark.range(1).selectExpr("explode(sequence(id, 3000000)) AS key")
+    plain = keyed(spark, 1000, "id", "b")
+    assert not skew.is_small(exploded)
+    for sides in [(exploded, plain), (plain, exploded)]:
+        plan = physical_plan(skew_join(*sides, ["key"], "inner"))
+        assert "Generate" not in plan.partition("BroadcastExchange")[2]
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_features_take_three_passes_over_the_pairs(spark, tables, shop):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    pairs = tables.unjudged.mapInArrow(count_rows, tables.unjudged.schema)
+    featurize(pairs, tables.catalog).collect()
+    assert seen.value == 3 * len(shop.test_pairs)
+
+
 def test_a_small_side_is_broadcast_without_counting_keys(spark):
     huge, small = keyed(spark, 10**14, "id % 2", "a"), keyed(spark, 9, "id", "b")
     plan = physical_plan(skew_join(huge, small, ["key"]))
@@ -92,6 +133,23 @@ def test_a_small_batch_needs_only_its_own_products(tables, shop, set_conf):
     assert_same_rows(feature_table(featurize(batch, narrowed, idf)), expected)
 
 
+@pytest.mark.parametrize(
+    "plan",
+    [
+        features.term_hits,
+        features.featurize_test_pairs,
+        features.term_hit_variants,
+        features.attribute_hit_rates,
+    ],
+)
+def test_a_megabyte_without_a_space_on_the_hot_product(spark, tmp_path, plan):
+    rows = awkward_tables()
+    markup = "".join(f"<td>XK{number}🔨</td>" for number in range(50_000))
+    rows["product_attributes"].append((1, "Markup", f"{markup}generously</cordlesz>"))
+    folder = write_shop(tmp_path, rows)
+    assert_same_rows(plan(spark, folder), getattr(brute_force, plan.__name__)(LocalShop(folder)))
+
+
 class TestLongAttributeTexts:
     """With a tiny limit, ordinary products take the way of those with a huge number of values."""
 
@@ -113,6 +171,13 @@ class TestLongAttributeTexts:
         rows = feature_table(featurize(tables.unjudged, catalog))
         assert_same_rows(rows, brute_force.featurize_test_pairs(shop))
 
+    def test_vectors(self, tables, shop):
+        catalog = Catalog.build(tables.attributes, tables.descriptions, tables.analyzer, 0)
+        texts = distinct_texts(tables.judged, catalog)
+        assert_same_rows(tfidf_weights(texts, 20_000), brute_force.tfidf_weights(shop))
+        causes = [row[1:] for row in brute_force.zero_vector_audit(shop) if row[0] == "train"]
+        assert_same_rows(zero_vector_audit(texts), causes)
+
     def test_hit_variants(self, tables, shop):
         catalog = CatalogText.join(tables.attributes, tables.descriptions, max_joined_bytes=20)
         variants = matching.term_hit_variants(tables.judged, catalog, tables.analyzer)
