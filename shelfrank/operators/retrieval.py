@@ -1,11 +1,16 @@
 """Searching the whole catalog for the descriptions that are closest to a query.
 
-Both sides become postings (one row per text and bucket, weighted for unit length) and meet on the
-bucket, so a query is only ever compared with descriptions that share a term with it.
+The exact search takes a few queries to the descriptions, and every task returns only its best
+matches. The approximate search reads, for each query, only the heads of its terms' posting lists.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +23,7 @@ from shelfrank.operators.reports import descending, top_per_group
 from shelfrank.operators.skew import skew_join, task_count
 from shelfrank.sources.scratch import materialize
 
-TARGET_RECALL = 0.95
-AUDITED_QUERIES = 400
-# How many products per place in the result get their exact cosine computed.
-_SHORTLIST_FACTOR = 3
+_QUERIES_PER_PASS = 256
 
 
 def head_queries(pairs: DataFrame, k: int = 100) -> DataFrame:
@@ -45,84 +47,107 @@ class DescriptionIndex:
     @classmethod
     def build(cls, catalog: Catalog, idf: Idf) -> "DescriptionIndex":
         """Weigh the rows of ``Catalog.of_descriptions``."""
-        documents = catalog.rows.select(
-            PRODUCT,
-            F.monotonically_increasing_id().alias("document"),
-            weigh("description_buckets", idf.weights("description")).alias("vector"),
-        )
+        vector = weigh("description_buckets", idf.weights("description")).alias("vector")
+        documents = catalog.rows.select(PRODUCT, vector)
         return cls(materialize(documents, "description-vectors"), catalog.analyzer, idf)
 
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
-        """The true ``k`` best products. The work grows with queries times matching descriptions."""
-        return self._exact(self._weigh(queries), k)
+        """The true ``k`` best products, from one pass over the catalog per block of queries."""
+        vectors = self._weigh(queries)
+        passes = vectors.count() // _QUERIES_PER_PASS + 1
+        block = F.pmod(F.xxhash64(QUERY), F.lit(passes))
+        matches = [self._best_per_batch(vectors.where(block == n), k) for n in range(passes)]
+        return _best_products(reduce(DataFrame.union, matches), k)
 
     def search_approximately(
-        self, queries: DataFrame, k: int = 10, target_recall: float = TARGET_RECALL
+        self, queries: DataFrame, k: int = 10, min_recall: float = 0.9
     ) -> DataFrame:
         """Nearly the ``k`` best products, for more queries than an exact search can afford.
 
-        A query's candidates are the descriptions in which one of its terms weighs most. How deep to
-        read those lists is measured, not fixed: some queries are searched both exactly and at
-        doubling depths, and all are then searched at the least depth whose cosines summed to
-        ``target_recall`` of the true sum. If no depth does, all queries are searched exactly.
+        A query's candidates are the descriptions in which one of its terms weighs most. The next
+        weight in each of those lists bounds the cosine of all other descriptions. A query is done
+        when its cosines are thus proven to sum to ``min_recall`` of the best possible sum; the
+        others read four times as deep. No query's answer depends on the rest of the batch.
         """
-        vectors = self._weigh(queries)
-        audited = vectors.orderBy(F.xxhash64(QUERY), QUERY).limit(AUDITED_QUERIES)
-        audited = materialize(audited, "audited-queries")
-        true_sum = self._exact(audited, k).agg(F.sum("cosine")).first()[0] or 0.0
-
-        depths, n_documents = [2 * k, 4 * k, 8 * k, 16 * k], self.documents.count()
-        while depths[0] < n_documents:
-            lists = self._heaviest_postings(depths[-1])
-            trials = self._probe(audited.withColumn("depth", F.explode(F.lit(depths))), lists, k)
-            sums = trials.groupBy("depth").agg(F.sum("cosine").alias("found"))
-            enough = sums.where(F.col("found") >= target_recall * true_sum)
-            if depth := enough.agg(F.min("depth")).first()[0]:
-                lists = materialize(lists.where(F.col("rank") <= depth), "heaviest-postings")
-                found = self._probe(vectors.withColumn("depth", F.lit(depth)), lists, k)
-                return found.drop("depth")
-            depths = [16 * depth for depth in depths]
-        return self._exact(vectors, k)
+        waiting, depth, answers = self._weigh(queries), 2 * k, []
+        while not answers or not waiting.isEmpty():
+            asked = _postings(waiting, "query_vector", "query_weight")
+            lists = self._heaviest_postings(asked, depth + 1)
+            best = self._best_listed(waiting, lists.where(F.col("place") <= depth), k)
+            unread = skew_join(asked, lists.where(F.col("place") > depth), ["bucket"], "inner")
+            doubtful = materialize(_doubtful_queries(best, unread, k, min_recall), "doubtful")
+            answers.append(best.join(doubtful, QUERY, "anti"))
+            waiting, depth = materialize(waiting.join(doubtful, QUERY), "query-vectors"), 4 * depth
+        return reduce(DataFrame.union, answers)
 
     def _weigh(self, queries: DataFrame) -> DataFrame:
         vector = weigh(self.analyzer.buckets(QUERY), self.idf.weights("query"))
         return materialize(queries.select(QUERY, vector.alias("query_vector")), "query-vectors")
 
-    def _exact(self, vectors: DataFrame, k: int) -> DataFrame:
-        offered = _postings(self.documents, "vector", "weight")
-        asked = _postings(vectors, "query_vector", "query_weight")
-        total = F.least(F.sum(F.col("query_weight") * F.col("weight")), F.lit(1.0))
-        shared = skew_join(offered, asked, ["bucket"], "inner").groupBy(QUERY, PRODUCT, "document")
-        return _best_products(shared.agg(total.alias("cosine")), [QUERY], k)
-
-    def _heaviest_postings(self, depth: int) -> DataFrame:
-        postings = _postings(self.documents.drop("document"), "vector", "weight")
-        heaviest = top_per_group(postings, ["bucket"], [F.desc("weight"), PRODUCT], depth)
-        return materialize(heaviest.withColumnRenamed("place", "rank"), "heaviest-postings")
-
-    def _probe(self, vectors: DataFrame, lists: DataFrame, k: int) -> DataFrame:
-        """Shortlist products by the postings down to each query's ``depth``, then score them."""
-        search = [QUERY, "depth"]
-        # With queries partitioned like this and the lists broadcast, candidates are not shuffled.
+    def _best_per_batch(self, vectors: DataFrame, k: int) -> DataFrame:
+        """For a block of queries, the ``k`` best products of each batch of descriptions."""
+        asked = _postings(vectors, "query_vector", "weight").toArrow().sort_by("bucket")
+        names = asked[QUERY].combine_chunks().dictionary_encode()
+        buckets, weights = asked["bucket"].to_numpy(), asked["weight"].to_numpy()
+
+        def best_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                held, lengths = batch["buckets"].flatten().to_numpy(), batch["length"].to_numpy()
+                wanted = np.flatnonzero(np.isin(held, buckets))
+                wanted = wanted[np.argsort(held[wanted])]
+                rows = pc.list_parent_indices(batch["buckets"]).to_numpy()[wanted]
+                units = batch["weights"].flatten().to_numpy()[wanted] / lengths[rows]
+                ends = [np.searchsorted(held[wanted], buckets, side) for side in ("left", "right")]
+                cosines = np.zeros((len(names.dictionary), len(batch)))
+                for query, weight, own in zip(names.indices.to_numpy(), weights, map(slice, *ends)):
+                    cosines[query, rows[own]] += weight * units[own]
+
+                products = pc.rank(batch[PRODUCT], tiebreaker="dense").to_numpy()
+                for name, scores in zip(names.dictionary, np.minimum(cosines, 1)):
+                    found = np.flatnonzero(scores)
+                    found = found[np.argsort(-scores[found])]
+                    found = found[np.unique(products[found], return_index=True)[1]]
+                    found = found[np.argsort(-scores[found].round(9), kind="stable")[:k]]
+                    best = [pa.repeat(name, len(found)), batch[PRODUCT].take(found), scores[found]]
+                    yield pa.record_batch(best, [QUERY, PRODUCT, "cosine"])
+
+        offered = self.documents.where("vector.square > 0").select(
+            PRODUCT,
+            F.map_keys("vector.weights").alias("buckets"),
+            F.map_values("vector.weights").alias("weights"),
+            F.sqrt("vector.square").alias("length"),
+        )
+        key = offered.select(PRODUCT).schema.toDDL()
+        return offered.mapInArrow(best_matches, f"{QUERY} string, {key}, cosine double")
+
+    def _heaviest_postings(self, asked: DataFrame, depth: int) -> DataFrame:
+        postings = _postings(self.documents, "vector", "weight")
+        postings = skew_join(postings, asked, ["bucket"], "semi")
+        order = [F.desc("weight"), PRODUCT]
+        return materialize(top_per_group(postings, ["bucket"], order, depth), "heaviest-postings")
+
+    def _best_listed(self, vectors: DataFrame, lists: DataFrame, k: int) -> DataFrame:
+        """Each query's best products, by exact cosine, among those in the lists of its terms."""
+        # With queries partitioned like this and the rest broadcast, no candidate is shuffled.
         dealt = vectors.repartition(task_count(vectors.sparkSession), QUERY)
         asked = _postings(dealt, "query_vector", "query_weight")
-        partial = (
-            skew_join(asked, lists, ["bucket"], "inner")
-            .where(F.col("rank") <= F.col("depth"))
-            .groupBy(*search, PRODUCT)
-            .agg(F.sum(F.col("query_weight") * F.col("weight")).alias("partial"))
-        )
-        order = [F.desc("partial"), PRODUCT]
-        shortlist = top_per_group(partial, search, order, _SHORTLIST_FACTOR * k)
-        shortlist = materialize(shortlist.select(*search, PRODUCT), "shortlist")
-
-        similarity = cosine("dot", "query_vector.square", "vector.square")
+        listed = skew_join(asked, lists, ["bucket"], "inner").select(QUERY, PRODUCT).distinct()
         scored = (
-            skew_join(shortlist.join(vectors, search), self.documents, [PRODUCT], "inner")
+            skew_join(skew_join(listed, vectors, [QUERY]), self.documents, [PRODUCT], "inner")
             .withColumn("dot", inner_product("query_vector.weights", "vector.weights"))
-            .withColumn("cosine", F.when(F.col("dot") > 0, similarity))
+            .withColumn("cosine", cosine("dot", "query_vector.square", "vector.square", if_zero=0))
         )
-        return _best_products(scored, search, k)
+        return materialize(_best_products(scored, k), "best-products")
+
+
+def _doubtful_queries(best: DataFrame, unread: DataFrame, k: int, min_recall: float) -> DataFrame:
+    """The queries whose sum could rise too much if unread descriptions took the weaker places."""
+    bound = F.least(F.sum(F.col("query_weight") * F.col("weight")), F.lit(1.0)).alias("bound")
+    found = best.groupBy(QUERY).agg(F.collect_list("cosine").alias("cosines"))
+    reached = F.expr("aggregate(cosines, 0D, (sum, c) -> sum + c)")
+    possible = F.expr(f"aggregate(cosines, {k} * bound, (sum, c) -> sum + greatest(c - bound, 0))")
+    bounded = unread.groupBy(QUERY).agg(bound).join(found, QUERY, "left")
+    return bounded.where(F.coalesce(reached < min_recall * possible, F.lit(True))).select(QUERY)
 
 
 def _postings(texts: DataFrame, vector: str, weight: str) -> DataFrame:
@@ -134,7 +159,7 @@ def _postings(texts: DataFrame, vector: str, weight: str) -> DataFrame:
     return entries.where(F.col("raw") > 0).select(*keys, "bucket", unit_weight)
 
 
-def _best_products(scored: DataFrame, search: list[str], k: int) -> DataFrame:
-    products = scored.groupBy(*search, PRODUCT).agg(F.max("cosine").alias("cosine")).dropna()
-    best = top_per_group(products, search, [descending("cosine", 9), PRODUCT], k)
-    return best.select(*search, PRODUCT, "place", "cosine")
+def _best_products(scored: DataFrame, k: int) -> DataFrame:
+    products = scored.groupBy(QUERY, PRODUCT).agg(F.max("cosine").alias("cosine"))
+    best = top_per_group(products, [QUERY], [descending("cosine", 9), PRODUCT], k)
+    return best.select(QUERY, PRODUCT, "place", "cosine")

@@ -8,7 +8,7 @@ misspelling or a model code. A true meaning comes back across products; chance c
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.columns import LABEL, PRODUCT, QUERY
+from shelfrank.columns import CATALOG_FIELDS, LABEL, PRODUCT, QUERY, TEXT_COLUMNS
 from shelfrank.functions.analyzer import Analyzer
 from shelfrank.functions.text import non_empty
 from shelfrank.operators.catalog import Catalog
@@ -98,17 +98,28 @@ def _evidence(relevant: DataFrame, catalog: Catalog) -> DataFrame:
         non_empty(analyzer.terms(QUERY)).alias("query_terms"),
         non_empty(analyzer.terms("product_title")).alias("title_terms"),
     )
-    held = F.array_union("description_buckets", "attributes_buckets").alias("held")
-    rows = skew_join(terms, catalog.rows.select(PRODUCT, held), [PRODUCT])
-    missed = F.filter(
-        F.array_except("query_terms", "title_terms"),
-        lambda term: F.col("held").isNull() | ~F.array_contains("held", analyzer.bucket(term)),
-    )
+    terms = materialize(terms.withColumn("pair", F.monotonically_increasing_id()), "pair-terms")
+    term = F.explode(F.array_except("query_terms", "title_terms")).alias("term")
+    held = _catalog_terms(catalog, measured(terms.select(PRODUCT).distinct(), "products"))
+    missed = skew_join(terms.select("pair", PRODUCT, term), held, [PRODUCT, "term"], "anti")
+    missed = missed.groupBy("pair").agg(F.collect_list("term").alias("missed_terms"))
     spare = F.array_except("title_terms", "query_terms").alias("spare_terms")
-    evidence = rows.select(PRODUCT, "title_terms", missed.alias("missed_terms"), spare)
+    evidence = skew_join(terms, missed, ["pair"])
+    evidence = evidence.select(PRODUCT, "title_terms", "missed_terms", spare)
     return materialize(evidence, "synonym-evidence")
 
 
+def _catalog_terms(catalog: Catalog, products: DataFrame) -> DataFrame:
+    """Each ``term`` in any description or attribute value of these products."""
+    analyzer = catalog.analyzer
+    rows = spread(skew_join(catalog.rows, products, [PRODUCT], "semi"))
+    terms = F.array_union(*(analyzer.terms(TEXT_COLUMNS[field]) for field in CATALOG_FIELDS))
+    held = rows.select(PRODUCT, terms.alias("terms")).select(PRODUCT, F.explode("terms"))
+    if catalog.long:
+        held = held.union(catalog.long.terms(analyzer).select(PRODUCT, "term"))
+    return held.toDF(PRODUCT, "term")
+
+
 def _wilson_lower_bound(share: Column, n: Column, z: float = 1.96) -> Column:
     """The low end of the 95% interval of a share among ``n`` trials (Wilson, 1927)."""
     margin = z * F.sqrt(share * (1 - share) / n + z * z / (4 * n * n))

@@ -12,6 +12,7 @@ from shelfrank.plans.text import learn_term_synonyms
 from tests.compare import assert_same_rows
 
 ANALYZER = Analyzer(frozenset())
+JUDGED = "product_uid int, product_title string, search_term string, relevance double"
 
 
 def catalog_of(spark, texts):
@@ -29,14 +30,33 @@ def test_the_search_goes_as_deep_as_the_best_match_lies(spark, n_decoys):
     assert_same_rows(index.search_approximately(queries, k=1), [("red hose", 0, 1, 1.0)])
 
 
+def test_a_query_s_answer_does_not_depend_on_its_batch(tables):
+    catalog = Catalog.of_descriptions(tables.descriptions, tables.analyzer)
+    index = DescriptionIndex.build(catalog, tables.train_idf)
+    queries, is_short = tables.unjudged.select("search_term").distinct(), "length(search_term) < 15"
+    among_all = index.search_approximately(queries.dropna(), k=1).where(is_short)
+    assert_same_rows(index.search_approximately(queries.where(is_short), k=1), among_all)
+
+
+@pytest.mark.parametrize("n_buckets", [1, 20_000])
+def test_a_term_is_missed_only_if_no_description_has_that_very_term(spark, n_buckets):
+    things = [("Shovel", "spade"), ("Wrench", "spanner"), *[("Hammer", "hammer")] * 6]
+    pairs = [(i, *things[i % 8], 3.0) for i in range(48)]
+    judged = spark.createDataFrame(pairs, JUDGED)
+    texts = [(i, text) for i in range(48) for text in ("a spade", None)]
+    descriptions = spark.createDataFrame(texts, ["product_uid", "product_description"])
+    catalog = Catalog.of_descriptions(descriptions, Analyzer(frozenset(), n_buckets))
+    found = learn_synonyms(judged, catalog).select("query_term", "product_term", "products")
+    assert_same_rows(found, [("spanner", "wrench", 6)])
+
+
 def test_a_synonym_needs_several_well_graded_products(spark):
     pairs = [(i, f"Steel brand{i} Wrenches", "steel spanners", 3.0) for i in range(6)]
     pairs += [(i, f"Steel brand{i} Hammer", "spanner", 1.0) for i in range(10, 40)]
     pairs += [(i, f"Steel brand{i} Hammer", "hammer", 3.0) for i in range(10, 40)]
     pairs += [(50, "Steel Gutter", "downpipe", 3.0)] * 99
     pairs += [(i, "Steel Shovel", "spade", 3.0) for i in range(60, 66)]
-    schema = "product_uid int, product_title string, search_term string, relevance double"
-    judged = spark.createDataFrame(pairs, schema).coalesce(2)
+    judged = spark.createDataFrame(pairs, JUDGED).coalesce(2)
     catalog = catalog_of(spark, [""] * 60 + ["also called a spade"] * 6)
 
     synonyms = learn_synonyms(judged, catalog)
