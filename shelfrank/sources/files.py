@@ -94,16 +94,24 @@ class VersionLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._files = Location(spark, folder) / "versions"
+        self._seen = 0
 
     def latest(self) -> tuple[int, dict]:
-        """The highest version number and its content, or 0 and nothing."""
-        name = self._files.last_match("*.json")
-        if name is None:
-            return 0, {}
-        return int(name.removesuffix(".json")), json.loads((self._files / name).read_text())
+        """The highest version number and its content, or 0 and nothing.
+
+        The folder is listed once; later calls only look for the numbers that follow.
+        """
+        if not self._seen:
+            self._seen = int((self._files.last_match("*.json") or "0").removesuffix(".json"))
+        while self._file(self._seen + 1).exists():
+            self._seen += 1
+        return self._seen, json.loads(self._file(self._seen).read_text()) if self._seen else {}
 
     def publish(self, number: int, content: dict) -> None:
-        (self._files / f"{number:012d}.json").create_text(json.dumps(content))
+        self._file(number).create_text(json.dumps(content))
+
+    def _file(self, number: int) -> Location:
+        return self._files / f"{number:012d}.json"
 
 
 def escape_glob(path: str) -> str:

@@ -1,23 +1,34 @@
 """A Parquet table that takes changes in whole batches, each exactly once."""
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.errors import StorageError
-from shelfrank.sources.files import VersionLog, unique_name
-
-Resolve = Callable[[DataFrame], DataFrame]
+from shelfrank.sources.files import Location, VersionLog, unique_name
 
 # The table version that wrote a row. Merge rules can read it; readers never see it.
 VERSION = "_version"
-COMPACT_AFTER = 32
+COMPACT_AFTER = 7
+_KEY_RANGES = 32
+# Parquet readers skip pages by their least and greatest key, so short pages make for short reads.
+_SHORT_PAGES = {"parquet.page.row.count.limit": 1024}
+
+
+@dataclass(frozen=True)
+class MergeRule:
+    """How rows with equal ``keys`` combine. Applying it to some batches first changes nothing."""
+
+    keys: Sequence[str]
+    resolve: Callable[[DataFrame], DataFrame]
 
 
-def latest_by(keys: Sequence[str], order: Sequence[str] = ()) -> Resolve:
+def latest_by(keys: Sequence[str], order: Sequence[str] = ()) -> MergeRule:
     """Upsert: per key, keep the row that is greatest in ``order``, then the one merged last."""
 
     def resolve(rows: DataFrame) -> DataFrame:
@@ -26,17 +37,17 @@ def latest_by(keys: Sequence[str], order: Sequence[str] = ()) -> Resolve:
         winner = F.max_by(F.struct(*rank, *others), F.struct(*rank)).alias("winner")
         return rows.groupBy(*keys).agg(winner).select(*keys, "winner.*").select(*rows.columns)
 
-    return resolve
+    return MergeRule(keys, resolve)
 
 
-def sum_by(keys: Sequence[str]) -> Resolve:
+def sum_by(keys: Sequence[str]) -> MergeRule:
     """Counters: per key, add up all other columns."""
 
     def resolve(rows: DataFrame) -> DataFrame:
         counters = [name for name in rows.columns if name not in (*keys, VERSION)]
         return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counters))
 
-    return resolve
+    return MergeRule(keys, resolve)
 
 
 @dataclass(frozen=True)
@@ -53,12 +64,21 @@ class JournalTable:
     A merge writes only its own rows and then publishes one small version file. Until then readers
     see the table as it was, so a stopped merge does no harm and can be run again. Without a rule
     the table is append-only. A table has one writer at a time.
+
+    Batches are compacted only with others of their size, so a row is rewritten a logarithmic number
+    of times. With ``sorted_by``, a numeric column, they are kept in its order for ``read_near``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, resolve: Resolve | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rule: MergeRule | None = None,
+        sorted_by: str | None = None,
+    ):
         self.spark = spark
         self.folder = folder
-        self._resolve = resolve
+        self._rule, self._sorted_by = rule, sorted_by
         self._versions = VersionLog(spark, folder)
 
     def exists(self) -> bool:
@@ -69,8 +89,28 @@ class JournalTable:
         return self._current().applied.get(source, -1) >= sequence
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later merges do not change the returned rows."""
-        return self._rows(self._current()).drop(VERSION)
+        """The table as it is now. Later merges do not change the returned rows.
+
+        Of the oldest and largest batch, only the keys that later ones touch are regrouped.
+        """
+        version = self._current()
+        oldest, later = version.folders[:1], version.folders[1:]
+        if not (self._rule and later):
+            return self._scan(version, version.folders).drop(VERSION)
+        base, changes = self._scan(version, oldest), self._scan(version, later)
+        same_key = [base[key].eqNullSafe(changes[key]) for key in self._rule.keys]
+        untouched, touched = (base.join(changes, same_key, how) for how in ("anti", "semi"))
+        resolved = self._rule.resolve(touched.union(changes))
+        return untouched.drop(VERSION).unionByName(resolved.drop(VERSION))
+
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """The rows in a few ranges of the ``sorted_by`` column that cover its wanted values."""
+        key = F.col(self._sorted_by)
+        place, keys = key.cast("double"), wanted.select(key).dropna()
+        width = keys.agg((F.max(place) - F.min(place)) / _KEY_RANGES + 1).scalar()
+        stretches = keys.withColumn("stretch", F.floor(place / width)).groupBy("stretch")
+        ranges = [key.between(*row[1:]) for row in stretches.agg(F.min(key), F.max(key)).collect()]
+        return self.read().where(reduce(operator.or_, ranges, F.lit(False)))
 
     def merge(self, rows: DataFrame, source: str, sequence: int = 0) -> None:
         """Merge a batch, unless it was merged before.
@@ -84,27 +124,40 @@ class JournalTable:
         if before.schema:
             rows = rows.withColumn(VERSION, F.lit(0)).to(StructType.fromJson(before.schema))
         self._publish(before, rows, before.folders, {**before.applied, source: sequence})
-        if self._resolve and len(before.folders) >= COMPACT_AFTER:
-            self.compact()
+        self._compact()
 
-    def compact(self) -> None:
-        """Rewrite the table as one batch. Readers of older versions keep their files."""
+    def _compact(self) -> None:
+        """Rewrite the newest batches as one, once there are enough. Old files stay for readers."""
         before = self._current()
-        self._publish(before, self._rows(before), [], before.applied)
-
-    def _rows(self, version: _Version) -> DataFrame:
+        if len(before.folders) <= COMPACT_AFTER:
+            return
+        kept, merged, largest = list(before.folders), [], 0
+        while kept:
+            size = Location(self.spark, f"{self.folder}/{kept[-1]}").total_bytes()
+            if merged and size > 2 * largest:
+                break
+            merged, largest = [kept.pop(), *merged], max(largest, size)
+        if len(merged) > COMPACT_AFTER:
+            rows = self._scan(before, merged)
+            rows = self._rule.resolve(rows) if self._rule else rows
+            rows = rows.sort(self._sorted_by) if self._sorted_by else rows.hint("rebalance")
+            self._publish(before, rows, kept, before.applied)
+
+    def _scan(self, version: _Version, folders: list[str]) -> DataFrame:
         if version.schema is None:
             raise StorageError(f"nothing has been written to the table {self.folder}")
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        rows = reader.parquet(*(f"{self.folder}/{name}" for name in version.folders))
-        return self._resolve(rows) if self._resolve and len(version.folders) > 1 else rows
+        return reader.parquet(*(f"{self.folder}/{name}" for name in folders))
 
     def _publish(
         self, before: _Version, rows: DataFrame, kept: list[str], applied: dict[str, int]
     ) -> None:
         number, name = before.number + 1, f"batches/{unique_name()}"
         rows = rows.withColumn(VERSION, F.lit(number))
-        rows.write.parquet(f"{self.folder}/{name}")
+        writer = rows.write
+        if self._sorted_by:
+            writer = rows.sortWithinPartitions(self._sorted_by).write.options(**_SHORT_PAGES)
+        writer.parquet(f"{self.folder}/{name}")
         version = _Version(number, [*kept, name], applied, rows.schema.toNullable().jsonValue())
         self._versions.publish(number, asdict(version))
 

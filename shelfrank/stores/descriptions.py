@@ -13,7 +13,7 @@ from shelfrank.functions.vectors import count_buckets
 from shelfrank.operators.catalog import repeated_products
 from shelfrank.operators.reports import top_per_group
 from shelfrank.operators.skew import skew_join, spread
-from shelfrank.sources.journal import JournalTable, latest_by
+from shelfrank.sources.journal import JournalTable, MergeRule, latest_by
 from shelfrank.sources.sinks import Quarantine
 
 _PRECEDENCE = ("changed_at", "update_id")
@@ -48,7 +48,7 @@ class DescriptionStore:
     """The description table: an export, and the changes merged into it since."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = JournalTable(spark, folder, _apply_changes)
+        self._table = JournalTable(spark, folder, MergeRule([PRODUCT], _apply_changes))
 
     def load_export(self, descriptions: DataFrame) -> None:
         """Store the starting rows, unless that has been done."""

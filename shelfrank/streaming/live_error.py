@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.columns import PRODUCT, QUERY
 from shelfrank.models.bundle import ModelBundle
 from shelfrank.operators.catalog import Catalog
+from shelfrank.operators.features import stored_weights
 from shelfrank.sources.journal import JournalTable, sum_by
 from shelfrank.sources.scratch import materialize
 from shelfrank.stores.judgments import is_usable_vote
@@ -27,16 +28,17 @@ class DailyRmse(StreamJob):
     A vote and its request may be any time apart and in either order, so both are kept in tables
     instead of in join state that would have to expire. Each batch looks up its new votes among all
     scores and its new scores among the earlier votes, which matches every vote exactly once. Votes
-    are summed per request and day before they are joined.
+    are summed per request and day before they are joined, and a lookup reads only the stretches of
+    request ids that its batch touches.
     """
 
     identity = ("request_id", "grade_id")
 
     def __init__(self, spark: SparkSession, folder: str, model: ModelBundle, catalog: Catalog):
         super().__init__(spark, folder)
-        self._model, self._catalog = model, catalog
-        self._scores = JournalTable(spark, f"{folder}/scores")
-        self._votes = JournalTable(spark, f"{folder}/votes")
+        self._model, self._catalog = model, stored_weights(catalog, model.idf)
+        self._scores = JournalTable(spark, f"{folder}/scores", sorted_by="request_id")
+        self._votes = JournalTable(spark, f"{folder}/votes", sorted_by="request_id")
         self._days = JournalTable(spark, f"{folder}/days", sum_by(["grade_date"]))
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
@@ -54,11 +56,12 @@ class DailyRmse(StreamJob):
             )
             .withColumn("batch_id", F.lit(batch_id))
         )
+        new_votes = materialize(new_votes, "new-votes")
         self._scores.merge(new_scores, STREAM, batch_id)
         self._votes.merge(new_votes, STREAM, batch_id)
 
-        earlier_votes = self._votes.read().where(F.col("batch_id") < batch_id)
-        matched = self._scores.read().join(new_votes, "request_id")
+        earlier_votes = self._votes.read_near(new_scores).where(F.col("batch_id") < batch_id)
+        matched = self._scores.read_near(new_votes).join(new_votes, "request_id")
         matched = matched.unionByName(earlier_votes.join(new_scores, "request_id"))
         self._days.merge(_daily_sums(new_votes, matched), STREAM, batch_id)
 
@@ -83,4 +86,4 @@ def _daily_sums(cast: DataFrame, matched: DataFrame) -> DataFrame:
         "grade_date", votes.alias("matched_votes"), grades, squared_errors.alias("squared_errors")
     )
     both = errors.unionByName(cast.select("grade_date", votes), allowMissingColumns=True)
-    return sum_by(["grade_date"])(both.fillna(0))
+    return sum_by(["grade_date"]).resolve(both.fillna(0))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shelfrank.columns import PRODUCT, QUERY
 from shelfrank.models.bundle import ModelBundle
 from shelfrank.operators.catalog import Catalog, fill_missing_text
-from shelfrank.sources.journal import JournalTable
+from shelfrank.operators.features import stored_weights
+from shelfrank.sources.journal import JournalTable, MergeRule
 from shelfrank.streaming.job import STREAM, StreamJob, request_time
 
 
@@ -23,7 +24,7 @@ class RequestScores(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: ModelBundle, catalog: Catalog):
         super().__init__(spark, folder)
-        self._model, self._catalog = model, catalog
+        self._model, self._catalog = model, stored_weights(catalog, model.idf)
         self._scores = JournalTable(spark, f"{folder}/scores")
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
@@ -47,8 +48,9 @@ class LatestScores(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: ModelBundle, catalog: Catalog):
         super().__init__(spark, folder)
-        self._model, self._catalog = model, catalog
-        self._latest = JournalTable(spark, f"{folder}/latest", _newest_per_pair)
+        self._model, self._catalog = model, stored_weights(catalog, model.idf)
+        rule = MergeRule([QUERY, PRODUCT], _newest_per_pair)
+        self._latest = JournalTable(spark, f"{folder}/latest", rule)
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Only the newest request of each pair in the batch is scored."""
