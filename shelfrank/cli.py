@@ -14,17 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.errors import ShelfrankError
-from shelfrank.jobs import batch, live, upkeep
+from shelfrank.jobs import batch, live, live_tables, release, upkeep
 from shelfrank.jobs.inputs import FORMATS, Settings
 from shelfrank.plans import all_queries
+from shelfrank.plans.shop import working_in
 from shelfrank.sources.sinks import write_table
 
 _SHOWN_ROWS = 100
 
 
-def run_query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame:
+def run_query(
+    spark: SparkSession, name: str, data: str, output: str | None = None, work: str | None = None
+) -> DataFrame:
     """Run a ready-made query on a folder of tables, and optionally write its result as Parquet."""
-    result = all_queries()[name](spark, data)
+    with working_in(work and f"{work}/{name}"):
+        result = all_queries()[name](spark, data)
     return write_table(result, output) if output else result
 
 
@@ -33,12 +37,15 @@ COMMANDS = {
     "evaluate": batch.evaluate,
     "train": batch.train_model,
     "score": batch.score_pairs,
+    "release": release.release_model,
+    "predict-released": release.predict_with_release,
     "features": batch.export_features,
     "validate": upkeep.validate_delivery,
     "update-descriptions": upkeep.update_descriptions,
     "retrain": upkeep.retrain,
     "score-stream": live.score_stream,
     "ingest": live.ingest_files,
+    "live": live_tables.keep_live_table,
     "query": run_query,
 }
 
@@ -57,6 +64,8 @@ _OPTIONS = {
     "output": {"help": "the folder for the result"},
     "data": {"help": "the folder of Parquet tables"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(all_queries()), "metavar": "NAME"},
+    "job": {"help": "one of: %(choices)s", "choices": live_tables.LIVE_TABLES, "metavar": "JOB"},
+    "work": {"help": "the folder that keeps models, tables and progress between runs"},
     "every": {"help": "keep running at this interval, such as '1 minute'; else stop when done"},
     "judged": {"help": "the pairs have a label", "action": "store_true"},
     "reuse_idf": {"help": "score with the judged pairs' term weights", "action": "store_true"},

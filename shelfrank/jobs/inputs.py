@@ -11,7 +11,7 @@ from shelfrank.functions.analyzer import DEFAULT_BUCKETS, Analyzer
 from shelfrank.operators.catalog import Catalog
 from shelfrank.operators.labels import usable_labels
 from shelfrank.sources.delivery import FEED_COLUMNS, Delivery
-from shelfrank.sources.scratch import checkpoint_root
+from shelfrank.sources.scratch import lasting_root
 from shelfrank.sources.sinks import Quarantine
 from shelfrank.sources.tables import bind_columns, read_table
 
@@ -31,7 +31,7 @@ class Settings:
         stop_words: A Parquet table with a column ``word``. The default is Spark's English list.
         n_buckets: The number of hash buckets for terms.
         quarantine: The folder for rejected lines and for pairs with a bad label. The default is
-            ``quarantine`` in the checkpoint folder.
+            ``quarantine`` in the checkpoint folder or, if none is set, in the warehouse folder.
         strict: Fail on a bad label instead of setting its pair aside.
         allow_lost_feeds: A CSV file whose header lacks a column is set aside, and the run fails if
             that befalls all files of a feed. With this, it goes on without the feed instead.
@@ -76,7 +76,7 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, settings: Settings, **paths: str):
-        folder = settings.quarantine or f"{checkpoint_root(spark)}/quarantine"
+        folder = settings.quarantine or f"{lasting_root(spark)}/quarantine"
         self.quarantine = Quarantine(folder)
         self._spark, self._settings = spark, settings
         files = {feed: path for feed, path in paths.items() if settings.checks_lines(path)}

@@ -1,8 +1,8 @@
 """Ready-made queries over a folder of the shop's Parquet tables.
 
 Every public function in these modules takes ``(spark, data_dir)`` and returns a DataFrame. Tables,
-models and checkpoints that a query writes on the way go to a new folder in the session's checkpoint
-folder. To keep them elsewhere, call the job, store or stream that the query uses.
+models and checkpoints that a query writes on the way go to scratch space, which ends with the
+session. To keep them, run the query inside ``shop.working_in``.
 """
 
 import inspect

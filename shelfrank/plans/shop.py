@@ -1,6 +1,8 @@
 """A folder of input tables, and the steps that many queries on it begin with."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,21 @@ from shelfrank.sources.scratch import scratch_folder
 from shelfrank.sources.sinks import Quarantine
 from shelfrank.sources.tables import read_stream, read_table
 
+_kept_folder: ContextVar[str | None] = ContextVar("kept_folder", default=None)
+
+
+@contextmanager
+def working_in(folder: str | None) -> Iterator[None]:
+    """Have a query keep its models, tables and progress in this folder instead of in scratch space.
+
+    Give each query a folder of its own. A stream that is run in it again resumes where it was.
+    """
+    token = _kept_folder.set(folder)
+    try:
+        yield
+    finally:
+        _kept_folder.reset(token)
+
 
 class Shop:
     """The tables ``<data_dir>/<name>.parquet``. Each step is taken once, when first asked for."""
@@ -42,7 +59,7 @@ class Shop:
 
     @cached_property
     def _work_folder(self) -> str:
-        return scratch_folder(self.spark, "query")
+        return _kept_folder.get() or scratch_folder(self.spark, "query")
 
     @property
     def quarantine(self) -> Quarantine:
@@ -119,6 +136,8 @@ class Shop:
         return ModelBundle.train(self.judged, self.catalog, boosted=False)
 
     def saved_bundle(self, boosted: bool) -> ModelBundle:
-        """Models fitted on all judged pairs, as a scoring job gets them from their folder."""
-        ModelBundle.train(self.judged, self.catalog, boosted).save(self.spark, self.output("model"))
-        return ModelBundle.load(self.spark, self.output("model"))
+        """The models in the work folder. On the first run they are fitted on all judged pairs."""
+        folder = self.output("model")
+        if not ModelBundle.is_saved(self.spark, folder):
+            ModelBundle.train(self.judged, self.catalog, boosted).save(self.spark, folder)
+        return ModelBundle.load(self.spark, folder)

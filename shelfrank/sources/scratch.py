@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.errors import StorageError
 from shelfrank.sources.files import OwnFolder
 
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
 # Joins are planned on file sizes. A dictionary could shrink a text that a third of the rows repeat
 # to almost nothing; without one, Snappy shrinks text at most about twentyfold.
 _TRUE_TO_SIZE = {"parquet.enable.dictionary": False, "compression": "snappy"}
@@ -24,19 +26,26 @@ _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Only a local session, whose executors share one disk, may fall back to a temporary folder.
+    Only a session in a single process may do without; it gets a temporary folder until it ends.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
-            raise StorageError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="shelfrank-")
+        if context.master.partition("[")[0] != "local":
+            raise StorageError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+        temporary = OwnFolder(spark, f"file:{tempfile.gettempdir()}", "shelfrank")
+        temporary.remove_at_exit()
+        root = str(temporary)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """A shared folder that outlives the session: that of the checkpoints, or else the warehouse."""
+    return spark.conf.get(CHECKPOINT_DIR, None) or spark.conf.get("spark.sql.warehouse.dir")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that lasts until the enclosing ``scratch_scope`` or the application ends."""
     scope = _scope.get()

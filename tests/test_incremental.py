@@ -1,6 +1,8 @@
 """Streams and stores end in the same table, however their input is cut, repeated or interrupted."""
 
+import os
 import random
+import time
 from dataclasses import replace
 
 import pytest
@@ -8,6 +10,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shelfrank.cli import main
+from shelfrank.jobs.live_tables import LiveTables, keep_live_table
+from shelfrank.operators.features import stored_weights
 from shelfrank.sources import journal
 from shelfrank.sources.files import VersionLog
 from shelfrank.sources.sinks import Quarantine
@@ -21,7 +25,8 @@ from shelfrank.streaming.scoring import LatestScores, RequestScores
 from shelfrank.streaming.traffic import HourlyMatchRates, QueryIdf
 from tests.awkward_shop import write_rows
 from tests.brute_force import queries as brute_force
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
+from tests.processes import run_in_another_process
 
 
 @pytest.fixture(scope="module")
@@ -35,10 +40,16 @@ def frequent_compaction(monkeypatch, set_conf):
     set_conf("spark.sql.shuffle.partitions", 2)
 
 
+def date_back(path, days):
+    then = time.time() - days * 24 * 3600
+    os.utime(path, (then, then))
+
+
 @pytest.fixture
 def replay(spark, shop, tmp_path, monkeypatch):
     """Run a job on tables that arrive shuffled, in two halves, with a stop in the second batch.
 
+    The second half is a backfill, whose files are a month older than those of the first.
     The stop comes right after a table has taken the batch, before the stream knows that it has.
     """
 
@@ -47,6 +58,7 @@ def replay(spark, shop, tmp_path, monkeypatch):
             rows = [tuple(vars(row).values()) for row in getattr(shop, kind)]
             random.Random(5).shuffle(rows)
             write_rows(tmp_path / kind / f"{half}.parquet", kind, rows[half::2])
+            date_back(tmp_path / kind / f"{half}.parquet", days=30 * half)
 
     def publish_and_stop(*arguments, publish=VersionLog.publish):
         publish(*arguments)
@@ -118,10 +130,11 @@ def test_each_delivered_file_is_loaded_once(spark, tmp_path):
         {"attributes/2.csv": 'value,product_uid\noak,2\n3" nail,2\n', "test/1.csv": "id\n7\n"},
         {},
     ]
-    for files in deliveries:
+    for turn, files in enumerate(deliveries):
         for name, text in files.items():
             (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / "in" / name).write_text(text)
+            date_back(tmp_path / "in" / name, days=30 * turn)
         main(command)
     job = CsvIngest(spark, f"{tmp_path}/out")
     assert_same_rows(job.read(), [("attributes", 2, 3, 2, 1), ("test", 1, 0, 0, 1)])
@@ -130,6 +143,28 @@ def test_each_delivered_file_is_loaded_once(spark, tmp_path):
     assert_same_rows(rejected, [(3, "malformed"), (2, "bad_header")])
 
 
+def test_another_process_resumes_a_live_table_without_judged_pairs(spark, shop, tables, tmp_path):
+    rows = [tuple(vars(row).values()) for row in shop.pair_requests]
+    name, work, requests = "stream_latest_scores", f"{tmp_path}/work", f"{tmp_path}/in"
+    catalog = dict(zip(("attributes", "descriptions"), tables.catalog_paths))
+    write_rows(f"{requests}/1.parquet", "pair_requests", rows[::2])
+    first = {"train": tables.path("train_pairs"), "settings": tables.settings}
+    keep_live_table(spark, name, work, requests=requests, **catalog, **first)
+    write_rows(f"{requests}/2.parquet", "pair_requests", rows)
+    run_in_another_process("live", job=name, work=work, requests=requests, **catalog)
+    stored = LiveTables(spark, work, **catalog).read(name)
+    assert_same_rows(stored, brute_force.stream_latest_scores(shop))
+
+
+def test_a_scoring_job_weighs_its_catalog_once(tables, scoring):
+    model, catalog = scoring
+    each_time, once = (
+        physical_plan(model.score(tables.unjudged, own)).count("ArrowEvalPython")
+        for own in (catalog, stored_weights(catalog, model.idf))
+    )
+    assert once == each_time - 1
+
+
 def test_description_feeds_in_any_order(spark, shop, tables, tmp_path):
     updates = tables.table("description_updates")
     store = DescriptionStore(spark, f"{tmp_path}/store")

@@ -72,8 +72,9 @@ def test_scratch_tables_go_to_the_configured_folder(spark, set_conf, tmp_path):
     assert kept.count() == 3 and (tmp_path / "other").exists()
 
 
-def test_a_cluster_needs_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_needs_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(StorageError):
         checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -114,3 +115,19 @@ def test_compaction_changes_no_row(spark, tmp_path, counters, monkeypatch, rule,
         table.merge(counters(("a", 5 - sequence)), "feed", sequence)
     assert_same_rows(table.read(), [("a", total)])
     assert len(table.read().inputFiles()) < 5
+
+
+def test_looking_up_recent_keys_does_not_get_dearer_with_history(spark, tmp_path):
+    table, scanned = JournalTable(spark, str(tmp_path), sorted_by="id"), []
+    for batch in range(40):
+        rows = spark.range(2000 * batch, 2000 * (batch + 1))
+        table.merge(rows, "feed", batch)
+        near = table.read_near(rows.selectExpr("id - 1000 AS id").union(spark.range(1)))
+        assert len(near.collect()) == (2001 if batch else 1000)
+        scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.longMetric("numOutputRows").value())
+    assert max(scanned) < 6000
+    assert table.read().count() == 80_000
+    assert len({Path(file).parent for file in table.read().inputFiles()}) < 15
+    written = spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/batches")
+    assert written.count() <= 2 * 80_000
