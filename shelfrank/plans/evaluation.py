@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from shelfrank.columns import QUERY
 from shelfrank.models import diagnostics
+from shelfrank.models.bundle import ModelBundle
 from shelfrank.models.linear import Moments
 from shelfrank.operators import evaluation, ranking
 from shelfrank.operators.catalog import Catalog
 from shelfrank.operators.features import featurize, store_features
 from shelfrank.operators.holdout import sides, with_split
 from shelfrank.operators.idf import Idf
+from shelfrank.operators.reports import stack
 from shelfrank.operators.synonyms import expand_queries, learn_synonyms
 from shelfrank.plans.shop import Shop
 from shelfrank.sources.scratch import materialize
@@ -72,11 +74,13 @@ def hash_space_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_shift_by_idf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far linear scores move when a batch is weighed by its own IDF, not by the model's."""
+    """Per model, how far scores move when a batch is weighed by its own IDF, not the model's."""
     shop = Shop(spark, data_dir)
-    model = shop.linear_bundle()
-    scorings = [featurize(shop.unjudged, shop.catalog, idf) for idf in (model.idf, None)]
-    return evaluation.score_shift(*map(model.linear.score, scorings))
+    pairs, bundle = shop.unjudged, ModelBundle.train(shop.judged, shop.catalog)
+    scorings = [store_features(featurize(pairs, shop.catalog, idf)) for idf in (bundle.idf, None)]
+    models = {"linear": bundle.linear, "boosted_trees": bundle.boosted}
+    shifts = {name: evaluation.score_shift(*map(m.score, scorings)) for name, m in models.items()}
+    return stack(shifts, "model")
 
 
 def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

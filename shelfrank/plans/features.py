@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfrank.columns import FEATURE_VECTOR, PRODUCT, PRODUCT_FIELDS
 from shelfrank.jobs.batch import export_features
 from shelfrank.models import diagnostics
-from shelfrank.operators import features, matching, monitoring
+from shelfrank.models.latent import LatentSpace
+from shelfrank.operators import facets, features, matching, monitoring
 from shelfrank.operators.catalog import CatalogText
 from shelfrank.operators.reports import stack
 from shelfrank.operators.skew import spread
@@ -64,6 +65,21 @@ def attribute_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.attribute_hit_rates(shop.unjudged, shop.attributes)
 
 
+def match_query_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each unjudged pair's product has the brand, color and material that it asks for."""
+    shop = Shop(spark, data_dir)
+    return facets.match_facets(shop.unjudged, shop.attributes)
+
+
+def latent_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close each query is to its product's texts in a latent space of the judged pairs."""
+    shop = Shop(spark, data_dir)
+    space = LatentSpace.fit(shop.judged, shop.catalog, shop.train_idf)
+    return stack(shop.per_pair_set(partial(space.similarities, catalog=shop.catalog))).select(
+        "pair_set", "id", PRODUCT, *(f"{field}_latent" for field in PRODUCT_FIELDS)
+    )
+
+
 def preview_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature vectors of the 20 judged pairs with the lowest id."""
     return monitoring.preview_features(Shop(spark, data_dir).train_features())

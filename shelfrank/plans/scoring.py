@@ -4,11 +4,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.columns import QUERY
-from shelfrank.jobs import batch
+from shelfrank.columns import PRODUCT, QUERY
+from shelfrank.jobs import batch, release
+from shelfrank.models.explanation import Explainer
 from shelfrank.operators import ranking
 from shelfrank.operators.catalog import Catalog
+from shelfrank.operators.features import featurize
 from shelfrank.operators.idf import Idf
+from shelfrank.operators.reports import stack
 from shelfrank.operators.retrieval import DescriptionIndex, head_queries
 from shelfrank.plans.shop import Shop
 from shelfrank.sources.delivery import unpack_lines
@@ -38,6 +41,25 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.score_pairs(spark, model, shop.path("test_pairs"), *shop.catalog_paths, scores)
 
 
+def tune_and_release_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune and release the boosted trees, then score the unjudged pairs from the release alone."""
+    shop = Shop(spark, data_dir)
+    model, catalog = shop.output("release"), shop.catalog_paths
+    settings = replace(shop.settings, quarantine=None)
+    release.release_model(spark, shop.path("train_pairs"), *catalog, model, settings)
+    test, scores = shop.path("test_pairs"), shop.output("scores")
+    return release.predict_with_release(spark, model, test, *catalog, scores)
+
+
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair's score from the saved boosted trees, as a base value and twelve contributions."""
+    shop = Shop(spark, data_dir)
+    saved = shop.saved_bundle(boosted=True)
+    features = shop.per_pair_set(lambda pairs: featurize(pairs, shop.catalog, saved.idf))
+    explained = Explainer.fit(saved.boosted, features["train"]).explain(stack(features))
+    return explained.select("pair_set", "id", PRODUCT, "score", "base", "contributions")
+
+
 def _linear_scores(shop: Shop) -> DataFrame:
     return shop.linear_bundle().score(shop.unjudged, shop.catalog)
 

@@ -398,12 +398,61 @@ def hash_space_curve(shop):
         yield size, model.rmse(shop.fitting), model.rmse(shop.validation)
 
 
-def score_shift_by_idf(shop):
+def linear_score_shift(shop):
     model, reweighed = shop.saved_model, copy(shop.saved_model)
     reweighed.weights = shop.test_weights
     pairs = grouped(shop.test, lambda row: row.id).values()
     shifts = [max(map(reweighed, rows)) - max(map(model, rows)) for rows in pairs]
-    yield len(shifts), mean(shifts), root_mean_square(shifts), max(map(abs, shifts))
+    return len(shifts), mean(shifts), root_mean_square(shifts), max(map(abs, shifts))
+
+
+def alignment_distance(a, b):
+    table = {(i, j): i + j for i in range(len(a) + 1) for j in range(len(b) + 1)}
+    for i, j in (cell for cell in table if min(cell)):
+        changed = table[i - 1, j - 1] + (a[i - 1] != b[j - 1])
+        table[i, j] = min(table[i - 1, j] + 1, table[i, j - 1] + 1, changed)
+        if min(i, j) > 1 and a[i - 2 : i] == b[j - 2 : j][::-1]:
+            table[i, j] = min(table[i, j], table[i - 2, j - 2] + 1)
+    return table[len(a), len(b)]
+
+
+def correct_query_spelling(shop):
+    def is_word(token):
+        return token.isascii() and token.isalpha()
+
+    texts = [text for field in FIELDS[1:] for text in shop.texts(field)]
+    known = Counter(token for text in texts for token in tokens(text) if is_word(token))
+
+    @cache
+    def nearest(token):
+        reach = 2 if len(token) >= 8 else 1
+        near = [word for word in known if len(set(token) ^ set(word)) <= 2 * reach]
+        ranked = sorted((alignment_distance(token, word), -known[word], word) for word in near)
+        return ranked[0][2] if ranked and ranked[0][0] <= reach else token
+
+    for query in set(shop.texts("query")):
+        typed = tokens(query)
+        doubts = [is_word(t) and len(t) > 3 and not (known[t] or t in shop.stop) for t in typed]
+        fixed = [nearest(token) if doubt else token for token, doubt in zip(typed, doubts)]
+        yield query, " ".join(fixed), sum(doubts), sum(a != b for a, b in zip(typed, fixed))
+
+
+def match_query_facets(shop):
+    def phrase(text):
+        return " ".join(filter(None, tokens(text)))
+
+    for facet in ("brand", "color", "material"):
+        rows = [row for row in shop.product_attributes if (row.name or "").lower() == facet]
+        facts = {(row.product_uid, phrase(row.value)) for row in rows}
+        facts = {fact for fact in facts if fact[0] is not None and fact[1] not in ("", "n/a")}
+        products, phrases = {product for product, _ in facts}, {value for _, value in facts}
+        for pair in {pair.id: pair for pair in shop.test_pairs}.values():
+            query = f" {phrase(pair.search_term)} "
+            if named := [value for value in phrases if f" {value} " in query]:
+                wanted = min(named, key=lambda value: (-value.count(" "), value))
+                status = "conflict" if pair.product_uid in products else "unknown"
+                status = "match" if (pair.product_uid, wanted) in facts else status
+                yield pair.id, facet, pair.product_uid, wanted, status
 
 
 def rater_agreement(shop):

@@ -71,6 +71,44 @@ def test_saved_models_score_with_the_training_weights(query, rows, shop):
     assert np.corrcoef([row[2:] for row in rows], rowvar=False)[0, 1] > 0.5
 
 
+@of(scoring.explain_scores)
+def test_contributions_add_up_to_each_score(query, rows, shop):
+    pairs = [(name, pair.id) for name, own, _ in shop.pair_sets for pair in own]
+    assert_same_rows([row[:2] for row in rows], pairs)
+    assert [r.base + sum(r.contributions) for r in rows] == pytest.approx([r.score for r in rows])
+    trained = np.array([row.contributions for row in rows if row.pair_set == "train"])
+    assert trained.mean(axis=0) == pytest.approx(np.zeros(12), abs=1e-9)
+    assert trained.any(axis=0).sum() >= 6
+
+
+@of(features.latent_similarities)
+def test_latent_cosines_are_near_those_of_a_full_decomposition(query, rows, shop):
+    used = sorted({b for field in FIELDS for b in shop.weights.doc_freq[field]})
+
+    def unit_rows(pairs, field):
+        vectors = [shop.weights.vector(field, pair.text(field)) for pair in pairs]
+        lengths = np.array([math.hypot(*vector.values()) or 1 for vector in vectors])
+        return np.array([[own.get(b, 0.0) for b in used] for own in vectors]) / lengths[:, None]
+
+    matrix = sum(unit_rows(shop.train, field) for field in FIELDS)
+    axes = np.linalg.svd(matrix, full_matrices=False).Vh[:50].T
+    for name, pairs, _ in shop.pair_sets:
+        points = [unit_rows(pairs, field) @ axes for field in FIELDS]
+        lengths = [np.linalg.norm(own, axis=1, keepdims=True) for own in points]
+        asked, *offered = (own / np.where(n < 1e-6, np.inf, n) for own, n in zip(points, lengths))
+        for column, own in enumerate(offered, 3):
+            expected = sorted(zip((pair.id for pair in pairs), (asked * own).sum(axis=1)))
+            actual = sorted((row.id, row[column]) for row in rows if row.pair_set == name)
+            assert np.abs(np.subtract(actual, expected)).sum(axis=1).mean() < 0.01
+
+
+@of(evaluation.score_shift_by_idf)
+def test_score_shifts_are_reported_for_both_models(query, rows, shop):
+    by_model = {row.model: row[1:] for row in rows}
+    assert by_model.keys() == {"linear", "boosted_trees"}
+    assert by_model["linear"] == pytest.approx(brute_force.linear_score_shift(shop))
+
+
 @of(streams.stream_score_requests)
 def test_each_request_is_scored_once(query, rows, shop):
     requests = shop.requests.values()
@@ -183,7 +221,6 @@ def test_approximate_search_finds_most_of_the_best(query, rows, shop):
     found = grouped(sorted(rows, key=lambda row: row.place), lambda row: row.search_term)
     queries = {pair.search_term for pair in shop.test_pairs} - {None}
     assert found.keys() <= queries
-    best_sum = 0.0
     for asked, cosines in brute_force.matches(shop, queries):
         own = found.get(asked, [])
         products = [row.product_uid for row in own]
@@ -191,5 +228,4 @@ def test_approximate_search_finds_most_of_the_best(query, rows, shop):
         assert products == [product for product in cosines if product in products]
         assert [row.place for row in own] == list(range(1, len(own) + 1))
         assert [row.cosine for row in own] == pytest.approx([cosines[p] for p in products])
-        best_sum += sum(list(cosines.values())[:10])
-    assert sum(row.cosine for row in rows) >= 0.9 * best_sum
+        assert sum(row.cosine for row in own) >= 0.9 * sum(list(cosines.values())[:10])
