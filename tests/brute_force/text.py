@@ -12,12 +12,8 @@ N_BUCKETS = 20_000
 def split(text, separators):
     if text == "":
         return [""]
-    pieces = [""]
-    for char in text:
-        if char in separators:
-            pieces.append("")
-        else:
-            pieces[-1] += char
+    cuts = [index for index, char in enumerate(text) if char in separators]
+    pieces = [text[start + 1 : stop] for start, stop in zip([-1, *cuts], [*cuts, len(text)])]
     while pieces and pieces[-1] == "":
         pieces.pop()
     return pieces
