@@ -26,10 +26,10 @@ from shelfrank.sources.scratch import scratch_scope
 _STEM_LENGTHS = range(3, 9)
 _STEM_MARK = "-"
 _FOLDS = 5
-_DEVIATIONS = 2.0
+_DEVIATIONS = 1.5
 # Log-odds up to this value are taken for topic or language, not for toxicity.
-_NEUTRAL_LOG_ODDS = 1.0
-_NEUTRAL_WORD_SCORE = -0.02
+_NEUTRAL_LOG_ODDS = 1.5
+_NEUTRAL_WORD_SCORE = -0.01
 _RESULT = (
     "struct<score double, passages array<struct<start long, end long, score double, p double>>>"
 )
