@@ -31,7 +31,7 @@ _PLACES = (
     "owner binary, weight long, start int, length int, anchor long, piece binary, folded boolean"
 )
 _PIECES = "anchor long, piece binary, weight long, text binary"
-_SPANS = "piece binary, start int, length int, string binary"
+_SPANS = "piece binary, start int, end int, string binary"
 
 _WINDOWS_AT_ONCE = 1 << 16
 _MAX_PIECE_WINDOWS = 1024
@@ -48,11 +48,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 <
     All occurrences go, also overlapping ones within a text; no match crosses two texts. A null
     text is empty. Ids may be null or repeated, and a repeated row is a repeat of itself.
     """
-    search = _Search(min_bytes, shard_bytes, _covered_spans)
+    search = _Search(min_bytes, shard_bytes, merges=True)
 
     def spans_by_text() -> DataFrame:
-        runs = _merge_overlaps(search.spans(_weighted_texts(docs)), ["owner"])
-        span = F.struct("start", "end")
+        runs, span = search.spans(_weighted_texts(docs)), F.struct("start", "end")
         return runs.groupBy("owner").agg(F.array_sort(F.collect_list(span)).alias("removed"))
 
     removed = stored_result(docs.sparkSession, "repeats", spans_by_text)
@@ -69,7 +68,7 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 <<
     repeat may be reported in parts, one on each side of it. A repeated input row is listed once
     but counted each time. Odd rows are otherwise treated as in ``remove_repeats``.
     """
-    search = _Search(min_bytes, shard_bytes, _occurrence_spans)
+    search = _Search(min_bytes, shard_bytes, merges=False)
 
     def groups() -> DataFrame:
         ids = docs.groupBy(row_key().alias("owner"), "doc_id").count()
@@ -92,12 +91,14 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 <<
 
 @dataclass(frozen=True)
 class _Search:
+    """A search that reports each occurrence of each repeat, or that ``merges`` them into runs."""
+
     window: int
     shard_bytes: int
-    report: Callable[["_Shard"], pa.Table]
+    merges: bool
 
     def spans(self, texts: DataFrame, choices: int | None = None) -> DataFrame:
-        """What the shards report, as spans of the texts: owner, start, length, string.
+        """Rows of owner, start, end and, unless they are merged, a digest of their ``string``.
 
         ``choices`` is the number of substrings from which a window picks its anchor.
         """
@@ -110,11 +111,12 @@ class _Search:
         crowded = stored(anchors.where(is_crowded & F.lit(choices > 1)).select("anchor"), "crowded")
 
         shards = (pieces.agg(size).first().bytes or 0) // self.shard_bytes + 1
+        report = _covered_spans if self.merges else _occurrence_spans
         found = (
             pieces.join(crowded, "anchor", "anti")
             .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
             .groupBy("shard")
-            .applyInArrow(_shard_reporter(self.window, self.report), _SPANS)
+            .applyInArrow(_shard_reporter(self.window, report), _SPANS)
         )
         if not crowded.isEmpty():
             again = pieces.join(crowded, "anchor", "semi")
@@ -122,9 +124,9 @@ class _Search:
             inner = self.spans(again, max(1, choices // 16))
             found = found.unionByName(inner.withColumnRenamed("owner", "piece"))
         origins = places.select("piece", "owner", F.col("start").alias("origin"))
-        start = (F.col("origin") + F.col("start")).alias("start")
         placed = origins.join(stored(found, "found"), "piece")
-        return placed.select("owner", start, "length", "string")
+        spans = placed.selectExpr("owner", "origin + start start", "origin + end end", "string")
+        return _merge_overlaps(spans, ["owner", "string"]) if self.merges else spans
 
     def _places(self, texts: DataFrame, choices: int) -> DataFrame:
         """Where the pieces lie whose anchor occurs more than once."""
@@ -156,8 +158,7 @@ def _merge_overlaps(spans: DataFrame, keys: list[str]) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("end", F.col("start") + F.col("length"))
-        .withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)))
+        spans.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)))
         .withColumn("run", F.count_if("opens").over(in_order))
         .groupBy(*keys, "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
@@ -286,7 +287,7 @@ class _Shard:
             {
                 "piece": self.ids.take(owners),
                 "start": (starts - self.offsets[owners]).astype(np.int32),
-                "length": (ends - starts).astype(np.int32),
+                "end": (ends - self.offsets[owners]).astype(np.int32),
                 "string": strings,
             }
         )
