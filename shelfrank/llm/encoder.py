@@ -20,8 +20,8 @@ _IN_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xC2]
 class Encoder:
     """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
-    A plain byte-level tokenizer never joins a space to the word before it. With such a tokenizer,
-    texts are cut there, and each distinct piece is encoded once; others get whole texts.
+    A plain byte-level tokenizer never joins a space or line break to the word before it. With such
+    a tokenizer, texts are cut there and each distinct piece is encoded once; others get them whole.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -43,7 +43,7 @@ class Encoder:
             encoded = [self._ids(text or "") + [self._end_id] for text in batch.to_pylist()]
             return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
         texts = Texts.of(batch)
-        spaces = np.flatnonzero(texts.data[1:] == ord(" ")) + 1
+        spaces = np.flatnonzero(_is_space(texts.data[1:])) + 1
         cuts = np.concatenate([spaces[_follows_word(texts.data, spaces)], texts.offsets])
         # Ending each text twice leaves an empty piece there, which will hold the end id.
         cuts = np.sort(np.concatenate([cuts, texts.offsets[1:]]), kind="stable")
@@ -89,13 +89,17 @@ class Encoder:
     def _encode_pieces(self, pieces: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces and where each one's end. Many pieces share a call if they can."""
         data, seams = np.append(pieces.data, np.uint8(0)), pieces.offsets
-        is_safe = (data[seams] == ord(" ")) & _follows_word(data, seams)
+        is_safe = _is_space(data[seams]) & _follows_word(data, seams)
         is_safe[::_PIECES_PER_CALL] = False
         calls = pieces.between(seams[~is_safe]).to_pylist()
         ids = np.concatenate([np.array(self._ids(text), np.uint32) for text in calls])
         return ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), seams[1:], "right")
 
 
+def _is_space(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data == ord("\n"))
+
+
 def _follows_word(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """Whether the character before each position is certainly no white space."""
     last = data[positions - 1]
