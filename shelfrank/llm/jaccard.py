@@ -147,7 +147,8 @@ def _suspects(sets: DataFrame, samples: DataFrame, threshold: Fraction) -> DataF
 
 
 def _links(texts: DataFrame, suspects: DataFrame, width: int, join: MetricJoin) -> DataFrame:
-    chosen = texts.drop("doc_id").join(suspects, "key").dropDuplicates(["key"])
+    # The suspects grow with the corpus, so they are not broadcast at any size.
+    chosen = texts.drop("doc_id").join(suspects.hint("merge"), "key").dropDuplicates(["key"])
     sets = stored(_with_shingles(chosen, width).drop("key", "digest"), "suspect-sets")
     return join_regions(sets.join(_first_regions(sets, join.threshold), "node"), join)
 
