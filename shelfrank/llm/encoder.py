@@ -30,6 +30,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # The library's own cache outlives its tokenizer, and would pile up in a reused worker.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         self._end_id = end_id
         self._by_piece = _splits_before_spaces(json.loads(definition))
         vocabulary = self._tokenizer.get_vocab()

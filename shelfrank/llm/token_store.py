@@ -22,7 +22,7 @@ from shelfrank.llm.grammar import Grammar
 from shelfrank.llm.words import text_chunks
 
 _GRAMMAR = "alphabet binary, rules binary, lengths binary, sequence binary, seeks binary"
-_ENCODED_AT_ONCE = 8 << 20
+_ENCODED_AT_ONCE = 3 << 20
 _MIN_PART_BYTES = 4 << 20
 # Readers load a row group at once, and a row is a whole shard.
 _SMALL_ROW_GROUPS = {
@@ -45,7 +45,7 @@ class TokenStore:
         tokenizer_file: str,
         end_id: int,
         shard_tokens: int = 1 << 19,
-        part_bytes: int = 160 << 20,
+        part_bytes: int = 80 << 20,
     ) -> "TokenStore":
         """Encode every text, append ``end_id`` to it, and store all in ascending order of ids.
 
