@@ -50,10 +50,12 @@ def training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
     return labels.select("doc_id", F.col(column).alias("label"))
 
 
-def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write the documents as token ids, and report on each as it is read back."""
+def token_digests(
+    docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents as token ids, to scratch space by default, and read each one back."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    path = scratch_folder(docs.sparkSession, "tokens")
+    path = path or scratch_folder(docs.sparkSession, "tokens")
     stored = TokenStore.write(docs, path, tokenizer, END_OF_DOCUMENT).documents()
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
