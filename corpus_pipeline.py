@@ -5,6 +5,8 @@ side tables ``labels`` and ``benchmark``. All but the last return the columns th
 whatever those are named. No stage fails on an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,12 +42,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return _unboxed(mix_sources(_boxed(docs, "source"), weights))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Store every row, copies too, and return doc_id, start, n_tokens and ids_crc32 for each.
 
     A null text is stored as the end id alone, and null ids come last.
     """
-    return queries.token_digests(docs)
+    return queries.token_digests(docs, output)
 
 
 STAGES = [
@@ -57,14 +61,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    The token files are kept at ``output`` if that is given, and else until the session ends.
+    """
     docs = queries.read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        options = {"output": output} if stage is write_tokens else {}
+        docs = stored(stage(spark, docs, sf_dir, **options), name)
     return docs
 
 
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of Parquet tables")
+    parser.add_argument("--output", required=True, help="a new folder for the token files")
+    options = parser.parse_args(arguments)
+    written = run(SparkSession.builder.getOrCreate(), options.data, options.output)
+    documents, tokens = written.agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"Wrote {documents} documents with {tokens or 0} tokens to {options.output}")
+
+
 def _boxed(docs: DataFrame, *also: str) -> DataFrame:
     """Keep each row whole in one column, where no result of an operator can replace a part."""
     return docs.select("doc_id", "text", *also, F.struct("*").alias("document"))
@@ -72,3 +90,7 @@ def _boxed(docs: DataFrame, *also: str) -> DataFrame:
 
 def _unboxed(rows: DataFrame) -> DataFrame:
     return rows.select("document.*")
+
+
+if __name__ == "__main__":
+    main()
