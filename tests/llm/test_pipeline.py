@@ -4,8 +4,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shelfrank.llm.token_store import TokenStore
 from tests.llm.corpus import ODD_ROWS, edited, in_order, prose, with_extra_columns
 
 SCHEMA = "doc_id long, text string, source string"
@@ -46,7 +48,10 @@ def test_each_stage_drops_what_was_planted_and_nothing_else(spark, corpus, tmp_p
     assert all(set(after) <= set(before) for before, after in zip(results, results[1:5]))
     assert {rows[0].__fields__ == results[0][0].__fields__ for rows in results[:5]} == {True}
     assert max(Counter(results[4]).values()) == 2 and ids[5] == ids[4]
-    assert in_order(corpus_pipeline.run(spark, folder).collect()) == in_order(results[5])
+
+    corpus_pipeline.main(["--data", folder, "--output", f"{tmp_path}/kept"])
+    kept = TokenStore(spark, f"{tmp_path}/kept").documents().withColumn("ids", F.crc32("ids"))
+    assert in_order(kept.collect()) == in_order(results[5])
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
