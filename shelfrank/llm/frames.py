@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from shelfrank.llm.words import CHUNK_BYTES, Alphabet, count_words, text_slices
 from shelfrank.sources.scratch import scratch_folder, scratch_scope, write_and_read
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL = {
+    # Shuffle files go when their action ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # On its way to Python, a batch is held several times outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def row_key() -> Column:
@@ -75,20 +80,22 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 def stored_result(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``build`` returns, and remove the scratch tables that it made on the way."""
     folder = scratch_folder(spark, label)
-    with scratch_scope(spark), freeing_shuffles(spark):
+    with scratch_scope(spark), frugally(spark):
         return write_and_read(build(), f"{folder}/rows")
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop an action's shuffle files when it ends, not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run the actions of a block with settings that spare disk and memory."""
+    before = {key: spark.conf.get(key) for key in _FRUGAL}
+    changed = {key: value for key, value in _FRUGAL.items() if before[key] != value}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key in changed:
+            spark.conf.set(key, before[key])
 
 
 def _unused_name(rows: DataFrame, name: str) -> str:

@@ -27,7 +27,7 @@ from shelfrank.llm.arrays import (
     struct_array,
     tally,
 )
-from shelfrank.llm.frames import freeing_shuffles, over_texts, stored, with_fields
+from shelfrank.llm.frames import frugally, over_texts, stored, with_fields
 from shelfrank.llm.words import LETTERS, Words, code_points, positions_in, text_chunks
 from shelfrank.sources.scratch import scratch_scope
 
@@ -96,7 +96,7 @@ def train_language_model(
     """
     spark = docs.sparkSession
     labelled = docs.where("lang IS NOT NULL").selectExpr("string(lang) lang", "string(text) text")
-    with scratch_scope(spark), freeing_shuffles(spark):
+    with scratch_scope(spark), frugally(spark):
         words = labelled.mapInArrow(_count_words, "lang string, text string, count long")
         words = stored(words.groupBy("lang", "text").agg(F.sum("count").alias("count")), "words")
         found = words.select("lang").distinct().limit(max_languages + 1).collect()

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.frames import attach, freeing_shuffles, stored
+from shelfrank.llm.frames import attach, frugally, stored
 from shelfrank.llm.words import text_chunks
 from shelfrank.sources.files import Location
 from shelfrank.sources.scratch import scratch_scope
@@ -102,7 +102,7 @@ class BlobLedger:
         unseen = F.array_except(self._versions(), F.coalesce("seen", F.array())).alias("rules")
         blobs = texts.groupBy("blob").agg(F.min("holder").alias("holder"))
         blobs = blobs.join(seen, "blob", "left")
-        with scratch_scope(spark), freeing_shuffles(spark):
+        with scratch_scope(spark), frugally(spark):
             pending = stored(blobs.select("blob", "holder", unseen).where("size(rules) > 0"), "new")
             pairs = pending.agg(F.sum(F.size("rules"))).first()[0] or 0
             if pairs:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import offsets_of, slices
 from shelfrank.llm.encoder import Encoder
-from shelfrank.llm.frames import freeing_shuffles
+from shelfrank.llm.frames import frugally
 from shelfrank.llm.grammar import Grammar
 from shelfrank.llm.words import text_chunks
 
@@ -72,7 +72,7 @@ class TokenStore:
         )
         ids = f"doc_ids array<{texts.schema['doc_id'].dataType.simpleString()}>"
         schema = f"part int, offset long, n_tokens long, {ids}, doc_tokens array<long>, {_GRAMMAR}"
-        with freeing_shuffles(spark):
+        with frugally(spark):
             shards = ordered.mapInArrow(compress, schema)
             shards.write.options(**_SMALL_ROW_GROUPS).parquet(f"{path}/shards")
 

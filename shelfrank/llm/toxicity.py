@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.additive import sigmoid
 from shelfrank.llm.arrays import list_array, owners_of, run_starts, struct_array, tally
-from shelfrank.llm.frames import freeing_shuffles, over_texts, stored, with_fields
+from shelfrank.llm.frames import frugally, over_texts, stored, with_fields
 from shelfrank.llm.labels import labelled_sample
 from shelfrank.llm.words import LETTERS_AND_DIGITS, Words, positions_in, text_chunks
 from shelfrank.sources.scratch import scratch_scope
@@ -147,7 +147,7 @@ def train_toxicity_model(
     with a lexicon that was learned without it. Without any label, every text scores below 0.5.
     """
     spark = docs.sparkSession
-    with scratch_scope(spark), freeing_shuffles(spark):
+    with scratch_scope(spark), frugally(spark):
         sample = labelled_sample(docs, labels, max_documents).distinct()
         sample = stored(sample.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS)), "sample")
         terms, counts, totals = _term_counts(sample, max_terms)
