@@ -5,9 +5,8 @@ window of the benchmark, locates the occurrences and merges them into spans. Doc
 where they lie. The benchmark travels to them, in blocks if it is too large to broadcast at once.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +24,12 @@ from shelfrank.llm.arrays import (
     tally,
 )
 from shelfrank.llm.fm_index import FMIndex
-from shelfrank.llm.frames import attach, row_key, stored, stored_result
-from shelfrank.llm.words import NON_PUNCTUATION, Words, positions_in, text_chunks
+from shelfrank.llm.frames import attach, over_texts, row_key, stored, stored_result, with_fields
+from shelfrank.llm.words import NON_PUNCTUATION, Words, positions_in
 
 _SPANS = "array<struct<first_word long, stop_word long, start long, end long>>"
-_HITS = f"key binary, n_words long, spans {_SPANS}, item_ids array<string>"
+_HITS = f"struct<n_words long, spans {_SPANS}, item_ids array<string>>"
+_LISTS = ("spans", "item_ids")
 # In the index, 0 ends the shard and 1 ends a document.
 _FIRST_WORD_CODE = 2
 
@@ -53,27 +53,31 @@ def find_contamination(
     one with a null id marks words but is not listed. Document ids may be null or repeated, and each
     row gets its own result.
     """
-    texts = docs.select(row_key().alias("key"), F.col("text").cast("string"))
     items = benchmark.selectExpr("string(item_id) item_id", "string(text) text").distinct()
-
-    def search(block: DataFrame) -> DataFrame:
-        windows = _Windows.of(block.toArrow(), window_words)
-        search_shards = partial(_search_shards, windows=windows, shard_bytes=shard_bytes)
-        return stored(texts.mapInArrow(search_shards, _HITS), "hits")
-
-    def build() -> DataFrame:
-        blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
-        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-        worded = items.where("text != ''")
-        hits = reduce(DataFrame.union, [search(worded.where(block == n)) for n in range(blocks)])
-        return hits.groupBy("key", "n_words").agg(
-            _merged(F.array_sort(F.flatten(F.collect_set("spans")))).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-        )
-
-    marked = attach(docs, {"key": row_key()}, stored_result(docs.sparkSession, "leaks", build))
+    items = items.where("text != ''")
+    blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+
+    def hits_of(block: int) -> Column:
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        return over_texts(_Windows.of(own.toArrow(), window_words).search, _HITS, shard_bytes)
+
+    def further_hits() -> DataFrame:
+        keyed = docs.select(row_key().alias("key"), "text")
+        searches = (with_fields(keyed, hits_of(block)).drop("text") for block in range(1, blocks))
+        hits = [stored(found.where("size(spans) > 0"), "hits") for found in searches]
+        lists = [F.flatten(F.collect_set(name)).alias(name) for name in _LISTS]
+        return reduce(DataFrame.union, hits).groupBy("key").agg(*lists)
+
+    # One block is searched in passing. Only the hits of further blocks have to be joined back.
+    hits = hits_of(0)
+    if blocks > 1:
+        further = stored_result(docs.sparkSession, "leaks", further_hits)
+        docs = attach(docs, {"key": row_key()}, further)
+        spans, ids = (F.array_union(hits[name], F.coalesce(name, F.array())) for name in _LISTS)
+        hits = F.struct(hits["n_words"], _merged(F.array_sort(spans)), ids).cast(_HITS)
     n_hit = F.expr("aggregate(spans, 0L, (n, span) -> n + span.stop_word - span.first_word)")
-    return marked.withColumn("n_hit", n_hit)
+    item_ids = F.array_sort(F.array_distinct("item_ids"))
+    return with_fields(docs, hits).withColumns({"item_ids": item_ids, "n_hit": n_hit})
 
 
 def cut_contamination(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -127,29 +131,16 @@ class _Windows:
         ids = items["item_id"].combine_chunks()
         return cls(words.vocabulary, codes, ids, pairs & 0xFFFFFFFF, offsets)
 
-    def items_by_document(self, windows: np.ndarray, docs: np.ndarray, n_docs: int) -> pa.Array:
-        found, _ = tally(docs << 32 | windows)
-        windows = found & 0xFFFFFFFF
-        starts = self.item_offsets[windows]
-        counts = self.item_offsets[windows + 1] - starts
-        pairs, _ = tally(np.repeat(found - windows, counts) | self.items[ranges(starts, counts)])
-        ids = self.item_ids.take(pairs & 0xFFFFFFFF)
-        is_named = pc.is_valid(ids).to_numpy(zero_copy_only=False)
-        return list_array(pairs[is_named] >> 32, n_docs, ids.drop_null())
-
-
-def _search_shards(
-    batches: Iterator[pa.RecordBatch], windows: _Windows, shard_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    lengths = (windows.codes >= 0).sum(axis=1)
-    for shard in text_chunks(batches, shard_bytes):
-        words = Words.of(shard["text"], NON_PUNCTUATION)
+    def search(self, shard: pa.Array) -> pa.StructArray:
+        """Index a shard of texts, and give each its number of words, its spans and its items."""
+        words = Words.of(shard, NON_PUNCTUATION)
         separated = np.insert(words.codes + _FIRST_WORD_CODE, words.offsets[1:], 1)
         separators = words.offsets[1:] + np.arange(len(shard))
         index = FMIndex(np.append(separated, 0))
         # Padding maps to the appended 0; a window with a word that the shard lacks cannot occur.
-        phrases = np.append(positions_in(windows.vocabulary, words.vocabulary), 0)[windows.codes]
+        phrases = np.append(positions_in(self.vocabulary, words.vocabulary), 0)[self.codes]
         possible = np.flatnonzero((phrases >= 0).all(axis=1))
+        lengths = (self.codes >= 0).sum(axis=1)
         found, positions = index.find(phrases[possible] + _FIRST_WORD_CODE, lengths[possible])
         found = possible[found]
 
@@ -161,11 +152,18 @@ def _search_shards(
         spans = struct_array(
             first_word=firsts - origins, stop_word=stops - origins, start=starts, end=ends
         )
-        yield pa.record_batch(
-            {
-                "key": shard["key"],
-                "n_words": np.diff(words.offsets),
-                "spans": list_array(owners, len(shard), spans),
-                "item_ids": windows.items_by_document(found, docs, len(shard)),
-            }
+        return struct_array(
+            n_words=np.diff(words.offsets),
+            spans=list_array(owners, len(shard), spans),
+            item_ids=self._items_by_document(found, docs, len(shard)),
         )
+
+    def _items_by_document(self, windows: np.ndarray, docs: np.ndarray, n_docs: int) -> pa.Array:
+        found, _ = tally(docs << 32 | windows)
+        windows = found & 0xFFFFFFFF
+        starts = self.item_offsets[windows]
+        counts = self.item_offsets[windows + 1] - starts
+        pairs, _ = tally(np.repeat(found - windows, counts) | self.items[ranges(starts, counts)])
+        ids = self.item_ids.take(pairs & 0xFFFFFFFF)
+        is_named = pc.is_valid(ids).to_numpy(zero_copy_only=False)
+        return list_array(pairs[is_named] >> 32, n_docs, ids.drop_null())
