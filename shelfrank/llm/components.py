@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.frames import stored
 
-_LINKS_AT_ONCE = 1 << 20
+_EDGES = "node long, root long"
+_LINKS_AT_ONCE = 1 << 19
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -63,15 +64,18 @@ def _unsettled(edges: DataFrame) -> DataFrame:
 
 
 def _contracted(links: DataFrame) -> DataFrame:
-    links = links.where("node != other").select("node", "other")
-    together = links.repartition(F.greatest("node", "other"))
-    return stored(together.mapInArrow(_stars, "node long, root long"), "edges")
+    """Contract before the shuffle too, which leaves a node with many links just one per task."""
+    links = links.where("node != other").selectExpr("node", "other AS root")
+    # In a fixed order, a task that runs again after a lost executor makes the same stars.
+    links = links.sortWithinPartitions("root", "node")
+    stars = links.mapInArrow(_stars, _EDGES).repartition("node").mapInArrow(_stars, _EDGES)
+    return stored(stars, "edges")
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, rows = [], 0
     for batch in batches:
-        held.append(np.stack([batch["node"].to_numpy(), batch["other"].to_numpy()]))
+        held.append(np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]))
         rows += batch.num_rows
         if rows >= _LINKS_AT_ONCE:
             yield _star_batch(np.hstack(held))
