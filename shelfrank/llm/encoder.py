@@ -5,10 +5,9 @@ import os
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shelfrank.llm.arrays import offsets_of, ranges
+from shelfrank.llm.arrays import ranges
 from shelfrank.llm.words import Texts, positions_in
 
 _MEMO_PIECES = 2_000_000
