@@ -1,6 +1,6 @@
 """Correcting the spelling of queries from the words of the catalog.
 
-Two words within distance d become equal if each drops at most d letters, and so do their beginnings.
+Two words within distance d become equal if each drops at most d letters, as do their beginnings.
 Suspects meet known words on those shortened beginnings, and only such pairs are measured in full.
 """
 
