@@ -22,6 +22,7 @@ cloudpickle.register_pickle_by_value(porter2)
 # The width of a TF-IDF vector.
 DEFAULT_BUCKETS = 20_000
 
+MAX_STOP_WORDS = 100_000
 _REMEMBERED_TOKENS = 1 << 18
 # What Spark's hash() returns for the empty string.
 _EMPTY_TERM_HASH = 142_593_372
@@ -41,7 +42,10 @@ class Analyzer:
 
     @classmethod
     def from_table(
-        cls, stop_words: DataFrame, n_buckets: int = DEFAULT_BUCKETS, max_words: int = 100_000
+        cls,
+        stop_words: DataFrame,
+        n_buckets: int = DEFAULT_BUCKETS,
+        max_words: int = MAX_STOP_WORDS,
     ) -> "Analyzer":
         """Use the column ``word`` of a table.
 
