@@ -29,7 +29,8 @@ from shelfrank.operators.skew import task_count
 _PLACES = "array<struct<block int, cell long, is_home boolean>>"
 _LINKS = "node long, other long, n_links long"
 _PROBES_AT_ONCE = 128
-_PAIRS_AT_ONCE = 1 << 12
+_PAIRS_AT_ONCE = 1 << 10
+_DENSE_SHARE = 0.05
 _DOUBLE_SLACK, _FLOAT_SLACK = 1e-9, 1e-5
 
 
@@ -181,8 +182,7 @@ def _join_tile(tile: pa.Table, space: _Subspaces) -> pa.Table:
     nodes, weights = tile["node"].to_numpy(), tile["weight"].to_numpy()
     vectors, squares, points = space.read(tile["embedding"])
     roots, degrees = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    in_block = points[:, space.blocks[block]]
-    for left, right in _range_join(in_block, tile["side"].to_numpy(), space.budgets[block]):
+    for left, right in _range_join(points, tile["side"].to_numpy(), space, block):
         dots = np.einsum("ij,ij->i", vectors[left], vectors[right])
         is_link = dots / np.sqrt(squares[left] * squares[right]) >= space.min_cosine
         if not is_link.any():
@@ -197,23 +197,36 @@ def _join_tile(tile: pa.Table, space: _Subspaces) -> pa.Table:
 
 
 def _range_join(
-    points: np.ndarray, sides: np.ndarray, budget: float
+    points: np.ndarray, sides: np.ndarray, space: _Subspaces, block: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs within a squared distance, or just beyond, by a sweep along the last axis."""
-    order = np.argsort(points[:, -1])
+    """The pairs within a block's budget, or just beyond, by a sweep along its last axis."""
+    axis, radius = points[:, space.blocks[block].stop - 1], math.sqrt(space.budgets[block])
+    order = np.argsort(axis)
     probes, targets = order[sides[order] != RIGHT], order[sides[order] != LEFT]
-    # With two more coordinates, one product gives half the unspent budget of every pair.
-    ones, rest = np.ones(len(points)), budget / 4 - (points**2).sum(axis=1) / 2
-    as_probe = np.column_stack([points, rest, ones]).astype(np.float32)
-    as_target = np.column_stack([points, ones, rest]).astype(np.float32)[targets]
-    sweep, radius = points[targets, -1], math.sqrt(budget)
+    *earlier, (as_probe, as_target) = (
+        _budget_factors(points[:, own], budget, targets)
+        for own, budget in zip(space.blocks[: block + 1], space.budgets)
+    )
+    sweep = axis[targets]
     for start in range(0, len(probes), _PROBES_AT_ONCE):
         chunk = probes[start : start + _PROBES_AT_ONCE]
-        low, high = np.searchsorted(sweep, points[chunk[[0, -1]], -1] + [-radius, radius])
-        close = np.flatnonzero(as_probe[chunk] @ as_target[low:high].T >= -_FLOAT_SLACK)
-        rows, columns = np.divmod(close, max(1, high - low))
+        low, high = np.searchsorted(sweep, axis[chunk[[0, -1]]] + [-radius, radius])
+        is_close = as_probe[chunk] @ as_target[low:high].T >= -_FLOAT_SLACK
+        # In a dense group, most pairs clearly belong to an earlier block.
+        for other_probe, other_target in earlier:
+            if np.count_nonzero(is_close) <= _DENSE_SHARE * is_close.size:
+                break
+            is_close &= other_probe[chunk] @ other_target[low:high].T < _FLOAT_SLACK
+        rows, columns = np.divmod(np.flatnonzero(is_close), max(1, high - low))
         left, right = chunk[rows], targets[low + columns]
         once = (left < right) | (sides[right] != BOTH)
         left, right = left[once], right[once]
         for first in range(0, len(left), _PAIRS_AT_ONCE):
             yield left[first : first + _PAIRS_AT_ONCE], right[first : first + _PAIRS_AT_ONCE]
+
+
+def _budget_factors(points: np.ndarray, budget: float, targets: np.ndarray):
+    """Two matrices whose product is half the unspent budget of each point with each target."""
+    ones, rest = np.ones(len(points)), budget / 4 - (points**2).sum(axis=1) / 2
+    as_probe = np.column_stack([points, rest, ones]).astype(np.float32)
+    return as_probe, np.column_stack([points, ones, rest]).astype(np.float32)[targets]
