@@ -129,12 +129,14 @@ class _Search:
         return _merge_overlaps(spans, ["owner", "string"]) if self.merges else spans
 
     def _places(self, texts: DataFrame, choices: int) -> DataFrame:
-        """Where the pieces lie whose anchor occurs more than once."""
+        """Where the pieces lie whose anchor occurs more than once. Repeated rows share a place."""
         cut = partial(_cut_into_pieces, window=self.window, choices=choices)
         places = stored(texts.mapInArrow(cut, _PLACES), "all-places")
         occurrences = F.sum(F.col("weight") + F.col("folded").cast("int")).alias("occurrences")
         shared = places.groupBy("anchor").agg(occurrences).where("occurrences > 1")
-        return places.join(stored(shared.select("anchor"), "anchors"), "anchor", "semi")
+        places = places.join(stored(shared.select("anchor"), "anchors"), "anchor", "semi")
+        place = ["owner", "start", "length", "anchor", "piece"]
+        return places.groupBy(*place).agg(F.sum("weight").alias("weight"))
 
 
 def _weighted_texts(docs: DataFrame) -> DataFrame:
