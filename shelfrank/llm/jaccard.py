@@ -27,20 +27,24 @@ _TOO_UNIQUE = -1
 
 
 def jaccard_join(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, **settings
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    count_links: bool = True,
+    **settings,
 ) -> DataFrame:
     """Link the documents whose shingle sets have at least this Jaccard similarity.
 
-    Reads ``doc_id`` and ``text``. Adds ``n_shingles`` and ``component_id``, the least id that links
-    lead to. With ``count_links=True`` it also adds ``n_links``, the number of rows linked directly.
-    ``MetricJoin`` lists the other settings.
+    Reads ``doc_id`` and ``text``. Adds ``n_shingles``, ``n_links`` (the rows linked directly) and
+    ``component_id`` (the least id that links lead to). Without ``count_links`` there is no
+    ``n_links``, and large groups of near copies cost far less. ``MetricJoin`` has more settings.
 
     Words are split at ASCII white space, and A to Z are lower-cased. A text of fewer words than a
     shingle is one shingle; a null or blank text links with nothing. A similarity right at the
     threshold links. Repeated rows link with each other, and each gets its own result. A null id
     names a component only if that has no other id.
     """
-    facts = _families(docs, threshold, shingle_words, settings)
+    facts = _families(docs, threshold, shingle_words, {"count_links": count_links, **settings})
     facts = facts.withColumn("component_id", F.col("first.doc_id")).drop("first")
     return attach(docs, {"key": row_key()}, facts)
 

@@ -90,7 +90,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the words and n-grams in the ``text`` of all rows, by their ``lang``.
 
-    The word table and each n-gram table keep ``table_entries`` entries at most: for each language
+    The word table and each n-gram table keep about ``table_entries`` entries: for each language
     an equal number of its most frequent ones. That bounds the model, whatever the corpus. Rows
     without a language or a word teach nothing, and repeated rows count each time.
     """

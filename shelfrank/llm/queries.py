@@ -148,7 +148,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of texts that a Jaccard similarity of 0.8 on five-word shingles connects."""
-    linked = jaccard_join(read_documents(spark, folder))
+    linked = jaccard_join(read_documents(spark, folder), count_links=False)
     return linked.select("doc_id", "n_shingles", "component_id")
 
 

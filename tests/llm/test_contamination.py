@@ -3,6 +3,7 @@ import random
 import pytest
 
 from shelfrank.llm.contamination import cut_contamination, find_contamination
+from tests.compare import physical_plan
 from tests.llm.brute_force import leaks
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -39,6 +40,12 @@ def test_hits_match_brute_force(spark, settings):
     assert keeps_extra_columns(found, "key", "item_id")
 
 
+def test_documents_are_searched_where_they_lie(spark):
+    docs, items = (spark.createDataFrame([(1, "a b")], schema) for schema in (SCHEMA, ITEMS))
+    plan = physical_plan(find_contamination(docs, items))
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_spans_are_cut_by_code_point(spark):
     docs = spark.createDataFrame([(1, "😀é [Où, est] ici: où est"), (2, None), (3, "où")], SCHEMA)
     cut = cut_contamination(docs, spark.createDataFrame([(1, "où est")], ITEMS))

@@ -39,9 +39,9 @@ def similar_rows() -> list[tuple]:
 @pytest.mark.parametrize(
     "percent, width, settings",
     [
-        (80, 5, {}),
+        (80, 5, {"count_links": False}),
         (80, 5, {"count_links": True, "leaf_sets": 4, "pivots": 3}),
-        (80, 5, {"task_items": 4000, "leaf_sets": 4}),
+        (80, 5, {"count_links": False, "task_items": 4000, "leaf_sets": 4}),
         (95, 2, {"count_links": True, "task_items": 2000, "leaf_sets": 2}),
         (50, 3, {"count_links": True, "task_items": 6000}),
     ],
@@ -54,13 +54,21 @@ def test_components_match_brute_force(spark, percent, width, settings):
     ids, sets = [doc_id for doc_id, _ in rows], [shingles(text, width) for _, text in rows]
     linked = components(ids, sets, lambda a, b: is_similar(a, b, percent))
     expected = [(i, len(own), least, n) for i, own, (n, least) in zip(ids, sets, linked)]
-    names = ["doc_id", "n_shingles", "component_id", "n_links"][: 3 + ("count_links" in settings)]
+    names = ["doc_id", "n_shingles", "component_id", "n_links"][: 3 + settings["count_links"]]
     assert in_order([row[name] for name in names] for row in found) == in_order(
         row[: len(names)] for row in expected
     )
     assert keeps_extra_columns(found, "key", "first")
 
 
+def test_a_group_of_near_copies_beyond_any_task_is_one_component(spark):
+    rng = random.Random(16)
+    base = prose(rng, 150)
+    docs = spark.createDataFrame([(i, edited(rng, base, 1)) for i in range(3000)], SCHEMA)
+    linked = jaccard_join(docs, count_links=False, task_items=50_000)
+    assert linked.groupBy("component_id").count().collect() == [(0, 3000)]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(random.Random(4), 200)
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), *ODD_ROWS]
