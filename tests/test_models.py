@@ -11,6 +11,7 @@ from shelfrank.errors import BadInputError
 from shelfrank.functions.analyzer import Analyzer
 from shelfrank.models import diagnostics, selection
 from shelfrank.models.bayes import fit_naive_bayes
+from shelfrank.models.explanation import Explainer
 from shelfrank.models.linear import fit_linear, fit_pairwise_ranker
 from shelfrank.models.trees import fit_boosted_trees, fit_forest, fit_tree
 from shelfrank.operators.evaluation import rmse
@@ -113,6 +114,15 @@ def test_boosting_ends_once_it_stops_helping(table, x, monkeypatch):
     assert [row.trees for row in curve.collect()] == [1, 2, 3, 4, 5, 6] and grown == [6]
 
 
+def test_only_the_feature_that_decides_the_label_is_credited(table, x):
+    x[:, 4] = np.arange(N_ROWS) % 4 == 0
+    features = table(x, 1 + 2 * x[:, 4])
+    explainer = Explainer.fit(fit_boosted_trees(features, n_trees=2), features)
+    for row in explainer.explain(features).collect():
+        assert row.base == pytest.approx(1.5)
+        assert row.contributions == pytest.approx((row.relevance - 1.5) * np.eye(12)[4])
+
+
 def test_limits_on_what_tasks_are_sent_can_be_set(spark, table, x, y):
     with pytest.raises(BadInputError, match="max_classes"):
         fit_naive_bayes(table(x, y), max_classes=5)

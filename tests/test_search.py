@@ -1,4 +1,6 @@
-"""The approximate search adapts to its data, and synonyms are learned from evidence."""
+"""The approximate search adapts to its data, and synonyms and spellings follow the evidence."""
+
+import random
 
 import pytest
 
@@ -8,7 +10,10 @@ from shelfrank.operators.idf import COUNTS_SCHEMA, Idf
 from shelfrank.operators.retrieval import DescriptionIndex
 from shelfrank.operators.synonyms import expand_queries, learn_synonyms
 from shelfrank.plans.evaluation import evaluate_synonym_expansion
-from shelfrank.plans.text import learn_term_synonyms
+from shelfrank.plans.text import correct_query_spelling, learn_term_synonyms
+from tests.awkward_shop import awkward_tables, write_shop
+from tests.brute_force import queries as brute_force
+from tests.brute_force.shop import LocalShop
 from tests.compare import assert_same_rows
 
 ANALYZER = Analyzer(frozenset())
@@ -68,6 +73,27 @@ def test_a_synonym_needs_several_well_graded_products(spark):
     assert changed == {"steel spanners wrenches", "spanner wrenches"}
 
 
+def test_typos_anywhere_in_a_word_are_corrected_as_by_brute_force(spark, tmp_path):
+    rng = random.Random(17)
+
+    def mistyped(word):
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(len(word) + 1)
+            head, tail, letter = word[:at], word[at:], rng.choice("abcd")
+            swapped = tail[1::-1] + tail[2:]
+            word = head + rng.choice([tail[1:], letter + tail, letter + tail[1:], swapped])
+        return word
+
+    # Made-up words of few letters, so that many are equally near.
+    words = ["".join(rng.choices("abcd", k=rng.randint(3, 14))) for _ in range(60)]
+    queries = [f" {mistyped(rng.choice(words)).title()} x9" for _ in range(400)]
+    pairs = [(key, 1, rng.choice(words), query) for key, query in enumerate(queries)]
+    folder = write_shop(tmp_path, awkward_tables() | {"test_pairs": pairs})
+    expected = list(brute_force.correct_query_spelling(LocalShop(folder)))
+    assert 100 < sum(row[3] for row in expected) < sum(row[2] for row in expected)
+    assert_same_rows(correct_query_spelling(spark, folder), expected)
+
+
 def test_the_sample_shop_s_synonyms_are_found_and_lower_the_held_out_error(spark, sample_dir):
     best = learn_term_synonyms(spark, sample_dir("sf0.1")).where("place = 1")
     meanings = dict(best.select("query_term", "product_term").collect())
