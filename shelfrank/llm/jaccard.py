@@ -3,7 +3,8 @@
 The links come from the pivot join in ``voronoi``. Unrelated documents are all at distance 1, where
 no pivot can tell them apart, so that join does not start from random pivots. Each shingle names its
 first holder as a pivot, and a set enters the regions of the pivots of its rarest shingles, taking
-enough of them that two similar sets always meet. The result is exact, short of hash collisions.
+enough of them that two similar sets always meet. A set that would have to enter very many regions
+becomes the pivot of its own instead. The result is exact, short of hash collisions.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,8 @@ from shelfrank.llm.words import NON_SPACE, Words, text_chunks
 
 _WORD_FACTOR = np.uint64(0xD1342543DE82EF95)
 _TOO_UNIQUE = -1
+# The shingles that a host does not look up make up less than this share of what a link needs.
+_UNCHECKED_SHARE = Fraction(7, 8)
 
 
 def jaccard_join(
@@ -161,28 +164,84 @@ def _first_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The regions that each set enters, as node, region and tags.
 
     Order all shingles from rare to common. The first shingle that two linked sets share leads
-    at least a ``threshold`` share of either set, and both enter the region of its pivot.
+    at least a ``threshold`` share of either set, and both enter the region of its pivot. If one
+    of them is a host, they meet in its own region instead.
     """
     postings = sets.select("node", "n_shingles", F.explode("items").alias("item"))
     shared = postings.groupBy("item").agg(
         F.count("*").alias("holders"), F.min("node").alias("region")
     )
-    shared = stored(shared.where("holders > 1"), "shared-shingles")
-    runs = postings.join(shared, "item").groupBy("node", "n_shingles", "holders", "region").count()
+    postings = postings.join(stored(shared.where("holders > 1"), "shared-shingles"), "item")
+    routes = stored(_routes(postings, threshold), "routes")
 
-    of_set = Window.partitionBy("node")
-    from_here_on = F.sum("count").over(of_set.orderBy(F.desc("holders"), F.desc("region")))
-    # Of two linked sets, the smaller shares at least this much.
-    is_close = _reaches(F.sum("count").over(of_set), 2 * threshold / (1 + threshold))
-    entered = (
-        runs.select("node", "region", is_close.alias("is_close"), _reaches(from_here_on, threshold))
-        .toDF("node", "region", "is_close", "is_rare")
-        .where("is_rare")
-        .groupBy("node", "is_close")
-        .agg(F.array_sort(F.collect_set("region")).alias("regions"))
-        .select("*", F.posexplode("regions").alias("earlier", "region"))
+    entered = routes.where("NOT is_host").select(
+        "node", "is_close", "regions", F.posexplode("regions").alias("earlier", "region")
     )
     # A pair belongs to the first region that both sets enter.
     earlier = F.slice("regions", 1, F.col("earlier"))
     tags = F.when(F.col("is_close"), earlier).otherwise(F.array_append(earlier, _TOO_UNIQUE))
-    return entered.select("node", "region", tags.alias("tags"))
+    entered = entered.select("node", "region", tags.alias("tags"))
+    if not routes.where("is_host").isEmpty():
+        entered = entered.union(_hosted_regions(postings, routes, threshold))
+    entered = stored(entered, "entered")
+    lonely = entered.groupBy("region").count().where("count = 1").select("region")
+    return entered.join(stored(lonely, "lonely"), "region", "anti")
+
+
+def _routes(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each set that can have a link, the ``regions`` of its rarest shingles.
+
+    A patchwork of many other texts has about as many regions as rare shingles. But a partner must
+    hold ``needed`` of its shingles with up to ``most_holders`` holders, which bounds the number of
+    possible partners. Where those are fewer than the regions, the set ``is_host`` to them.
+    """
+    of_set = Window.partitionBy("node")
+    from_here_on = F.sum("count").over(of_set.orderBy(F.desc("holders"), F.desc("region")))
+    runs = postings.groupBy("node", "n_shingles", "holders", "region").count()
+    runs = runs.withColumn("led", from_here_on)
+    checked = F.when(_reaches(F.col("led"), threshold * _UNCHECKED_SHARE), F.col("holders"))
+    region = F.when(_reaches(F.col("led"), threshold), F.col("region"))
+    routes = (
+        runs.withColumn("most_holders", F.max(checked).over(of_set))
+        .groupBy("node", "n_shingles", "most_holders")
+        .agg(
+            F.array_sort(F.collect_set(region)).alias("regions"),
+            F.sum("count").alias("shared"),
+            F.sum(F.when(F.col("holders") <= F.col("most_holders"), F.col("count"))).alias("rare"),
+        )
+        .where("size(regions) > 0")
+    )
+    overlap = F.expr(f"(n_shingles * {threshold.numerator} - 1) div {threshold.denominator} + 1")
+    needed = overlap - (F.col("shared") - F.col("rare"))
+    return routes.withColumns(
+        {
+            # Of two linked sets, the smaller shares at least this much.
+            "is_close": _reaches(F.col("shared"), 2 * threshold / (1 + threshold)),
+            "needed": needed,
+            "is_host": F.col("rare") * F.col("most_holders") < needed * F.size("regions"),
+        }
+    )
+
+
+def _hosted_regions(postings: DataFrame, routes: DataFrame, threshold: Fraction) -> DataFrame:
+    """A region for each host and its possible partners, who share a tag and so meet only the host.
+
+    Of two hosts, the one with the lesser node receives the other.
+    """
+    hosts = routes.where("is_host").selectExpr(
+        "node AS host", "n_shingles AS host_shingles", "most_holders", "needed"
+    )
+    # Spark underrates exploded tables, so these joins must be kept from broadcasting them.
+    sought = postings.join(hosts.hint("merge"), F.col("node") == F.col("host"))
+    sought = sought.where("holders <= most_holders").select("item", "host")
+    held = postings.select("item", "node").join(sought.hint("merge"), "item")
+    held = held.groupBy("host", "node").count().join(hosts.hint("merge"), "host")
+    members = (
+        stored(held.where("count >= needed"), "partners")
+        .join(routes.select("node", "n_shingles", "is_host"), "node")
+        .where("host <= node OR NOT is_host")
+        .where(_reaches(F.col("host_shingles"), threshold))
+    )
+    region = _TOO_UNIQUE - 1 - F.col("host")
+    tags = F.when(F.col("node") == F.col("host"), F.array()).otherwise(F.array(region))
+    return members.select("node", region.alias("region"), tags.alias("tags"))

@@ -2,8 +2,10 @@ import random
 
 import pytest
 
+from shelfrank.llm import jaccard
 from shelfrank.llm.components import component_roots
 from shelfrank.llm.jaccard import drop_near_duplicates, jaccard_join
+from shelfrank.llm.voronoi import join_regions
 from tests.llm.brute_force import components, is_similar, shingles
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -16,6 +18,11 @@ from tests.llm.corpus import (
 )
 
 
+def patchworks(rng: random.Random, count: int, n_words: int) -> list[str]:
+    """Texts of so few different words that each shingle also occurs in some unrelated texts."""
+    return [" ".join(rng.choices("abcdef", k=n_words)) for _ in range(count)]
+
+
 def similar_rows() -> list[tuple]:
     rng = random.Random(3)
     base, boilerplate, long = prose(rng, 120), prose(rng, 100), prose(rng, 30_000)
@@ -23,7 +30,11 @@ def similar_rows() -> list[tuple]:
     for _ in range(60):
         chain.append(edited(rng, rng.choice(chain[-3:]), rng.randint(1, 3)))
     numbers = [str(number) for number in range(15)]
+    patches = patchworks(rng, 80, 400)
     texts = [
+        *patches,
+        *(edited(rng, text, rng.randint(0, 12)) for text in patches[:10] * 2 + patches[:1] * 30),
+        *(patches[11][:length] for length in range(620, 660, 4)),
         *(edited(rng, base, rng.randint(0, 4)) for _ in range(70)),
         *chain,
         *(f"{boilerplate} {prose(rng, rng.randint(5, 30))}" for _ in range(30)),
@@ -69,6 +80,23 @@ def test_a_group_of_near_copies_beyond_any_task_is_one_component(spark):
     assert linked.groupBy("component_id").count().collect() == [(0, 3000)]
 
 
+def test_a_text_that_shares_its_shingles_with_many_others_is_not_copied_to_each(spark, monkeypatch):
+    placements = []
+
+    def counted(members, join):
+        placements.append(members.count())
+        return join_regions(members, join)
+
+    monkeypatch.setattr(jaccard, "join_regions", counted)
+    texts = patchworks(random.Random(17), 80, 400)
+    texts += [f"{text} more" for text in texts[:20]]
+    found = jaccard_join(spark.createDataFrame(list(enumerate(texts)), SCHEMA))
+    assert sorted(found.select("doc_id", "component_id", "n_links").collect()) == [
+        (i, i % 80, int(i % 80 < 20)) for i in range(100)
+    ]
+    assert sum(placements) <= 2 * len(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(random.Random(4), 200)
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), *ODD_ROWS]
