@@ -2,16 +2,19 @@
 
 import json
 import os
+import string
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from shelfrank.llm.arrays import ranges
+from shelfrank.llm.arrays import ranges, run_starts
 from shelfrank.llm.words import Texts, positions_in
 
 _MEMO_PIECES = 2_000_000
 _PIECES_PER_CALL = 512
+# The tokenizer needs some hundred bytes of memory for each byte of a call.
+_CALL_BYTES = 1 << 14
 # The last byte but one of each white space character beyond ASCII, in UTF-8.
 _IN_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xC2]
 
@@ -21,6 +24,7 @@ class Encoder:
 
     A plain byte-level tokenizer never joins a space or line break to the word before it. With such
     a tokenizer, texts are cut there and each distinct piece is encoded once; others get them whole.
+    A very long piece, such as encoded data, is also cut where a run of letters or digits ends.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -33,7 +37,9 @@ class Encoder:
         if hasattr(self._tokenizer.model, "_resize_cache"):
             self._tokenizer.model._resize_cache(0)
         self._end_id = end_id
-        self._by_piece = _splits_before_spaces(json.loads(definition))
+        settings = json.loads(definition)
+        self._by_piece = _splits_before_spaces(settings)
+        self._ends_run = _run_ends([token["content"] for token in settings["added_tokens"]])
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -49,6 +55,7 @@ class Encoder:
         cuts = np.concatenate([spaces[_follows_word(texts.data, spaces)], texts.offsets])
         # Ending each text twice leaves an empty piece there, which will hold the end id.
         cuts = np.sort(np.concatenate([cuts, texts.offsets[1:]]), kind="stable")
+        cuts = self._with_long_pieces_cut(texts.data, cuts)
         ends = texts.offsets[1:]
         ending_before = np.arange(len(ends)) - np.searchsorted(ends, ends)
         end_pieces = np.searchsorted(cuts, ends) + ending_before
@@ -62,6 +69,15 @@ class Encoder:
         per_text = np.diff(np.cumsum(counts)[end_pieces], prepend=0)
         return self._memo_ids[ranges(starts, counts)], per_text
 
+    def _with_long_pieces_cut(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        further = []
+        for piece in np.flatnonzero(np.diff(cuts) > _CALL_BYTES):
+            for start in range(cuts[piece] + _CALL_BYTES, cuts[piece + 1], _CALL_BYTES):
+                stretch = data[start : min(start + _CALL_BYTES, cuts[piece + 1])]
+                ends = np.flatnonzero(self._ends_run[stretch[:-1], stretch[1:]])
+                further.extend(start + 1 + ends[:1])
+        return np.insert(cuts, np.searchsorted(cuts, further), further) if further else cuts
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
@@ -92,7 +108,7 @@ class Encoder:
         """The ids of the pieces and where each one's end. Many pieces share a call if they can."""
         data, seams = np.append(pieces.data, np.uint8(0)), pieces.offsets
         is_safe = _is_space(data[seams]) & _follows_word(data, seams)
-        is_safe[::_PIECES_PER_CALL] = False
+        is_safe[::_PIECES_PER_CALL] = is_safe[run_starts(seams // _CALL_BYTES)] = False
         calls = pieces.between(seams[~is_safe]).to_pylist()
         ids = np.concatenate([np.array(self._ids(text), np.uint32) for text in calls])
         return ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), seams[1:], "right")
@@ -111,6 +127,18 @@ def _follows_word(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
     return follows
 
 
+def _run_ends(added_tokens: list[str]) -> np.ndarray:
+    """For each two bytes, whether a run of letters or of digits certainly ends between them."""
+    ends = np.zeros((256, 256), bool)
+    for kind in (string.ascii_letters, string.digits):
+        inside = list(kind.encode())
+        ends[np.ix_(inside, np.setdiff1d(np.arange(128), inside))] = True
+    for token in added_tokens:
+        data = np.frombuffer(token.encode(), np.uint8)
+        ends[data[:-1], data[1:]] = False
+    return ends
+
+
 def _splits_before_spaces(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "unk_token")
@@ -124,7 +152,7 @@ def _splits_before_spaces(definition: dict) -> bool:
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and all(
             token["content"].isascii()
-            and " " not in token["content"]
+            and set(token["content"]).isdisjoint(" \n")
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition["added_tokens"]
         )
