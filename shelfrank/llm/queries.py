@@ -73,9 +73,12 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each text holds secrets, with counts and a digest for the three basic kinds."""
-    ledger = BlobLedger(spark, scratch_folder(spark, "ledger"))
+def secret_findings(spark: SparkSession, folder: str, keep_in: str | None = None) -> DataFrame:
+    """Where each text holds secrets, with counts and a digest for the three basic kinds.
+
+    With ``keep_in``, the ledger stays in that folder, and later runs scan only what is new.
+    """
+    ledger = BlobLedger(spark, keep_in or scratch_folder(spark, "ledger"))
     kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*wanted: str) -> Column:
@@ -107,9 +110,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken)
 
 
-def token_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place, length and checksum in a compressed stream of token ids."""
-    return token_digests(read_table(spark, folder, "documents"))
+def token_shards(spark: SparkSession, folder: str, keep_in: str | None = None) -> DataFrame:
+    """Each document's place, length and checksum in a compressed stream of token ids.
+
+    With ``keep_in``, a new folder, the token files stay there.
+    """
+    return token_digests(read_table(spark, folder, "documents"), keep_in)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
