@@ -171,8 +171,8 @@ def _first_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
     shared = postings.groupBy("item").agg(
         F.count("*").alias("holders"), F.min("node").alias("region")
     )
-    postings = postings.join(stored(shared.where("holders > 1"), "shared-shingles"), "item")
-    routes = stored(_routes(postings, threshold), "routes")
+    shared = stored(shared.where("holders > 1"), "shared-shingles")
+    routes = stored(_routes(postings.join(shared, "item"), threshold), "routes")
 
     entered = routes.where("NOT is_host").select(
         "node", "is_close", "regions", F.posexplode("regions").alias("earlier", "region")
@@ -182,7 +182,7 @@ def _first_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
     tags = F.when(F.col("is_close"), earlier).otherwise(F.array_append(earlier, _TOO_UNIQUE))
     entered = entered.select("node", "region", tags.alias("tags"))
     if not routes.where("is_host").isEmpty():
-        entered = entered.union(_hosted_regions(postings, routes, threshold))
+        entered = entered.union(_hosted_regions(sets, shared, routes, threshold))
     entered = stored(entered, "entered")
     lonely = entered.groupBy("region").count().where("count = 1").select("region")
     return entered.join(stored(lonely, "lonely"), "region", "anti")
@@ -223,7 +223,9 @@ def _routes(postings: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _hosted_regions(postings: DataFrame, routes: DataFrame, threshold: Fraction) -> DataFrame:
+def _hosted_regions(
+    sets: DataFrame, shared: DataFrame, routes: DataFrame, threshold: Fraction
+) -> DataFrame:
     """A region for each host and its possible partners, who share a tag and so meet only the host.
 
     Of two hosts, the one with the lesser node receives the other.
@@ -231,10 +233,11 @@ def _hosted_regions(postings: DataFrame, routes: DataFrame, threshold: Fraction)
     hosts = routes.where("is_host").selectExpr(
         "node AS host", "n_shingles AS host_shingles", "most_holders", "needed"
     )
+    hosts, item = stored(hosts, "hosts"), F.explode("items").alias("item")
+    sought = sets.join(hosts, F.col("node") == F.col("host")).select("host", "most_holders", item)
     # Spark underrates exploded tables, so these joins must be kept from broadcasting them.
-    sought = postings.join(hosts.hint("merge"), F.col("node") == F.col("host"))
-    sought = sought.where("holders <= most_holders").select("item", "host")
-    held = postings.select("item", "node").join(sought.hint("merge"), "item")
+    sought = sought.join(shared.hint("merge"), "item").where("holders <= most_holders")
+    held = sets.select("node", item).join(sought.select("item", "host").hint("merge"), "item")
     held = held.groupBy("host", "node").count().join(hosts.hint("merge"), "host")
     members = (
         stored(held.where("count >= needed"), "partners")
