@@ -1,29 +1,37 @@
 """Searching the whole catalog for the descriptions that are closest to a query.
 
 The exact search takes a few queries to the descriptions, and every task returns only its best
-matches. The approximate search reads, for each query, only the heads of its terms' posting lists.
+matches. The approximate search takes many queries to indexed shards of the descriptions, where
+they share the work on common terms. Neither moves a candidate that is not among a task's best.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.columns import PRODUCT, QUERY
+from shelfrank.functions import postings
 from shelfrank.functions.analyzer import Analyzer
-from shelfrank.functions.vectors import cosine, inner_product, weigh
+from shelfrank.functions.vectors import weigh
 from shelfrank.operators.catalog import Catalog
 from shelfrank.operators.idf import Idf
 from shelfrank.operators.reports import descending, top_per_group
-from shelfrank.operators.skew import skew_join, task_count
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, stored_result
+
+cloudpickle.register_pickle_by_value(postings)
+
+# A task's index takes twelve bytes per posting.
+SHARD_POSTINGS = 6_000_000
 
 _QUERIES_PER_PASS = 256
+_SHARDS_PER_PASS = 12
 
 
 def head_queries(pairs: DataFrame, k: int = 100) -> DataFrame:
@@ -60,25 +68,41 @@ class DescriptionIndex:
         return _best_products(reduce(DataFrame.union, matches), k)
 
     def search_approximately(
-        self, queries: DataFrame, k: int = 10, min_recall: float = 0.9
+        self,
+        queries: DataFrame,
+        k: int = 10,
+        min_recall: float = 0.9,
+        shard_postings: int = SHARD_POSTINGS,
     ) -> DataFrame:
         """Nearly the ``k`` best products, for more queries than an exact search can afford.
 
-        A query's candidates are the descriptions in which one of its terms weighs most. The next
-        weight in each of those lists bounds the cosine of all other descriptions. A query is done
-        when its cosines are thus proven to sum to ``min_recall`` of the best possible sum; the
-        others read four times as deep. No query's answer depends on the rest of the batch.
+        All shards are searched, a few per pass. Once a query has ``k`` products, later passes
+        report only cosines above its weakest divided by ``min_recall``. So every place has at least
+        that share of its best possible cosine, and a catalog of one shard gives the true best. No
+        query's answer depends on the rest of the batch.
         """
-        waiting, depth, answers = self._weigh(queries), 2 * k, []
-        while not answers or not waiting.isEmpty():
-            asked = _postings(waiting, "query_vector", "query_weight")
-            lists = self._heaviest_postings(asked, depth + 1)
-            best = self._best_listed(waiting, lists.where(F.col("place") <= depth), k)
-            unread = skew_join(asked, lists.where(F.col("place") > depth), ["bucket"], "inner")
-            doubtful = materialize(_doubtful_queries(best, unread, k, min_recall), "doubtful")
-            answers.append(best.join(doubtful, QUERY, "anti"))
-            waiting, depth = materialize(waiting.join(doubtful, QUERY), "query-vectors"), 4 * depth
-        return reduce(DataFrame.union, answers)
+        spark = queries.sparkSession
+        packed = stored_result(spark, "query-terms", partial(self._pack, queries))
+        vectors = packed.groupBy("terms").agg(F.max("length").alias("length"))
+        vectors = materialize(vectors.withColumn("query", F.monotonically_increasing_id()), "asked")
+        n_postings = self.documents.agg(F.sum(F.size("vector.weights"))).first()[0] or 0
+        n_shards = n_postings // shard_postings + 1
+
+        waiting, searched, matches = vectors.withColumn("bar", F.lit(0.0)), 0, []
+        while searched < n_shards:
+            # A pass in proportion to what has been searched reports few products per query.
+            step = max(1, min(3 * searched, _SHARDS_PER_PASS))
+            shards = range(searched, min(searched + step, n_shards))
+            search = partial(self._search_shards, waiting, shards, n_shards, k)
+            matches.append(stored_result(spark, "matches", search))
+            found = reduce(DataFrame.union, matches).repartition("query")
+            best = _best_products(found.withColumnRenamed("product", PRODUCT), k, "query")
+            bar = F.try_divide("cosine", F.lit(min_recall)).alias("bar")
+            bars = best.where(F.col("place") == k).select("query", bar)
+            waiting = vectors.join(bars, "query", "left").fillna(0.0, "bar").where("bar < 1")
+            searched = shards.stop
+        named = packed.join(vectors, "terms").select(QUERY, "query")
+        return named.join(best, "query").select(QUERY, PRODUCT, "place", "cosine")
 
     def _weigh(self, queries: DataFrame) -> DataFrame:
         vector = weigh(self.analyzer.buckets(QUERY), self.idf.weights("query"))
@@ -120,34 +144,43 @@ class DescriptionIndex:
         key = offered.select(PRODUCT).schema.toDDL()
         return offered.mapInArrow(best_matches, f"{QUERY} string, {key}, cosine double")
 
-    def _heaviest_postings(self, asked: DataFrame, depth: int) -> DataFrame:
-        postings = _postings(self.documents, "vector", "weight")
-        postings = skew_join(postings, asked, ["bucket"], "semi")
-        order = [F.desc("weight"), PRODUCT]
-        return materialize(top_per_group(postings, ["bucket"], order, depth), "heaviest-postings")
-
-    def _best_listed(self, vectors: DataFrame, lists: DataFrame, k: int) -> DataFrame:
-        """Each query's best products, by exact cosine, among those in the lists of its terms."""
-        # With queries partitioned like this and the rest broadcast, no candidate is shuffled.
-        dealt = vectors.repartition(task_count(vectors.sparkSession), QUERY)
-        asked = _postings(dealt, "query_vector", "query_weight")
-        listed = skew_join(asked, lists, ["bucket"], "inner").select(QUERY, PRODUCT).distinct()
-        scored = (
-            skew_join(skew_join(listed, vectors, [QUERY]), self.documents, [PRODUCT], "inner")
-            .withColumn("dot", inner_product("query_vector.weights", "vector.weights"))
-            .withColumn("cosine", cosine("dot", "query_vector.square", "vector.square", if_zero=0))
+    def _pack(self, queries: DataFrame) -> DataFrame:
+        """The queries that can match, with their packed ``terms`` and their vector's ``length``."""
+        doc_freq, pack_terms = self.idf.doc_freq["description"], postings.pack_terms
+
+        def pack(buckets: pa.Array, weights: pa.Array) -> pa.Array:
+            return pack_terms(buckets, weights, doc_freq)
+
+        weights = F.col("query_vector.weights")
+        terms = F.arrow_udf(pack, "binary")(F.map_keys(weights), F.map_values(weights))
+        length = F.sqrt("query_vector.square").alias("length")
+        vectors = self._weigh(queries).where("query_vector.square > 0").dropna(subset=QUERY)
+        return vectors.select(QUERY, terms.alias("terms"), length)
+
+    def _search_shards(self, asked: DataFrame, shards: range, n_shards: int, k: int) -> DataFrame:
+        """Each query's best products in each of the shards. A task pairs a shard with a block."""
+        blocks = -(-asked.sparkSession.sparkContext.defaultParallelism // len(shards))
+        # A product's descriptions share a shard, so that a reported cosine is its highest.
+        shard = F.pmod(F.xxhash64(PRODUCT), F.lit(n_shards))
+        offered = self.documents.where("vector.square > 0").withColumn("shard", shard)
+        offered = offered.where(F.col("shard").between(shards[0], shards[-1])).selectExpr(
+            f"{PRODUCT} AS product",
+            "map_keys(vector.weights) AS buckets",
+            "transform(map_values(vector.weights), raw -> raw / sqrt(vector.square)) AS units",
+            "shard",
+        )
+        offered = offered.withColumn("block", F.explode(F.lit(list(range(blocks)))))
+        beginning = F.substring("terms", 1, 2 * postings.TERM.itemsize)
+        asked = asked.withColumn("block", F.pmod(F.xxhash64(beginning), F.lit(blocks)))
+        asked = asked.withColumn("shard", F.explode(F.lit(list(shards))))
+        task = ((F.col("shard") - shards[0]) * blocks + F.col("block")).cast("int")
+        key = offered.select("product").schema.toDDL()
+        return (
+            offered.unionByName(asked, allowMissingColumns=True)
+            .repartitionById(len(shards) * blocks, task)
+            .sortWithinPartitions(F.asc_nulls_first("terms"))
+            .mapInArrow(partial(postings.search_shard, k=k), f"query long, {key}, cosine double")
         )
-        return materialize(_best_products(scored, k), "best-products")
-
-
-def _doubtful_queries(best: DataFrame, unread: DataFrame, k: int, min_recall: float) -> DataFrame:
-    """The queries whose sum could rise too much if unread descriptions took the weaker places."""
-    bound = F.least(F.sum(F.col("query_weight") * F.col("weight")), F.lit(1.0)).alias("bound")
-    found = best.groupBy(QUERY).agg(F.collect_list("cosine").alias("cosines"))
-    reached = F.expr("aggregate(cosines, 0D, (sum, c) -> sum + c)")
-    possible = F.expr(f"aggregate(cosines, {k} * bound, (sum, c) -> sum + greatest(c - bound, 0))")
-    bounded = unread.groupBy(QUERY).agg(bound).join(found, QUERY, "left")
-    return bounded.where(F.coalesce(reached < min_recall * possible, F.lit(True))).select(QUERY)
 
 
 def _postings(texts: DataFrame, vector: str, weight: str) -> DataFrame:
@@ -159,7 +192,7 @@ def _postings(texts: DataFrame, vector: str, weight: str) -> DataFrame:
     return entries.where(F.col("raw") > 0).select(*keys, "bucket", unit_weight)
 
 
-def _best_products(scored: DataFrame, k: int) -> DataFrame:
-    products = scored.groupBy(QUERY, PRODUCT).agg(F.max("cosine").alias("cosine"))
-    best = top_per_group(products, [QUERY], [descending("cosine", 9), PRODUCT], k)
-    return best.select(QUERY, PRODUCT, "place", "cosine")
+def _best_products(scored: DataFrame, k: int, query: str = QUERY) -> DataFrame:
+    products = scored.groupBy(query, PRODUCT).agg(F.max("cosine").alias("cosine"))
+    best = top_per_group(products, [query], [descending("cosine", 9), PRODUCT], k)
+    return best.select(query, PRODUCT, "place", "cosine")

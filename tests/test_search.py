@@ -11,6 +11,7 @@ from shelfrank.operators.retrieval import DescriptionIndex
 from shelfrank.operators.synonyms import expand_queries, learn_synonyms
 from shelfrank.plans.evaluation import evaluate_synonym_expansion
 from shelfrank.plans.text import correct_query_spelling, learn_term_synonyms
+from shelfrank.sources import scratch
 from tests.awkward_shop import awkward_tables, write_shop
 from tests.brute_force import queries as brute_force
 from tests.brute_force.shop import LocalShop
@@ -43,6 +44,49 @@ def test_a_query_s_answer_does_not_depend_on_its_batch(tables):
     assert_same_rows(index.search_approximately(queries.where(is_short), k=1), among_all)
 
 
+def crowded_index(spark, n_products):
+    """Made-up texts of few words, so that all lists are long. Products have two descriptions."""
+    rng, words = random.Random(5), [f"w{number}" for number in range(12)]
+
+    def text(most):
+        return " ".join(rng.choices(words, k=rng.randint(1, most)))
+
+    described = [(number // 2, text(3)) for number in range(2 * n_products)] + [(0, None)]
+    rows = spark.createDataFrame(described, "product_uid int, product_description string")
+    equal_weights = spark.createDataFrame([("query", -1, 9)], COUNTS_SCHEMA)
+    idf = Idf.from_counts(equal_weights, ANALYZER.n_buckets)
+    queries = spark.createDataFrame(sorted({(text(6),) for _ in range(40)}), "search_term string")
+    return DescriptionIndex.build(Catalog.of_descriptions(rows, ANALYZER), idf), queries
+
+
+def test_long_posting_lists_add_nothing_to_what_a_search_stores(spark, monkeypatch):
+    index, queries = crowded_index(spark, 1500)
+    write_and_read, stored = scratch.write_and_read, []
+
+    def counting(*arguments):
+        table = write_and_read(*arguments)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(scratch, "write_and_read", counting)
+    found = index.search_approximately(queries).collect()
+    assert len(found) == 10 * queries.count()
+    assert sum(stored) < 2 * len(found)
+
+
+@pytest.mark.parametrize("min_recall", [0.9, 1.0])
+def test_every_place_reaches_its_share_over_several_shards(spark, min_recall):
+    index, queries = crowded_index(spark, 150)
+    exact = index.search(queries, k=150).collect()
+    by_place = {(row.search_term, row.place): row.cosine for row in exact if row.place <= 10}
+    by_product = {(row.search_term, row.product_uid): row.cosine for row in exact}
+    found = index.search_approximately(queries, 10, min_recall, shard_postings=120).collect()
+    assert sorted((row.search_term, row.place) for row in found) == sorted(by_place)
+    for query, product, place, cosine in found:
+        assert cosine == pytest.approx(by_product[query, product])
+        assert cosine >= min_recall * by_place[query, place] - 1e-9
+
+
 @pytest.mark.parametrize("n_buckets", [1, 20_000])
 def test_a_term_is_missed_only_if_no_description_has_that_very_term(spark, n_buckets):
     things = [("Shovel", "spade"), ("Wrench", "spanner"), *[("Hammer", "hammer")] * 6]
