@@ -3,26 +3,31 @@
 Each judged pair is a row of a sparse matrix: the sum of its four TF-IDF vectors at unit length. The
 space is spanned by the leading right singular vectors, which subspace iteration finds. In each pass
 Spark multiplies the stored rows with a thin basis, whose size follows the buckets and not the data.
+The texts of a product make up most of a row, so they are stored and multiplied once for its pairs.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.columns import CATALOG_FIELDS, FIELDS, PAIR_FIELDS, PRODUCT_FIELDS
+from shelfrank.functions import pieces, sparse
 from shelfrank.operators.catalog import Catalog
 from shelfrank.operators.features import compare_texts, weigh_catalog
 from shelfrank.operators.idf import Idf
 from shelfrank.sources.scratch import materialize
 
+cloudpickle.register_pickle_by_value(pieces)
+cloudpickle.register_pickle_by_value(sparse)
+
 _MIN_LENGTH = 1e-6
 _ZERO_EIGENVALUE = 1e-12
-_ENTRIES_AT_ONCE = 2048
+_PAIRS_AT_ONCE = 16_384
 _BUCKETS_PER_BAND = 1024
 
 
@@ -38,8 +43,9 @@ class LatentSpace:
         cls, judged: DataFrame, catalog: Catalog, idf: Idf, rank: int = 50, passes: int = 8
     ) -> "LatentSpace":
         """Iterate on twice as many vectors as are kept, which speeds up their convergence."""
-        entries = F.concat(*(_unit_entries(field) for field in FIELDS)).alias("entries")
-        rows = materialize(compare_texts(judged, catalog, idf).select(entries), "latent-rows")
+        rows = materialize(_matrix_rows(compare_texts(judged, catalog, idf)), "latent-rows")
+        # Every task returns a sum as large as the basis, so their number follows the cores.
+        rows = rows.coalesce(2 * judged.sparkSession.sparkContext.defaultParallelism)
         image = np.random.default_rng(0).normal(size=(catalog.analyzer.n_buckets, 2 * rank))
         for _ in range(passes):
             basis, _ = np.linalg.qr(image)
@@ -52,60 +58,84 @@ class LatentSpace:
         """Add ``<field>_latent``: the cosine of query and field in the space, or 0 without one."""
         weighed = weigh_catalog(catalog, self.idf)
         rows = weighed.rows.withColumns({f"{f}_point": self._point(f) for f in CATALOG_FIELDS})
-        points = {field: self._point(field) for field in PAIR_FIELDS}
-        for field in CATALOG_FIELDS:
-            missing = catalog.analyzer.missing_text_buckets
-            constant = np.sign(self.idf.weights(field)[missing]) @ self.axes[missing]
-            points[field] = F.coalesce(f"{field}_point", F.lit(constant.tolist()))
         placed = compare_texts(pairs, replace(weighed, rows=rows), self.idf)
-        placed = placed.withColumns({f"{field}_point": point for field, point in points.items()})
-        cosines = {f"{f}_latent": _cosine("query_point", f"{f}_point") for f in PRODUCT_FIELDS}
-        return placed.withColumns(cosines).select(*pairs.columns, *cosines)
+        placed = placed.withColumn("_cosines", self._cosines(catalog))
+        return placed.select(*pairs.columns, "_cosines.*")
 
     def _point(self, field: str) -> Column:
-        axes, add_product = self.axes, _sparse_product()
+        """A field's coordinates as raw doubles, which pass through a join as one value."""
+        axes = self.axes
 
         def project(entries: pa.Array) -> pa.Array:
-            buckets, weights = (part.to_numpy() for part in entries.flatten().flatten())
             points = np.zeros((len(entries), axes.shape[1]))
-            add_product(points, pc.list_parent_indices(entries).to_numpy(), buckets, weights, axes)
-            return pa.array(list(points), pa.list_(pa.float64()))
-
-        return F.arrow_udf(project, "array<double>")(_unit_entries(field))
+            sparse.add_product(points, sparse.unit_rows(entries), axes)
+            return pa.array([point.tobytes() for point in points], pa.binary())
+
+        return F.arrow_udf(project, "binary")(_entries(field))
+
+    def _cosines(self, catalog: Catalog) -> Column:
+        """A struct of the three cosines. The points of query and title never leave the task."""
+        axes, names = self.axes, [f"{field}_latent" for field in PRODUCT_FIELDS]
+
+        def cosines(*columns: pa.Array) -> pa.Array:
+            shape = len(columns[0]), axes.shape[1]
+            texts, placed = columns[: len(PAIR_FIELDS)], columns[len(PAIR_FIELDS) :]
+            points = [sparse.add_product(np.zeros(shape), sparse.unit_rows(t), axes) for t in texts]
+            for raw in placed:
+                joined = b"".join(raw.to_numpy(zero_copy_only=False))
+                points.append(np.frombuffer(joined).reshape(shape))
+            lengths = np.sqrt([np.einsum("rc,rc->r", own, own) for own in points])
+            lengths[lengths < _MIN_LENGTH] = np.inf
+            dots = np.array([np.einsum("rc,rc->r", points[0], own) for own in points[1:]])
+            found = np.clip(dots / (lengths[0] * lengths[1:]), -1, 1)
+            return pa.StructArray.from_arrays(list(found), names)
+
+        missing, columns = catalog.analyzer.missing_text_buckets, list(map(_entries, PAIR_FIELDS))
+        for field in CATALOG_FIELDS:
+            constant = np.sign(self.idf.weights(field)[missing]) @ axes[missing]
+            columns.append(F.coalesce(f"{field}_point", F.lit(constant.tobytes())))
+        return F.arrow_udf(cosines, ", ".join(f"{name} double" for name in names))(*columns)
 
 
-def _unit_entries(field: str) -> Column:
-    """A field's vector at length 1, as a list of bucket and weight; empty for a zero vector."""
-    positive = f"filter(map_entries({field}_weights), entry -> entry.value > 0)"
-    scaled = f"struct(entry.key AS bucket, entry.value / sqrt({field}_square) AS weight)"
-    return F.expr(f"transform({positive}, entry -> {scaled})")
+def _entries(field: str) -> Column:
+    return F.map_entries(f"{field}_weights").alias(field)
 
 
-def _sparse_product() -> Callable:
-    """A task function that adds a sparse matrix, in row order, times a dense one to a total."""
+def _matrix_rows(compared: DataFrame) -> DataFrame:
+    """The ``shared`` unit vectors of a product's texts, with its ``queries`` in one batch."""
 
-    def add_product(total, rows, columns, weights, dense) -> None:
-        for start in range(0, len(rows), _ENTRIES_AT_ONCE):
-            part = slice(start, start + _ENTRIES_AT_ONCE)
-            firsts = np.flatnonzero(np.diff(rows[part], prepend=-1))
-            terms = dense[columns[part]] * weights[part, None]
-            total[rows[part][firsts]] += np.add.reduceat(terms, firsts)
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["key"].to_numpy()
+            _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
+            parts = [sparse.unit_rows(batch[field].take(firsts)) for field in PRODUCT_FIELDS]
+            shared = sparse.in_row_order(*map(np.concatenate, zip(*parts)))
+            own = sparse.unit_rows(batch["query"].take(np.argsort(keys)))
+            offsets = np.append(0, counts.cumsum()).astype(np.int32)
+            queries = pa.ListArray.from_arrays(offsets, sparse.to_lists(own, len(batch)))
+            yield pa.record_batch([sparse.to_lists(shared, len(firsts)), queries], names)
 
-    return add_product
+    names, vector = ["shared", "queries"], "array<struct<bucket: int, weight: double>>"
+    rows = compared.select(*map(_entries, FIELDS)).withColumn("key", F.xxhash64(*PRODUCT_FIELDS))
+    return rows.mapInArrow(gather, f"shared {vector}, queries array<{vector}>")
 
 
 def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
     """The transposed matrix times the matrix times the basis, summed band by band."""
-    add_product = _sparse_product()
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(basis.shape)
-        for entries in (batch["entries"] for batch in batches):
-            buckets, weights = (part.to_numpy() for part in entries.flatten().flatten())
-            owners, order = pc.list_parent_indices(entries).to_numpy(), np.argsort(buckets)
-            points = np.zeros((len(entries), basis.shape[1]))
-            add_product(points, owners, buckets, weights, basis)
-            add_product(total, buckets[order], owners[order], weights[order], points)
+        for batch in batches:
+            for part in pieces.list_slices(batch["queries"], _PAIRS_AT_ONCE):
+                shared, queries = sparse.of_lists(batch["shared"][part]), batch["queries"][part]
+                own, counts = sparse.of_lists(queries.flatten()), queries.value_lengths().to_numpy()
+                common = sparse.add_product(np.zeros((len(counts), basis.shape[1])), shared, basis)
+                owners = np.repeat(np.arange(len(counts)), counts)
+                points = sparse.add_product(common[owners], own, basis)
+                members = sparse.Sparse(owners, np.arange(len(owners)), np.ones(len(owners)))
+                summed = sparse.add_product(np.zeros(common.shape), members, points)
+                sparse.add_product(total, sparse.transposed(own), points)
+                sparse.add_product(total, sparse.transposed(shared), summed)
         bands = range(0, len(total), _BUCKETS_PER_BAND)
         sums = [total[band : band + _BUCKETS_PER_BAND].tobytes() for band in bands]
         yield pa.record_batch({"band": bands, "sums": sums})
@@ -124,13 +154,3 @@ def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
     for band, sums in zip(*bands.toArrow().to_pydict().values()):
         product[band : band + _BUCKETS_PER_BAND].flat = np.frombuffer(sums)
     return product
-
-
-def _cosine(left: str, right: str) -> Column:
-    def cosines(*columns: pa.Array) -> pa.Array:
-        a, b = (points.flatten().to_numpy().reshape(len(points), -1) for points in columns)
-        lengths = np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1)
-        scale = np.where(np.minimum(*lengths) < _MIN_LENGTH, np.inf, np.multiply(*lengths))
-        return pa.array(np.clip((a * b).sum(axis=1) / scale, -1, 1))
-
-    return F.arrow_udf(cosines, "double")(left, right)
