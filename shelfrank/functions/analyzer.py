@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from shelfrank.errors import BadInputError
-from shelfrank.functions import porter2
+from shelfrank.functions import pieces, porter2
 from shelfrank.functions.text import tokenize
 
 # The stemmer travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(porter2)
+cloudpickle.register_pickle_by_value(pieces)
 
 # The width of a TF-IDF vector.
 DEFAULT_BUCKETS = 20_000
@@ -78,21 +79,37 @@ class Analyzer:
         """An Arrow function from token lists to term lists.
 
         Each batch is reduced to its vocabulary first, and a task remembers the tokens that it has
-        met, so Python runs about once per distinct token instead of once per occurrence.
+        met, so Python runs about once per distinct token instead of once per occurrence. They are
+        kept in Arrow arrays, which take a fraction of the room of Python strings.
         """
-        stop_words, stem, remembered = self.stop_words, porter2.stem, {}
+        stop_words, stem = self.stop_words, porter2.stem
+        met = met_terms = pa.array([], pa.string())
+
+        def stem_vocabulary(vocabulary: pa.Array) -> pa.Array:
+            nonlocal met, met_terms
+            if len(met) > _REMEMBERED_TOKENS:
+                met = met_terms = pa.array([], pa.string())
+            found, places = pc.index_in(met, vocabulary), np.full(len(vocabulary), -1)
+            places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+            new = vocabulary.filter(pa.array(places < 0))
+            places[places < 0] = len(met) + np.arange(len(new))
+            tokens = new.to_numpy(zero_copy_only=False)
+            terms = pa.array((None if t in stop_words else stem(t) for t in tokens), pa.string())
+            met, met_terms = pa.concat_arrays([met, new]), pa.concat_arrays([met_terms, terms])
+            return met_terms.take(places)
 
         def stem_tokens(token_lists: pa.Array) -> pa.Array:
             tokens = token_lists.flatten().dictionary_encode()
-            vocabulary = tokens.dictionary.to_numpy(zero_copy_only=False)
-            if len(remembered) > _REMEMBERED_TOKENS:
-                remembered.clear()
-            for token in vocabulary:
-                if token not in remembered:
-                    remembered[token] = None if token in stop_words else stem(token)
-            terms = pa.array(map(remembered.get, vocabulary), pa.string()).take(tokens.indices)
-            rows = pc.list_parent_indices(token_lists).filter(terms.is_valid()).to_numpy()
-            offsets = np.searchsorted(rows, np.arange(len(token_lists) + 1))
-            return pa.ListArray.from_arrays(offsets.astype(np.int32), terms.drop_null())
+            stems = stem_vocabulary(tokens.dictionary.cast(pa.string()))
+
+            def spell(code_lists: pa.Array) -> pa.Array:
+                terms = stems.take(code_lists.flatten())
+                rows = pc.list_parent_indices(code_lists).filter(terms.is_valid()).to_numpy()
+                offsets = np.searchsorted(rows, np.arange(len(code_lists) + 1))
+                return pa.ListArray.from_arrays(offsets.astype(np.int32), terms.drop_null())
+
+            ends = np.append(0, token_lists.value_lengths().fill_null(0).to_numpy().cumsum())
+            code_lists = pa.ListArray.from_arrays(ends.astype(np.int32), tokens.indices)
+            return pieces.by_piece(spell, code_lists)
 
         return F.arrow_udf(stem_tokens, ArrayType(StringType()))

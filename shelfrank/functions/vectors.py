@@ -12,12 +12,17 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, MapType, StructField, StructType
 
+from shelfrank.functions import pieces
+
+cloudpickle.register_pickle_by_value(pieces)
+
 VECTOR_TYPE = StructType(
     [
         StructField("weights", MapType(IntegerType(), DoubleType())),
@@ -33,7 +38,7 @@ def weigh(buckets: Column | str, idf: np.ndarray, repeats: Column | str | None =
     """
     width = len(idf)
 
-    def weigh_buckets(*lists: pa.Array) -> pa.Array:
+    def weigh_piece(*lists: pa.Array) -> pa.Array:
         bucket_lists, *repeat_lists = lists
         n_rows = len(bucket_lists)
         cells = pc.list_parent_indices(bucket_lists).to_numpy() * width
@@ -50,6 +55,9 @@ def weigh(buckets: Column | str, idf: np.ndarray, repeats: Column | str | None =
             ["weights", "square"],
         )
 
+    def weigh_buckets(*lists: pa.Array) -> pa.Array:
+        return pieces.by_piece(weigh_piece, *lists)
+
     arguments = [buckets] if repeats is None else [buckets, repeats]
     return F.arrow_udf(weigh_buckets, VECTOR_TYPE)(*arguments)
 
