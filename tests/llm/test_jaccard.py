@@ -6,6 +6,7 @@ from shelfrank.llm import jaccard
 from shelfrank.llm.components import component_roots
 from shelfrank.llm.jaccard import drop_near_duplicates, jaccard_join
 from shelfrank.llm.voronoi import join_regions
+from shelfrank.sources.files import Location
 from tests.llm.brute_force import components, is_similar, shingles
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -115,3 +116,25 @@ def test_components_span_partitions(spark, set_conf):
     roots = component_roots(spark.createDataFrame(links, "node long, other long")).collect()
     expected = dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(1001, 1500), 2000], 1000)
     assert sorted(roots) == sorted(expected.items())
+
+
+def test_sampled_shingles_are_off_the_disk_before_the_texts_are_shuffled(spark, monkeypatch):
+    stored, links, samples, left = jaccard.stored, jaccard._links, [], []
+
+    def noting(rows, label):
+        table = stored(rows, label)
+        if label == "shingle-samples":
+            samples.extend(table.inputFiles())
+        return table
+
+    def looking(*arguments):
+        left.extend(path for path in samples if Location(spark, path).exists())
+        return links(*arguments)
+
+    monkeypatch.setattr(jaccard, "stored", noting)
+    monkeypatch.setattr(jaccard, "_links", looking)
+    text, other = (prose(random.Random(seed), 100) for seed in (1, 2))
+    docs = spark.createDataFrame([(1, text), (2, f"{text} end"), (3, other)], ["doc_id", "text"])
+    found = jaccard_join(docs).select("doc_id", "component_id").collect()
+    assert dict(found) == {1: 1, 2: 1, 3: 3}
+    assert samples and not left
