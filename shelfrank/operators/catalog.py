@@ -14,7 +14,7 @@ from shelfrank.operators.attributes import (
     split_attributes,
 )
 from shelfrank.operators.skew import is_small, measured, skew_join, spread
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, small_batches
 
 
 def fill_missing_text(rows: DataFrame) -> DataFrame:
@@ -138,7 +138,8 @@ class Catalog(CatalogText):
         rows = rows.withColumn("attributes_repeats", once_each)
         if text.long:
             rows = _with_long_buckets(rows, text.long, analyzer)
-        return Catalog(materialize(rows, "catalog"), text.long, analyzer)
+        with small_batches(rows.sparkSession):
+            return Catalog(materialize(rows, "catalog"), text.long, analyzer)
 
 
 def _with_long_buckets(rows: DataFrame, long: LongAttributes, analyzer: Analyzer) -> DataFrame:

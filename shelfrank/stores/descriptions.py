@@ -14,6 +14,7 @@ from shelfrank.operators.catalog import repeated_products
 from shelfrank.operators.reports import top_per_group
 from shelfrank.operators.skew import skew_join, spread
 from shelfrank.sources.journal import JournalTable, MergeRule, latest_by
+from shelfrank.sources.scratch import small_batches
 from shelfrank.sources.sinks import Quarantine
 
 _PRECEDENCE = ("changed_at", "update_id")
@@ -98,7 +99,8 @@ class DescriptionTermStore:
             .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "n"))))
         )
         counts = single.select(PRODUCT, self._term_counts().alias("terms")).union(summed)
-        self._table.merge(_never_changed(counts), "export")
+        with small_batches(descriptions.sparkSession):
+            self._table.merge(_never_changed(counts), "export")
 
     def merge(self, updates: DataFrame, source: str, sequence: int = 0) -> None:
         changes = deciding_updates(updates).withColumn("terms", self._term_counts())

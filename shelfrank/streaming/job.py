@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.sources.scratch import materialize, scratch_scope
+from shelfrank.sources.scratch import materialize, scratch_scope, small_batches
 from shelfrank.streaming.redelivery import first_deliveries, state_on_disk
 
 # The batch source under which a job merges into its tables; the batch id is the sequence.
@@ -52,7 +52,7 @@ class StreamJob(ABC):
             stream = first_deliveries(stream, list(self.identity), forget_ids_after)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(self._on_batch).trigger(**trigger)
-        with state_on_disk(self.spark):
+        with state_on_disk(self.spark), small_batches(self.spark):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -4,10 +4,15 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.functions.analyzer import Analyzer
 from shelfrank.functions.vectors import weigh
+from shelfrank.operators.catalog import Catalog
+from shelfrank.streaming.ingest import DescriptionTerms
+
+N_TEXTS, N_WORDS = 200, 10_000
 
 
 def traced(work):
@@ -36,3 +41,36 @@ def test_a_growing_vocabulary_is_stemmed_in_little_memory(spark):
     for own, found in zip(codes, terms):
         assert found.to_pylist() == [[code, "hose"] for code in own] + [[], []]
     assert peak < 2 << 20
+
+
+@pytest.fixture
+def long_texts(spark, monkeypatch):
+    """Made-up long descriptions. Arrow functions fail if they are sent over 3 MB at once."""
+    arrow_udf = F.arrow_udf
+
+    def guarded_udf(function, returns):
+        def guarded(*columns: pa.Array) -> pa.Array:
+            if sum(column.nbytes for column in columns) > 3 << 20:
+                raise MemoryError("the batch is too large")
+            return function(*columns)
+
+        return arrow_udf(guarded, returns)
+
+    monkeypatch.setattr(F, "arrow_udf", guarded_udf)
+    text = f"repeat(concat('m', id, ' '), {N_WORDS}) AS product_description"
+    return spark.range(N_TEXTS, numPartitions=1).selectExpr("id AS product_uid", text)
+
+
+def test_a_catalog_of_long_texts_is_analyzed_in_small_batches(long_texts):
+    rows = Catalog.of_descriptions(long_texts, Analyzer(frozenset())).rows
+    assert rows.select(F.size("description_buckets")).collect() == [(N_WORDS,)] * N_TEXTS
+
+
+def test_long_descriptions_are_loaded_and_streamed_in_small_batches(spark, long_texts, tmp_path):
+    change = ("product_uid AS update_id", "false AS is_removed", "now() AS changed_at")
+    updates, folder = long_texts.selectExpr("*", *change), str(tmp_path / "updates")
+    updates.write.parquet(folder)
+    job = DescriptionTerms(spark, str(tmp_path / "job"), Analyzer(frozenset()), long_texts)
+    terms = job.catch_up(spark.readStream.schema(updates.schema).parquet(folder))
+    found = sorted(terms.select("update_id", "term_count").collect())
+    assert found == [(update, N_WORDS) for update in range(N_TEXTS)]
