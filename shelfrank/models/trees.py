@@ -1,15 +1,16 @@
-"""Regression trees, random forests and boosted trees, grown by ``pyspark.ml``."""
+"""Regression trees, random forests and boosted trees, as ``pyspark.ml`` models."""
 
 import math
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.columns import FEATURE_VECTOR, FEATURES, LABEL, PREDICTION
 from shelfrank.errors import BadInputError
+from shelfrank.models.boosting import boost
 from shelfrank.operators.features import assemble
 
 # The tree settings in production, which are also Spark's defaults.
@@ -21,7 +22,6 @@ STEP_SIZE = 0.1
 # The default seeds of Spark's JVM learners. PySpark's own defaults change with every process.
 _TREE_SEED = 926680331
 _FOREST_SEED = 235498149
-_BOOSTING_SEED = -131597770
 
 # Each of a learner's many passes starts its tasks anew, so small tables get few partitions.
 _FEW_ROWS = 2_000
@@ -84,10 +84,7 @@ def fit_boosted_trees(
     features: DataFrame, n_trees: int = N_TREES, max_depth: int = MAX_DEPTH
 ) -> BoostedModel:
     """Gradient-boosted trees with squared loss: the model that production scores come from."""
-    learner = GBTRegressor(
-        maxIter=n_trees, maxDepth=max_depth, stepSize=STEP_SIZE, seed=_BOOSTING_SEED, **_SHARED
-    )
-    return BoostedModel(_grow(learner, features))
+    return BoostedModel(boost(*_laid_out(features), n_trees, max_depth, STEP_SIZE, MAX_BINS))
 
 
 def _examples(features: DataFrame) -> DataFrame:
@@ -95,7 +92,11 @@ def _examples(features: DataFrame) -> DataFrame:
 
 
 def _grow(learner: Estimator, features: DataFrame) -> Model:
-    """Fit on a layout that follows from the rows alone, since the learners sample by partition."""
+    return learner.fit(_examples(_laid_out(features)[0]))
+
+
+def _laid_out(features: DataFrame) -> tuple[DataFrame, int]:
+    """The rows and their number. They alone set the layout, since learners sample by partition."""
     n_rows = features.count()
     if not n_rows:
         raise BadInputError("there are no judged pairs to learn from")
@@ -104,5 +105,4 @@ def _grow(learner: Estimator, features: DataFrame) -> Model:
     values = [F.col(name).cast("float") for name in (LABEL, *FEATURES)]
     ids = [F.col("id").cast("string")] if "id" in features.columns else []
     examples = features.select(F.xxhash64(*ids, *values).alias("place"), LABEL, *FEATURES)
-    examples = examples.repartition(tasks, "place").sortWithinPartitions("place")
-    return learner.fit(_examples(examples))
+    return examples.repartition(tasks, "place").sortWithinPartitions("place"), n_rows

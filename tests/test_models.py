@@ -3,13 +3,15 @@
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 
 from shelfrank.columns import FEATURE_VECTOR, FEATURES, LABEL
 from shelfrank.errors import BadInputError
+from shelfrank.functions import branching
 from shelfrank.functions.analyzer import Analyzer
-from shelfrank.models import diagnostics, selection
+from shelfrank.models import diagnostics, selection, trees
 from shelfrank.models.bayes import fit_naive_bayes
 from shelfrank.models.explanation import Explainer
 from shelfrank.models.linear import fit_linear, fit_pairwise_ranker
@@ -152,3 +154,26 @@ def test_reports_without_validation_rows_have_no_error(table, x, y):
 def test_rmse(spark):
     rows = spark.createDataFrame([(1.0, 2.0), (2.0, 2.0), (3.0, 2.0)], ["relevance", "prediction"])
     assert rows.agg(rmse()).first()[0] == pytest.approx(0.816497)
+
+
+@pytest.mark.parametrize("n_rows, n_trees, depth", [(1, 2, 2), (20, 22, 1), (15_000, 2, 7)])
+def test_boosting_on_blocks_grows_the_trees_of_spark_ml(spark, monkeypatch, n_rows, n_trees, depth):
+    columns = enumerate((*FEATURES, LABEL))
+    values = [f"pmod(xxhash64(id, {k}), {2**k}) / 7 - {k % 3} AS {name}" for k, name in columns]
+    features = spark.range(n_rows).selectExpr("id", *values)
+    names = {"featuresCol": FEATURE_VECTOR, "labelCol": LABEL}
+    learner = GBTRegressor(maxIter=n_trees, maxDepth=depth, seed=-131597770, **names)
+    expected = trees._grow(learner, features)
+    monkeypatch.setattr(GBTRegressor, "fit", lambda *_: pytest.fail("learns row by row"))
+    found = fit_boosted_trees(features, n_trees, depth).fitted
+    assert found.toDebugString.splitlines()[1:] == expected.toDebugString.splitlines()[1:]
+    assert found.featureImportances == expected.featureImportances
+
+
+def test_a_task_sums_all_its_blocks_into_one_small_table():
+    batch = pa.record_batch([np.full(9000, 2.0), np.arange(9000.0) % 3], ["label", "feature"])
+    blocks = list(map(branching.to_block, branching.binned([batch] * 10, [np.array([1.0])])))
+    root = np.array([0]), np.array([255]), np.array([0]), np.array([0.0])
+    (sums,) = branching.residual_sums(root, 0, 2, 1.0, blocks)
+    assert len(blocks) == 3
+    assert sums[:, 0, 0].tolist() == [[60_000, 30_000], [120_000, 60_000], [240_000, 120_000]]
