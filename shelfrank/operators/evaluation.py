@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.columns import LABEL, PREDICTION, QUERY
 from shelfrank.functions.analyzer import Analyzer
 from shelfrank.functions.text import non_empty
-from shelfrank.operators.reports import descending, share_of_total, top_rows
+from shelfrank.operators.reports import descending, share_of_total, stack, top_rows
 
 
 def _squared_error(prediction: str = PREDICTION) -> Column:
@@ -87,9 +87,15 @@ def rater_agreement(votes: DataFrame) -> DataFrame:
 
 def score_shift(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row on how each id's highest prediction moves between two scorings of the same pairs."""
-    best = [rows.groupBy("id").agg(F.max(PREDICTION).alias("score")) for rows in (before, after)]
-    shift = F.col("after.score") - F.col("before.score")
-    return best[0].alias("before").join(best[1].alias("after"), "id").agg(
+    scorings = {"before": before, "after": after}
+    scores = {name: own.select("id", own[PREDICTION].alias(name)) for name, own in scorings.items()}
+    is_after = F.col("scoring") == "after"
+    best = stack(scores, "scoring").dropna(subset="id").groupBy("id").agg(
+        (F.max("after") - F.max("before")).alias("shift"),
+        (F.min(is_after) != F.max(is_after)).alias("in_both"),
+    )
+    shift = F.col("shift")
+    return best.where("in_both").agg(
         F.count("*").alias("pair_ids"),
         F.avg(shift).alias("mean_shift"),
         F.sqrt(F.avg(shift * shift)).alias("rms_shift"),

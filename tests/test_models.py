@@ -16,9 +16,10 @@ from shelfrank.models.bayes import fit_naive_bayes
 from shelfrank.models.explanation import Explainer
 from shelfrank.models.linear import fit_linear, fit_pairwise_ranker
 from shelfrank.models.trees import fit_boosted_trees, fit_forest, fit_tree
-from shelfrank.operators.evaluation import rmse
+from shelfrank.operators.evaluation import rmse, score_shift
 from shelfrank.operators.features import assemble
 from shelfrank.operators.holdout import with_split
+from tests.compare import physical_plan
 
 N_ROWS = 80
 
@@ -177,3 +178,13 @@ def test_a_task_sums_all_its_blocks_into_one_small_table():
     (sums,) = branching.residual_sums(root, 0, 2, 1.0, blocks)
     assert len(blocks) == 3
     assert sums[:, 0, 0].tolist() == [[60_000, 30_000], [120_000, 60_000], [240_000, 120_000]]
+
+
+def test_two_scorings_are_compared_in_one_shuffle(spark):
+    schema = "id bigint, prediction double"
+    before = spark.createDataFrame([(1, 1.0), (1, 2.0), (2, 3.0), (3, 1.0), (None, 1.0)], schema)
+    after = spark.createDataFrame([(1, 3.0), (2, 1.0), (2, 0.0), (4, 9.0), (None, 9.0)], schema)
+    report = score_shift(before, after)
+    plan = physical_plan(report)
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+    assert report.first() == pytest.approx((2, -0.5, 2.5**0.5, 2.0))
