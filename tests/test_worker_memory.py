@@ -7,9 +7,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.columns import FIELDS
 from shelfrank.functions.analyzer import Analyzer
 from shelfrank.functions.vectors import weigh
 from shelfrank.operators.catalog import Catalog
+from shelfrank.operators.features import stored_weights
+from shelfrank.operators.idf import Idf
 from shelfrank.streaming.ingest import DescriptionTerms
 
 N_TEXTS, N_WORDS = 200, 10_000
@@ -74,3 +77,10 @@ def test_long_descriptions_are_loaded_and_streamed_in_small_batches(spark, long_
     terms = job.catch_up(spark.readStream.schema(updates.schema).parquet(folder))
     found = sorted(terms.select("update_id", "term_count").collect())
     assert found == [(update, N_WORDS) for update in range(N_TEXTS)]
+
+
+def test_a_catalog_of_long_texts_is_weighed_in_small_batches(long_texts):
+    catalog = Catalog.of_descriptions(long_texts, Analyzer(frozenset(), n_buckets=8))
+    rows = stored_weights(catalog, Idf(1, dict.fromkeys(FIELDS, np.zeros(8)))).rows
+    squares = [square for (square,) in rows.select("description_square").collect()]
+    assert squares == pytest.approx([(N_WORDS * np.log(2)) ** 2] * N_TEXTS)
