@@ -6,16 +6,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.columns import FEATURES
+from shelfrank.functions import branching
 from shelfrank.models.trees import BoostedModel
-from shelfrank.operators.features import assemble
+
+cloudpickle.register_pickle_by_value(branching)
 
 # A division or a leaf in the description of a tree, which lists its nodes depth first.
-_NODE = re.compile(r"If \(feature (\d+)|Predict: (\S+)")
+_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 @dataclass(frozen=True, eq=False)
@@ -23,7 +25,7 @@ class Explainer:
     """A node's value is the mean output of its tree over the training rows that reach it.
 
     Each division on a path credits its feature with the change in that value. ``credits`` holds,
-    for each tree, the sums of those changes by leaf and feature.
+    for each tree, the sums of those changes by node and feature.
     """
 
     model: BoostedModel
@@ -33,48 +35,69 @@ class Explainer:
     @classmethod
     def fit(cls, model: BoostedModel, training: DataFrame) -> "Explainer":
         """Count the training rows per leaf; all node values follow from those counts."""
-        leaves = _with_leaves(model, training).select(F.posexplode("leaves").alias("tree", "leaf"))
-        trees = model.fitted.trees
-        counts = np.zeros((len(trees), max(tree.numNodes for tree in trees)))
-        for tree, leaf, count in leaves.groupBy("tree", "leaf").count().collect():
-            counts[tree, leaf] = count
-        roots = [
-            _subtree(_NODE.finditer(tree.toDebugString), iter(reached), weight)
-            for tree, reached, weight in zip(trees, counts, model.fitted.treeWeights)
-        ]
-        _, values, credits = zip(*roots)
+        trees = _trees(model)
+
+        def count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                columns = np.array([column.to_numpy() for column in batch.columns], float)
+                for number, tree in enumerate(trees):
+                    found = np.unique(branching.leaves_of(tree, columns), return_counts=True)
+                    numbers = np.full_like(found[0], number)
+                    yield pa.record_batch([numbers, *found], ["tree", "leaf", "n_rows"])
+
+        leaves = training.select(*FEATURES)
+        leaves = leaves.mapInArrow(count_rows, "tree long, leaf long, n_rows long")
+        counts = [np.zeros(len(tree[0])) for tree in trees]
+        for tree, leaf, count in leaves.groupBy("tree", "leaf").sum("n_rows").collect():
+            counts[tree][leaf] = count
+        values, credits = zip(*map(_credits, trees, counts, model.fitted.treeWeights))
         return cls(model, float(sum(values)), list(credits))
 
     def explain(self, features: DataFrame) -> DataFrame:
         """Add ``score``, ``base`` and the ``contributions`` that make up the difference."""
-        credits = self.credits
+        tables = list(zip(_trees(self.model), self.credits))
 
-        def add_credits(leaves: pa.Array) -> pa.Array:
-            by_tree = leaves.flatten().to_numpy().reshape(len(leaves), -1).T
-            return pa.array(list(sum(table[leaf] for table, leaf in zip(credits, by_tree))))
+        def add_credits(*values: pa.Array) -> pa.Array:
+            columns = np.array([column.to_numpy() for column in values], float)
+            sums = np.zeros(columns.shape[::-1])
+            for tree, credits in tables:
+                sums += credits.take(branching.leaves_of(tree, columns), axis=0)
+            offsets = np.arange(0, sums.size + 1, len(columns), dtype=np.int32)
+            return pa.ListArray.from_arrays(offsets, sums.ravel())
 
-        contributions = F.arrow_udf(add_credits, "array<double>")("leaves").alias("contributions")
+        contributions = F.arrow_udf(add_credits, "array<double>")(*FEATURES).alias("contributions")
         base = F.lit(self.base).alias("base")
-        scored = _with_leaves(self.model, features)
+        scored = self.model.score(features, "score")
         return scored.select(*features.columns, "score", base, contributions)
 
 
-def _with_leaves(model: BoostedModel, features: DataFrame) -> DataFrame:
-    fitted = model.fitted
-    outputs = {fitted.predictionCol: "score", fitted.leafCol: "leaves"}
-    scored = fitted.transform(assemble(features), outputs)
-    return scored.withColumn("leaves", vector_to_array("leaves").cast("array<int>"))
-
-
-def _subtree(
-    nodes: Iterator[re.Match], leaf_counts: Iterator[float], weight: float
-) -> tuple[float, float, np.ndarray]:
-    """Read one subtree: its number of rows, its value, and the credits of its leaves below it."""
-    feature, output = next(nodes).groups()
-    if feature is None:
-        return next(leaf_counts), weight * float(output), np.zeros((1, len(FEATURES)))
-    counts, values, credits = zip(*(_subtree(nodes, leaf_counts, weight) for _ in range(2)))
-    value = np.average(values, weights=counts if sum(counts) else None)
-    for child_value, child_credits in zip(values, credits):
-        child_credits[:, int(feature)] += child_value - value
-    return sum(counts), value, np.concatenate(credits)
+def _trees(model: BoostedModel) -> list[branching.Tree]:
+    return [_read_tree(tree.toDebugString) for tree in model.fitted.trees]
+
+
+def _read_tree(description: str) -> branching.Tree:
+    nodes, waiting = [None], [0]
+    for feature, threshold, output in _NODE.findall(description):
+        place = waiting.pop()
+        if output:
+            nodes[place] = (0, np.inf, place, float(output))
+        else:
+            nodes[place] = (int(feature), float(threshold), len(nodes), 0.0)
+            waiting += [len(nodes) + 1, len(nodes)]
+            nodes += [None, None]
+    return tuple(map(np.array, zip(*nodes)))
+
+
+def _credits(tree: branching.Tree, counts: np.ndarray, weight: float) -> tuple[float, np.ndarray]:
+    """The value of the root and the credits of each node, given the ``counts`` of the leaves."""
+    features, _, lefts, outputs = tree
+    divisions = [(node, [left, left + 1]) for node, left in enumerate(lefts) if left != node]
+    values, counts = weight * outputs, counts.copy()
+    for node, both in reversed(divisions):
+        counts[node] = counts[both].sum()
+        values[node] = np.average(values[both], weights=counts[both] if counts[node] else None)
+    credits = np.zeros((len(lefts), len(FEATURES)))
+    for node, both in divisions:
+        credits[both] = credits[node]
+        credits[both, features[node]] += values[both] - values[node]
+    return values[0], credits

@@ -9,7 +9,7 @@ from shelfrank.jobs import batch, release
 from shelfrank.models.explanation import Explainer
 from shelfrank.operators import ranking
 from shelfrank.operators.catalog import Catalog
-from shelfrank.operators.features import featurize
+from shelfrank.operators.features import feature_table, featurize, store_features
 from shelfrank.operators.idf import Idf
 from shelfrank.operators.reports import stack
 from shelfrank.operators.retrieval import DescriptionIndex, head_queries
@@ -56,6 +56,7 @@ def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     saved = shop.saved_bundle(boosted=True)
     features = shop.per_pair_set(lambda pairs: featurize(pairs, shop.catalog, saved.idf))
+    features = {"train": store_features(features["train"]), "test": feature_table(features["test"])}
     explained = Explainer.fit(saved.boosted, features["train"]).explain(stack(features))
     return explained.select("pair_set", "id", PRODUCT, "score", "base", "contributions")
 

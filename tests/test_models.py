@@ -188,3 +188,12 @@ def test_two_scorings_are_compared_in_one_shuffle(spark):
     plan = physical_plan(report)
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
     assert report.first() == pytest.approx((2, -0.5, 2.5**0.5, 2.0))
+
+
+def test_explanations_add_up_without_a_vector_of_leaves_per_row(table, x, y):
+    features = table(x, y)
+    explained = Explainer.fit(fit_boosted_trees(features, n_trees=3), features).explain(features)
+    assert "as array<int>" not in physical_plan(explained)
+    rows = explained.collect()
+    assert [r.base + sum(r.contributions) for r in rows] == pytest.approx([r.score for r in rows])
+    assert np.mean([r.contributions for r in rows], axis=0) == pytest.approx(np.zeros(12))
