@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.columns import LABEL, PREDICTION, PRODUCT, QUERY
 from shelfrank.operators.reports import descending, top_per_group
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, small_batches
 
 
 def _by_score() -> list[Column | str]:
@@ -15,7 +15,8 @@ def _by_score() -> list[Column | str]:
 def rank_candidates(scored: DataFrame, score: str, k: int = 10) -> DataFrame:
     """Each query's ``k`` best products by their highest score, and its count of ``candidates``."""
     candidates = scored.dropna(subset=PRODUCT).groupBy(QUERY, PRODUCT)
-    candidates = materialize(candidates.agg(F.max(score).alias("score")), "candidates")
+    with small_batches(scored.sparkSession):
+        candidates = materialize(candidates.agg(F.max(score).alias("score")), "candidates")
     counts = candidates.groupBy(QUERY).agg(F.count("*").alias("candidates"))
     best = top_per_group(candidates, [QUERY], _by_score(), k)
     return best.join(counts, QUERY).select(QUERY, PRODUCT, "place", "score", "candidates")

@@ -13,6 +13,7 @@ from shelfrank.functions.vectors import weigh
 from shelfrank.operators.catalog import Catalog
 from shelfrank.operators.features import stored_weights
 from shelfrank.operators.idf import Idf
+from shelfrank.operators.ranking import rank_candidates
 from shelfrank.streaming.ingest import DescriptionTerms
 
 N_TEXTS, N_WORDS = 200, 10_000
@@ -84,3 +85,10 @@ def test_a_catalog_of_long_texts_is_weighed_in_small_batches(long_texts):
     rows = stored_weights(catalog, Idf(1, dict.fromkeys(FIELDS, np.zeros(8)))).rows
     squares = [square for (square,) in rows.select("description_square").collect()]
     assert squares == pytest.approx([(N_WORDS * np.log(2)) ** 2] * N_TEXTS)
+
+
+def test_candidates_with_long_texts_are_scored_in_small_batches(long_texts):
+    score = F.size(Analyzer(frozenset()).terms("product_description")) + F.col("product_uid")
+    scored = long_texts.withColumns({"search_term": F.lit("hose"), "score": score})
+    best = rank_candidates(scored, "score", k=1).collect()
+    assert best == [("hose", N_TEXTS - 1, 1, N_WORDS + N_TEXTS - 1, N_TEXTS)]
