@@ -203,4 +203,5 @@ def feature_table(features: DataFrame, *keep: str) -> DataFrame:
 
 def store_features(features: DataFrame, *keep: str) -> DataFrame:
     """Store the ``feature_table``, so that repeated passes do not analyze any text again."""
-    return materialize(feature_table(features, *keep), "features")
+    with small_batches(features.sparkSession):
+        return materialize(feature_table(features, *keep), "features")

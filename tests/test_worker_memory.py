@@ -7,11 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.columns import FIELDS
+from shelfrank.columns import FEATURES, FIELDS
 from shelfrank.functions.analyzer import Analyzer
 from shelfrank.functions.vectors import weigh
 from shelfrank.operators.catalog import Catalog
-from shelfrank.operators.features import stored_weights
+from shelfrank.operators.features import store_features, stored_weights
 from shelfrank.operators.idf import Idf
 from shelfrank.operators.ranking import rank_candidates
 from shelfrank.streaming.ingest import DescriptionTerms
@@ -92,3 +92,10 @@ def test_candidates_with_long_texts_are_scored_in_small_batches(long_texts):
     scored = long_texts.withColumns({"search_term": F.lit("hose"), "score": score})
     best = rank_candidates(scored, "score", k=1).collect()
     assert best == [("hose", N_TEXTS - 1, 1, N_WORDS + N_TEXTS - 1, N_TEXTS)]
+
+
+def test_features_of_long_texts_are_built_in_small_batches(long_texts):
+    size = F.size(Analyzer(frozenset()).terms("product_description"))
+    rows = long_texts.withColumns({"id": F.col("product_uid"), "size": size})
+    stored = store_features(rows.withColumns(dict.fromkeys(FEATURES, F.col("size"))))
+    assert stored.select(*FEATURES).collect() == [(N_WORDS,) * len(FEATURES)] * N_TEXTS
