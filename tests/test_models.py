@@ -197,3 +197,10 @@ def test_explanations_add_up_without_a_vector_of_leaves_per_row(table, x, y):
     rows = explained.collect()
     assert [r.base + sum(r.contributions) for r in rows] == pytest.approx([r.score for r in rows])
     assert np.mean([r.contributions for r in rows], axis=0) == pytest.approx(np.zeros(12))
+
+
+def test_cross_validation_boosts_every_fold_on_blocks(table, x, monkeypatch):
+    monkeypatch.setattr(GBTRegressor, "fit", lambda *_: pytest.fail("learns row by row"))
+    x[:, 4] = np.arange(N_ROWS) % 2
+    folds = selection.cross_validate(table(x, 1 + x[:, 4]), n_folds=2)
+    assert [row.rmse for row in folds.where("model = 'boosted_trees'").collect()] == [0, 0]
