@@ -204,3 +204,12 @@ def test_cross_validation_boosts_every_fold_on_blocks(table, x, monkeypatch):
     x[:, 4] = np.arange(N_ROWS) % 2
     folds = selection.cross_validate(table(x, 1 + x[:, 4]), n_folds=2)
     assert [row.rmse for row in folds.where("model = 'boosted_trees'").collect()] == [0, 0]
+
+
+def test_tuning_boosts_on_blocks_and_leaves_none_cached(spark, table, x, y, monkeypatch):
+    monkeypatch.setattr(GBTRegressor, "fit", lambda *_: pytest.fail("learns row by row"))
+    features, cached = table(x, y), spark.sparkContext._jsc.getPersistentRDDs
+    features.count()
+    before = set(cached())
+    grid = selection.tune_boosted_trees(features, depths=(2,), tree_counts=(1, 3)).grid.collect()
+    assert grid[1].fit_rmse < grid[0].fit_rmse and set(cached()) <= before
