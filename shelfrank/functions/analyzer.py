@@ -1,5 +1,6 @@
 """From text to terms and hash buckets: the settings that training and scoring must share."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,15 +11,16 @@ from pyspark import cloudpickle
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from shelfrank.errors import BadInputError
-from shelfrank.functions import pieces, porter2
+from shelfrank.functions import murmur, pieces, porter2
 from shelfrank.functions.text import tokenize
 
 # The stemmer travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(porter2)
 cloudpickle.register_pickle_by_value(pieces)
+cloudpickle.register_pickle_by_value(murmur)
 
 # The width of a TF-IDF vector.
 DEFAULT_BUCKETS = 20_000
@@ -67,7 +69,7 @@ class Analyzer:
 
     def buckets(self, text: str) -> Column:
         """The bucket of each term of a text, repeats kept."""
-        return F.transform(self.terms(text), self.bucket)
+        return self._buckets_of_tokens(tokenize(text))
 
     @property
     def missing_text_buckets(self) -> list[int]:
@@ -76,25 +78,42 @@ class Analyzer:
 
     @cached_property
     def terms_of_tokens(self):
-        """An Arrow function from token lists to term lists.
+        """An Arrow function from token lists to term lists."""
+        return F.arrow_udf(self._per_token(porter2.stem, pa.string()), ArrayType(StringType()))
+
+    @cached_property
+    def _buckets_of_tokens(self):
+        """Stems are hashed where they are made, so the same Python worker can go on to weigh them.
+
+        A built-in expression between the two steps would give every task a second worker.
+        """
+        n_buckets = self.n_buckets
+
+        def bucket(token: str) -> int:
+            return murmur.term_hash(porter2.stem(token)) % n_buckets
+
+        return F.arrow_udf(self._per_token(bucket, pa.int32()), ArrayType(IntegerType()))
+
+    def _per_token(self, stem: Callable, kind: pa.DataType) -> Callable[[pa.Array], pa.Array]:
+        """A function on token lists that drops stop words and applies ``stem`` to the rest.
 
         Each batch is reduced to its vocabulary first, and a task remembers the tokens that it has
         met, so Python runs about once per distinct token instead of once per occurrence. They are
         kept in Arrow arrays, which take a fraction of the room of Python strings.
         """
-        stop_words, stem = self.stop_words, porter2.stem
-        met = met_terms = pa.array([], pa.string())
+        stop_words = self.stop_words
+        met, met_terms = pa.array([], pa.string()), pa.array([], kind)
 
         def stem_vocabulary(vocabulary: pa.Array) -> pa.Array:
             nonlocal met, met_terms
             if len(met) > _REMEMBERED_TOKENS:
-                met = met_terms = pa.array([], pa.string())
+                met, met_terms = pa.array([], pa.string()), pa.array([], kind)
             found, places = pc.index_in(met, vocabulary), np.full(len(vocabulary), -1)
             places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
             new = vocabulary.filter(pa.array(places < 0))
             places[places < 0] = len(met) + np.arange(len(new))
             tokens = new.to_numpy(zero_copy_only=False)
-            terms = pa.array((None if t in stop_words else stem(t) for t in tokens), pa.string())
+            terms = pa.array((None if t in stop_words else stem(t) for t in tokens), kind)
             met, met_terms = pa.concat_arrays([met, new]), pa.concat_arrays([met_terms, terms])
             return met_terms.take(places)
 
@@ -112,4 +131,4 @@ class Analyzer:
             code_lists = pa.ListArray.from_arrays(ends.astype(np.int32), tokens.indices)
             return pieces.by_piece(spell, code_lists)
 
-        return F.arrow_udf(stem_tokens, ArrayType(StringType()))
+        return stem_tokens

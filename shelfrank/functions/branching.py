@@ -1,5 +1,6 @@
 """Regression trees within a task: leading rows to their nodes, and summing them per bin."""
 
+import gc
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -43,6 +44,16 @@ def binned(batches: Iterable, edges: Sequence[np.ndarray]) -> Iterator[tuple[byt
         yield np.hstack(bins).tobytes(), np.hstack(labels).tobytes()
 
 
+def settled(blocks: Iterable[Block]) -> Iterable[Block]:
+    """Pass the blocks on, and exempt a worker's libraries from its collection after every task.
+
+    Searching pandas and PyArrow for garbage takes about as long as a pass over a task's rows.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+    return blocks
+
+
 def to_block(packed: tuple[bytes, bytes]) -> Block:
     bins, labels = np.frombuffer(packed[0], np.uint8), np.frombuffer(packed[1])
     return bins.reshape(-1, len(labels)), labels, np.zeros(len(labels))

@@ -68,8 +68,11 @@ def boost(
     examples = examples.select(*(F.col(name).cast("double") for name in (LABEL, *FEATURES)))
     edges = _bin_edges(examples, n_rows, min(max_bins, n_rows))
     weights, trees = [1.0] + [step] * (n_trees - 1), []
+    _share_workers(spark)
     with scratch_scope(spark):
-        cached = [_blocks(examples, n_rows, edges)]
+        # Each Python step ends in the cache before the next begins, so a task needs one worker.
+        packed = _packed(examples, n_rows, edges).persist(StorageLevel.MEMORY_AND_DISK)
+        cached = [packed, packed.map(branching.to_block)]
         try:
             for weight in weights:
                 if trees and len(trees) % _TREES_PER_LINEAGE == 0:
@@ -90,6 +93,15 @@ def boost(
         return _as_model(spark, trees, weights, edges, params)
 
 
+def _share_workers(spark: SparkSession) -> None:
+    """Have RDD tasks reuse the Python workers of Arrow functions instead of starting more.
+
+    Executors keep a set of workers per environment, and the two differ only in this variable.
+    """
+    if spark.conf.get("spark.sql.execution.pyspark.udf.simplifiedTraceback.enabled") == "true":
+        spark.sparkContext.environment.setdefault("SPARK_SIMPLIFIED_TRACEBACK", "1")
+
+
 def _bin_edges(examples: DataFrame, n_rows: int, n_bins: int) -> list[np.ndarray]:
     """Per feature, the edges of about equally filled bins, from a sample of bounded size."""
     spark, fraction = examples.sparkSession, min(1.0, _EDGE_ROWS / n_rows)
@@ -118,7 +130,7 @@ def _edges(sample: np.ndarray, expected_size: float, n_bins: int) -> np.ndarray:
     return np.array(edges)
 
 
-def _blocks(examples: DataFrame, n_rows: int, edges: list[np.ndarray]) -> RDD:
+def _packed(examples: DataFrame, n_rows: int, edges: list[np.ndarray]) -> RDD:
     """The binned rows in at most a partition per core, which bounds what a pass returns."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +139,7 @@ def _blocks(examples: DataFrame, n_rows: int, edges: list[np.ndarray]) -> RDD:
 
     tasks = min(n_rows // _MIN_TASK_ROWS + 1, examples.sparkSession.sparkContext.defaultParallelism)
     packed = examples.mapInArrow(pack, "bins binary, labels binary")
-    return packed.coalesce(tasks).rdd.map(branching.to_block)
+    return packed.coalesce(tasks).rdd
 
 
 def _variance(moments: np.ndarray) -> np.ndarray:
@@ -137,6 +149,7 @@ def _variance(moments: np.ndarray) -> np.ndarray:
 
 def _grow(blocks: RDD, edges: list[np.ndarray], max_depth: int, scale: float) -> list[_Node]:
     """One tree, breadth first. Of the divisions that reduce variance most, the first is taken."""
+    blocks = blocks.mapPartitions(branching.settled)
     # As in ``GBTRegressor``, a sample that is larger than expected can give an edge more.
     n_bins = max(map(len, edges)) + 1
     nodes, first = [_Node(np.zeros(3), 0.0)], 0

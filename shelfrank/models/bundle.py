@@ -19,7 +19,7 @@ from shelfrank.operators.catalog import Catalog
 from shelfrank.operators.features import featurize
 from shelfrank.operators.idf import COUNTS_SCHEMA, Idf
 from shelfrank.sources.files import Location, VersionLog, unique_name
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, small_batches
 
 _MANIFEST_KEYS = {"folder", "part_bytes", "stop_words", "n_buckets", "linear", "settings"}
 
@@ -41,11 +41,12 @@ class ModelBundle:
     @classmethod
     def train(cls, judged: DataFrame, catalog: Catalog, boosted: bool = True) -> "ModelBundle":
         """Fit term weights, least squares and, unless declined, boosted trees on all the pairs."""
-        idf = Idf.fit(judged, catalog)
-        features = featurize(judged, catalog, idf).select("id", LABEL, *FEATURES)
-        if not boosted:
-            return cls(catalog.analyzer, idf, fit_linear(features))
-        features = materialize(features, "train-features")
+        with small_batches(judged.sparkSession):
+            idf = Idf.fit(judged, catalog)
+            features = featurize(judged, catalog, idf).select("id", LABEL, *FEATURES)
+            if not boosted:
+                return cls(catalog.analyzer, idf, fit_linear(features))
+            features = materialize(features, "train-features")
         return cls(catalog.analyzer, idf, fit_linear(features), fit_boosted_trees(features))
 
     @property

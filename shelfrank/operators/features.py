@@ -129,14 +129,12 @@ def _with_vectors(rows: DataFrame, vectors: Mapping[str, Column]) -> DataFrame:
 
 
 def _weigh_pairs(pairs: DataFrame, catalog: Catalog, idf: Idf) -> DataFrame:
-    """Terms and vectors are separate projections, so that both fields share each Python call."""
-    analyzer = catalog.analyzer
-    terms = {f"{field}_terms": analyzer.terms(TEXT_COLUMNS[field]) for field in PAIR_FIELDS}
+    """Both fields are stemmed, hashed and weighed in a single Python call."""
     vectors = {
-        field: weigh(F.transform(f"{field}_terms", analyzer.bucket), idf.weights(field))
+        field: weigh(catalog.analyzer.buckets(TEXT_COLUMNS[field]), idf.weights(field))
         for field in PAIR_FIELDS
     }
-    weighed = _with_vectors(spread(pairs).withColumns(terms), vectors)
+    weighed = _with_vectors(spread(pairs), vectors)
     return weighed.withColumn("title_dot", inner_product("query_weights", "title_weights"))
 
 

@@ -82,6 +82,15 @@ def test_known_buckets(spark):
     assert dict(terms.select("term", Analyzer(frozenset()).bucket("term")).collect()) == expected
 
 
+@pytest.mark.parametrize("n_buckets", [37, 2**31 - 1])
+def test_a_text_has_the_buckets_of_its_terms(spark, n_buckets):
+    analyzer = Analyzer(frozenset({"the"}), n_buckets)
+    words = ["".join(letters) for size in range(6) for letters in product("aé中🔩", repeat=size)]
+    rows = spark.createDataFrame([(text,) for text in (*ODD_TEXTS, " ".join(words))], "text string")
+    expected = F.transform(analyzer.terms("text"), analyzer.bucket)
+    assert rows.select(analyzer.buckets("text")).collect() == rows.select(expected).collect()
+
+
 @pytest.mark.parametrize("stop_words, n_buckets", [((), 20_000), ((), 37), (("",), 20_000)])
 def test_missing_text_has_the_buckets_of_the_empty_text(spark, stop_words, n_buckets):
     analyzer = Analyzer(frozenset(stop_words), n_buckets)

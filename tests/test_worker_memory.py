@@ -1,5 +1,6 @@
 """What a Python worker needs beside its batch does not grow with that batch or its vocabulary."""
 
+import os
 import tracemalloc
 
 import numpy as np
@@ -7,14 +8,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.columns import FEATURES, FIELDS
+from shelfrank.columns import FEATURES, FIELDS, LABEL
 from shelfrank.functions.analyzer import Analyzer
 from shelfrank.functions.vectors import weigh
+from shelfrank.models.trees import fit_boosted_trees
 from shelfrank.operators.catalog import Catalog
-from shelfrank.operators.features import store_features, stored_weights
+from shelfrank.operators.features import featurize, store_features, stored_weights
 from shelfrank.operators.idf import Idf
 from shelfrank.operators.ranking import rank_candidates
 from shelfrank.streaming.ingest import DescriptionTerms
+from tests.compare import physical_plan
 
 N_TEXTS, N_WORDS = 200, 10_000
 
@@ -99,3 +102,23 @@ def test_features_of_long_texts_are_built_in_small_batches(long_texts):
     rows = long_texts.withColumns({"id": F.col("product_uid"), "size": size})
     stored = store_features(rows.withColumns(dict.fromkeys(FEATURES, F.col("size"))))
     assert stored.select(*FEATURES).collect() == [(N_WORDS,) * len(FEATURES)] * N_TEXTS
+
+
+def test_a_task_stems_and_weighs_its_pairs_in_one_worker(spark):
+    texts = [f"'hoses' AS {name}" for name in ("search_term", "product_title")]
+    pairs = spark.range(3).selectExpr("id AS product_uid", *texts)
+    descriptions = pairs.withColumnRenamed("product_title", "product_description")
+    idf = Idf(1, dict.fromkeys(FIELDS, np.zeros(8)))
+    catalog = stored_weights(Catalog.of_descriptions(descriptions, Analyzer(frozenset(), 8)), idf)
+    assert physical_plan(featurize(pairs, catalog, idf)).count("ArrowEvalPython") == 1
+
+
+def test_boosting_starts_no_second_set_of_workers(spark):
+    rows = spark.range(3, numPartitions=1)
+    fit_boosted_trees(rows.withColumns(dict.fromkeys((LABEL, *FEATURES), F.col("id"))), 1, 1)
+
+    def daemon(ids: pa.Array) -> pa.Array:
+        return pa.array([os.getppid()] * len(ids))
+
+    of_arrow = rows.select(F.arrow_udf(daemon, "long")("id")).collect()
+    assert rows.rdd.map(lambda _: (os.getppid(),)).collect() == of_arrow
