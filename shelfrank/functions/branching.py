@@ -28,6 +28,20 @@ def leaves_of(tree: Tree, columns: np.ndarray) -> np.ndarray:
     return nodes
 
 
+def _binned_leaves(tree: Tree, bins: np.ndarray, node: int = 0) -> np.ndarray:
+    """``leaves_of`` for a block. Comparing whole columns of bytes beats a lookup for each row."""
+    features, thresholds, lefts, _ = tree
+    if len(lefts) > 256:
+        return leaves_of(tree, bins)
+    if lefts[node] == node:
+        return np.full(bins.shape[1], node, np.uint8)
+    left, right = (_binned_leaves(tree, bins, lefts[node] + side) for side in (0, 1))
+    right ^= left
+    right *= (bins[features[node]] > thresholds[node]).view(np.uint8)
+    right ^= left
+    return right
+
+
 def binned(batches: Iterable, edges: Sequence[np.ndarray]) -> Iterator[tuple[bytes, bytes]]:
     """Arrow batches of a label and its features as blocks: a byte per feature, and the labels."""
     bins, labels = [], []
@@ -61,7 +75,7 @@ def to_block(packed: tuple[bytes, bytes]) -> Block:
 
 def add_tree(tree: Tree, weight: float, block: Block) -> Block:
     bins, labels, predictions = block
-    return bins, labels, predictions + (tree[-1] * weight).take(leaves_of(tree, bins))
+    return bins, labels, predictions + (tree[-1] * weight).take(_binned_leaves(tree, bins))
 
 
 def residual_sums(
@@ -71,7 +85,7 @@ def residual_sums(
     size, counts, sums = (len(tree[0]) - first + 1) * n_bins, 0, 0
     for bins, labels, predictions in blocks:
         # The rows of earlier leaves share a slot, which is dropped.
-        slots = np.maximum(leaves_of(tree, bins) - (first - 1), 0) * n_bins
+        slots = np.maximum(_binned_leaves(tree, bins).astype(np.intp) - (first - 1), 0) * n_bins
         residuals = scale * (labels - predictions)
         # As one complex number, a residual and its square are added in a single step.
         both = np.empty(len(labels), complex)

@@ -34,6 +34,8 @@ _EDGE_SEED = -1822810109
 _MIN_TASK_ROWS = 400_000
 # The blocks are written out after this many trees, which cuts their lineage.
 _TREES_PER_LINEAGE = 20
+# At a serialized level, every pass would have to decompress and copy the blocks.
+_CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 
 _NODE_SCHEMA = (
     "treeID int, nodeData struct<id int, prediction double, impurity double, "
@@ -59,19 +61,25 @@ class _Node:
 
 
 def boost(
-    examples: DataFrame, n_rows: int, n_trees: int, max_depth: int, step: float, max_bins: int
+    examples: DataFrame,
+    n_rows: int,
+    n_trees: int,
+    max_depth: int,
+    step: float,
+    max_bins: int,
+    edge_seed: int = _EDGE_SEED,
 ) -> GBTRegressionModel:
     """Fit on all ``n_rows`` examples, which have a label and the features."""
     if n_trees < 1 or max_depth < 0 or not 2 <= max_bins <= 128:
         raise ValueError("boosting needs a tree, a depth of at least 0, and 2 to 128 bins")
     spark = examples.sparkSession
     examples = examples.select(*(F.col(name).cast("double") for name in (LABEL, *FEATURES)))
-    edges = _bin_edges(examples, n_rows, min(max_bins, n_rows))
+    edges = _bin_edges(examples, n_rows, min(max_bins, n_rows), edge_seed)
     weights, trees = [1.0] + [step] * (n_trees - 1), []
     _share_workers(spark)
     with scratch_scope(spark):
         # Each Python step ends in the cache before the next begins, so a task needs one worker.
-        packed = _packed(examples, n_rows, edges).persist(StorageLevel.MEMORY_AND_DISK)
+        packed = _packed(examples, n_rows, edges).persist(_CACHED)
         cached = [packed, packed.map(branching.to_block)]
         try:
             for weight in weights:
@@ -79,7 +87,7 @@ def boost(
                     path = f"{scratch_folder(spark, 'blocks')}/rows"
                     cached[-1].saveAsPickleFile(path, batchSize=1)
                     cached[-1] = spark.sparkContext.pickleFile(path, minPartitions=1)
-                blocks = cached[-1].persist(StorageLevel.MEMORY_AND_DISK)
+                blocks = cached[-1].persist(_CACHED)
                 # The first tree learns the labels, and each later one the slope of the loss.
                 trees.append(_grow(blocks, edges, max_depth, 2.0 if trees else 1.0))
                 for earlier in cached[:-1]:
@@ -102,12 +110,12 @@ def _share_workers(spark: SparkSession) -> None:
         spark.sparkContext.environment.setdefault("SPARK_SIMPLIFIED_TRACEBACK", "1")
 
 
-def _bin_edges(examples: DataFrame, n_rows: int, n_bins: int) -> list[np.ndarray]:
+def _bin_edges(examples: DataFrame, n_rows: int, n_bins: int, seed: int) -> list[np.ndarray]:
     """Per feature, the edges of about equally filled bins, from a sample of bounded size."""
     spark, fraction = examples.sparkSession, min(1.0, _EDGE_ROWS / n_rows)
     sample = examples.select(*FEATURES)
     if fraction < 1:
-        drawn = sample._jdf.javaRDD().sample(False, fraction, _EDGE_SEED)
+        drawn = sample._jdf.javaRDD().sample(False, fraction, seed)
         sample = DataFrame(spark._jsparkSession.createDataFrame(drawn, sample._jdf.schema()), spark)
     return [_edges(own.to_numpy(), fraction * n_rows, n_bins) for own in sample.toArrow().columns]
 

@@ -12,14 +12,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.columns import LABEL, PREDICTION
+from shelfrank.columns import FEATURES, LABEL, PREDICTION
 from shelfrank.concurrency import side_by_side
 from shelfrank.functions.splits import draw
 from shelfrank.models.linear import Moments, fit_linear
-from shelfrank.models.trees import BoostedModel, fit_boosted_trees, fit_forest, fit_tree
+from shelfrank.models.trees import (
+    BoostedModel,
+    fit_boosted_trees,
+    fit_forest,
+    fit_tree,
+    laid_out_once,
+)
 from shelfrank.operators.evaluation import rmse
 from shelfrank.operators.holdout import side_sizes, sides
 from shelfrank.operators.reports import small_table
+from shelfrank.sources.scratch import materialize, scratch_scope
 
 TREE_REGRESSORS = {"tree": fit_tree, "forest": fit_forest, "boosted_trees": fit_boosted_trees}
 REGRESSORS = {"linear": fit_linear, **TREE_REGRESSORS}
@@ -46,19 +53,27 @@ def compare_models(features: DataFrame) -> DataFrame:
 
 def cross_validate(features: DataFrame, n_folds: int = 5) -> DataFrame:
     """Each regressor's error in each fold, beside that of predicting the other folds' mean."""
-    spark, fold = features.sparkSession, draw("id") % n_folds
+    # Drawing a fold costs more than reading the row, and every fit reads its rows several times.
+    drawn = features.select("id", LABEL, *FEATURES, (draw("id") % n_folds).alias("fold"))
+    with scratch_scope(features.sparkSession):
+        return _fold_errors(materialize(drawn, "folds"), n_folds)
+
+
+def _fold_errors(features: DataFrame, n_folds: int) -> DataFrame:
+    spark, fold = features.sparkSession, F.col("fold")
     inside = Moments.by(features, fold)
     folds = range(n_folds)
     outside = {k: sum((inside[j] for j in folds if j != k), Moments()) for k in folds}
     usable = [k for k in folds if inside[k].n_rows and outside[k].n_rows]
 
-    splits = {k: (features.where(fold != k), features.where(fold == k)) for k in usable}
-    fits = {
-        (name, k): partial(_held_out_rmse, fit, *splits[k])
-        for name, fit in reversed(TREE_REGRESSORS.items())
-        for k in usable
-    }
-    errors = dict(zip(fits, side_by_side(spark, fits.values())))
+    def tree_errors(k: int) -> dict[tuple[str, int], float | None]:
+        fitting, held_out = features.where(fold != k), features.where(fold == k)
+        with laid_out_once(fitting):
+            fits = TREE_REGRESSORS.items()
+            return {(name, k): _held_out_rmse(fit, fitting, held_out) for name, fit in fits}
+
+    by_fold = side_by_side(spark, [partial(tree_errors, k) for k in usable])
+    errors = {key: error for own in by_fold for key, error in own.items()}
     errors.update({("linear", k): inside[k].rmse(outside[k].least_squares()) for k in usable})
     baselines = {k: inside[k].rmse(outside[k].least_squares(features=())) for k in usable}
     rows = [

@@ -1,10 +1,12 @@
 """Regression trees, random forests and boosted trees, as ``pyspark.ml`` models."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,10 @@ MAX_BINS = 32
 N_TREES = 20
 STEP_SIZE = 0.1
 
-# The default seeds of Spark's JVM learners. PySpark's own defaults change with every process.
-_TREE_SEED = 926680331
+# The default seed of Spark's JVM learner. PySpark's own default changes with every process.
 _FOREST_SEED = 235498149
+# The seed of the sample from which ``DecisionTreeRegressor`` takes its bin edges by default.
+_TREE_EDGE_SEED = 1563110346
 
 # Each of a learner's many passes starts its tasks anew, so small tables get few partitions.
 _FEW_ROWS = 2_000
@@ -63,9 +66,9 @@ class BoostedModel(TreeModel):
 
 
 def fit_tree(features: DataFrame) -> TreeModel:
-    """One regression tree that divides its rows to reduce variance."""
-    learner = DecisionTreeRegressor(maxDepth=MAX_DEPTH, seed=_TREE_SEED, **_SHARED)
-    return TreeModel(_grow(learner, features))
+    """One regression tree that divides its rows to reduce variance, as boosting's first does."""
+    grown = boost(*_laid_out(features), 1, MAX_DEPTH, STEP_SIZE, MAX_BINS, _TREE_EDGE_SEED)
+    return TreeModel(grown.trees[0].setFeaturesCol(FEATURE_VECTOR))
 
 
 def fit_forest(features: DataFrame) -> TreeModel:
@@ -95,6 +98,17 @@ def _grow(learner: Estimator, features: DataFrame) -> Model:
     return learner.fit(_examples(_laid_out(features)[0]))
 
 
+@contextmanager
+def laid_out_once(features: DataFrame) -> Iterator[None]:
+    """Have the block's fits on these rows share one shuffle and sort, through Spark's cache."""
+    examples = _laid_out(features)[0].persist()
+    try:
+        examples.count()
+        yield
+    finally:
+        examples.unpersist()
+
+
 def _laid_out(features: DataFrame) -> tuple[DataFrame, int]:
     """The rows and their number. They alone set the layout, since learners sample by partition."""
     n_rows = features.count()

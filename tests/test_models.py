@@ -5,7 +5,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression
 
 from shelfrank.columns import FEATURE_VECTOR, FEATURES, LABEL
 from shelfrank.errors import BadInputError
@@ -213,3 +213,29 @@ def test_tuning_boosts_on_blocks_and_leaves_none_cached(spark, table, x, y, monk
     before = set(cached())
     grid = selection.tune_boosted_trees(features, depths=(2,), tree_counts=(1, 3)).grid.collect()
     assert grid[1].fit_rmse < grid[0].fit_rmse and set(cached()) <= before
+
+
+def scattered(spark, n_rows):
+    columns = enumerate((*FEATURES, LABEL))
+    values = [f"pmod(xxhash64(id, {k}), {2**k}) / 7 - {k % 3} AS {name}" for k, name in columns]
+    return spark.range(n_rows).selectExpr("id", *values)
+
+
+def test_a_tree_on_blocks_is_the_tree_of_spark_ml(spark, monkeypatch):
+    features = scattered(spark, 15_000)
+    learner = DecisionTreeRegressor(featuresCol=FEATURE_VECTOR, labelCol=LABEL, seed=926680331)
+    expected = trees._grow(learner, features)
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", lambda *_: pytest.fail("learns row by row"))
+    found = fit_tree(features).fitted
+    assert found.toDebugString.splitlines()[1:] == expected.toDebugString.splitlines()[1:]
+
+
+def test_folds_are_drawn_once_for_all_fits(table, x, y, monkeypatch):
+    plans = []
+
+    def note_plans(fit, *parts):
+        plans.extend(part._jdf.queryExecution().analyzed().toString() for part in parts)
+
+    monkeypatch.setattr(selection, "_held_out_rmse", note_plans)
+    selection.cross_validate(table(x, y))
+    assert len(plans) == 30 and not any("md5(" in plan for plan in plans)
