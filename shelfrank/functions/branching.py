@@ -78,6 +78,16 @@ def add_tree(tree: Tree, weight: float, block: Block) -> Block:
     return bins, labels, predictions + (tree[-1] * weight).take(_binned_leaves(tree, bins))
 
 
+def staged_squares(trees: Sequence[Tree], weights: Sequence[float], batch) -> list[float]:
+    """The summed squared error after each tree, on an Arrow batch of a label and its features."""
+    values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+    predictions, squares = np.zeros(len(batch)), []
+    for tree, weight in zip(trees, weights):
+        predictions += (tree[-1] * weight).take(leaves_of(tree, values[1:]))
+        squares.append(float(np.square(values[0] - predictions).sum()))
+    return squares
+
+
 def residual_sums(
     tree: Tree, first: int, n_bins: int, scale: float, blocks: Iterable[Block]
 ) -> Iterator[np.ndarray]:

@@ -1,6 +1,5 @@
 """Splitting the scores of boosted trees into a base value and a contribution per feature."""
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,9 +15,6 @@ from shelfrank.models.trees import BoostedModel
 
 cloudpickle.register_pickle_by_value(branching)
 
-# A division or a leaf in the description of a tree, which lists its nodes depth first.
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-
 
 @dataclass(frozen=True, eq=False)
 class Explainer:
@@ -35,7 +31,7 @@ class Explainer:
     @classmethod
     def fit(cls, model: BoostedModel, training: DataFrame) -> "Explainer":
         """Count the training rows per leaf; all node values follow from those counts."""
-        trees = _trees(model)
+        trees = model.trees
 
         def count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -55,7 +51,7 @@ class Explainer:
 
     def explain(self, features: DataFrame) -> DataFrame:
         """Add ``score``, ``base`` and the ``contributions`` that make up the difference."""
-        tables = list(zip(_trees(self.model), self.credits))
+        tables = list(zip(self.model.trees, self.credits))
 
         def add_credits(*values: pa.Array) -> pa.Array:
             columns = np.array([column.to_numpy() for column in values], float)
@@ -71,23 +67,6 @@ class Explainer:
         return scored.select(*features.columns, "score", base, contributions)
 
 
-def _trees(model: BoostedModel) -> list[branching.Tree]:
-    return [_read_tree(tree.toDebugString) for tree in model.fitted.trees]
-
-
-def _read_tree(description: str) -> branching.Tree:
-    nodes, waiting = [None], [0]
-    for feature, threshold, output in _NODE.findall(description):
-        place = waiting.pop()
-        if output:
-            nodes[place] = (0, np.inf, place, float(output))
-        else:
-            nodes[place] = (int(feature), float(threshold), len(nodes), 0.0)
-            waiting += [len(nodes) + 1, len(nodes)]
-            nodes += [None, None]
-    return tuple(map(np.array, zip(*nodes)))
-
-
 def _credits(tree: branching.Tree, counts: np.ndarray, weight: float) -> tuple[float, np.ndarray]:
     """The value of the root and the credits of each node, given the ``counts`` of the leaves."""
     features, _, lefts, outputs = tree

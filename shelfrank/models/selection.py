@@ -151,7 +151,8 @@ def tune_boosted_trees(
     """
     spark, longest = features.sparkSession, max(tree_counts)
     fits = [partial(_BoostingRun.on, features, n_trees=longest, max_depth=d) for d in depths]
-    runs = dict(zip(depths, side_by_side(spark, fits)))
+    with laid_out_once(sides(features)[0]):
+        runs = dict(zip(depths, side_by_side(spark, fits)))
     cells = sorted((depth, trees) for depth in depths for trees in tree_counts)
     best = min(cells, key=lambda cell: runs[cell[0]].validation_rmse(cell[1]))
     sizes = side_sizes(features)

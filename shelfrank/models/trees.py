@@ -1,10 +1,13 @@
 """Regression trees, random forests and boosted trees, as ``pyspark.ml`` models."""
 
 import math
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.columns import FEATURE_VECTOR, FEATURES, LABEL, PREDICTION
 from shelfrank.errors import BadInputError
+from shelfrank.functions import branching
 from shelfrank.models.boosting import boost
 from shelfrank.operators.features import assemble
 
@@ -32,6 +36,9 @@ _MAX_TASK_ROWS = 2_000_000
 
 _SHARED = {"featuresCol": FEATURE_VECTOR, "labelCol": LABEL, "maxBins": MAX_BINS}
 
+# A division or a leaf in the description of a tree, which lists its nodes depth first.
+_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -57,12 +64,25 @@ class TreeModel:
 class BoostedModel(TreeModel):
     """Boosted trees. Their first trees are the model that a shorter run would have given."""
 
+    @property
+    def trees(self) -> list[branching.Tree]:
+        return [_read_tree(tree.toDebugString) for tree in self.fitted.trees]
+
     def staged_rmse(self, features: DataFrame) -> list[float | None]:
         """The error after each tree, from a single pass; None throughout if there are no rows."""
-        if features.isEmpty():
-            return [None] * self.fitted.getNumTrees
-        errors = self.fitted.evaluateEachIteration(_examples(features), "squared")
-        return [math.sqrt(error) for error in errors]
+        trees, weights = self.trees, self.fitted.treeWeights
+
+        def sum_squares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                squares = branching.staged_squares(trees, weights, batch)
+                columns = [np.arange(len(trees)), [len(batch)] * len(trees), squares]
+                yield pa.record_batch(columns, ["stage", "n_rows", "squares"])
+
+        examples = features.select(*(F.col(name).cast("double") for name in (LABEL, *FEATURES)))
+        sums = examples.mapInArrow(sum_squares, "stage bigint, n_rows bigint, squares double")
+        error = F.sqrt(F.try_divide(F.sum("squares"), F.sum("n_rows")))
+        errors = dict(sums.groupBy("stage").agg(error).collect())
+        return [errors.get(stage) for stage in range(len(trees))]
 
 
 def fit_tree(features: DataFrame) -> TreeModel:
@@ -90,6 +110,19 @@ def fit_boosted_trees(
     return BoostedModel(boost(*_laid_out(features), n_trees, max_depth, STEP_SIZE, MAX_BINS))
 
 
+def _read_tree(description: str) -> branching.Tree:
+    nodes, waiting = [None], [0]
+    for feature, threshold, output in _NODE.findall(description):
+        place = waiting.pop()
+        if output:
+            nodes[place] = (0, np.inf, place, float(output))
+        else:
+            nodes[place] = (int(feature), float(threshold), len(nodes), 0.0)
+            waiting += [len(nodes) + 1, len(nodes)]
+            nodes += [None, None]
+    return tuple(map(np.array, zip(*nodes)))
+
+
 def _examples(features: DataFrame) -> DataFrame:
     return assemble(features).select(LABEL, FEATURE_VECTOR)
 

@@ -11,7 +11,7 @@ from shelfrank.columns import FEATURE_VECTOR, FEATURES, LABEL
 from shelfrank.errors import BadInputError
 from shelfrank.functions import branching
 from shelfrank.functions.analyzer import Analyzer
-from shelfrank.models import diagnostics, selection, trees
+from shelfrank.models import boosting, diagnostics, selection, trees
 from shelfrank.models.bayes import fit_naive_bayes
 from shelfrank.models.explanation import Explainer
 from shelfrank.models.linear import fit_linear, fit_pairwise_ranker
@@ -239,3 +239,24 @@ def test_folds_are_drawn_once_for_all_fits(table, x, y, monkeypatch):
     monkeypatch.setattr(selection, "_held_out_rmse", note_plans)
     selection.cross_validate(table(x, y))
     assert len(plans) == 30 and not any("md5(" in plan for plan in plans)
+
+
+def test_staged_errors_are_summed_by_batch_and_equal_those_of_spark_ml(spark, monkeypatch):
+    features = scattered(spark, 25_000)
+    model = fit_boosted_trees(features.where("id < 500"), n_trees=3, max_depth=3)
+    expected = model.fitted.evaluateEachIteration(assemble(features), "squared")
+    monkeypatch.delattr(type(model.fitted), "evaluateEachIteration")
+    assert model.staged_rmse(features) == pytest.approx(np.sqrt(expected), rel=1e-12)
+    assert model.staged_rmse(features.where("id < 0")) == [None] * 3
+
+
+def test_all_depths_learn_from_one_cached_layout(spark, monkeypatch):
+    plans = []
+
+    def noting_plan(examples, *settings):
+        plans.append(physical_plan(examples))
+        return boosting.boost(examples, *settings)
+
+    monkeypatch.setattr(trees, "boost", noting_plan)
+    selection.tune_boosted_trees(with_split(scattered(spark, 50)), (1, 2), tree_counts=(1,))
+    assert ["InMemoryTableScan" in plan for plan in plans] == [True, True]
