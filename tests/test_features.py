@@ -89,5 +89,5 @@ def test_no_pairs_give_no_features(tables):
 def test_pairs_meet_the_catalog_in_one_join(tables):
     plan = physical_plan(featurize(tables.unjudged, tables.catalog, tables.train_idf))
     assert plan.count("Join ") == 1
-    assert plan.count("ArrowEvalPython") == 3
+    assert plan.count("ArrowEvalPython") == 2
     assert "BatchEvalPython" not in plan and "Exchange hashpartitioning" not in plan
