@@ -4,6 +4,10 @@ import math
 from contextlib import redirect_stdout
 from io import StringIO
 from numbers import Real
+from threading import Lock
+
+# All threads share one standard output, so only one may redirect it at a time.
+_STDOUT_LOCK = Lock()
 
 
 def _sort_key(row):
@@ -49,6 +53,6 @@ def assert_same_rows(actual, expected, tolerance=1e-8):
 
 def physical_plan(rows):
     """The text that ``explain`` prints."""
-    with redirect_stdout(StringIO()) as text:
+    with _STDOUT_LOCK, redirect_stdout(StringIO()) as text:
         rows.explain()
     return text.getvalue()
